@@ -1,0 +1,96 @@
+"""Fixtures for all tests."""
+
+import os
+
+import pytest
+
+from courselake.session import build_session
+from courselake.sources.lake import Lake
+
+pytest.register_assert_rewrite("tests.support")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.driver.memory": "6g",
+        "spark.log.level": "FATAL",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    original = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            original.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make small data take the paths of large data: no broadcasts, and many blocks."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    """Run the test once as it is and once as if its data were large."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def lake(spark):
+    return Lake.temporary(spark)
+
+
+@pytest.fixture(scope="session")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    from tests.awkward import write_awkward_tables
+
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    from tests.support import write_tables
+
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "awkward-large", "empty"])
+def data_dir(request, configure):
+    """Each folder of input tables in turn. The large run also has unusual session settings."""
+    name, _, variant = request.param.partition("-")
+    if variant:
+        request.getfixturevalue("as_if_large")
+        configure(
+            {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "America/Los_Angeles"}
+        )
+    return request.getfixturevalue(f"{name}_dir")

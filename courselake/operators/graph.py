@@ -42,13 +42,15 @@ def follow_chains(edges: DataFrame, max_hops: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``root``, the lowest node it is tied to in either direction.
 
-    Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014), until only stars are left.
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), until only stars are left.
     """
     ties = materialize(_downward(edges, "source", "target"))
     while not _only_stars(ties):
         ties = materialize(_small_star(materialize(_large_star(ties))))
-    return ties
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node"))
+    themselves = nodes.withColumn("root", F.col("node"))
+    return ties.unionByName(themselves).groupBy("node").agg(F.min("root").alias("root"))
 
 
 def _downward(pairs: DataFrame, one: str, other: str) -> DataFrame:

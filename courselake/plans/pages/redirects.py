@@ -54,10 +54,7 @@ def course_identities(loads: DataFrame, pages: DataFrame) -> DataFrame:
     """
     ties = _redirects(pages, PERMANENT_REDIRECTS)
     members = connected_components(ties).toDF("link", "course_key")
-    roots = members.select("course_key").distinct().withColumn("link", F.col("course_key"))
-    addresses = materialize(
-        members.unionByName(roots).join(records_per_link(loads), "link", "full").fillna(0)
-    )
+    addresses = materialize(members.join(records_per_link(loads), "link", "full").fillna(0))
     tied = addresses.where(F.isnotnull("course_key"))
     groups = tied.groupBy("course_key").agg(
         F.count("*").alias("group_size"), F.sum("records").alias("group_records")
