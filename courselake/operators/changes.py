@@ -1,8 +1,9 @@
 """Finding the differences between two states of a table, and merging changes into one."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.text import names_where
@@ -10,7 +11,7 @@ from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import fits_broadcast
 
 
-def capture_changes(
+def compare_states(
     old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
     """One row per key that differs between two states, each unique on the non-null ``keys``.
@@ -22,6 +23,36 @@ def capture_changes(
     def packed(state: DataFrame, name: str) -> DataFrame:
         return state.select(*keys, F.struct(*state.drop(*keys).columns).alias(name))
 
+    return _label_changes(packed(old, "old").join(packed(new, "new"), list(keys), "full"), compared)
+
+
+def compare_snapshots(
+    snapshots: DataFrame, key: str, day: str, days: Sequence[date], compared: Sequence[str]
+) -> DataFrame:
+    """:func:`compare_states` for each of the sorted ``days`` and the one before, in one pass.
+
+    ``snapshots`` is unique on ``key`` and ``day``, so a key's window has one row per day at most.
+    A row follows the key's row of the snapshot before, and is deleted if the next has none.
+    """
+    calendar = F.lit([*days, None]).cast("array<date>")
+    next_day = F.get(calendar, F.array_position(calendar, F.col(day)).cast("int"))
+    by_day = Window.partitionBy(key).orderBy(day)
+    old = F.when(F.lag("next_day").over(by_day) == F.col(day), F.lag("new").over(by_day))
+    is_gone_next = ~F.lead(day).over(by_day).eqNullSafe(F.col("next_day"))
+    arrival = F.struct(day, "old", "new")
+    departure = F.struct(
+        F.col("next_day").alias(day), F.col("new").alias("old"), F.lit(None).alias("new")
+    )
+    row = F.struct(*snapshots.drop(key, day).columns)
+    pairs = (
+        snapshots.select(key, day, next_day.alias("next_day"), row.alias("new"))
+        .withColumns({"old": old, "is_gone_next": is_gone_next})
+        .select(key, F.inline(F.array(arrival, F.when(F.col("is_gone_next"), departure))))
+    )
+    return _label_changes(pairs.dropna(subset=day), compared)
+
+
+def _label_changes(pairs: DataFrame, compared: Sequence[str]) -> DataFrame:
     differing = names_where(
         {name: ~F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in compared}
     )
@@ -31,10 +62,8 @@ def capture_changes(
         .when(differing != "", "update")
     )
     return (
-        packed(old, "old")
-        .join(packed(new, "new"), list(keys), "full")
-        .withColumn("change_type", change_type)
-        .where(F.col("change_type").isNotNull())
+        pairs.withColumn("change_type", change_type)
+        .dropna(subset="change_type")
         .withColumn("changed_columns", F.when(F.col("change_type") == "update", differing))
     )
 

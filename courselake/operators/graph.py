@@ -82,5 +82,7 @@ def _small_star(ties: DataFrame) -> DataFrame:
 def _only_stars(ties: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other tie."""
     ends = ties.select(F.posexplode(F.array("root", "node")).alias("is_higher", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_higher").alias("has_lower"), F.count("*").alias("ties"))
+    degrees = ends.groupBy("end").agg(
+        F.max("is_higher").alias("has_lower"), F.count("*").alias("ties")
+    )
     return degrees.where((F.col("has_lower") == 1) & (F.col("ties") > 1)).isEmpty()

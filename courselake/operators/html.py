@@ -9,7 +9,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from html import unescape
+from html import entities, unescape
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,23 +23,23 @@ from courselake.operators.sizing import spread
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The HTML elements that never have content or an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+)?+)*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (?i:script)(?=[\s/>]) {_TAG_BODY} .*? (?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
-      | (?i:style)(?=[\s/>]) {_TAG_BODY} .*? (?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
-      | (/?[a-zA-Z]{_TAG_BODY}) >    # a start or end tag, the only markup that is captured
-      | /?[a-zA-Z] .*                # a tag cut off by the end of the page
-      | !-- .*? (?:-->|\Z)
+        (?!(?i:script|style)[\s/>]) (/?[a-zA-Z]{_TAG_BODY}) >    # a tag; only these are captured
+      | (?i:script)(?=[\s/>]) {_TAG_BODY} .*? </(?i:script)(?=[\s/>]) [^>]*+ >?
+      | (?i:style)(?=[\s/>]) {_TAG_BODY} .*? </(?i:style)(?=[\s/>]) [^>]*+ >?
+      | !-- .*? -->
+      | (?:/?[a-zA-Z]|!--) .*    # any of the above, cut off by the end of the page
       | [!?/] [^>]*+ >?
     )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_CLOSED_ENTITY = re.compile(r"&#?\w+;", re.ASCII)
+_ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w++(?!=);?)", re.ASCII)
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 
@@ -57,12 +57,10 @@ class Selector:
     classes: str | None = None
     attribute: str | None = None
 
-    def matches(self, tag: str, class_attribute: str) -> bool:
-        """Whether an element with this tag and class attribute is selected."""
-        return (
-            tag == self.tag
-            and self.classes in (None, class_attribute)
-            and self.has_class in (None, *class_attribute.split())
+    def accepts(self, class_attribute: str) -> bool:
+        """Whether an element with the right tag and this class attribute is selected."""
+        return self.classes in (None, class_attribute) and (
+            self.has_class is None or self.has_class in class_attribute.split()
         )
 
 
@@ -96,54 +94,64 @@ def find_elements(
     return spread(as_bytes).mapInArrow(scan_batches, schema)
 
 
-def _read_tag(source: str, selectors: Sequence[Selector]) -> tuple[int, str, list]:
-    """A tag's role, its name, and for each selector that it matches: the selector's number,
-    whether it wants the element's text, and otherwise the attribute's value."""
+def _read_tag(source: str | None, selectors: Sequence[Selector]) -> tuple[int, str, list, list]:
+    """A tag's role and name, the numbers of the selectors that want the text it opens, and the
+    numbers of those whose value is known already, each with that value."""
+    if source is None:
+        return _STANDS_ALONE, "", [], []
     head = _TAG_NAME.match(source)
     name = head[2].lower()
     if head[1]:
-        return _CLOSES, name, []
+        return _CLOSES, name, [], []
     attributes, end = {}, head.end()
     for found in _ATTRIBUTE.finditer(source, end):
         value, end = found[2] or found[3] or found[4] or "", found.end()
-        attributes[found[1].lower()] = _CLOSED_ENTITY.sub(lambda entity: unescape(entity[0]), value)
-    hits = [
-        (number, False, attributes.get(selector.attribute))
-        if selector.attribute
-        else (number, True, "")
-        for number, selector in enumerate(selectors)
-        if selector.matches(name, attributes.get("class", ""))
-    ]
-    is_empty = name in _VOID_TAGS or source[end:].endswith("/")
-    return _STANDS_ALONE if is_empty else _OPENS, name, hits
+        attributes[found[1].lower()] = _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value)
+    role = _STANDS_ALONE if name in _VOID_TAGS or source.endswith("/", end) else _OPENS
+    readers, values = [], []
+    for number, selector in enumerate(selectors):
+        if selector.tag != name or not selector.accepts(attributes.get("class", "")):
+            continue
+        if selector.attribute:
+            values.append((number, attributes.get(selector.attribute)))
+        elif role == _OPENS:
+            readers.append(number)
+        else:
+            values.append((number, ""))
+    return role, name, readers, values
+
+
+def _decode_whole_entity(found: re.Match) -> str:
+    """In an attribute only a whole entity counts, which keeps a URL's ``&copy=1`` intact."""
+    return unescape(found[0]) if found[1][0] == "#" or found[1] in entities.html5 else found[0]
 
 
 def _scan_page(page: str, read_tag: Callable, selector_count: int) -> list[list[str | None]]:
     """Each selector's matches in one page."""
     pieces = _MARKUP.split(page)
-    texts = pieces[::2]
+    texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+    # A nameless element encloses the page, so that its end also ends whatever is still open.
+    tags = [*map(read_tag, pieces[1::2]), (_CLOSES, "", [], [])]
+    open_tags, being_read = [""], []
     matches = [[] for _ in range(selector_count)]
-    open_tags, reading = [], []
-
-    def finish_reading(depth: int, end: int) -> None:
-        while reading and reading[-1][0] >= depth:
-            _, start, found, place = reading.pop()
-            found[place] = "".join(map(unescape, texts[start:end]))
-
-    for position, source in enumerate(pieces[1::2], 1):
-        if source is None:
+    for position, (role, name, readers, values) in enumerate(tags, 1):
+        if role == _CLOSES:
+            if open_tags[-1] != name and name not in open_tags:
+                continue
+            while open_tags.pop() != name:
+                pass
+            while being_read and being_read[-1][0] > len(open_tags):
+                _, start, found, place = being_read.pop()
+                found[place] = "".join(texts[start:position])
             continue
-        role, name, hits = read_tag(source)
-        for number, wants_text, value in hits:
-            if wants_text and role == _OPENS:
-                reading.append((len(open_tags), position, matches[number], len(matches[number])))
-            matches[number].append(value)
         if role == _OPENS:
             open_tags.append(name)
-        elif role == _CLOSES and name in reversed(open_tags):
-            while open_tags.pop() != name:
-                pass
-            if reading:
-                finish_reading(len(open_tags), position)
-    finish_reading(0, len(texts))
+        if readers:
+            for number in readers:
+                found = matches[number]
+                being_read.append((len(open_tags), position, found, len(found)))
+                found.append("")
+        if values:
+            for number, value in values:
+                matches[number].append(value)
     return matches

@@ -9,7 +9,8 @@ from courselake.operators.sizing import fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
 _MAX_SALTS = 1024
-_MAX_HOT_KEYS = 2048
+_MAX_HOT_KEYS = 1024
+_FEWEST_HOT_ROWS = 1000
 
 
 def lookup_join(
@@ -21,8 +22,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` without sending any key's rows to a single task.
 
-    A lookup of checked size is broadcast. Beyond that size both sides are shuffled: the rows of
-    frequent keys are dealt over many salts, and only those keys' lookup rows are copied.
+    A lookup of checked size is broadcast. Beyond that size both sides are shuffled, after a pass
+    over the keys of ``rows`` has found the frequent ones. Their rows are dealt over many salts,
+    and only their lookup rows are copied.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``condition`` further restricts which
     rows of equal key match. Null keys match nothing. The columns of ``rows`` come first.
@@ -32,8 +34,8 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
-        rows, lookup = _salt_hot_keys(rows, lookup, keys)
+    elif not rows.isStreaming and (hot_hashes := _hot_key_hashes(rows, keys)):
+        rows, lookup = _salted(rows, lookup, F.xxhash64(*keys).isin(hot_hashes))
         keys.append(_SALT)
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
@@ -50,20 +52,24 @@ def denormalize(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     return fact
 
 
-def _salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Salt every key that would fill more than half of an average shuffle partition.
+def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes of the most frequent keys.
+
+    Any other key has few rows, or fills at most half of an average shuffle partition, or holds
+    under a thousandth of the rows, which is left to Spark's own handling of skewed joins.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    frequent = counts.where(F.col("count") >= _FEWEST_HOT_ROWS).orderBy(F.desc("count"))
+    return [row.key for row in frequent.take(min(2 * shuffle_partitions(rows), _MAX_HOT_KEYS))]
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row one salt, and each hot lookup row all of them.
 
     The salt comes from the input partition: unlike a random number it is the same when a lost
     task is run again, and unlike a hash of the row it also splits identical rows.
     """
-    partitions = shuffle_partitions(rows)
-    salts = min(4 * partitions, _MAX_SALTS)
-    key_hash = F.xxhash64(*keys)
-    share = 1 / min(2 * partitions, _MAX_HOT_KEYS)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], share).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    salts = min(4 * shuffle_partitions(rows), _MAX_SALTS)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return rows.withColumn(_SALT, own_salt), lookup.withColumn(_SALT, every_salt)

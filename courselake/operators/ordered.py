@@ -2,16 +2,18 @@
 
 ``Window.partitionBy(key)`` gives all rows of a key to one task. These operators instead cut the
 sorted table into blocks of even size, work within each block, and carry over the little that a
-block needs to know about the blocks before it.
+block needs to know about the blocks before it. Only a block's first and last key can reach into
+another block, so what is carried has at most two rows per block, and is broadcast. There are
+never more blocks than shuffle partitions.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
-from courselake.operators.sizing import measured
+from courselake.operators.sizing import fits_broadcast, measured
 from courselake.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -21,16 +23,23 @@ _POSITION = "_position"
 def number_rows(
     df: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str = "rank"
 ) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, like ``row_number``, as a bigint."""
+    """Number each group's rows from 1 in ``order``, like ``row_number``, as a bigint.
+
+    With few groups the sort is the only shuffle: a row's number follows from its position.
+    """
     blocks = _sorted_blocks(df, [*by, *order]).withColumn("_group", F.struct(*by))
-    pieces = blocks.groupBy("_group", _BLOCK).agg(
-        F.count("*").alias("rows"), F.min(_POSITION).alias("start")
-    )
-    rows_before = F.coalesce(F.sum("rows").over(_earlier_blocks("_group")), F.lit(0))
-    shifts = pieces.select("_group", _BLOCK, (rows_before - F.col("start") + 1).alias("_shift"))
-    return blocks.join(measured(shifts), ["_group", _BLOCK]).select(
-        *df.columns, (F.col(_POSITION) + F.col("_shift")).alias(name)
+    pieces = measured(
+        blocks.groupBy("_group", _BLOCK)
+        .agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_start"))
+        .withColumn("_rows_before", F.sum("_rows").over(_earlier_blocks("_group")))
     )
+    if fits_broadcast(pieces):
+        in_block = F.col(_POSITION) - F.col("_start") + 1
+    else:
+        blocks, pieces = _task_per_block(blocks), pieces.dropna(subset="_rows_before")
+        in_block = F.count("*").over(_block_so_far("_group"))
+    numbered = blocks.join(F.broadcast(pieces), ["_group", _BLOCK], "left")
+    return numbered.select(*df.columns, (F.zeroifnull("_rows_before") + in_block).alias(name))
 
 
 def running_sum(
@@ -44,24 +53,27 @@ def running_sum(
     direction = F.desc_nulls_last(order) if descending else F.asc_nulls_last(order)
     steps = df.groupBy(*by, order).agg(F.sum(column).alias("_amount"))
     blocks = _sorted_blocks(steps, [*by, direction]).withColumn("_group", F.struct(*by))
+    group = Window.partitionBy("_group")
     carried = (
         blocks.groupBy("_group", _BLOCK)
-        .agg(F.sum("_amount").alias("amount"))
+        .agg(F.sum("_amount").alias("_piece"))
+        .withColumn("_before", F.sum("_piece").over(_earlier_blocks("_group")))
+        .withColumns({"_whole": F.sum("_piece").over(group), "_pieces": F.count("*").over(group)})
+        .where(F.col("_pieces") > 1)
+    )
+    so_far = F.sum("_amount").over(_block_so_far("_group"))
+    in_block = F.sum("_amount").over(Window.partitionBy("_group", _BLOCK))
+    totals = (
+        _task_per_block(blocks)
+        .join(F.broadcast(carried), ["_group", _BLOCK], "left")
         .select(
-            "_group",
-            _BLOCK,
-            F.sum("amount").over(_earlier_blocks("_group")).alias("_carried"),
-            F.sum("amount").over(Window.partitionBy("_group")).alias("group_total"),
+            F.struct(*by, order).alias("_step"),
+            F.coalesce(so_far + F.col("_before"), so_far, "_before").alias("running_total"),
+            F.coalesce("_whole", in_block).alias("group_total"),
         )
     )
-    in_block = F.sum("_amount").over(_block_so_far("_group"))
-    totals = blocks.join(carried, ["_group", _BLOCK]).select(
-        F.struct(*by, order).alias("_step"),
-        F.coalesce(in_block + F.col("_carried"), in_block, "_carried").alias("running_total"),
-        "group_total",
-    )
     rows = df.withColumn("_step", F.struct(*by, order))
-    return lookup_join(rows, measured(totals), ["_step"]).drop("_step")
+    return lookup_join(rows, materialize(totals), ["_step"]).drop("_step")
 
 
 def as_of_join(
@@ -76,19 +88,17 @@ def as_of_join(
     details = [name for name in events.columns if name != on]
     event = F.struct(*event_order, *(name for name in details if name not in event_order))
     timeline = rows.withColumn("_time", F.col(at)).unionByName(
-        events.where(F.col(on).isNotNull()).select(
+        events.dropna(subset=on).select(
             on, F.col(event_order[0]).alias("_time"), event.alias("_event")
         ),
         allowMissingColumns=True,
     )
     blocks = _sorted_blocks(timeline, [on, "_time", F.isnull("_event")])
-    last_before = (
-        blocks.where(F.col("_event").isNotNull())
-        .groupBy(_BLOCK)
-        .agg(F.max(F.struct(F.col(on).alias("key"), "_event")).alias("last"))
-        .unionByName(blocks.select(_BLOCK).distinct(), allowMissingColumns=True)
+    keyed_event = F.when(F.isnotnull("_event"), F.struct(F.col(on).alias("key"), "_event"))
+    carried = (
+        blocks.where(F.isnotnull("_event") | (F.col(_POSITION) == 0))
         .groupBy(_BLOCK)
-        .agg(F.max("last").alias("last"))
+        .agg(F.max(keyed_event).alias("last"))
         .select(_BLOCK, F.max("last").over(_earlier_blocks()).alias("_carried"))
     )
     current = F.coalesce(
@@ -96,7 +106,8 @@ def as_of_join(
         F.when(F.col("_carried.key") == F.col(on), F.col("_carried._event")),
     )
     return (
-        blocks.join(F.broadcast(last_before), _BLOCK)
+        _task_per_block(blocks)
+        .join(F.broadcast(carried), _BLOCK)
         .withColumn("_current", current)
         .where(F.isnull("_event"))
         .select(*rows.columns, *(F.col("_current")[name].alias(name) for name in details))
@@ -104,7 +115,7 @@ def as_of_join(
 
 
 def versions(df: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
-    """Turn observations, unique on ``key`` and ``time``, into numbered versions.
+    """Turn observations, unique on a non-null ``key`` and ``time``, into numbered versions.
 
     A version starts wherever the ``tracked`` columns differ from the observation before. The
     result has ``key``, ``version``, the tracked columns, ``valid_from`` and ``valid_to``, which
@@ -112,19 +123,23 @@ def versions(df: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Data
     """
     observed = df.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state"))
     in_block = Window.partitionBy(key, _BLOCK).orderBy("valid_from")
-    runs = (
-        _sorted_blocks(observed, [key, "valid_from"])
+    runs = materialize(
+        _ranged(observed, [key, "valid_from"])
+        .withColumn(_BLOCK, F.spark_partition_id())
         .withColumn("_unchanged", F.lag("_state").over(in_block).eqNullSafe(F.col("_state")))
         .where(~F.col("_unchanged"))
         .withColumn("_run", F.row_number().over(in_block))
         .withColumn("_run_end", F.lead("valid_from").over(in_block))
     )
+    ends = runs.groupBy(_BLOCK).agg(F.array(F.min(key), F.max(key)).alias("keys"))
+    at_ends = runs.join(F.broadcast(ends.select(F.explode("keys").alias(key))), key, "semi")
+    new_in_block = F.col("_run") - F.zeroifnull("_continued")
     return (
-        runs.join(_stitch_runs(runs, key), [key, _BLOCK])
-        .where(F.col("_run") > F.col("_continued"))
+        runs.join(F.broadcast(_stitch_runs(at_ends, key)), [key, _BLOCK], "left")
+        .where(new_in_block > 0)
         .select(
             key,
-            (F.col("_versions_before") + F.col("_run") - F.col("_continued")).alias("version"),
+            (F.zeroifnull("_versions_before") + new_in_block).alias("version"),
             "_state.*",
             "valid_from",
             F.coalesce("_run_end", "_next_start").alias("valid_to"),
@@ -151,33 +166,39 @@ def _stitch_runs(runs: DataFrame, key: str) -> DataFrame:
         key,
         _BLOCK,
         "_continued",
-        F.zeroifnull(F.sum(new_versions).over(_earlier_blocks(key))).alias("_versions_before"),
+        F.sum(new_versions).over(_earlier_blocks(key)).alias("_versions_before"),
         F.min(start).over(later_blocks).alias("_next_start"),
     )
 
 
-def _sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows into blocks of even size, adding the block and a position within it.
+def _ranged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into even ranges of ``order``, one partition each.
 
-    The input partition is the last sort key, so that even identical rows can be cut apart. The
-    cuts come from a sample, so the result is stored to show every reader the same blocks.
+    The input partition is the last key, so that even identical rows can be cut apart. The cuts
+    come from a sample, so whatever depends on them must be stored before it is read twice.
     """
-    ranged = (
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .drop("_origin")
-    )
-    labels = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(labels))
+    origins = df.withColumn("_origin", F.spark_partition_id())
+    return origins.repartitionByRange(*order, "_origin").drop("_origin")
+
+
+def _sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The stored rows, each with its block and its position from 0 within it."""
+    # Spark counts a partition's rows in the low 33 bits of the id.
+    labels = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id() % 2**33}
+    return materialize(_ranged(df, order).sortWithinPartitions(*order).withColumns(labels))
+
+
+def _task_per_block(blocks: DataFrame) -> DataFrame:
+    """Give each stored block a task of its own; hashing would put several into some."""
+    return blocks.repartitionById(max(len(blocks.inputFiles()), 1), _BLOCK)
 
 
-def _earlier_blocks(*by: str):
+def _earlier_blocks(*by: str) -> WindowSpec:
     """A window over summaries that have one row per block: the blocks before this one."""
     return Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _block_so_far(*by: str):
+def _block_so_far(*by: str) -> WindowSpec:
     """A window over a group's rows in one block, up to this row."""
     in_block = Window.partitionBy(*by, _BLOCK).orderBy(_POSITION)
     return in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)

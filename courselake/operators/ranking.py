@@ -73,4 +73,5 @@ def group_extremes(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
 
 def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
     """Sort all rows. Rows that tie are split over tasks, however many they are."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    origins = df.withColumn("_origin", F.spark_partition_id())
+    return origins.orderBy(*order, "_origin").drop("_origin")

@@ -86,11 +86,13 @@ def json_value_kinds(lines: DataFrame, column: str) -> DataFrame:
     line = F.col(column)
     # Every string, keys included, gets a leading "s" to tell "12" from 12 once both are text.
     marked = F.regexp_replace(line, f'"({_JSON_CHARACTERS})"', '"s$1"')
+    is_last = F.array_position("keys_from_end", F.col("key")) + F.col("pos") == F.col("key_count")
     members = (
         lines.where(is_json_object(line))
         .select(F.from_json(marked, T.MapType(TEXT, TEXT), _STRICT_JSON).alias("members"))
-        .select(F.reverse(F.map_keys("members")).alias("keys_from_end"), F.posexplode("members"))
-        .where(F.array_position("keys_from_end", F.col("key")) == F.size("keys_from_end") - F.col("pos"))
+        .withColumn("keys_from_end", F.reverse(F.map_keys("members")))
+        .select("keys_from_end", F.size("members").alias("key_count"), F.posexplode("members"))
+        .where(is_last)
     )
     value = F.col("value")
     kind = (

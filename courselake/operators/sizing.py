@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from courselake.sources.scratch import materialize
 
+_SMALLEST_SHARE_BYTES = 32 * 2**10
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which it derives from the sizes of the files read."""
@@ -28,14 +30,22 @@ def measured(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal a small input out to the cores ahead of costly per-row work.
 
-    A few compressed files make too few tasks. A large input has enough and is not shuffled.
+    Spark reads a few megabytes in one task however well they were compressed. A larger input
+    keeps every core busy anyway, and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) > cores * _settings(df).filesMaxPartitionBytes() / 8:
+    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if tasks < 2 or size > cores * _settings(df).filesOpenCostInBytes():
         return df
-    return df.repartition(cores)
+    return df.repartition(tasks)
+
+
+def gather(df: DataFrame) -> DataFrame:
+    """Read very many tiny files in as few tasks as their size calls for, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(cores, estimated_bytes(df) // _settings(df).filesMaxPartitionBytes()))
 
 
 def shuffle_partitions(df: DataFrame) -> int:

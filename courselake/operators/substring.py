@@ -45,8 +45,8 @@ class SubstringIndex:
             .groupBy("term")
             .agg(F.min(F.struct("texts", "gram"))["gram"].alias("gram"))
         )
-        starts = F.array(*(F.substring("gram", 1, size) for size in range(1, _GRAM)))
-        extended = self._vocabulary.select(F.explode(F.array_distinct(starts)).alias("term"), "gram")
+        starts = F.array_distinct(F.array(*(F.substring("gram", 1, n) for n in range(1, _GRAM))))
+        extended = self._vocabulary.select(F.explode(starts).alias("term"), "gram")
         short = lookup_join(extended, terms.where(length < _GRAM), ["term"], "semi")
         return materialize(rarest.unionByName(short))
 

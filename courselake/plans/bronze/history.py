@@ -2,15 +2,16 @@
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import ALL_DAYS, DayRange, utc_literal
-from courselake.operators.changes import capture_changes
+from courselake.operators.changes import compare_snapshots
 from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import versions
 from courselake.operators.quality import require_contained
 from courselake.operators.ranking import latest_per_key
+from courselake.operators.relational import distinct_days
 from courselake.schemas import LOAD_ORDER
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
@@ -82,19 +83,8 @@ def daily_changes(loads: DataFrame) -> DataFrame:
     keys = ["export_date", "link"]
     listed = dated.where(F.isnotnull("link")).select(*keys, *LOAD_ORDER, *_COMPARED_COLUMNS)
     snapshots = latest_per_key(listed, keys, LOAD_ORDER)
-    # One row per calendar day at most, so a single window and a broadcast are safe.
-    calendar = (
-        dated.select("export_date")
-        .distinct()
-        .withColumn("next_date", F.lead("export_date").over(Window.orderBy("export_date")))
-        .dropna()
-    )
-    previous = (
-        snapshots.join(F.broadcast(calendar), "export_date")
-        .drop("export_date")
-        .withColumnRenamed("next_date", "export_date")
-    )
-    return capture_changes(previous, snapshots, keys, _COMPARED_COLUMNS).select(
+    days = distinct_days(dated, "export_date")
+    return compare_snapshots(snapshots, "link", "export_date", days, _COMPARED_COLUMNS).select(
         *keys,
         "change_type",
         "changed_columns",

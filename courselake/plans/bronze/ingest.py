@@ -8,7 +8,7 @@ from courselake.functions.text import empty_as_null, file_extension, is_blank
 from courselake.operators.joins import lookup_join
 from courselake.operators.ranking import top_n_per_group
 from courselake.operators.records import csv_fields, json_value_kinds, parse_json, parse_xml
-from courselake.operators.sizing import measured
+from courselake.operators.sizing import gather, measured, spread
 from courselake.schemas import BRONZE_COLUMNS, EXPORT_COLUMNS, EXPORT_FIELDS
 from courselake.sources.lake import Lake
 from courselake.sources.landing import FILE_COLUMNS, Landing, read_parquet_drops
@@ -64,7 +64,7 @@ def read_records(landing: Landing, file_format: str, files: Column | None = None
     if file_format == "csv":
         return csv_records(landing.numbered_lines(wanted))
     parse = {"json": json_records, "xml": xml_records}[file_format]
-    return parse(landing.lines().where(wanted))
+    return parse(spread(landing.lines().where(wanted)))
 
 
 def tag_source(rows: DataFrame, sources: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -107,7 +107,7 @@ def load_parquet_drops(lake: Lake, folder: str) -> DataFrame:
 
 def load_raw_files(lake: Lake, landing: Landing) -> DataFrame:
     """Replace ``bronze.raw_files`` by the non-empty landing files, content and SHA-256 included."""
-    files = landing.raw_files().select(
+    files = gather(landing.raw_files()).select(
         "file_name",
         file_extension("file_name").alias("extension"),
         "size_bytes",

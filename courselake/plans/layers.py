@@ -7,25 +7,34 @@ from pyspark.sql import functions as F
 
 from courselake.plans.bronze.ingest import load_courses
 from courselake.plans.gold.publish import publish_reports
+from courselake.plans.pages.fetch import fetch_missing_pages, listed_urls
 from courselake.plans.silver.build import build
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
+from courselake.sources.web import Client
 
 logger = logging.getLogger(__name__)
 
 
 def run_layers(
-    lake: Lake, landing: Landing, sources: DataFrame, pages: DataFrame, run_id: str
+    lake: Lake, landing: Landing, sources: DataFrame, pages: DataFrame | Client, run_id: str
 ) -> DataFrame:
     """Set up the lake, build bronze, silver and gold, and return the figures per category.
 
-    Each layer reads the saved table of the one before. Starting again with the same ``run_id``
-    skips the layers that it has finished; a new ``run_id`` builds all three anew.
+    ``pages`` is a log of fetched pages, or a web client with which to fetch those that the lake
+    lacks. Each layer reads the saved table of the one before. Starting again with the same
+    ``run_id`` skips the layers that it has finished; a new ``run_id`` builds all three anew.
     """
+
+    def page_log() -> DataFrame:
+        if isinstance(pages, DataFrame):
+            return pages
+        return fetch_missing_pages(lake, listed_urls(lake.bronze.table("courses").read()), pages)
+
     lake.create_layers()
     layers = {
         "bronze": lambda: load_courses(lake, landing, sources),
-        "silver": lambda: build(lake, pages),
+        "silver": lambda: build(lake, page_log()),
         "gold": lambda: publish_reports(lake),
     }
     progress = lake.progress("layers", run_id)

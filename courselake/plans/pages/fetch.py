@@ -1,12 +1,12 @@
 """Requesting course pages, and deciding which to request next."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import utc_now
+from courselake.functions.dates import utc_literal, utc_now
 from courselake.operators.ranking import latest_per_key
 from courselake.schemas import FETCH_ORDER
 from courselake.sources.lake import Lake
@@ -25,16 +25,19 @@ def fetch_missing_pages(
     client: Client = http_get,
     policy: FetchPolicy = FetchPolicy(),
     urls_per_wave: int = 1_000_000,
+    since: datetime = datetime(1970, 1, 1),
 ) -> DataFrame:
     """Request the URLs that ``bronze.page_replies`` has no reply for, and return that table.
 
     ``requests`` has one row per ``url``; further columns, such as headers, reach the client.
     Replies are saved after every wave of about ``urls_per_wave``, which is the most that a stop
-    can cost. They have the columns of the page log that the silver jobs read.
+    can cost. They have the columns of the page log that the silver jobs read. To fetch pages
+    again, name the time ``since`` which a saved reply still counts.
     """
     replies = lake.bronze.table("page_replies")
     if replies.exists():
-        requests = requests.join(replies.read(), "url", "anti")
+        saved = replies.read().where(F.col("fetched_at") >= utc_literal(since))
+        requests = requests.join(saved.select("url").distinct(), "url", "anti")
     pending = materialize(requests)
     waves = max(1, ceil(pending.count() / urls_per_wave))
     for wave in range(waves):

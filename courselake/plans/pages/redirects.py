@@ -9,11 +9,10 @@ from courselake.operators.sizing import measured
 from courselake.plans.pages.fetch import last_fetches, listed_urls, records_per_link
 from courselake.plans.pages.fields import latest_course_fields, type_fields
 from courselake.sources.scratch import materialize
+from courselake.sources.web import MAX_HOPS
 
 PERMANENT_REDIRECTS = (301, 308)
 REDIRECTS = (301, 302, 303, 307, 308)
-# The number of redirects after which common HTTP clients give up.
-MAX_HOPS = 30
 
 _CURRENT_FIGURES = ["author_name", "latest_enroll", "course_rating", "written_course_rating"]
 

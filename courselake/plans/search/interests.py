@@ -28,8 +28,9 @@ _FILLER_WORDS = "a an and do for how i in is of on the to with".split()
 _EMPHASIS = {"title": 2, "summary": 1}
 # Shorter words have too many neighbours to be corrected, and longer ones are no typing slips.
 _CORRECTED_LENGTHS = (3, 30)
-# Each edit needed to correct a word leaves this share of its weight.
-_TRUST_PER_EDIT = 0.7
+# A corrected word weighs the share of its letters that were right, to this power. A guess at a
+# short word thus counts less in a title than a rightly spelt word does in a summary.
+_DOUBT = 3
 
 _COURSE_COLUMNS = ["link", "title", "category", "latest_enroll"]
 _ACCENTED = {
@@ -55,10 +56,11 @@ def suggest(searches: DataFrame, courses: DataFrame, n: int = 5) -> DataFrame:
     wanted = lookup_join(mentions, interests.select("phrase").distinct(), ["phrase"], "semi")
     leaders = materialize(top_n_per_group(wanted, ["phrase"], _best_first("emphasis"), n))
     score = F.col("weight") * F.col("emphasis")
+    fit = F.struct(score.alias("score"), F.col("phrase").alias("understood_as"))
     scored = (
         lookup_join(interests, leaders, ["phrase"], "inner")
         .groupBy("term", *_COURSE_COLUMNS)
-        .agg(F.max(F.struct(score.alias("score"), F.col("phrase").alias("understood_as"))).alias("fit"))
+        .agg(F.max(fit).alias("fit"))
         .select("term", *_COURSE_COLUMNS, "fit.*")
     )
     return (
@@ -136,11 +138,12 @@ def _corrections(typed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known = vocabulary.where(~F.col("phrase").contains(" ")).withColumnRenamed("phrase", "word")
     typed_variants = materialize(_with_variants(typed, "typed"))
     nearest = F.min(F.struct(F.levenshtein("typed", "word").alias("edits"), "rarity", "word"))
+    right = 1 - F.col("nearest.edits") / F.greatest(F.length("typed"), F.length("nearest.word"))
     return (
         lookup_join(_with_variants(known, "word"), typed_variants, ["variant"], "inner")
         .groupBy("typed")
         .agg(nearest.alias("nearest"))
-        .select("typed", "nearest.word", F.pow(_TRUST_PER_EDIT, "nearest.edits").alias("trust"))
+        .select("typed", "nearest.word", F.pow(right, _DOUBT).alias("trust"))
     )
 
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from courselake.operators.sizing import measured
+from courselake.operators.sizing import measured, spread
 from courselake.plans.pages.fields import latest_course_fields
 from courselake.plans.silver import transform
 from courselake.schemas import SILVER_COLUMNS
@@ -24,7 +24,7 @@ def save_raw(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def publish(lake: Lake, raw: DataFrame, at: datetime | None = None) -> DataFrame:
     """Save all raw rows as ``silver.courses_typed``, then the rated ones as ``silver.courses``."""
-    rows = transform.type_courses(raw, at).select(SILVER_COLUMNS)
+    rows = transform.type_courses(spread(raw), at).select(SILVER_COLUMNS)
     typed = lake.silver.table("courses_typed").replace(rows)
     return lake.silver.table("courses").replace(typed.where(transform.is_published()))
 

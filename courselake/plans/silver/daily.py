@@ -11,7 +11,7 @@ from courselake.operators.ranking import latest_per_key
 from courselake.operators.relational import distinct_days
 from courselake.plans.bronze.history import with_load_date
 from courselake.plans.pages.fields import course_fields, served
-from courselake.plans.silver.transform import screen
+from courselake.plans.silver.transform import screen, type_courses
 from courselake.schemas import BRONZE_COLUMNS, FETCH_ORDER
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
@@ -42,21 +42,21 @@ def append_days(
         steps = [[]]
     for step in steps:
         passed, dropped = screen(_enrich_days(dated, pages, step))
-        quarantine.replace_partitions(dropped, ["load_date"], step)
-        table.replace_partitions(passed, ["load_date"], step)
+        quarantine.replace_partitions(dropped.distinct(), ["load_date"], step)
+        table.replace_partitions(type_courses(passed.distinct()), ["load_date"], step)
         progress.finish(map(str, step))
     return table.read()
 
 
 def _enrich_days(loads: DataFrame, pages: DataFrame, days: list[date]) -> DataFrame:
-    """Each record loaded on ``days``, once, with the fields of the page current on its day."""
+    """The rows loaded on ``days``, each with the fields of the page current on its day."""
     loaded = loads.where(F.col("load_date").isin(days))
     records = loaded.select("record_id", "load_date", *BRONZE_COLUMNS)
     spans = _page_spans(records, pages)
     chosen = served(pages).select("fetch_id", "html").join(spans, "fetch_id").drop("fetch_id")
     is_current = F.col("load_date").between(F.col("first_day"), F.col("last_day"))
     fields = materialize(course_fields(chosen))
-    enriched = lookup_join(records.distinct(), fields, ["link"], condition=is_current)
+    enriched = lookup_join(records, fields, ["link"], condition=is_current)
     return enriched.drop("first_day", "last_day")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.numbers import first_digits, read_int
-from courselake.functions.text import array_item, split_fields, trim_white_space
+from courselake.functions.text import array_item, split_fields, strip_commas, trim_white_space
 from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import as_of_join
 from courselake.operators.relational import apply_schema, stamp_created
@@ -40,9 +40,9 @@ def type_courses(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     return stamp_created(type_fields(apply_schema(raw, EXPORT_TYPES)), at)
 
 
-def is_published() -> Column:
+def is_published(few_ratings: int = FEW_RATINGS) -> Column:
     """Whether a typed row has enough ratings; null if its page did not say."""
-    return F.col("written_course_rating") > FEW_RATINGS
+    return F.col("written_course_rating") > few_ratings
 
 
 def drop_reason(complete: Column) -> Column:
@@ -57,12 +57,25 @@ def drop_reason(complete: Column) -> Column:
 
 
 def screen(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split enriched bronze rows into typed silver rows, and dropped rows with a ``reason``."""
+    """Split enriched bronze rows into those that reach silver, and the others with a ``reason``."""
     judged = enriched.withColumn("reason", drop_reason(is_complete())).drop("page_usable")
-    passed = type_courses(judged.where(F.isnull("reason")).drop("reason"))
+    passed = judged.where(F.isnull("reason")).drop("reason")
     return passed, judged.where(F.isnotnull("reason")).drop(*PAGE_COLUMNS)
 
 
+def pack_page_texts(texts: DataFrame, column: str = "packed_data") -> DataFrame:
+    """Replace the eleven page texts by the single record that older raw tables hold.
+
+    The update notice loses its commas, as a reader would count them to the image URL.
+    """
+    pieces = F.array_join(F.array(*PAGE_COLUMNS), ", ", null_replacement="null")
+    return (
+        texts.withColumn("last_modified", strip_commas("last_modified"))
+        .withColumn(column, F.concat(F.lit("["), pieces, F.lit("]")))
+        .drop(*PAGE_COLUMNS)
+    )
+
+
 def unpack_page_texts(raw: DataFrame, column: str = "packed_data") -> DataFrame:
     """Replace a page record packed as ``[a, b, ...]`` by its eleven texts.
 

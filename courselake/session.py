@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session in UTC. Leave ``master`` unset under ``spark-submit``.
@@ -13,9 +20,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     The jobs also run in a session of your own: they change no setting, and their results
     depend neither on ANSI mode nor on the time zone.
     """
-    builder = SparkSession.builder.appName("courselake").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("courselake").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courselake.schemas import INPUT_TABLES
+from courselake.sources.files import BATCH_BYTES, file_stream_reader
 from courselake.sources.tables import Table
 
 
@@ -23,9 +24,9 @@ def adopt_input(table: Table, data_dir: str, name: str) -> None:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 256 * 2**30
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Read an input table's files as a stream, in batches of about ``batch_bytes`` at most."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream_reader(spark, batch_bytes).schema(INPUT_TABLES[name])
     # A file stream needs a folder or a glob; the braces make a glob that also fits a lone file.
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))

@@ -1,8 +1,16 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Small files, listings and file streams on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+BATCH_BYTES = 256 * 2**30
+
+
+def file_stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week too early."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 class Folder:
@@ -22,7 +30,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The absolute path with special characters escaped, as Spark reports file paths."""
-        return self._path.toUri().toString()
+        return self._hadoop_path(self.path).toUri().toString()
 
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
@@ -41,6 +49,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether something of that name lies in the folder."""
+        return self._fs.exists(self._child(name))
+
     def size_in_bytes(self) -> int:
         """The size of everything below the folder."""
         return self._fs.getContentSummary(self._path).getLength()

@@ -1,7 +1,6 @@
 """The landing zone: files in their native formats, as the source systems delivered them."""
 
 from collections.abc import Callable, Sequence
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from courselake.functions.dates import utc_from_micros
 from courselake.functions.text import file_extension
 from courselake.operators.sizing import measured
 from courselake.schemas import TEXT, schema_of
-from courselake.sources.files import Folder
+from courselake.sources.files import Folder, file_stream_reader
 from courselake.sources.scratch import materialize
 
 FILE_COLUMNS = ["file_name", "source_name", "file_format", "arrived_at"]
@@ -50,7 +49,7 @@ class Landing:
         return files.select(*FILE_COLUMNS, F.col("length").alias("size_bytes"), "content")
 
     def lines(self) -> DataFrame:
-        """One row per line, as ``raw_line``."""
+        """One row per line, as ``raw_line``. A file's byte-order mark is not part of any."""
         lines = self._load(self.spark.read.format("text"))
         return lines.select(*FILE_COLUMNS, F.col("value").alias("raw_line"))
 
@@ -74,7 +73,7 @@ class Landing:
             F.count("*").alias("lines"), F.max("position").alias("last_position")
         )
         last_line_no = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
-        shifts = splits.select("path", "split", (last_line_no - F.col("last_position")).alias("shift"))
+        shifts = splits.withColumn("shift", last_line_no - F.col("last_position"))
         return lines.join(measured(shifts), ["path", "split"]).select(
             *FILE_COLUMNS, (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
         )
@@ -86,12 +85,9 @@ class Landing:
         """
         return self._read_csv(self.spark.read, columns)
 
-    def stream_csv_records(self, columns: Sequence[str], files_per_batch: int) -> DataFrame:
-        """:meth:`csv_records` as a stream that takes every new file, however old its date."""
-        reader = self.spark.readStream.options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-        )
-        return self._read_csv(reader, columns)
+    def stream_csv_records(self, columns: Sequence[str], batch_bytes: int) -> DataFrame:
+        """:meth:`csv_records` as a stream of the files that land."""
+        return self._read_csv(file_stream_reader(self.spark, batch_bytes), columns)
 
     def _read_csv(self, reader, columns: Sequence[str]) -> DataFrame:
         schema = schema_of(**dict.fromkeys([*columns, "_corrupt_record"], TEXT))
@@ -103,10 +99,10 @@ class Landing:
         )
 
     def _load(self, reader) -> DataFrame:
-        root = urlsplit(self._folder.uri)
-        prefix = f"{root.netloc}{root.path.rstrip('/')}/"
-        uri = F.col("_metadata.file_path")
-        escaped = F.substr(uri, F.locate(prefix, uri) + len(prefix))
+        # This runs for every row, so the root is cut off by bytes instead of by characters.
+        root_bytes = len(f"{self._folder.uri.rstrip('/')}/".encode())
+        uri = F.col("_metadata.file_path").cast("binary")
+        escaped = F.substr(uri, F.lit(root_bytes + 1)).cast("string")
         unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
         modified_at = utc_from_micros(F.unix_micros("_metadata.file_modification_time"))
         return (

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ class Database:
         self.name = _identifier(name)
         self.location = location
         self._created = False
+        self._tables = {}
 
     def create(self) -> None:
         """Create the database if it is missing; refuse a namesake that lies elsewhere."""
@@ -38,14 +40,16 @@ class Database:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.location)}"
         )
-        found = Folder(self.spark, self.spark.catalog.getDatabase(self.name).locationUri).path
-        if found != Folder(self.spark, self.location).path:
+        found = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+        if Folder(self.spark, found).path != Folder(self.spark, self.location).path:
             raise ValueError(f"database {self.name} lies at {found}, not at {self.location}")
         self._created = True
 
     def table(self, name: str) -> "Table":
         """The table of that name, which need not exist yet."""
-        return Table(self, name)
+        if name not in self._tables:
+            self._tables[name] = Table(self, name)
+        return self._tables[name]
 
 
 @dataclass(frozen=True)
@@ -111,6 +115,11 @@ class Table:
             self._register(files)
         return files.as_written(self.spark.table(self.name))
 
+    def refresh(self) -> None:
+        """Make this session's catalog see what another session has written to the table."""
+        self._registered_path = None
+        self._register(self._published_files())
+
     def size_in_bytes(self, **partition) -> int:
         """The size of the published files, or of one partition's."""
         return Folder(self.spark, self._published_files().partition_path(partition)).size_in_bytes()
@@ -223,9 +232,8 @@ class Table:
         if catalog.tableExists(self.name):
             if catalog.getTable(self.name).tableType != "EXTERNAL":
                 raise ValueError(f"{self.name} exists and is not one of the lake's tables")
-            known = [(c.name, c.dataType, c.isPartition) for c in catalog.listColumns(self.name)]
-            unpartitioned = [(name, dtype, False) for name, dtype in _columns(files.schema)]
-            if not files.partition_by and known == unpartitioned:
+            described = [row[:2] for row in self.spark.sql(f"DESCRIBE {self.name}").collect()]
+            if not files.partition_by and described == _columns(files.schema):
                 self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
                 return
             self.spark.sql(f"DROP TABLE {self.name}")

@@ -13,24 +13,32 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        names = (name for name in self._folder.names() if name.endswith(".json"))
+        self._newest = max((int(name.removesuffix(".json")) for name in names), default=0)
 
     def add(self, record) -> None:
         """Append a record in one atomic step."""
-        names = self._names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._folder.add_text(f"{number:010d}.json", json.dumps(record))
+        self._folder.add_text(_file_name(self._catch_up() + 1), json.dumps(record))
 
     def records(self) -> list:
         """All records, oldest first."""
-        return [json.loads(self._folder.read_text(name)) for name in self._names()]
+        return [self._read(number) for number in range(1, self._catch_up() + 1)]
 
     def last(self):
         """The newest record, or None."""
-        names = self._names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        return self._read(self._newest) if self._catch_up() else None
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _catch_up(self) -> int:
+        while self._folder.has(_file_name(self._newest + 1)):
+            self._newest += 1
+        return self._newest
+
+    def _read(self, number: int):
+        return json.loads(self._folder.read_text(_file_name(number)))
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class VersionedFolder:

@@ -22,6 +22,9 @@ REPLY_SCHEMA = schema_of(
     url=TEXT, attempts=INT, http_status=INT, redirect_url=TEXT, html=TEXT, fetch_error=TEXT
 )
 
+# The number of redirects after which common HTTP clients give up.
+MAX_HOPS = 30
+
 _TOO_MANY_REQUESTS = 429
 _FIRST_SERVER_ERROR = 500
 _REPLIES_PER_BATCH = 512
@@ -84,6 +87,20 @@ def http_get(request: dict, attempt: int, timeout: float) -> Reply:
         return Reply(response.status, html=response.read().decode(charset, errors="replace"))
 
 
+def following_redirects(client: Client) -> Client:
+    """A client that answers with the page at the end of the redirects, as a browser would."""
+
+    def follow(request: dict, attempt: int, timeout: float) -> Reply:
+        reply = client(request, attempt, timeout)
+        for _ in range(MAX_HOPS):
+            if reply.redirect_url is None:
+                break
+            reply = client(request | {"url": reply.redirect_url}, attempt, timeout)
+        return reply
+
+    return follow
+
+
 def request_pages(requests: DataFrame, client: Client, policy: FetchPolicy) -> DataFrame:
     """Request the ``url`` of each row, giving one row of ``REPLY_SCHEMA`` for it.
 

@@ -7,20 +7,21 @@ from courselake.plans.bronze.history import with_export_date
 from courselake.plans.bronze.ingest import tag_source
 from courselake.plans.silver.transform import is_complete
 from courselake.schemas import BRONZE_COLUMNS, EXPORT_COLUMNS
+from courselake.sources.files import BATCH_BYTES
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 from courselake.streaming.batches import BATCH, first_deliveries, for_each_batch
 
 
 def ingest_files(
-    lake: Lake, landing: Landing, sources: DataFrame, files_per_batch: int = 10_000
+    lake: Lake, landing: Landing, sources: DataFrame, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Append the CSV files that landed since the last start to ``bronze.streamed_courses``.
 
     The table is partitioned by the day on which a file arrived. Returns the whole table.
     """
     table = lake.bronze.table("streamed_courses")
-    records = tag_source(landing.stream_csv_records(EXPORT_COLUMNS, files_per_batch), sources)
+    records = tag_source(landing.stream_csv_records(EXPORT_COLUMNS, batch_bytes), sources)
     rows = records.select(*BRONZE_COLUMNS, F.to_date("arrived_at").alias("load_date"))
 
     def store(batch: DataFrame, batch_no: int) -> None:

@@ -22,12 +22,16 @@ def keep_current_courses(lake: Lake, loads: DataFrame, pages: DataFrame) -> Data
     current = MergedTable.keyed(lake.silver, "courses_current", "link", latest_per_link)
     quarantine = lake.silver.table("courses_current_quarantine")
     page_fields = materialize(latest_course_fields(pages))
+    verdicts = page_fields.select("link", "page_usable", "written_course_rating")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        passed, dropped = transform.screen(transform.enrich_by_url(batch, page_fields))
+        _, dropped = transform.screen(transform.enrich_by_url(batch, verdicts))
         quarantine.replace_partition(dropped, batch_no=batch_no)
-        rows = passed.select("record_id", "exported_at", *SILVER_COLUMNS)
-        current.add(latest_per_link(rows), batch_no)
+        # All rows of a link share its page, so only the newest complete one can win.
+        newest = latest_per_link(transform.drop_incomplete(batch))
+        typed = transform.type_courses(transform.enrich_by_url(newest, page_fields))
+        rows = typed.where(transform.is_published())
+        current.add(rows.select("record_id", "exported_at", *SILVER_COLUMNS), batch_no)
 
     for_each_batch(loads, store, lake.checkpoint("courses_current"), current.table)
     return current.merge_pending()
