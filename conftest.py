@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "6g",
         "spark.log.level": "FATAL",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",

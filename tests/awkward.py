@@ -115,7 +115,8 @@ PACKED = [
     "",
     None,
 ]
-TERMS = [None, "", " ", "data", "data", " DATA ", "a", "ta", "ata", "%", "_", "\\", "c++", "🚀", "é 🚀 1"]
+TERMS = [None, "", " ", "data", "data", " DATA ", "a", "ta", "ata", "%", "_", "\\"]
+TERMS += ["c++", "🚀", "é 🚀 1"]
 TERMS += ["i̇st", "cafe", "入門", "big data", "data big", "long " * 80, "\n", "esign", "nothing"]
 
 
@@ -175,7 +176,8 @@ def write_awkward_tables(folder, seed=1):
 
     def export():
         numbers = {name: number() for name in ("course_index", "enrollment", "stars", "rating")}
-        return numbers | {"title": pick(TEXTS[:3] * 6 + TEXTS), "summary": pick(TEXTS), "link": pick(LINKS)}
+        texts = {"title": pick(TEXTS[:3] * 6 + TEXTS), "summary": pick(TEXTS), "link": pick(LINKS)}
+        return numbers | texts
 
     def with_nulls(row):
         return {name: None if chance.random() < 0.04 else value for name, value in row.items()}

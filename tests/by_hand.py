@@ -118,10 +118,11 @@ def typed_page(texts):
     def first(pattern, name):
         return next(iter(re.findall(pattern, texts[name] or "")), None)
 
-    counts = "written_rating total_students_author latest_enroll total_courses written_course_rating"
+    counts = ["written_rating", "total_students_author", "total_courses"]
+    counts += ["latest_enroll", "written_course_rating"]
     month = first("Last updated ([0-9][0-9]?/[0-9]{4})", "last_modified")
     return {name: texts[name] for name in PAGE_COLUMNS} | {
-        **{name: as_int(first("[0-9]+", name)) for name in counts.split()},
+        **{name: as_int(first("[0-9]+", name)) for name in counts},
         "instructor_rating": as_double((texts["instructor_rating"] or "")[:3]),
         "course_rating": as_double(texts["course_rating"]),
         "last_modified": month and month.zfill(7),
@@ -130,7 +131,8 @@ def typed_page(texts):
 
 def typed_course(row, texts):
     numbers = {name: as_int(str(row[name])) for name in ("course_index", "enrollment", "rating")}
-    return pick(row, *BRONZE_COLUMNS) | numbers | {"stars": as_double(row["stars"])} | typed_page(texts)
+    numbers["stars"] = as_double(row["stars"])
+    return pick(row, *BRONZE_COLUMNS) | numbers | typed_page(texts)
 
 
 def pick(row, *names):

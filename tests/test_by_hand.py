@@ -1,13 +1,15 @@
-"""The queries that SQL cannot state, compared with plain Python on usual, awkward and empty tables."""
+"""The queries that SQL cannot state, against plain Python on usual, awkward and empty tables."""
 
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from courselake.plans.adhoc import queries as adhoc
 from courselake.plans.pages import queries as pages
 from courselake.plans.pages.expected_sql import RESOLVE_REDIRECTS
 from courselake.plans.quality import queries as quality
 from courselake.plans.silver import queries as silver
+from courselake.plans.silver.transform import unpack_page_texts
 from courselake.schemas import BRONZE_COLUMNS, PAGE_COLUMNS
 from courselake.streaming import queries as streaming
 from tests import by_hand
@@ -21,8 +23,8 @@ def served(data_dir):
 
 def unstamped(df, single_run=True):
     """The rows without their creation time, after checking that they have one."""
-    stamps = df.agg(F.count_distinct("created_timestamp"), F.count_if(F.isnull("created_timestamp")))
-    different, missing = stamps.first()
+    stamp = F.col("created_timestamp")
+    different, missing = df.agg(F.count_distinct(stamp), F.count_if(stamp.isNull())).first()
     assert missing == 0 and (different <= 1 or not single_run)
     return df.drop("created_timestamp")
 
@@ -83,6 +85,25 @@ def test_enrich_through_redirects(spark, data_dir):
     assert_same_rows(pages.enrich_through_redirects(spark, data_dir), expected)
 
 
+def test_enrich_by_url(spark, data_dir):
+    by_url, expected = by_hand.served_pages(served(data_dir)), []
+    for row in read_rows(data_dir, "courses"):
+        page = typed_page(page_texts([{"html": None}, *by_url[row["link"]]][-1]["html"]))
+        expected.append(
+            pick(row, "category", "course_index", "link", "latest_enroll", "course_rating")
+            | {"page_enroll": page["latest_enroll"], "page_rating": page["course_rating"]}
+        )
+    assert_same_rows(adhoc.enrich_by_url(spark, data_dir), expected)
+
+
+def test_packing_loses_only_the_commas_of_the_update_notice(spark, data_dir):
+    by_url = by_hand.served_pages(served(data_dir))
+    expected = [{"link": url} | page_texts(fetches[-1]["html"]) for url, fetches in by_url.items()]
+    for row in expected:
+        row["last_modified"] = row["last_modified"] and row["last_modified"].replace(",", "")
+    assert_same_rows(unpack_page_texts(adhoc.join_fields(spark, data_dir)), expected)
+
+
 def test_build_silver_raw(spark, data_dir):
     judged = by_hand.judged_rows(read_rows(data_dir, "course_loads"), served(data_dir))
     expected = [
@@ -191,7 +212,8 @@ def test_stream_silver(spark, data_dir):
 def test_stream_page_growth(spark, data_dir):
     expected = []
     for url, fetches in by_hand.served_pages(served(data_dir)).items():
-        read = [(p["fetched_at"], typed_page(page_texts(p["html"]))["latest_enroll"]) for p in fetches]
+        students = [typed_page(page_texts(page["html"]))["latest_enroll"] for page in fetches]
+        read = zip((page["fetched_at"] for page in fetches), students)
         if readings := [reading for reading in read if reading[1] is not None]:
             expected.append(
                 {"url": url, "readings": len(readings)}

@@ -7,6 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, queries_with_sql
 
 PACKAGES = [
+    "courselake.plans.adhoc",
     "courselake.plans.bronze",
     "courselake.plans.gold",
     "courselake.plans.pages",
