@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
-from courselake.operators.sizing import fits_broadcast, measured
+from courselake.operators.sizing import fits_broadcast, measured, split_in_ranges
 from courselake.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -124,7 +124,7 @@ def versions(df: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Data
     observed = df.select(key, F.col(time).alias("valid_from"), F.struct(*tracked).alias("_state"))
     in_block = Window.partitionBy(key, _BLOCK).orderBy("valid_from")
     runs = materialize(
-        _ranged(observed, [key, "valid_from"])
+        split_in_ranges(observed, [key, "valid_from"])
         .withColumn(_BLOCK, F.spark_partition_id())
         .withColumn("_unchanged", F.lag("_state").over(in_block).eqNullSafe(F.col("_state")))
         .where(~F.col("_unchanged"))
@@ -171,21 +171,11 @@ def _stitch_runs(runs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _ranged(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into even ranges of ``order``, one partition each.
-
-    The input partition is the last key, so that even identical rows can be cut apart. The cuts
-    come from a sample, so whatever depends on them must be stored before it is read twice.
-    """
-    origins = df.withColumn("_origin", F.spark_partition_id())
-    return origins.repartitionByRange(*order, "_origin").drop("_origin")
-
-
 def _sorted_blocks(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The stored rows, each with its block and its position from 0 within it."""
     # Spark counts a partition's rows in the low 33 bits of the id.
     labels = {_BLOCK: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id() % 2**33}
-    return materialize(_ranged(df, order).sortWithinPartitions(*order).withColumns(labels))
+    return materialize(split_in_ranges(df, order).sortWithinPartitions(*order).withColumns(labels))
 
 
 def _task_per_block(blocks: DataFrame) -> DataFrame:

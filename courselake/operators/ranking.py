@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courselake.operators.ordered import number_rows
+from courselake.operators.sizing import split_in_ranges
 
 
 def highest_first(measure: str, *tiebreak: str) -> list[Column]:
@@ -73,5 +74,4 @@ def group_extremes(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
 
 def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
     """Sort all rows. Rows that tie are split over tasks, however many they are."""
-    origins = df.withColumn("_origin", F.spark_partition_id())
-    return origins.orderBy(*order, "_origin").drop("_origin")
+    return split_in_ranges(df, order).sortWithinPartitions(*order)

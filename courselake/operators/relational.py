@@ -35,13 +35,13 @@ def stamp_created(df: DataFrame, at: datetime | None = None) -> DataFrame:
     return df.withColumn("created_timestamp", F.lit(at) if at else F.current_timestamp())
 
 
-def add_audit_columns(df: DataFrame, load_date: date, process_id: str) -> DataFrame:
+def add_audit_columns(df: DataFrame, load_date: date, process_id: str, at: datetime) -> DataFrame:
     """Record with each row for which day, by which process and when it was loaded."""
     return df.withColumns(
         {
             "load_date": F.lit(load_date),
             "process_id": F.lit(process_id),
-            "loaded_at": F.current_timestamp(),
+            "loaded_at": F.lit(at),
         }
     )
 

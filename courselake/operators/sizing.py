@@ -1,10 +1,14 @@
 """Decisions that depend on how large a DataFrame is."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courselake.sources.scratch import materialize
 
 _SMALLEST_SHARE_BYTES = 32 * 2**10
+_SMALLEST_RANGE_BYTES = 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -35,7 +39,7 @@ def spread(df: DataFrame) -> DataFrame:
     Spark reads a few megabytes in one task however well they were compressed. A larger input
     keeps every core busy anyway, and is not shuffled.
     """
-    size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(df), _cores(df)
     tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
     if tasks < 2 or size > cores * _settings(df).filesOpenCostInBytes():
         return df
@@ -44,8 +48,21 @@ def spread(df: DataFrame) -> DataFrame:
 
 def gather(df: DataFrame) -> DataFrame:
     """Read very many tiny files in as few tasks as their size calls for, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(cores, estimated_bytes(df) // _settings(df).filesMaxPartitionBytes()))
+    full_tasks = estimated_bytes(df) // _settings(df).filesMaxPartitionBytes()
+    return df.coalesce(max(_cores(df), full_tasks))
+
+
+def split_in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into ranges of ``order`` with equally many rows, one partition each.
+
+    The input partition is the last key, so that even identical rows can be cut apart. The number
+    of ranges is fixed, as Spark would merge theirs again on seeing how well they compress. The
+    cuts come from a sample, so whatever depends on them must be stored before it is read twice.
+    """
+    wanted = max(_cores(df), estimated_bytes(df) // _SMALLEST_RANGE_BYTES)
+    origins = df.withColumn("_origin", F.spark_partition_id())
+    ranged = origins.repartitionByRange(min(wanted, shuffle_partitions(df)), *order, "_origin")
+    return ranged.drop("_origin")
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -53,5 +70,9 @@ def shuffle_partitions(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 
 
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courselake.functions.dates import ALL_DAYS, DayRange, utc_literal
 from courselake.operators.changes import compare_snapshots
 from courselake.operators.joins import lookup_join
+from courselake.operators.layout import task_per_file
 from courselake.operators.ordered import versions
 from courselake.operators.quality import require_contained
 from courselake.operators.ranking import latest_per_key
@@ -103,7 +104,7 @@ def course_versions(loads: DataFrame, tracked: tuple[str, ...] = ("title", "star
     )
 
 
-def archive_superseded(lake: Lake, cut_off: date) -> None:
+def archive_superseded(lake: Lake, cut_off: date, file_bytes: int = 512 * 2**20) -> None:
     """Move rows loaded before ``cut_off`` to the archive, except each course's latest record.
 
     Only rows that the archive lacks are added to it. It is then checked to hold them all, and
@@ -120,7 +121,8 @@ def archive_superseded(lake: Lake, cut_off: date) -> None:
         return archive.read().where(is_old).select(leaving.columns)
 
     missing = leaving.exceptAll(archived()) if archive.exists() else leaving
-    archive.append(missing, ["load_date"], compression="zstd")
+    in_large_files = task_per_file(missing, "load_date", history.rows_filling(file_bytes))
+    archive.append(in_large_files, ["load_date"], compression="zstd")
     require_contained(leaving, archived(), archive.name)
     history.replace(loads.where(~is_old).unionByName(staying), ["load_date"])
 

@@ -5,12 +5,14 @@ its own in each table, and is then noted as finished. One that was stopped is do
 note, so no file is lost or taken twice.
 """
 
-from datetime import date
+from datetime import date, datetime, timezone
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.relational import add_audit_columns, union_all
+from courselake.operators.sizing import gather
 from courselake.plans.bronze.ingest import FORMATS, read_records, tag_source
 from courselake.schemas import BRONZE_COLUMNS
 from courselake.sources.lake import Lake
@@ -30,49 +32,52 @@ def load_new_files(
     Rows carry audit columns, and ``bronze.landed_files`` lists every file that was loaded. Loads
     of up to ``files_per_load`` files follow each other until none is left.
     """
-    journal = lake.journal("landed_courses")
-    load = journal.last() or {"load_no": 0, "finished": True}
-    has_more = True
-    while has_more:
-        if load["finished"]:
-            files = _new_files(lake, landing, sources, files_per_load)
-            if load["load_no"] and not files:
-                break
-            has_more = len(files) == files_per_load
-            load = {
-                "load_no": load["load_no"] + 1,
-                "finished": False,
-                "files": files,
-                "load_date": load_date.isoformat(),
-                "process_id": process_id,
-            }
+    journal, started = lake.journal("landed_courses"), datetime.now(timezone.utc)
+
+    def finish(load: dict) -> None:
+        _store_load(lake, landing, sources, started, **load)
+        journal.add({"load_no": load["load_no"], "finished": True})
+
+    last = journal.last() or {"load_no": 0, "finished": True}
+    if not last.get("finished"):
+        finish(last)
+    for load_no in count(last["load_no"] + 1):
+        files = _new_files(lake, landing, sources, files_per_load)
+        # The first load runs even without files, so that the tables exist.
+        if files or load_no == 1:
+            load = dict(load_no=load_no, files=files, day=str(load_date), process_id=process_id)
             journal.add(load)
-        _store_load(lake, landing, sources, load)
-        load = {"load_no": load["load_no"], "finished": True}
-        journal.add(load)
-    return lake.bronze.table("landed_courses").read()
+            finish(load)
+        if len(files) < files_per_load:
+            return lake.bronze.table("landed_courses").read()
 
 
 def _new_files(lake: Lake, landing: Landing, sources: DataFrame, limit: int) -> list[str]:
     """The names of the next files to load."""
     offered = tag_source(landing.raw_files().where(F.col("file_format").isin(*FORMATS)), sources)
-    names = offered.select(F.col("file_name").alias("source_file"))
+    names = offered.select(F.col("file_name").alias("source_file")).distinct()
     ledger = lake.bronze.table("landed_files")
     if ledger.exists():
         names = names.join(ledger.read(), "source_file", "anti")
     return [row.source_file for row in names.orderBy("source_file").take(limit)]
 
 
-def _store_load(lake: Lake, landing: Landing, sources: DataFrame, load: dict) -> None:
-    load_date = date.fromisoformat(load["load_date"])
-    partition = {"load_date": load_date, "load_no": load["load_no"]}
-    in_load = F.col("file_name").isin(load["files"])
+def _store_load(
+    lake: Lake,
+    landing: Landing,
+    sources: DataFrame,
+    at: datetime,
+    *,
+    load_no: int,
+    files: list[str],
+    day: str,
+    process_id: str,
+) -> None:
+    load_date, in_load = date.fromisoformat(day), F.col("file_name").isin(files)
     records = union_all(read_records(landing, file_format, in_load) for file_format in FORMATS)
-    rows = tag_source(records, sources).select(
-        F.col("file_name").alias("source_file"), "file_format", *BRONZE_COLUMNS, "arrived_at"
-    )
-    audited = add_audit_columns(rows, load_date, load["process_id"])
-    lake.bronze.table("landed_courses").replace_partition(audited, **partition)
-    names = F.explode(F.lit(load["files"]).cast("array<string>")).alias("source_file")
-    loaded = lake.spark.range(1, numPartitions=1).select(names)
-    lake.bronze.table("landed_files").replace_partition(loaded, **partition)
+    origin = [F.col("file_name").alias("source_file"), "file_format"]
+    rows = tag_source(records, sources).select(*origin, *BRONZE_COLUMNS, "arrived_at")
+    loaded = landing.raw_files().where(in_load).select(*origin, "size_bytes", "arrived_at")
+    for name, content in {"landed_courses": rows, "landed_files": gather(loaded)}.items():
+        audited = add_audit_columns(content, load_date, process_id, at)
+        lake.bronze.table(name).replace_partition(audited, load_date=load_date, load_no=load_no)

@@ -58,7 +58,7 @@ def append_days(lake: Lake, loads: DataFrame, days: DayRange = ALL_DAYS) -> Data
     new = daily_listings(arrived)
     if seen.exists():
         new = new.join(seen.read().where(affected_plus(0)), "record_id", "anti")
-    seen.append(new, ["export_date"])
+    seen.append(new.hint("rebalance", "export_date"), ["export_date"])
     listings = latest_per_key(seen.read().where(affected_plus(-1, 0, 1)), _LISTING_KEY, LOAD_ORDER)
     gold.replace_partitions(daily_totals(listings).where(affected_plus(0, 1)), ["export_date"])
     return gold.read()

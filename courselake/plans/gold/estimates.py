@@ -9,6 +9,7 @@ from courselake.functions.dates import ALL_DAYS, DayRange
 from courselake.plans.bronze.history import with_export_date
 from courselake.plans.gold.reports import enrollment_growth
 from courselake.plans.search.matching import typed_terms
+from courselake.sources.lake import Lake
 
 # 2^14 registers: at most 16 KB per summary, and a standard error below 1%.
 _REGISTER_BITS = 14
@@ -31,6 +32,15 @@ def link_summaries(loads: DataFrame) -> DataFrame:
     )
 
 
+def save_link_summaries(lake: Lake, loads: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
+    """Replace the export ``days`` in ``gold.daily_link_summaries`` and return that table."""
+    table = lake.gold.table("daily_link_summaries")
+    summaries = link_summaries(loads).where(days.covers("export_date"))
+    if table.exists():
+        summaries = summaries.unionByName(table.read().where(~days.covers("export_date")))
+    return table.replace(summaries)
+
+
 def distinct_links(summaries: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     """Each category's estimated number of courses on each of ``days`` and over ``all`` of them."""
     period = F.explode(F.array(F.col("export_date").cast("string"), F.lit("all")))

@@ -1,4 +1,4 @@
-"""Publishing the standard reports as gold tables, all of them or none."""
+"""Publishing the standard reports as gold tables, once all of them have been validated."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -7,7 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.quality import ValidationError, require_unique
+from courselake.operators.quality import (
+    Rules,
+    ValidationError,
+    count_failures,
+    require_none,
+    require_unique,
+)
 from courselake.operators.relational import union_all
 from courselake.plans.gold import reports
 from courselake.session import run_together
@@ -103,13 +109,18 @@ STANDARD_REPORTS = (
 )
 
 
-def publish_reports(lake: Lake, wanted: Sequence[Report] = STANDARD_REPORTS) -> dict[str, Table]:
+def publish_reports(
+    lake: Lake, wanted: Sequence[Report] = STANDARD_REPORTS, gate: Rules | None = None
+) -> dict[str, Table]:
     """Compute the reports from ``silver.courses`` and replace one gold table for each.
 
     All are written and validated out of readers' sight first, so a single failure leaves every
-    published table as it was. Returns the tables by report name.
+    published table as it was. So does a silver row that fails one of the rules in ``gate``.
+    Returns the tables by report name.
     """
     silver = lake.silver.table("courses").read()
+    if gate:
+        require_none(count_failures(silver, gate).where("NOT passed"), "silver fails the gate")
     tables = {report.name: lake.gold.table(report.name) for report in wanted}
 
     def prepare(report: Report) -> TableFiles:

@@ -170,8 +170,8 @@ def approx_distinct_links(
 ) -> DataFrame:
     """Estimate each source's courses per day and overall from ``gold.daily_link_summaries``."""
     lake = lake or Lake.temporary(spark)
-    summaries = estimates.link_summaries(read_input(spark, data_dir, "course_loads"))
-    return estimates.distinct_links(lake.gold.table("daily_link_summaries").replace(summaries))
+    summaries = estimates.save_link_summaries(lake, read_input(spark, data_dir, "course_loads"))
+    return estimates.distinct_links(summaries)
 
 
 def approx_enrollment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

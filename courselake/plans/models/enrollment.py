@@ -6,7 +6,7 @@ the category, the score and the course's size. It is solved in one pass over the
 
 import math
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from courselake.plans.models.training import fit_and_save, load_model
 from courselake.sources.versions import VersionedFolder
 
-_HASHED_FEATURES = 256
 _LOG_OF_LARGEST_COUNT = math.log(2**31)
 
 
@@ -24,12 +23,13 @@ def train(courses: DataFrame, store: VersionedFolder) -> None:
     if known.isEmpty():
         return
     growth = _log_count("latest_enroll") - _log_count("enrollment")
-    inputs = ["category", *_figures()]
     stages = [
-        FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASHED_FEATURES),
+        StringIndexer(inputCol="category_name", outputCol="category_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="category_no", outputCol="category_flags"),
+        VectorAssembler(inputCols=["category_flags", *_figures()], outputCol="features"),
         LinearRegression(solver="normal", regParam=1e-4),
     ]
-    fit_and_save(stages, known.withColumns(_figures() | {"label": growth}), store)
+    fit_and_save(stages, _with_inputs(known).withColumn("label", growth), store)
 
 
 def predict(courses: DataFrame, store: VersionedFolder) -> DataFrame:
@@ -38,7 +38,7 @@ def predict(courses: DataFrame, store: VersionedFolder) -> DataFrame:
     if model is None:
         grown = courses.withColumn("prediction", F.lit(0.0))
     else:
-        grown = model.transform(courses.withColumns(_figures()))
+        grown = model.transform(_with_inputs(courses))
     level = F.least(_log_count("enrollment") + F.col("prediction"), F.lit(_LOG_OF_LARGEST_COUNT))
     predicted = F.greatest(F.expm1(level), F.lit(0.0))
     return grown.select(*courses.columns, predicted.alias("predicted_enroll"))
@@ -62,6 +62,11 @@ def _log_count(column: str) -> Column:
     return F.log1p(F.greatest(column, F.lit(0)))
 
 
+def _with_inputs(courses: DataFrame) -> DataFrame:
+    """Add the model's inputs. Spark ML names features after categories and refuses empty names."""
+    return courses.withColumns({"category_name": F.concat(F.lit("is "), "category"), **_figures()})
+
+
 def _figures() -> dict[str, Column]:
     """The numeric inputs. Impossible values count as missing, and flags mark what is missing."""
     has_stars = F.col("stars").between(1, 5).eqNullSafe(True)

@@ -2,9 +2,9 @@
 
 Searches and courses are both read as *phrases*: single words and pairs of neighbouring words,
 without case, accents or filler words. A search's words are first corrected to the catalogue's
-vocabulary. A course scores by the best phrase that it shares with the search: the phrase's rarity
-and length, times how much the course is about it, which is more if it is in the title than if it
-is only in the summary. Attendance breaks ties.
+vocabulary. A course scores by the best phrase that it shares with the search: the phrase's rarity,
+times how much the course is about it, which is more if it is in the title than if it is only in
+the summary. Attendance breaks ties.
 
 Since only the best phrase counts, a search's top courses are among its phrases' top courses. So
 the ranking is exact although searches never meet the long lists of courses behind common words.
@@ -115,9 +115,10 @@ def _interests(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
     corrections = materialize(_corrections(typed.select("typed").distinct(), vocabulary))
     in_order = Window.partitionBy("term").orderBy("place")
     alone = F.struct(F.col("word").alias("phrase"), "trust")
+    # A pair that the catalogue knows confirms the guess at one of its words.
     pair = F.struct(
         F.concat("word", F.lit(" "), F.lead("word").over(in_order)).alias("phrase"),
-        (F.col("trust") + F.lead("trust").over(in_order)).alias("trust"),
+        F.greatest("trust", F.lead("trust").over(in_order)).alias("trust"),
     )
     phrases = (
         lookup_join(typed, corrections, ["typed"], "inner")
@@ -133,24 +134,28 @@ def _corrections(typed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The nearest, then commonest, catalogue ``word`` for each ``typed`` word that has one.
 
     Two words meet if dropping at most one letter from each makes them equal. That covers a
-    missing, an extra and a wrong letter and two swapped ones, and is a join on equal keys.
+    missing, an extra and a wrong letter and two swapped ones, and is a join on equal keys. A
+    pair of words is also found if it was typed without its space.
     """
-    known = vocabulary.where(~F.col("phrase").contains(" ")).withColumnRenamed("phrase", "word")
-    typed_variants = materialize(_with_variants(typed, "typed"))
-    nearest = F.min(F.struct(F.levenshtein("typed", "word").alias("edits"), "rarity", "word"))
+    word = F.col("word")
+    run_together = F.array(F.replace(word, F.lit(" ")))
+    known = vocabulary.withColumnRenamed("phrase", "word").withColumn(
+        "variant", F.explode(F.when(word.contains(" "), run_together).otherwise(_variants("word")))
+    )
+    sought = materialize(typed.withColumn("variant", F.explode(_variants("typed"))))
+    nearest = F.min(F.struct(F.levenshtein("typed", word).alias("edits"), "rarity", word))
     right = 1 - F.col("nearest.edits") / F.greatest(F.length("typed"), F.length("nearest.word"))
     return (
-        lookup_join(_with_variants(known, "word"), typed_variants, ["variant"], "inner")
+        lookup_join(known, sought, ["variant"], "inner")
         .groupBy("typed")
         .agg(nearest.alias("nearest"))
         .select("typed", "nearest.word", F.pow(right, _DOUBT).alias("trust"))
     )
 
 
-def _with_variants(words: DataFrame, word: str) -> DataFrame:
-    """One row for the word itself and for each way to drop one of its letters."""
+def _variants(word: str) -> Column:
+    """The word itself, and each way to drop one of its letters."""
     places = F.sequence(F.lit(1), F.length(word) + 1)
     shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
     is_corrected = F.length(word).between(*_CORRECTED_LENGTHS)
-    variants = F.when(is_corrected, F.array_distinct(shortened)).otherwise(F.array(word))
-    return words.withColumn("variant", F.explode(variants))
+    return F.when(is_corrected, F.array_distinct(shortened)).otherwise(F.array(word))

@@ -24,11 +24,16 @@ def save_raw(lake: Lake, pages: DataFrame) -> DataFrame:
 
 def publish(lake: Lake, raw: DataFrame, at: datetime | None = None) -> DataFrame:
     """Save all raw rows as ``silver.courses_typed``, then the rated ones as ``silver.courses``."""
-    rows = transform.type_courses(spread(raw), at).select(SILVER_COLUMNS)
+    rows = transform.type_courses(raw, at).select(SILVER_COLUMNS)
     typed = lake.silver.table("courses_typed").replace(rows)
     return lake.silver.table("courses").replace(typed.where(transform.is_published()))
 
 
+def resume(lake: Lake, packed_raw: DataFrame, at: datetime | None = None) -> DataFrame:
+    """:func:`publish` from a raw table whose page texts are packed into one column."""
+    return publish(lake, transform.unpack_page_texts(spread(packed_raw)), at)
+
+
 def build(lake: Lake, pages: DataFrame, at: datetime | None = None) -> DataFrame:
     """Build all three silver tables from ``bronze.courses`` and return ``silver.courses``."""
-    return publish(lake, save_raw(lake, pages), at)
+    return publish(lake, spread(save_raw(lake, pages)), at)

@@ -1,46 +1,21 @@
 """Rewriting a table that appends have left in many small files."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from courselake.operators.joins import lookup_join
+from courselake.operators.layout import task_per_file
 from courselake.operators.quality import require_same_rows
-from courselake.sources.scratch import materialize
 from courselake.sources.tables import Table
 
 
 def compact(table: Table, by: str = "category", file_bytes: int = 256 * 2**20) -> DataFrame:
-    """Rewrite the table partitioned by one column, in files of about ``file_bytes``.
+    """Rewrite the table partitioned by one column, in files of up to about ``file_bytes``.
 
-    Each partition gets a number of files that fits its share of the rows, and each file a task
-    of its own, however uneven the partitions are. Readers switch only after the new files have
-    been checked to hold the old rows.
+    Each partition gets a number of files that fits its share of the rows, however uneven the
+    partitions are. Readers switch only after the new files were checked to hold the old rows.
     """
     rows = table.read()
-    plan = materialize(_plan_files(rows, by, table.size_in_bytes() / file_bytes))
-    total_files = plan.agg(F.sum("_files")).first()[0] or 1
-    # The input partition is hashed too, so that many identical rows do not share one file.
-    slot = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_files"))
-    arranged = (
-        lookup_join(rows, plan, [by])
-        .withColumn("_file", (F.col("_first_file") + slot).cast("int"))
-        .repartitionById(total_files, "_file")
-        .select(rows.columns)
-    )
+    arranged = task_per_file(rows, by, table.rows_filling(file_bytes))
     files = table.stage(arranged, [by], **table.files().notes)
     require_same_rows(rows, files.read(table.spark), f"the compacted {table.name}")
     table.publish(files)
     return table.read()
-
-
-def _plan_files(rows: DataFrame, by: str, files_wanted: float) -> DataFrame:
-    """One row per partition, with its number of ``_files`` and the number of its first."""
-    in_order = Window.orderBy(by)
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.col("count") / F.sum("count").over(everything)
-    return (
-        rows.groupBy(by)
-        .count()
-        .select(by, F.ceil(share * files_wanted).alias("_files"))
-        .withColumn("_first_file", F.sum("_files").over(in_order) - F.col("_files"))
-    )

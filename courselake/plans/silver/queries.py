@@ -34,7 +34,7 @@ def resume_silver_from_raw(
     Returns all typed rows, flagged by whether they were ``published``.
     """
     lake = lake or Lake.temporary(spark)
-    build.publish(lake, transform.unpack_page_texts(read_input(spark, data_dir, "course_scrapes")))
+    build.resume(lake, read_input(spark, data_dir, "course_scrapes"))
     typed = lake.silver.table("courses_typed").read()
     return typed.withColumn("published", transform.is_published().eqNullSafe(True))
 

@@ -8,15 +8,15 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from courselake.sources.files import Folder
 
 
-def shared_folder(context: SparkContext) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    named = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if context.master == "local" or context.master.startswith("local["):
@@ -25,14 +25,13 @@ def shared_folder(context: SparkContext) -> str:
 
 
 @cache
-def _application_folder(context: SparkContext) -> str:
-    spark = SparkSession.active()
-    return Folder(spark, shared_folder(context)).create_temporary_child("courselake")
+def _own_folder(parent: str) -> str:
+    return Folder(SparkSession.active(), parent).create_temporary_child("courselake")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach and that lives as long as the application."""
-    return f"{_application_folder(spark.sparkContext)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_own_folder(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

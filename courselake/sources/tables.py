@@ -124,6 +124,10 @@ class Table:
         """The size of the published files, or of one partition's."""
         return Folder(self.spark, self._published_files().partition_path(partition)).size_in_bytes()
 
+    def rows_filling(self, file_bytes: int) -> float:
+        """About how many of the table's rows make a file of that size."""
+        return max(file_bytes * self.read().count() / max(self.size_in_bytes(), 1), 1.0)
+
     def partition_values(self) -> list[str]:
         """The stored values of the first partition column, as their folders spell them."""
         files = self.files()
@@ -158,10 +162,9 @@ class Table:
         self.publish(TableFiles(Folder(self.spark, path).path, schema))
 
     def append(self, df: DataFrame, partition_by: Sequence[str] = (), **options) -> None:
-        """Add rows, creating the table if needed. ``options`` go to the Parquet writer."""
+        """Add rows, laid out as they are. ``options`` go to the Parquet writer."""
         files = self._writable_files(df.schema, partition_by)
-        writer = _clustered(df, partition_by).write.partitionBy(*partition_by).options(**options)
-        writer.mode("append").parquet(files.path)
+        df.write.partitionBy(*partition_by).options(**options).mode("append").parquet(files.path)
         self._register(files)
 
     def replace_partitions(

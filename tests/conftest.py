@@ -6,19 +6,18 @@ import pytest
 
 from courselake.session import build_session
 from courselake.sources.lake import Lake
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
         "spark.log.level": "FATAL",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -71,15 +70,11 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    from tests.awkward import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 

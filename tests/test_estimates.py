@@ -24,14 +24,16 @@ def test_distinct_links_are_within_five_percent(spark, data_dir):
         assert abs(estimate - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
-def test_summaries_stay_small_and_answer_any_period(spark):
+def test_summaries_stay_small_and_answer_any_period(spark, lake):
     day = F.col("id") % 3
     loads = spark.range(900_000).select(
         F.lit("tech").alias("category"),
         F.date_add(F.lit(date(2024, 3, 1)), day.cast("int")).alias("exported_at"),
         (F.floor(F.col("id") / 3) + day * 100_000).cast("string").alias("link"),
     )
-    summaries = estimates.link_summaries(loads)
+    for days in (DayRange(last=date(2024, 3, 2)), DayRange(first=date(2024, 3, 2))):
+        summaries = estimates.save_link_summaries(lake, loads, days)
+    assert values(summaries, "row_count") == [300_000] * 3
     assert max(map(len, values(summaries, "links"))) < 17_000
     two_days = estimates.distinct_links(summaries, DayRange(last=date(2024, 3, 2)))
     assert abs(two_days.where("period = 'all'").first().link_estimate - 400_000) < 20_000

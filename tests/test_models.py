@@ -83,6 +83,7 @@ def test_suggestions_see_through_typos_accents_and_wording(spark):
     rows = [{"link": link} | dict(zip(columns, course)) for link, course in catalogue.items()]
     expected = {
         "brea baking": "bread",
+        "breadbaking": "bread",
         "baking": "cake",
         "bread": "bread",
         "how do i make sourdough": "bread",

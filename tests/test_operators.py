@@ -68,7 +68,7 @@ def test_number_rows_equals_a_window(skewed, any_size):
     assert_same_rows(ordered.number_rows(skewed, ["key"], order), expected)
 
 
-def test_sorting_splits_even_identical_rows(skewed, as_if_large):
+def test_sorting_splits_even_identical_rows(skewed, any_size):
     assert largest_partition(ordered.number_rows(skewed, ["key"], ["amount"])) < ROWS / 4
     in_order = ranking.sort_rows(skewed.dropna(), "amount")
     assert largest_partition(in_order) < ROWS / 4

@@ -185,6 +185,15 @@ def test_one_invalid_report_leaves_all_gold_tables_untouched(lake, silver, fault
     assert [stored.files() for stored in tables.values()] == before
 
 
+def test_nothing_is_published_from_silver_that_fails_the_gate(lake, silver):
+    report = publish.STANDARD_REPORTS[0]
+    with pytest.raises(ValidationError, match="has_students"):
+        publish.publish_reports(lake, [report], gate={"has_students": F.col("enrollment") > 0})
+    assert not lake.gold.table(report.name).exists()
+    publish.publish_reports(lake, [report], gate={"has_link": F.isnotnull("link")})
+    assert lake.gold.table(report.name).exists()
+
+
 def test_publishing_twice_leaves_each_report_once(lake, silver, awkward_dir):
     for _ in range(2):
         tables = publish.publish_reports(lake)

@@ -120,10 +120,10 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
 
 def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(1)).inputFiles()
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert all(shared_folder(spark) in file for file in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getConf=dict, getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
