@@ -106,7 +106,9 @@ def _read_tag(source: str | None, selectors: Sequence[Selector]) -> tuple[int, s
     attributes, end = {}, head.end()
     for found in _ATTRIBUTE.finditer(source, end):
         value, end = found[2] or found[3] or found[4] or "", found.end()
-        attributes[found[1].lower()] = _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value)
+        if "&" in value:
+            value = _ATTRIBUTE_ENTITY.sub(_decode_whole_entity, value)
+        attributes[found[1].lower()] = value
     role = _STANDS_ALONE if name in _VOID_TAGS or source.endswith("/", end) else _OPENS
     readers, values = [], []
     for number, selector in enumerate(selectors):

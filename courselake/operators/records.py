@@ -23,6 +23,8 @@ _JSON_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _JSON_NUMBER = r"-?[0-9][0-9.eE+-]*+"
 _UP_TO_NEXT_JSON_NUMBER = rf'\G((?:"{_JSON_CHARACTERS}"|[^"0-9-]++)*+)({_JSON_NUMBER})'
 
+_EMPTY_XML_TAG_END = r"""(?:[^/>"']|"[^"]*+"|'[^']*+')*+/>"""
+
 
 def csv_field_count(line: Column) -> Column:
     """The number of fields that :func:`csv_fields` finds."""
@@ -113,7 +115,7 @@ def _xml_children(line: Column, tag: str, children: list[str]) -> Column:
     wrapped = F.concat(F.lit("<whole-line>"), line, F.lit("<line-end>1</line-end></whole-line>"))
     schema = schema_of(**{tag: T.ArrayType(record), "line-end": TEXT, "_corrupt_record": TEXT})
     name = re.escape(tag)
-    framed = line.rlike(rf"(?s)\A\s*<{name}(?=[\s/>])(?:.*</{name}\s*|[^<]*/)>\s*\z")
+    framed = line.rlike(rf"(?s)\A\s*<{name}(?=[\s/>])(?:.*</{name}\s*>|{_EMPTY_XML_TAG_END})\s*\z")
     sound = F.filter(
         F.array(F.from_xml(wrapped, schema)),
         lambda found: found["_corrupt_record"].isNull()

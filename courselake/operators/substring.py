@@ -1,56 +1,61 @@
 """Finding which of many terms occur in which of many texts, without trying every pair."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import spread
 from courselake.sources.scratch import materialize
 
-_GRAM = 4
+_GRAM_BYTES = 4
 
 
 class SubstringIndex:
-    """Matches terms against the non-null text ``column`` of ``texts``.
+    """Matches terms against the text ``column`` of ``texts``.
 
-    A text that contains a term contains each of the term's runs of four characters, its grams.
-    So a term is joined to texts by its rarest gram, and then compared whole. A shorter term is
-    joined by all grams that start with it. The result is exact.
+    A text that contains a term contains each of the term's runs of four bytes, its grams. So a
+    term is joined to texts by its rarest gram, and then compared whole. A shorter term is joined
+    by all grams that start with it. The result is exact.
     """
 
     def __init__(self, texts: DataFrame, column: str):
         self._column = column
-        # The grams at a text's end run short, so that a gram starts at every character.
-        grams = _grams(F.col(column), F.length(column))
-        self._postings = spread(texts).withColumn("gram", F.explode(grams))
-        self._vocabulary = materialize(
-            self._postings.groupBy("gram").agg(F.count("*").alias("texts"))
-        )
+        # The grams at a text's end run short, so that one starts at every byte.
+        self._postings = _with_grams(spread(texts), column, shortest=1)
+        self._vocabulary = materialize(self._postings.groupBy("gram").count())
 
     def matches(self, terms: DataFrame) -> DataFrame:
         """The rows of the texts, each with every non-empty ``term`` that it contains.
 
-        A term shorter than a gram can come with the same row more than once.
+        A row can come with the same term more than once.
         """
         candidates = lookup_join(self._postings, self._anchors(terms), ["gram"], "inner")
         return candidates.where(F.col(self._column).contains(F.col("term"))).drop("gram")
 
     def _anchors(self, terms: DataFrame) -> DataFrame:
         """The ``gram`` or grams by which each ``term`` is looked for."""
-        terms, length = terms.select("term"), F.length("term")
+        terms, is_short = terms.select("term"), F.octet_length("term") < _GRAM_BYTES
         rarest = (
-            terms.where(length >= _GRAM)
-            .withColumn("gram", F.explode(_grams(F.col("term"), length - _GRAM + 1)))
+            _with_grams(terms.where(~is_short), "term", shortest=_GRAM_BYTES)
             .transform(lookup_join, self._vocabulary, ["gram"])
             .groupBy("term")
-            .agg(F.min(F.struct("texts", "gram"))["gram"].alias("gram"))
+            .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+        )
+        starts = F.array(*(F.substring("gram", 1, size) for size in range(1, _GRAM_BYTES)))
+        extended = lookup_join(
+            self._vocabulary.withColumn("start", F.explode(F.array_distinct(starts))),
+            terms.where(is_short).withColumn("start", F.col("term").cast("binary")),
+            ["start"],
+            "inner",
         )
-        starts = F.array_distinct(F.array(*(F.substring("gram", 1, n) for n in range(1, _GRAM))))
-        extended = self._vocabulary.select(F.explode(starts).alias("term"), "gram")
-        short = lookup_join(extended, terms.where(length < _GRAM), ["term"], "semi")
-        return materialize(rarest.unionByName(short))
+        return materialize(rarest.unionByName(extended.select("term", "gram")))
 
 
-def _grams(text: Column, last_start: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(last_start, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: text.substr(start, F.lit(_GRAM))))
+def _with_grams(rows: DataFrame, column: str, shortest: int) -> DataFrame:
+    """One row per ``gram`` of the text. Bytes, unlike characters, are found without a scan."""
+    last_start = F.greatest(F.length("_bytes") - shortest + 1, F.lit(1))
+    return (
+        rows.withColumn("_bytes", F.col(column).cast("binary"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(*rows.columns, F.substring("_bytes", "_start", _GRAM_BYTES).alias("gram"))
+    )

@@ -113,9 +113,10 @@ def archive_superseded(lake: Lake, cut_off: date, file_bytes: int = 512 * 2**20)
     """
     history, archive = lake.bronze.table(HISTORY_TABLE), lake.bronze.table(ARCHIVE_TABLE)
     loads, is_old = history.read(), F.col("load_date") < cut_off
-    latest = materialize(latest_per_link(loads.select("link", *LOAD_ORDER)).select("record_id"))
-    leaving = lookup_join(loads.where(is_old), latest, ["record_id"], "anti")
-    staying = lookup_join(loads.where(is_old), latest, ["record_id"], "semi")
+    latest = latest_per_link(loads.select("link", "load_date", *LOAD_ORDER))
+    old_but_latest = materialize(latest.where(is_old).select("record_id"))
+    leaving = lookup_join(loads.where(is_old), old_but_latest, ["record_id"], "anti")
+    staying = lookup_join(loads.where(is_old), old_but_latest, ["record_id"], "semi")
 
     def archived() -> DataFrame:
         return archive.read().where(is_old).select(leaving.columns)

@@ -33,6 +33,7 @@ def load_new_files(
     of up to ``files_per_load`` files follow each other until none is left.
     """
     journal, started = lake.journal("landed_courses"), datetime.now(timezone.utc)
+    landing = landing.snapshot()
 
     def finish(load: dict) -> None:
         _store_load(lake, landing, sources, started, **load)

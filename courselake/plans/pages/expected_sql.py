@@ -1,5 +1,7 @@
 """What the page queries that read no HTML must return, in DuckDB SQL."""
 
+from courselake.plans.expected_sql import NEWEST_LOAD_FIRST
+
 _LAST_FETCHES = """
 SELECT * FROM course_pages
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
@@ -62,3 +64,10 @@ SELECT link, course_key, count(*) OVER course AS group_size,
 FROM counted
 WINDOW course AS (PARTITION BY course_key)
 """
+
+DEDUPLICATE_MOVED_COURSES = f"""
+SELECT course_key, course_loads.*,
+    count(DISTINCT link) OVER (PARTITION BY course_key) AS listed_links
+FROM course_loads JOIN ({MERGE_MOVED_COURSES}) USING (link)
+QUALIFY row_number() OVER (PARTITION BY course_key {NEWEST_LOAD_FIRST}) = 1
+"""

@@ -58,3 +58,10 @@ def merge_moved_courses(spark: SparkSession, data_dir: str, lake: Lake | None =
         read_input(spark, data_dir, "course_loads"), read_input(spark, data_dir, "course_pages")
     )
     return lake.silver.table("course_identities").replace(identities)
+
+
+def deduplicate_moved_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one current bronze row per course, although it was listed under several addresses."""
+    return redirects.latest_per_course(
+        read_input(spark, data_dir, "course_loads"), read_input(spark, data_dir, "course_pages")
+    )

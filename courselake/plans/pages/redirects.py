@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from courselake.operators.graph import connected_components, follow_chains
 from courselake.operators.joins import lookup_join
+from courselake.operators.ranking import latest_per_key
 from courselake.operators.sizing import measured
+from courselake.plans.bronze.history import latest_per_link
 from courselake.plans.pages.fetch import last_fetches, listed_urls, records_per_link
 from courselake.plans.pages.fields import latest_course_fields, type_fields
+from courselake.schemas import LOAD_ORDER
 from courselake.sources.scratch import materialize
 from courselake.sources.web import MAX_HOPS
 
@@ -51,9 +54,8 @@ def course_identities(loads: DataFrame, pages: DataFrame) -> DataFrame:
     The key is the group's lowest address. Each address also gets its group's number of addresses
     and of bronze records. Most links never moved, and only those that did enter the graph.
     """
-    ties = _redirects(pages, PERMANENT_REDIRECTS)
-    members = connected_components(ties).toDF("link", "course_key")
-    addresses = materialize(members.join(records_per_link(loads), "link", "full").fillna(0))
+    counted = _course_keys(pages).join(records_per_link(loads), "link", "full")
+    addresses = materialize(counted.fillna({"records": 0}))
     tied = addresses.where(F.isnotnull("course_key"))
     groups = tied.groupBy("course_key").agg(
         F.count("*").alias("group_size"), F.sum("records").alias("group_records")
@@ -64,6 +66,21 @@ def course_identities(loads: DataFrame, pages: DataFrame) -> DataFrame:
     return lookup_join(tied, measured(groups), ["course_key"]).unionByName(alone).drop("records")
 
 
+def latest_per_course(loads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each course's most recently exported row under any of its addresses, with ``course_key``.
+
+    ``listed_links`` counts the addresses under which the exports have listed the course.
+    """
+    keyed = latest_per_link(loads).join(_course_keys(pages), "link", "left")
+    rows = keyed.select(F.coalesce("course_key", "link").alias("course_key"), *loads.columns)
+    return latest_per_key(rows, ["course_key"], LOAD_ORDER, listed_links=F.count("*"))
+
+
+def _course_keys(pages: DataFrame) -> DataFrame:
+    """The ``course_key`` of each ``link`` that a permanent redirect ever led from or to."""
+    return connected_components(_redirects(pages, PERMANENT_REDIRECTS)).toDF("link", "course_key")
+
+
 def _redirects(replies: DataFrame, statuses: tuple[int, ...]) -> DataFrame:
     moved = replies.where(F.col("http_status").isin(*statuses) & F.isnotnull("redirect_url"))
     return moved.select(F.col("url").alias("source"), F.col("redirect_url").alias("target"))

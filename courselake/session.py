@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running several actions in one at the same time."""
+"""Starting a Spark session, and small conveniences for working in one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,13 +18,26 @@ _DEFAULTS = {
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Return a session in UTC. Leave ``master`` unset under ``spark-submit``.
 
-    The jobs also run in a session of your own: they change no setting, and their results
-    depend neither on ANSI mode nor on the time zone.
+    The jobs also run in a session of your own: they leave its settings as they were, and their
+    results depend neither on ANSI mode nor on the time zone.
     """
     builder = SparkSession.builder.appName("courselake").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    original = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in original.items():
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -41,8 +41,12 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, "lake"), f"lake_{uuid.uuid4().hex[:12]}_")
+        """An empty lake in the shared checkpoint folder, for trial runs.
+
+        Its files last as long as the application. A persistent metastore keeps the names of its
+        databases, which start with ``temporary_``, beyond that.
+        """
+        return cls(spark, scratch_path(spark, "lake"), f"temporary_{uuid.uuid4().hex[:12]}_")
 
     def create_layers(self) -> None:
         """Create the three databases now, leaving alone those that exist."""

@@ -1,6 +1,7 @@
 """The landing zone: files in their native formats, as the source systems delivered them."""
 
 from collections.abc import Callable, Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,25 +33,34 @@ class Landing:
     """A tree of landing files. Every reader adds ``FILE_COLUMNS`` to its rows.
 
     A filter on those columns is applied to the listing, so other files are never opened. As
-    everywhere in Spark, names that start with a dot or an underscore are hidden.
+    everywhere in Spark, names that start with a dot or an underscore are hidden; a source should
+    write a file under such a name and rename it when it is complete.
     """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = folder_per_source):
         self.spark = spark
         self._folder = Folder(spark, root)
         self._layout = layout
+        self._listed = {}
+
+    def snapshot(self) -> "Landing":
+        """The files that are there now, for a job that would otherwise list them many times."""
+        listed = copy(self)
+        # Lines are listed last, so that every file that ``raw_files`` shows has its lines.
+        listed._listed = {reader: self._read(reader) for reader in ("binaryFile", "text")}
+        return listed
 
     def raw_files(self) -> DataFrame:
         """One row per non-empty file of any type, with ``size_bytes`` and ``content``.
 
         Files are opened only if the content is selected.
         """
-        files = self._load(self.spark.read.format("binaryFile")).where(F.col("length") > 0)
+        files = self._read("binaryFile").where(F.col("length") > 0)
         return files.select(*FILE_COLUMNS, F.col("length").alias("size_bytes"), "content")
 
     def lines(self) -> DataFrame:
         """One row per line, as ``raw_line``. A file's byte-order mark is not part of any."""
-        lines = self._load(self.spark.read.format("text"))
+        lines = self._read("text")
         return lines.select(*FILE_COLUMNS, F.col("value").alias("raw_line"))
 
     def numbered_lines(self, files: Column | None = None) -> DataFrame:
@@ -59,7 +69,7 @@ class Landing:
         A long file is read in splits by many tasks. Lines are numbered within their split and
         then shifted by the sizes of the splits before, so no task ever holds a whole file.
         """
-        text = self._load(self.spark.read.format("text"))
+        text = self._read("text")
         lines = materialize(
             (text if files is None else text.where(files)).select(
                 *FILE_COLUMNS,
@@ -89,6 +99,11 @@ class Landing:
         """:meth:`csv_records` as a stream of the files that land."""
         return self._read_csv(file_stream_reader(self.spark, batch_bytes), columns)
 
+    def _read(self, reader: str) -> DataFrame:
+        if reader in self._listed:
+            return self._listed[reader]
+        return self._load(self.spark.read.format(reader))
+
     def _read_csv(self, reader, columns: Sequence[str]) -> DataFrame:
         schema = schema_of(**dict.fromkeys([*columns, "_corrupt_record"], TEXT))
         records = self._load(reader.format("csv").schema(schema).options(header=True, escape='"'))

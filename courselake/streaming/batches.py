@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from courselake.operators.changes import merge_by_key
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import measured
+from courselake.session import changed_settings
 from courselake.sources.tables import Database, Table
 
 BATCH = "batch_no"
@@ -24,18 +25,16 @@ def for_each_batch(
     checkpoint: str,
     target: Table,
     output_mode: str = "append",
+    settings: dict | None = None,
 ) -> None:
     """Call ``store`` with the rows and the number of each batch that has arrived, then stop.
 
     If nothing has ever arrived, it is given an empty batch, so that ``target`` exists.
+    ``settings`` hold for this stream alone, which copies the session's as it starts.
     """
-    query = (
-        stream.writeStream.foreachBatch(store)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+    with changed_settings(stream.sparkSession, settings or {}):
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
@@ -108,7 +107,7 @@ class MergedTable:
         return self._merge(self.table.read() if self.table.exists() else None, pending.drop(BATCH))
 
     def merge_pending(self) -> DataFrame:
-        """Bring the table itself up to date and return it."""
+        """Bring the table itself up to date and return it. No batch may be half written."""
         if pending := self._pending():
             return self.table.replace(self.read(), merged_through=max(pending))
         return self.table.read()

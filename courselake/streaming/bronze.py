@@ -12,6 +12,9 @@ from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 from courselake.streaming.batches import BATCH, first_deliveries, for_each_batch
 
+# Every shuffle partition has a state store that writes files in each batch, however empty it is.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 def ingest_files(
     lake: Lake, landing: Landing, sources: DataFrame, batch_bytes: int = BATCH_BYTES
@@ -64,5 +67,6 @@ def watch_quality(lake: Lake, loads: DataFrame) -> DataFrame:
     def store(all_figures: DataFrame, batch_no: int) -> None:
         table.replace(all_figures.hint("rebalance"))
 
-    for_each_batch(figures, store, lake.checkpoint("daily_load_quality"), table, "complete")
+    checkpoint = lake.checkpoint("daily_load_quality")
+    for_each_batch(figures, store, checkpoint, table, "complete", _FEW_STATE_STORES)
     return table.read()

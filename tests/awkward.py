@@ -99,6 +99,8 @@ XML_LINES = [
     "<course><Title>crossed</Link></course>",
     "<course/><course></course>",
     "<course></course> trailing",
+    "<course/> trailing/>",
+    '<course note="a/>b" />',
     "<Course><Title>other name</Title></Course>",
     "",
     "</courses>",

@@ -1,10 +1,11 @@
 """Fixtures for all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from courselake.session import build_session
+from courselake.session import build_session, changed_settings
 from courselake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
@@ -28,16 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    original = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            original.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in original.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

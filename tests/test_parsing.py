@@ -101,7 +101,10 @@ def test_csv_fields_equal_those_of_the_standard_reader(spark, texts):
         assert count == len(fields)
 
 
-@many(st.lists(st.sampled_from(XML_PIECES), max_size=4).map("".join).map("<course>{}</course>".format))
+XML_CONTENT = st.lists(st.sampled_from(XML_PIECES), max_size=4).map("".join)
+
+
+@many(XML_CONTENT.map("<course>{}</course>".format))
 def test_xml_records_equal_those_of_the_standard_parser(spark, texts):
     parsed = records.parse_xml(lines(spark, texts), "raw_line", "course", EXPORT_FIELDS)
     found = {row.raw_line: by_hand.pick(row, *EXPORT_FIELDS) for row in parsed.collect()}
