@@ -39,6 +39,7 @@ _QUERY_PACKAGES = [
 _OPTIONS = {
     "name": {"help": "a name that the command 'list' shows"},
     "term": {"help": "the text to look for in titles"},
+    "statement": {"help": "for example: SELECT * FROM gold.category_summary"},
     "--data": {"required": True, "help": "the folder of input tables"},
     "--landing": {"required": True, "help": "the landing folder, with one subfolder per source"},
     "--run-id": {"required": True, "help": "names the run; give it again to go on after a stop"},
@@ -110,6 +111,12 @@ def _search(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataF
     return found.select("title", "author_name", "latest_enroll", "link")
 
 
+def _sql(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL statement over the lake's tables."""
+    lake.refresh()
+    return spark.sql(given.statement)
+
+
 def _query(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFrame:
     """Run one named query over the input tables. Without --lake, it keeps no tables."""
     query = named_queries()[given.name]
@@ -126,6 +133,7 @@ _COMMANDS = {
     "daily": (_daily, ["--data", "--day", "--through", "--run-id"]),
     "compact": (_compact, ["--table"]),
     "search": (_search, ["term"]),
+    "sql": (_sql, ["statement"]),
     "query": (_query, ["name", "--data"]),
 }
 

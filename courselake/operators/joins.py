@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.sizing import fits_broadcast, shuffle_partitions
+from courselake.operators.sizing import fits_broadcast, fits_hash_join, shuffle_partitions
 
 _SALT = "_salt"
 _MAX_SALTS = 1024
@@ -34,9 +34,13 @@ def lookup_join(
     keys = list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and (hot_hashes := _hot_key_hashes(rows, keys)):
-        rows, lookup = _salted(rows, lookup, F.xxhash64(*keys).isin(hot_hashes))
-        keys.append(_SALT)
+    else:
+        # Hashing the lookup spares sorting the rows, but unlike a sort it cannot spill.
+        strategy = "shuffle_hash" if fits_hash_join(lookup) else "merge"
+        if not rows.isStreaming and (hot_hashes := _hot_key_hashes(rows, keys)):
+            rows, lookup = _salted(rows, lookup, F.xxhash64(*keys).isin(hot_hashes))
+            keys.append(_SALT)
+        lookup = lookup.hint(strategy)
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
     if condition is not None:

@@ -20,8 +20,8 @@ _CSV_QUOTES = r'\A"((?:[^"]++|"")*+)"?'
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_JSON_NUMBER = r"-?[0-9][0-9.eE+-]*+"
-_UP_TO_NEXT_JSON_NUMBER = rf'\G((?:"{_JSON_CHARACTERS}"|[^"0-9-]++)*+)({_JSON_NUMBER})'
+_JSON_STRING = f'"{_JSON_CHARACTERS}"'
+_DEEPEST_VERBATIM_JSON = 16
 
 _EMPTY_XML_TAG_END = r"""(?:[^/>"']|"[^"]*+"|'[^']*+')*+/>"""
 
@@ -51,7 +51,7 @@ def _written_csv_fields(line: Column) -> Column:
 
 def is_json_object(line: Column) -> Column:
     """Whether the line is exactly one valid JSON object."""
-    starts_with_object = F.from_json(line, T.MapType(TEXT, TEXT), _STRICT_JSON).isNotNull()
+    starts_with_object = _json_members(line).isNotNull()
     nothing_follows = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))).eqNullSafe(2)
     return trim_white_space(line).endswith("}") & nothing_follows & starts_with_object
 
@@ -59,26 +59,44 @@ def is_json_object(line: Column) -> Column:
 def parse_json(lines: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
     """Keep the lines that are one JSON object, adding a text column for each of ``fields``.
 
-    ``fields`` maps column names to top-level keys. Numbers stay as they are written: they are
-    put in quotes first, as Spark would otherwise turn ``4.50`` into ``4.5``.
+    ``fields`` maps column names to top-level keys; of a repeated key the last counts. Strings are
+    unescaped. Other values are cut from the line, as Spark's parser would turn ``4.50`` into
+    ``4.5``. Only from a value nested more than 16 deep onwards is the parser's spelling used.
     """
-    line, schema = F.col(column), schema_of(**dict.fromkeys(fields.values(), TEXT))
-    numbers_quoted = F.regexp_replace(line, _UP_TO_NEXT_JSON_NUMBER, '$1"$2"')
-    unchanged = F.from_json(line, schema, _STRICT_JSON)
+    line = F.col(column)
 
     def value(key: str) -> Column:
-        text = F.col("_record")[key]
-        may_be_nested = text.startswith("{") | text.startswith("[")
-        return F.when(may_be_nested, unchanged[key]).otherwise(text)
-
+        place = (F.size("_parsed") - F.array_position("_keys_from_end", key)).cast("int")
+        parsed, written = F.get("_parsed", place), F.get("_written", place)
+        return F.when(~written.startswith('"') & parsed.isNotNull(), written).otherwise(parsed)
+
+    members = {
+        "_keys_from_end": F.reverse(F.map_keys("_members")),
+        "_parsed": F.map_values("_members"),
+        "_written": F.regexp_extract_all(line, F.lit(_json_member_pattern())),
+    }
     return (
         lines.where(is_json_object(line))
-        .withColumn("_record", F.from_json(numbers_quoted, schema, _STRICT_JSON))
+        .withColumn("_members", _json_members(line))
+        .withColumns(members)
         .withColumns({name: value(key) for name, key in fields.items()})
-        .drop("_record")
+        .drop("_members", *members)
     )
 
 
+def _json_members(text: Column) -> Column:
+    """An object's members as a map of texts, in order and with repeated keys; else null."""
+    return F.from_json(text, T.MapType(TEXT, TEXT), _STRICT_JSON)
+
+
+def _json_member_pattern() -> str:
+    """Matches the top-level members of a valid object one after the other, capturing the value."""
+    nested = "(?!)"
+    for _ in range(_DEEPEST_VERBATIM_JSON):
+        nested = rf'[\[{{](?:{_JSON_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
+    return rf"\G\s*+[{{,]\s*+{_JSON_STRING}\s*+:\s*+({_JSON_STRING}|[\w.+-]++|{nested})"
+
+
 def json_value_kinds(lines: DataFrame, column: str) -> DataFrame:
     """One row per top-level key of each line that is a JSON object: ``field_name`` and ``kind``.
 
@@ -91,7 +109,7 @@ def json_value_kinds(lines: DataFrame, column: str) -> DataFrame:
     is_last = F.array_position("keys_from_end", F.col("key")) + F.col("pos") == F.col("key_count")
     members = (
         lines.where(is_json_object(line))
-        .select(F.from_json(marked, T.MapType(TEXT, TEXT), _STRICT_JSON).alias("members"))
+        .select(_json_members(marked).alias("members"))
         .withColumn("keys_from_end", F.reverse(F.map_keys("members")))
         .select("keys_from_end", F.size("members").alias("key_count"), F.posexplode("members"))
         .where(is_last)

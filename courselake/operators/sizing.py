@@ -24,6 +24,12 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def fits_hash_join(df: DataFrame) -> bool:
+    """Whether each shuffle partition's share of ``df``, evenly spread, is that small."""
+    share = estimated_bytes(df) // shuffle_partitions(df)
+    return share <= _settings(df).autoBroadcastJoinThreshold()
+
+
 def measured(df: DataFrame) -> DataFrame:
     """``df`` with a size that a join can trust.
 
@@ -52,6 +58,11 @@ def gather(df: DataFrame) -> DataFrame:
     return df.coalesce(max(_cores(df), full_tasks))
 
 
+def in_long_tasks(df: DataFrame) -> DataFrame:
+    """Read in a few tasks per core, so that an aggregate has few partial results to merge."""
+    return df.coalesce(4 * _cores(df))
+
+
 def split_in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into ranges of ``order`` with equally many rows, one partition each.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import ALL_DAYS, DayRange
+from courselake.operators.sizing import in_long_tasks
 from courselake.plans.bronze.history import with_export_date
 from courselake.plans.gold.reports import enrollment_growth
 from courselake.plans.search.matching import typed_terms
@@ -59,7 +60,7 @@ def enrollment_quantiles(
     courses: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of exported enrolment, current enrolment and growth per category."""
-    measures = courses.select(
+    measures = in_long_tasks(courses).select(
         "category", "enrollment", "latest_enroll", enrollment_growth().alias("growth")
     )
     shares = [percent / 100 for percent in percents]

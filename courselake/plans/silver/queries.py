@@ -5,7 +5,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from courselake.plans.silver import build, daily, merge, transform
-from courselake.schemas import BRONZE_COLUMNS, PAGE_COLUMNS
 from courselake.sources.catalogue import adopt_input, read_input
 from courselake.sources.exports import read_csv_export, write_csv_export
 from courselake.sources.lake import Lake
@@ -16,7 +15,7 @@ def build_silver_raw(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     lake = lake or Lake.temporary(spark)
     adopt_input(lake.bronze.table("courses"), data_dir, "course_loads")
     raw = build.save_raw(lake, read_input(spark, data_dir, "course_pages"))
-    return raw.select("record_id", *BRONZE_COLUMNS, *PAGE_COLUMNS)
+    return raw.drop("exported_at", "loaded_at", "process_id", "source_file")
 
 
 def build_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -36,13 +36,6 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._fs.mkdirs(self._path)
 
-    def create_temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a new name, which is removed when the application ends."""
-        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self._fs.exists(self._path):
@@ -78,3 +71,19 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder with a new, random name. Only such folders are ever removed by the library."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/courselake-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with what was written to it."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self.create()
+        self._fs.deleteOnExit(self._path)

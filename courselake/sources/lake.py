@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,12 @@ class Lake:
         for layer in (self.bronze, self.silver, self.gold):
             layer.create()
 
+    def refresh(self) -> None:
+        """Make all stored tables readable by name, as a new session needs before it runs SQL."""
+        for layer in (self.bronze, self.silver, self.gold):
+            for table in layer.stored_tables():
+                table.refresh()
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its offsets and state."""
         return f"{self.root}/checkpoints/{job}"
@@ -63,7 +70,7 @@ class Lake:
 
     def progress(self, job: str, run_id: str) -> Progress:
         """The progress of one run of a batch job."""
-        return Progress(self.journal(f"{job}/{run_id}"))
+        return Progress(self.journal(f"{job}/run-{quote(run_id, safe='')}"))
 
     def model(self, name: str) -> VersionedFolder:
         """Where a trained model is kept."""

@@ -6,11 +6,16 @@ recomputation, later scans prune columns, and Spark knows their true size when i
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselake.sources.files import Folder
+from courselake.sources.files import TemporaryFolder
+
+_short_lived_folder = ContextVar("short_lived_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,13 +30,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(parent: str) -> str:
-    return Folder(SparkSession.active(), parent).create_temporary_child("courselake")
+def _application_folder(parent: str) -> str:
+    folder = TemporaryFolder(SparkSession.active(), parent)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that all executors can reach and that lives as long as the application."""
-    return f"{_own_folder(shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = _short_lived_folder.get() or _application_folder(shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken in a ``with`` block live only that long, as a stream must."""
+    folder = TemporaryFolder(spark, _application_folder(shared_folder(spark)))
+    previous = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(previous)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import types as T
 from courselake.sources.files import Folder
 from courselake.sources.versions import VersionedFolder
 
+_PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"\w+", name, re.ASCII):
+    if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"a catalog name may hold only letters, digits and underscores: {name!r}")
     return name
 
@@ -51,6 +53,11 @@ class Database:
             self._tables[name] = Table(self, name)
         return self._tables[name]
 
+    def stored_tables(self) -> list["Table"]:
+        """The tables that lie at the database's location, whether or not the catalog knows them."""
+        names = filter(_PLAIN_NAME.fullmatch, Folder(self.spark, self.location).names())
+        return [table for table in map(self.table, names) if table.exists()]
+
 
 @dataclass(frozen=True)
 class TableFiles:

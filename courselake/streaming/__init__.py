@@ -1,5 +1,6 @@
 """The catalogue's streaming jobs.
 
 Each job takes in what has arrived and stops, and its checkpoint lets the next start go on from
-there. No job uses a watermark: the sources deliver days late, and no row may be dropped for that.
+there. Given an interval ``every``, it keeps running instead. No job uses a watermark: the sources
+deliver days late, and no row may be dropped for that.
 """

@@ -5,6 +5,7 @@ therefore replaces a partition of its own, which makes the repeat harmless.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,12 @@ from courselake.operators.changes import merge_by_key
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import measured
 from courselake.session import changed_settings
+from courselake.sources.scratch import short_lived_scratch
 from courselake.sources.tables import Database, Table
 
 BATCH = "batch_no"
 _BEFORE_FIRST_BATCH = -1
+_MOST_PENDING_BATCHES = 200
 
 
 def for_each_batch(
@@ -24,15 +27,23 @@ def for_each_batch(
     store: Callable[[DataFrame, int], None],
     checkpoint: str,
     target: Table,
+    every: str | None,
     output_mode: str = "append",
     settings: dict | None = None,
 ) -> None:
-    """Call ``store`` with the rows and the number of each batch that has arrived, then stop.
+    """Call ``store`` with the rows and the number of each batch.
 
-    If nothing has ever arrived, it is given an empty batch, so that ``target`` exists.
-    ``settings`` hold for this stream alone, which copies the session's as it starts.
+    The stream stops when it has caught up. Given an interval ``every``, such as ``"1 minute"``,
+    it looks for more until it is stopped. If nothing has ever arrived, ``store`` is given an empty
+    batch, so that ``target`` exists. ``settings`` hold for this stream alone.
     """
-    writer = stream.writeStream.foreachBatch(store).trigger(availableNow=True)
+
+    def store_and_tidy(batch: DataFrame, batch_no: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            store(batch, batch_no)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(store_and_tidy).trigger(**trigger)
     with changed_settings(stream.sparkSession, settings or {}):
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
@@ -52,8 +63,9 @@ def first_deliveries(batch: DataFrame, batch_no: int, table: Table, key: str) ->
     if table.exists():
         lowest, highest = batch.agg(F.min(key), F.max(key)).first()
         earlier = table.read().where(F.col(BATCH) < batch_no)
-        known = earlier.where(F.col(key).between(lowest, highest)).select(key).distinct()
-        batch = lookup_join(batch, measured(known), [key], "anti")
+        known = earlier.where(F.col(key).between(lowest, highest)).select(key)
+        repeated = batch.select(key).distinct().join(known, key, "semi")
+        batch = lookup_join(batch, measured(repeated), [key], "anti")
     return batch.distinct()
 
 
@@ -62,7 +74,7 @@ class MergedTable:
 
     Merging into Parquet rewrites the table. So each batch is first stored as an increment in
     ``NAME_increments``, and increments are merged in once they amount to ``merge_share`` of the
-    table, and on :meth:`merge_pending`. :meth:`read` includes them at all times.
+    table or grow too many, and on :meth:`merge_pending`. :meth:`read` includes them at all times.
 
     ``merge`` gives the table's new rows from its stored rows, None at first, and the increments.
     """
@@ -91,31 +103,41 @@ class MergedTable:
         return cls(database, name, merge)
 
     def add(self, increment: DataFrame, batch_no: int) -> None:
-        """Take in one batch's rows."""
-        if batch_no <= self._merged_through():
+        """Take in one batch's rows, unless that batch was taken in before."""
+        if batch_no <= _last_batch_in(self.increments):
             return
         self.increments.replace_partition(increment, batch_no=batch_no)
-        waiting = sum(self.increments.size_in_bytes(batch_no=n) for n in self._pending())
-        if not self.table.exists() or waiting >= self._merge_share * self.table.size_in_bytes():
+        self.increments.publish(replace(self.increments.files(), notes={"last_batch": batch_no}))
+        if not self.table.exists() or self._is_merge_due():
             self.merge_pending()
 
     def read(self) -> DataFrame:
         """The rows after all batches so far."""
-        if not self._pending():
+        pending = self._pending()
+        if not pending:
             return self.table.read()
-        pending = self.increments.read().where(F.col(BATCH) > self._merged_through())
-        return self._merge(self.table.read() if self.table.exists() else None, pending.drop(BATCH))
+        new = self.increments.read().where(F.col(BATCH).between(pending[0], pending[-1]))
+        return self._merge(self.table.read() if self.table.exists() else None, new.drop(BATCH))
 
     def merge_pending(self) -> DataFrame:
-        """Bring the table itself up to date and return it. No batch may be half written."""
+        """Bring the table itself up to date and return it."""
         if pending := self._pending():
-            return self.table.replace(self.read(), merged_through=max(pending))
+            return self.table.replace(self.read(), last_batch=pending[-1])
         return self.table.read()
 
-    def _merged_through(self) -> int:
-        notes = self.table.files().notes if self.table.exists() else {}
-        return notes.get("merged_through", _BEFORE_FIRST_BATCH - 1)
+    def _is_merge_due(self) -> bool:
+        pending = self._pending()
+        waiting = sum(self.increments.size_in_bytes(batch_no=number) for number in pending)
+        enough = self._merge_share * self.table.size_in_bytes()
+        return waiting >= enough or len(pending) >= _MOST_PENDING_BATCHES
 
     def _pending(self) -> list[int]:
-        merged_through = self._merged_through()
-        return [n for n in map(int, self.increments.partition_values()) if n > merged_through]
+        """The batches that are stored whole but not merged yet."""
+        unmerged = range(_last_batch_in(self.table) + 1, _last_batch_in(self.increments) + 1)
+        stored = self.increments.partition_values() if unmerged else []
+        return [number for number in unmerged if str(number) in stored]
+
+
+def _last_batch_in(table: Table) -> int:
+    files = table.files()
+    return (files.notes if files else {}).get("last_batch", _BEFORE_FIRST_BATCH - 1)

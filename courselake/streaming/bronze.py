@@ -17,7 +17,11 @@ _FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
 
 
 def ingest_files(
-    lake: Lake, landing: Landing, sources: DataFrame, batch_bytes: int = BATCH_BYTES
+    lake: Lake,
+    landing: Landing,
+    sources: DataFrame,
+    batch_bytes: int = BATCH_BYTES,
+    every: str | None = None,
 ) -> DataFrame:
     """Append the CSV files that landed since the last start to ``bronze.streamed_courses``.
 
@@ -30,11 +34,11 @@ def ingest_files(
     def store(batch: DataFrame, batch_no: int) -> None:
         table.replace_partitions(batch.withColumn(BATCH, F.lit(batch_no)), ["load_date", BATCH])
 
-    for_each_batch(rows, store, lake.checkpoint("streamed_courses"), table)
+    for_each_batch(rows, store, lake.checkpoint("streamed_courses"), table, every)
     return table.read().drop(BATCH)
 
 
-def deduplicate(lake: Lake, loads: DataFrame) -> DataFrame:
+def deduplicate(lake: Lake, loads: DataFrame, every: str | None = None) -> DataFrame:
     """Append each record to ``bronze.unique_loads`` once, however late it is delivered again."""
     table = lake.bronze.table("unique_loads")
 
@@ -42,11 +46,11 @@ def deduplicate(lake: Lake, loads: DataFrame) -> DataFrame:
         new = first_deliveries(batch, batch_no, table, "record_id")
         table.replace_partition(new, batch_no=batch_no)
 
-    for_each_batch(loads, store, lake.checkpoint("unique_loads"), table)
+    for_each_batch(loads, store, lake.checkpoint("unique_loads"), table, every)
     return table.read().drop(BATCH)
 
 
-def watch_quality(lake: Lake, loads: DataFrame) -> DataFrame:
+def watch_quality(lake: Lake, loads: DataFrame, every: str | None = None) -> DataFrame:
     """Keep each source's volume and completeness per export day in ``gold.daily_load_quality``.
 
     Spark's state holds one row per day and source, so it stays small without a watermark, and a
@@ -68,5 +72,5 @@ def watch_quality(lake: Lake, loads: DataFrame) -> DataFrame:
         table.replace(all_figures.hint("rebalance"))
 
     checkpoint = lake.checkpoint("daily_load_quality")
-    for_each_batch(figures, store, checkpoint, table, "complete", _FEW_STATE_STORES)
+    for_each_batch(figures, store, checkpoint, table, every, "complete", _FEW_STATE_STORES)
     return table.read()

@@ -15,7 +15,7 @@ from courselake.sources.scratch import materialize
 from courselake.streaming.batches import BATCH, MergedTable, first_deliveries, for_each_batch
 
 
-def track_page_growth(lake: Lake, pages: DataFrame) -> DataFrame:
+def track_page_growth(lake: Lake, pages: DataFrame, every: str | None = None) -> DataFrame:
     """Keep each course's growth from its first fetched page to its newest in ``gold.page_growth``.
 
     A course's readings are kept as one span, and spans combine in any order, so late pages need
@@ -26,7 +26,7 @@ def track_page_growth(lake: Lake, pages: DataFrame) -> DataFrame:
     def store(batch: DataFrame, batch_no: int) -> None:
         growth.add(_combine_spans(_reading_spans(batch)), batch_no)
 
-    for_each_batch(pages, store, lake.checkpoint("page_growth"), growth.table)
+    for_each_batch(pages, store, lake.checkpoint("page_growth"), growth.table, every)
     return growth.merge_pending().drop("first_reading", "latest_reading")
 
 
@@ -63,7 +63,9 @@ def _combine_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def keep_top_courses(lake: Lake, changes: DataFrame, n: int = 5) -> DataFrame:
+def keep_top_courses(
+    lake: Lake, changes: DataFrame, n: int = 5, every: str | None = None
+) -> DataFrame:
     """Keep each category's ``n`` most enrolled courses of the feed in ``gold.top_courses``.
 
     When a leader is deleted or shrinks, any other course may take its place. So every course's
@@ -80,11 +82,13 @@ def keep_top_courses(lake: Lake, changes: DataFrame, n: int = 5) -> DataFrame:
         best = top_n_per_group(competing, ["category"], highest_first("enrollment", "link"), n)
         board.replace(best.select("category", "rank", "link", "title", "enrollment"))
 
-    for_each_batch(changes, store, lake.checkpoint("top_courses"), board)
+    for_each_batch(changes, store, lake.checkpoint("top_courses"), board, every)
     return board.read()
 
 
-def answer_searches(lake: Lake, searches: DataFrame, courses: DataFrame, n: int = 5) -> DataFrame:
+def answer_searches(
+    lake: Lake, searches: DataFrame, courses: DataFrame, n: int = 5, every: str | None = None
+) -> DataFrame:
     """Append each search's ``n`` best courses to ``gold.search_suggestions``, once per search.
 
     A batch looks up each of its terms once, however many users typed it. A search that finds
@@ -101,5 +105,5 @@ def answer_searches(lake: Lake, searches: DataFrame, courses: DataFrame, n: int
         rows = answers.select("search_id", "rank", "link", "latest_enroll")
         table.replace_partition(rows, batch_no=batch_no)
 
-    for_each_batch(searches, store, lake.checkpoint("search_suggestions"), table)
+    for_each_batch(searches, store, lake.checkpoint("search_suggestions"), table, every)
     return table.read().drop(BATCH)

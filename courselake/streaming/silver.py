@@ -13,7 +13,9 @@ from courselake.sources.scratch import materialize
 from courselake.streaming.batches import BATCH, MergedTable, for_each_batch
 
 
-def keep_current_courses(lake: Lake, loads: DataFrame, pages: DataFrame) -> DataFrame:
+def keep_current_courses(
+    lake: Lake, loads: DataFrame, pages: DataFrame, every: str | None = None
+) -> DataFrame:
     """Keep each course's newest qualifying row in ``silver.courses_current``.
 
     The stored pages are read once per start. Rows that do not qualify go to
@@ -33,11 +35,11 @@ def keep_current_courses(lake: Lake, loads: DataFrame, pages: DataFrame) -> Data
         rows = typed.where(transform.is_published())
         current.add(rows.select("record_id", "exported_at", *SILVER_COLUMNS), batch_no)
 
-    for_each_batch(loads, store, lake.checkpoint("courses_current"), current.table)
+    for_each_batch(loads, store, lake.checkpoint("courses_current"), current.table, every)
     return current.merge_pending()
 
 
-def apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
+def apply_changes(lake: Lake, changes: DataFrame, every: str | None = None) -> DataFrame:
     """Apply a stream of changes to ``silver.courses``, which must exist.
 
     A course that a batch touches is decided among the changes of all batches, deletes included,
@@ -58,5 +60,5 @@ def apply_changes(lake: Lake, changes: DataFrame) -> DataFrame:
         quarantine.replace_partition(invalid, batch_no=batch_no)
         courses.add(merge.deciding_changes(valid), batch_no)
 
-    for_each_batch(changes, store, lake.checkpoint("course_changes"), courses.increments)
+    for_each_batch(changes, store, lake.checkpoint("course_changes"), courses.increments, every)
     return courses.merge_pending()

@@ -170,6 +170,8 @@ def test_command_line(spark, root, tmp_path, capsys):
     assert "tech/a.csv" in shown("ingest", *inputs, "--day", "2024-03-19", "--run-id", "1")
     assert "2024-03-15" in shown("stream-landing", *inputs)
     assert "2024-03-01" in shown("daily", "--data", data, "--day", "2024-03-01", "--run-id", "1")
+    spark.sql("DROP TABLE cli_gold.most_rated_courses")
+    assert "Data 1" in shown("sql", "SELECT title FROM cli_gold.most_rated_courses")
     shown("query", "reload_as_of", "--data", data, "--output", str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
     cli.main(["list"])

@@ -11,7 +11,7 @@ from courselake.operators import graph, ordered, quality, ranking
 from courselake.operators.changes import merge_by_key
 from courselake.operators.joins import lookup_join
 from courselake.operators.relational import union_all
-from courselake.operators.sizing import fits_broadcast, measured
+from courselake.operators.sizing import estimated_bytes, fits_broadcast, measured
 from courselake.operators.substring import SubstringIndex
 from courselake.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, values
@@ -51,6 +51,14 @@ def test_lookup_join_splits_a_hot_key_when_it_cannot_broadcast(skewed, as_if_lar
     assert largest_partition(joined) < ROWS / 2
 
 
+def test_lookup_join_hashes_a_lookup_whose_partitions_are_small(skewed, configure):
+    lookup = materialize(skewed.groupBy("key").count())
+    configure({"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(lookup) // 2})
+    joined = lookup_join(skewed, lookup, ["key"])
+    assert "ShuffledHashJoin" in plan_of(joined)
+    assert_same_rows(joined, skewed.join(lookup, "key", "left"))
+
+
 def test_lookup_join_refuses_joins_that_would_copy_lookup_rows(skewed):
     with pytest.raises(ValueError, match="full"):
         lookup_join(skewed, skewed, ["key"], "full")

@@ -112,11 +112,13 @@ def test_xml_records_equal_those_of_the_standard_parser(spark, texts):
 
 
 def test_json_values_stay_as_they_are_written(spark):
-    written = ["4.50", "1e3", "-0", "1E+400", "12345678901234567890123", "true", '[1,{"b":"2"}]']
+    written = ["4.50", "1e3", "-0", "1E+400", "12345678901234567890123", "true"]
+    written += ['[1.50, {"b": "]"}]', "{ }", "[" * 40 + "]" * 40]
     expected = {f'{{"x":"\\"1", "a": {value}}}': value for value in written} | {
         '{"a":1,"a":"last"}': "last",
         '{"a":1,"a":null}': None,
         '{"A":1}': None,
+        ' { "x" : {"a": 1} , "\\u0061" : 2.0e0 } ': "2.0e0",
         '{"a":" [1] \\n"}': " [1] \n",
     }
     parsed = records.parse_json(lines(spark, expected), "raw_line", {"value": "a"})

@@ -1,14 +1,17 @@
 """A stream's result depends neither on its batches nor on where it was stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from courselake.sources.catalogue import stream_input
 from courselake.sources.tables import Table
-from courselake.streaming import queries
+from courselake.streaming import gold, queries
 from courselake.streaming.batches import MergedTable
 from tests.awkward import course_page
 from tests.support import arrow_table, assert_same_rows, march, stop_at, values, write_tables
@@ -29,7 +32,12 @@ def inbox(data_dir, name):
     folder = data_dir / f"{name}.parquet"
     folder.unlink()
     folder.mkdir()
-    return lambda rows: pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    def deliver(rows):
+        pq.write_table(rows, folder / ".unfinished")
+        (folder / ".unfinished").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
+
+    return deliver
 
 
 @pytest.mark.parametrize("query", STREAMED_TABLES, ids=lambda query: query.__name__)
@@ -72,6 +80,31 @@ def test_a_late_update_does_not_revive_a_deleted_course(spark, lake, tmp_path):
     assert values(rejected, "change_id", "reasons") == [(3, "type_known")]
 
 
+def test_a_running_board_makes_room_when_its_leader_shrinks(spark, lake, tmp_path):
+    write_tables(tmp_path)
+    deliver, board = inbox(tmp_path, "course_changes"), lake.gold.table("top_courses")
+    changes = stream_input(spark, tmp_path, "course_changes")
+    steps = [
+        ([{"link": "a", "enrollment": 9}, {"link": "b", "enrollment": 5}], "a"),
+        ([{"change_id": 3, "link": "a", "enrollment": 1}], "b"),
+    ]
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(gold.keep_top_courses, lake, changes, n=1, every="100 milliseconds")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            for rows, leader in steps:
+                deliver(arrow_table("course_changes", rows))
+                # The first wait can end on a listing that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert values(board.read(), "link") == [leader]
+        finally:
+            query.stop()
+    assert values(job.result(), "link") == ["b"]
+
+
 def test_rows_that_do_not_qualify_are_quarantined_with_a_reason(spark, lake, tmp_path):
     pages = {"a": course_page(), "gate": "<p>Wait", "new": course_page(ratings="(4 ratings)")}
     links = ["a", "gate", "new", "unknown"]
@@ -86,13 +119,25 @@ def test_rows_that_do_not_qualify_are_quarantined_with_a_reason(spark, lake, tmp
     assert values(dropped, "record_id", "reason") == expected
 
 
-def test_a_small_batch_does_not_rewrite_a_large_table(spark, lake):
-    def totals(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def totals(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+@pytest.fixture
+def ones(spark):
+    return lambda count: totals(spark.range(count).withColumn("n", F.lit(1)))
+
+
+def test_a_half_written_batch_is_not_merged(lake, ones):
+    merged = MergedTable.keyed(lake.gold, "totals", "id", totals)
+    merged.add(ones(2), 0)
+    merged.increments.replace_partition(ones(1), batch_no=1)
+    assert values(merged.merge_pending(), "n") == [1, 1]
+    merged.add(ones(2), 1)
+    assert values(merged.merge_pending(), "n") == [2, 2]
 
-    def ones(count):
-        return totals(spark.range(count).withColumn("n", F.lit(1)))
 
+def test_a_small_batch_does_not_rewrite_a_large_table(spark, lake, ones):
     merged = MergedTable.keyed(lake.gold, "totals", "id", totals)
     merged.add(ones(100_000), 0)
     stored = merged.table.files()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courselake.sources.exports import read_csv_export, write_csv_export
 from courselake.sources.lake import Lake
-from courselake.sources.scratch import materialize, shared_folder
+from courselake.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tests.support import assert_same_rows, values
 
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 2, 3))
@@ -123,6 +123,15 @@ def test_intermediate_rows_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared_folder(spark) in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_its_own_files(spark):
+    earlier = materialize(spark.range(1))
+    with short_lived_scratch(spark):
+        file = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.exists()
+    assert earlier.count() == materialize(spark.range(1)).count() == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
