@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courselake.sources.files import CSV_QUOTING
 from courselake.sources.versions import VersionedFolder
 
 _DIALECT = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

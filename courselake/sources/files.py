@@ -7,6 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 BATCH_BYTES = 256 * 2**30
 
+# Standard CSV doubles a quote inside a field and has no other escape; Spark's default differs.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def file_stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated a week too early."""

@@ -10,7 +10,7 @@ from courselake.functions.dates import utc_from_micros
 from courselake.functions.text import file_extension
 from courselake.operators.sizing import measured
 from courselake.schemas import TEXT, schema_of
-from courselake.sources.files import Folder, file_stream_reader
+from courselake.sources.files import CSV_QUOTING, Folder, file_stream_reader
 from courselake.sources.scratch import materialize
 
 FILE_COLUMNS = ["file_name", "source_name", "file_format", "arrived_at"]
@@ -106,9 +106,9 @@ class Landing:
 
     def _read_csv(self, reader, columns: Sequence[str]) -> DataFrame:
         schema = schema_of(**dict.fromkeys([*columns, "_corrupt_record"], TEXT))
-        records = self._load(reader.format("csv").schema(schema).options(header=True, escape='"'))
         return (
-            records.where(F.col("file_format") == "csv")
+            self._load(reader.format("csv").schema(schema).options(header=True, **CSV_QUOTING))
+            .where(F.col("file_format") == "csv")
             .withColumns(_without_dangling_quote(columns))
             .select(*FILE_COLUMNS, *columns)
         )
@@ -130,7 +130,8 @@ class Landing:
 
 def _without_dangling_quote(columns: Sequence[str]) -> dict[str, Column]:
     """Where a line is cut off right after an opening quote, Spark's CSV reader returns that
-    quote as the value. The field is in fact empty."""
+    quote as the value. The field is in fact empty. Spark shows the raw line only if it has too
+    few or too many fields; otherwise a lone quote in the last column is taken to be this case."""
     line = F.col("_corrupt_record")
     cut_off = line.isNull() | line.rlike(r'(?:\A|,)"\z')
     values = {}

@@ -1,6 +1,7 @@
 """The lake's tables, exports and scratch space."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -108,11 +109,12 @@ def test_names_must_be_plain(lake):
 
 
 def test_a_new_export_replaces_the_old_one(spark, tmp_path):
-    texts = [None, "", " ", "\r", "\r\n", "a\rb", "\n\n", '""', "\\", "\0", "#", ",", "\ufeff"]
+    characters = ["", *'a", \\\n\r\0#\ufeff']
+    texts = [None, *map("".join, product(characters, repeat=3))]
     schema = "text string, kind string, last string"
     rows = spark.createDataFrame([(text, "b", text) for text in texts], schema)
     write_csv_export(rows.withColumn("kind", F.lit("a")), tmp_path, "kind")
-    folder = Path(write_csv_export(rows, tmp_path, "kind", rows_per_file=5).removeprefix("file:"))
+    folder = Path(write_csv_export(rows, tmp_path, "kind", 500).removeprefix("file:"))
     assert {file.parent.name for file in folder.rglob("*.csv")} == {"kind_folder=b"}
     assert all(file.read_text().startswith("text,kind,last\n") for file in folder.rglob("*.csv"))
     assert_same_rows(read_csv_export(spark, tmp_path, rows.schema), rows)
