@@ -51,6 +51,12 @@ def latest_course_fields(pages: DataFrame, profile: PageProfile = COURSE_PAGE) -
     return course_fields(latest.select(F.col("url").alias("link"), "fetch_id", "html"), profile)
 
 
+def chosen_course_fields(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The fields of just those pages whose ``fetch_id`` occurs in ``chosen``."""
+    wanted = served(pages).join(chosen.select("fetch_id").distinct(), "fetch_id", "semi")
+    return course_fields(wanted.select("fetch_id", "html"))
+
+
 def type_fields(texts: DataFrame) -> DataFrame:
     """Convert those of the page's fields that ``texts`` has. What cannot be read becomes null."""
     author_score = F.substring("instructor_rating", 1, _SCORE_LENGTH)

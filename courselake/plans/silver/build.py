@@ -17,7 +17,7 @@ from courselake.sources.lake import Lake
 
 def save_raw(lake: Lake, pages: DataFrame) -> DataFrame:
     """Replace ``silver.courses_raw`` by the complete bronze rows with their pages' texts."""
-    complete = transform.drop_incomplete(lake.bronze.table("courses").read())
+    complete = transform.drop_incomplete(spread(lake.bronze.table("courses").read()))
     texts = measured(latest_course_fields(pages).drop("page_usable"))
     return lake.silver.table("courses_raw").replace(transform.enrich_by_url(complete, texts))
 
@@ -36,4 +36,4 @@ def resume(lake: Lake, packed_raw: DataFrame, at: datetime | None = None) -> Dat
 
 def build(lake: Lake, pages: DataFrame, at: datetime | None = None) -> DataFrame:
     """Build all three silver tables from ``bronze.courses`` and return ``silver.courses``."""
-    return publish(lake, spread(save_raw(lake, pages)), at)
+    return publish(lake, save_raw(lake, pages), at)

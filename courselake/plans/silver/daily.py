@@ -10,7 +10,7 @@ from courselake.operators.joins import lookup_join
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.relational import distinct_days
 from courselake.plans.bronze.history import with_load_date
-from courselake.plans.pages.fields import course_fields, served
+from courselake.plans.pages.fields import chosen_course_fields, served
 from courselake.plans.silver.transform import screen, type_courses
 from courselake.schemas import BRONZE_COLUMNS, FETCH_ORDER
 from courselake.sources.lake import Lake
@@ -52,12 +52,11 @@ def _enrich_days(loads: DataFrame, pages: DataFrame, days: list[date]) -> DataFr
     """The rows loaded on ``days``, each with the fields of the page current on its day."""
     loaded = loads.where(F.col("load_date").isin(days))
     records = loaded.select("record_id", "load_date", *BRONZE_COLUMNS)
-    spans = _page_spans(records, pages)
-    chosen = served(pages).select("fetch_id", "html").join(spans, "fetch_id").drop("fetch_id")
+    spans = materialize(_page_spans(records, pages))
+    fields = materialize(chosen_course_fields(pages, spans).join(spans, "fetch_id"))
     is_current = F.col("load_date").between(F.col("first_day"), F.col("last_day"))
-    fields = materialize(course_fields(chosen))
     enriched = lookup_join(records, fields, ["link"], condition=is_current)
-    return enriched.drop("first_day", "last_day")
+    return enriched.drop("fetch_id", "first_day", "last_day")
 
 
 def _page_spans(records: DataFrame, pages: DataFrame) -> DataFrame:

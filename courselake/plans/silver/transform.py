@@ -11,7 +11,7 @@ from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import as_of_join
 from courselake.operators.relational import apply_schema, stamp_created
 from courselake.operators.sizing import measured
-from courselake.plans.pages.fields import course_fields, served, type_fields
+from courselake.plans.pages.fields import chosen_course_fields, served, type_fields
 from courselake.schemas import EXPORT_COLUMNS, EXPORT_TYPES, FETCH_ORDER, INT, PAGE_COLUMNS
 from courselake.sources.scratch import materialize
 
@@ -108,6 +108,5 @@ def enrollment_as_of_export(loads: DataFrame, pages: DataFrame) -> DataFrame:
     records = loads.select("record_id", "link", "exported_at").distinct()
     fetches = served(pages).select(F.col("url").alias("link"), "fetch_id", "fetched_at")
     matched = materialize(as_of_join(records, fetches, "link", "exported_at", FETCH_ORDER))
-    chosen = served(pages).join(matched.select("fetch_id").distinct(), "fetch_id", "semi")
-    figures = course_fields(chosen.select("fetch_id", "html")).select("fetch_id", "latest_enroll")
+    figures = chosen_course_fields(pages, matched).select("fetch_id", "latest_enroll")
     return lookup_join(matched, measured(type_fields(figures)), ["fetch_id"])
