@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import number_rows
-from courselake.operators.sizing import split_in_ranges
+from courselake.operators.sizing import measured, split_in_ranges
 
 
 def highest_first(measure: str, *tiebreak: str) -> list[Column]:
@@ -49,24 +49,32 @@ def latest_per_key(
 
 
 def group_extremes(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """The first and the last row of each group, ranked by a numeric ``measure`` descending.
+    """The first and the last row of each group, ranked by ``measure`` descending, nulls last.
 
     Ties go by the other columns in their order, ascending with nulls last. ``rank_desc`` and
-    ``rank_asc`` count from either end. A group of one row appears once. This is one aggregation,
-    so no group is ever ranked whole.
+    ``rank_asc`` count from either end. A group of one row appears once. No group is ever ranked:
+    a narrow aggregate finds its bounds, and whole rows are compared only if they lie on one.
     """
-    others = [name for name in df.columns if name not in by]
-    is_integer = isinstance(df.schema[measure].dataType, T.IntegralType)
-    reversed_measure = F.bitwise_not(measure) if is_integer else -F.col(measure)
-    tiebreak = [part for name in others for part in (F.isnull(name), F.col(name))]
-    place = F.struct(F.isnull(measure), reversed_measure, *tiebreak)
-    groups = df.groupBy(*by).agg(
-        F.array(F.min(place), F.max(place)).alias("_ends"), F.count("*").alias("_rows")
+    grouped, value = df.withColumn("_group", F.struct(*by)), F.col(measure)
+    bounds = grouped.groupBy("_group").agg(
+        F.max(value).alias("_highest"), F.min(value).alias("_lowest"), F.count("*").alias("_rows")
+    )
+    tier = (
+        F.when(value == F.col("_highest"), 1)
+        .when(value == F.col("_lowest"), 2)
+        .when(value.isNull(), 3)
+    )
+    place = F.struct(tier, *(part for name in df.columns for part in (F.isnull(name), name)))
+    groups = (
+        lookup_join(grouped, measured(bounds), ["_group"], "inner")
+        .where(tier.isNotNull())
+        .groupBy("_group", "_rows")
+        .agg(F.array(F.min(place), F.max(place)).alias("_ends"))
     )
     ends = F.posexplode(F.slice("_ends", 1, F.least("_rows", F.lit(2)).cast("int")))
     rank_desc = F.when(F.col("_end") == 0, 1).otherwise(F.col("_rows"))
-    return groups.select("*", ends.alias("_end", "_row")).select(
-        *(name if name in by else f"_row.{name}" for name in df.columns),
+    return groups.select("_rows", ends.alias("_end", "_row")).select(
+        *(f"_row.{name}" for name in df.columns),
         rank_desc.alias("rank_desc"),
         (F.col("_rows") + 1 - rank_desc).alias("rank_asc"),
     )

@@ -103,6 +103,14 @@ def test_top_n_per_group_equals_a_window(skewed, n):
     assert_same_rows(ranking.top_n_per_group(skewed, ["key"], order, n), expected)
 
 
+def test_group_extremes_equal_both_ends_of_a_window(skewed, any_size):
+    ranked = ranked_by_window(skewed, ranking.highest_first("amount"))
+    from_the_end = F.count("*").over(Window.partitionBy("key")) + 1 - F.col("rank")
+    both = ranked.withColumn("rank_asc", from_the_end).withColumnRenamed("rank", "rank_desc")
+    expected = both.where("rank_desc = 1 OR rank_asc = 1")
+    assert_same_rows(ranking.group_extremes(skewed, ["key"], "amount"), expected)
+
+
 def test_as_of_join_carries_an_event_across_many_blocks(spark, as_if_large):
     rows = [(key, time) for key in ("hot", "late", "none", None) for time in range(200)]
     events = [("hot", 3, 1), ("hot", 3, 2), ("hot", 190, 3), ("late", 150, 4), (None, 0, 5)]
