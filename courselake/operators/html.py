@@ -29,6 +29,7 @@ _TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         (?!(?i:script|style)[\s/>]) (/?[a-zA-Z]{_TAG_BODY}) >    # a tag; only these are captured
+      | (?i:script|style) {_TAG_BODY} (?<=/) >
       | (?i:script)(?=[\s/>]) {_TAG_BODY} .*? </(?i:script)(?=[\s/>]) [^>]*+ >?
       | (?i:style)(?=[\s/>]) {_TAG_BODY} .*? </(?i:style)(?=[\s/>]) [^>]*+ >?
       | !-- .*? -->
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w++(?!=);?)", re.ASCII)
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 
@@ -71,7 +73,7 @@ def find_elements(
 
     Nested matches each count. Comments, scripts and styles hold neither elements nor text. An
     unclosed element ends with its parent or the page, entities are decoded, a missing attribute
-    is a null item, and a null page has no matches. No page can make the job fail.
+    is a null item, and a null page has no matches. Damaged markup never fails the job.
     """
     carried = pages.drop(column).schema
     found = [T.StructField(name, T.ArrayType(T.StringType())) for name in selectors]
@@ -123,15 +125,20 @@ def _read_tag(source: str | None, selectors: Sequence[Selector]) -> tuple[int, s
     return role, name, readers, values
 
 
+def _decode(text: str) -> str:
+    """Decode entities. ``unescape`` alone raises on a number with thousands of digits."""
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+
+
 def _decode_whole_entity(found: re.Match) -> str:
     """In an attribute only a whole entity counts, which keeps a URL's ``&copy=1`` intact."""
-    return unescape(found[0]) if found[1][0] == "#" or found[1] in entities.html5 else found[0]
+    return _decode(found[0]) if found[1][0] == "#" or found[1] in entities.html5 else found[0]
 
 
 def _scan_page(page: str, read_tag: Callable, selector_count: int) -> list[list[str | None]]:
     """Each selector's matches in one page."""
     pieces = _MARKUP.split(page)
-    texts = [unescape(text) if "&" in text else text for text in pieces[::2]]
+    texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
     # A nameless element encloses the page, so that its end also ends whatever is still open.
     tags = [*map(read_tag, pieces[1::2]), (_CLOSES, "", [], [])]
     open_tags, being_read = [""], []

@@ -128,12 +128,17 @@ def json_value_kinds(lines: DataFrame, column: str) -> DataFrame:
 
 def _xml_children(line: Column, tag: str, children: list[str]) -> Column:
     """An array that holds the texts of the element's ``children`` if the line is exactly one
-    well-formed ``tag`` element; otherwise null."""
+    well-formed ``tag`` element; otherwise null.
+
+    Spark's parser stops at the first element's end, so the line is wrapped in another element
+    whose last child proves that all of it was read.
+    """
     record = schema_of(**dict.fromkeys(children, T.ArrayType(TEXT)))
     wrapped = F.concat(F.lit("<whole-line>"), line, F.lit("<line-end>1</line-end></whole-line>"))
     schema = schema_of(**{tag: T.ArrayType(record), "line-end": TEXT, "_corrupt_record": TEXT})
     name = re.escape(tag)
     framed = line.rlike(rf"(?s)\A\s*<{name}(?=[\s/>])(?:.*</{name}\s*>|{_EMPTY_XML_TAG_END})\s*\z")
+    # Filtering an array of one lets three checks share a single parse.
     sound = F.filter(
         F.array(F.from_xml(wrapped, schema)),
         lambda found: found["_corrupt_record"].isNull()

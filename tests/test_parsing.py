@@ -18,6 +18,7 @@ MARKUP = [
     *("<span>", "</span >", "<p>", "</p>", "<br>", "</img>", '<span\ntitle = "<div>">'),
     *("<img>", "<img src>", "<img src=a/b/>", "<IMG alt='1 > 0' SRC='x&amp;y&lt &#65' />"),
     *("<!-- <div class=a> -->", "<script>'</div><span>'</script>", "<style>p>b{}</style>"),
+    "<script src='a.js'/>",
     *("<!DOCTYPE html>", "<?php ?>", "<scripted>", "text", " ", "1 < 2", "&amp;lt;", "&#x27;é"),
 ]
 XML_PIECES = [
@@ -73,6 +74,7 @@ def test_query_parameters_are_not_taken_for_entities(spark):
 def test_hostile_pages_neither_fail_nor_stall(spark):
     endings = ["<img alt='a > b", "<!-- <span>", "<script><span>", "<![x[", "<a " * 50_000]
     endings += ["<!--" * 50_000, "<script>" * 50_000, "<b>" * 20_000 + "</i>" * 200]
+    endings += ["</span>&#" + "9" * 5000]
     pages = [b"<span>ok" + ending.encode() for ending in endings] + [b"<span>ok</span>\xff\xfe"]
     html = spark.createDataFrame([(page,) for page in pages], "html binary")
     found = find_elements(html.select(F.col("html").cast("string")), {"spans": Selector("span")})
