@@ -52,14 +52,20 @@ def test_every_awkward_row_gets_a_usable_prediction(spark, awkward_dir):
     assert all(0 <= estimate < math.inf for estimate in estimates)
 
 
-def test_held_out_answers_change_no_prediction(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "answer"),
+    [
+        (queries.predict_category, {"category": "disguised"}),
+        (queries.predict_latest_enroll, {"latest_enroll": 1}),
+    ],
+)
+def test_held_out_answers_change_no_prediction(spark, awkward_dir, tmp_path, query, answer):
     def disguised(row):
         is_held_out = row["course_index"] is not None and row["course_index"] % 5 == 0
-        return row | {"latest_enroll": 1} if is_held_out else row
+        return row | answer if is_held_out else row
 
     changed = write_tables(tmp_path, courses=map(disguised, read_rows(awkward_dir, "courses")))
-    before, after = (queries.predict_latest_enroll(spark, d) for d in (awkward_dir, changed))
-    assert_same_rows(before.drop("latest_enroll"), after.drop("latest_enroll"))
+    assert_same_rows(query(spark, awkward_dir).drop(*answer), query(spark, changed).drop(*answer))
 
 
 @pytest.mark.parametrize(("index", "predicted"), [(5, (None, 10)), (1, ("tech", 30))])
