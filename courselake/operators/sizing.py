@@ -33,8 +33,8 @@ def fits_hash_join(df: DataFrame) -> bool:
 def measured(df: DataFrame) -> DataFrame:
     """``df`` with a size that a join can trust.
 
-    Spark estimates an aggregate by its input, so nine totals of a huge table look huge. Unless
-    even that estimate is small, the rows are stored, which reveals their real size.
+    Spark estimates an aggregate by its input, so nine totals of a huge table look huge, and so do
+    rows made in Python. Unless the estimate is small, the rows are stored, which shows their size.
     """
     return df if fits_broadcast(df) else materialize(df)
 

@@ -2,5 +2,5 @@
 
 Each subpackage holds transformations (DataFrame to DataFrame) and jobs (which write to a lake).
 Its ``queries`` module runs them over a folder of input tables, and its ``expected_sql`` module
-states the same results independently, in DuckDB SQL, for the tests.
+states the same results independently for the tests, where DuckDB SQL can.
 """

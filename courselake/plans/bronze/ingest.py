@@ -69,7 +69,7 @@ def read_records(landing: Landing, file_format: str, files: Column | None = None
 
 def tag_source(rows: DataFrame, sources: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Add the ``category`` of each row's source. Rows of unknown sources go, or get null."""
-    labels = sources.select("source_name", "category")
+    labels = measured(sources.select("source_name", "category"))
     return lookup_join(rows, labels, ["source_name"], "left" if keep_unknown else "inner")
 
 

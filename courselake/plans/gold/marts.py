@@ -180,4 +180,4 @@ def rollup_figures(courses: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _divisions(sources: DataFrame) -> DataFrame:
-    return sources.select("category", "division")
+    return measured(sources.select("category", "division"))
