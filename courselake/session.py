@@ -28,14 +28,17 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Change settings of the session for the length of a ``with`` block."""
-    original = {name: spark.conf.get(name) for name in settings}
+    original = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in original.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:

@@ -64,6 +64,12 @@ def test_batches_and_stops_do_not_matter(spark, lake, awkward_dir, tmp_path, mon
     assert_same_rows(result.drop("created_timestamp"), in_one_batch.drop("created_timestamp"))
 
 
+def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
+    settings = spark.conf.getAll
+    queries.stream_daily_quality(spark, awkward_dir)
+    assert (spark.conf.getAll, spark.streams.active) == (settings, [])
+
+
 def test_a_late_update_does_not_revive_a_deleted_course(spark, lake, tmp_path):
     write_tables(tmp_path, courses=[{"link": "a"}, {"link": "b"}])
     deliver = inbox(tmp_path, "course_changes")
