@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
-from courselake.operators.sizing import fits_broadcast, measured, split_in_ranges
+from courselake.operators.sizing import fits_broadcast, measured, range_count, split_in_ranges
 from courselake.sources.scratch import materialize
 
 _BLOCK = "_block"
@@ -126,6 +126,7 @@ def versions(df: DataFrame, key: str, time: str, tracked: Sequence[str]) -> Data
     runs = materialize(
         split_in_ranges(observed, [key, "valid_from"])
         .withColumn(_BLOCK, F.spark_partition_id())
+        .repartitionById(range_count(observed), _BLOCK)
         .withColumn("_unchanged", F.lag("_state").over(in_block).eqNullSafe(F.col("_state")))
         .where(~F.col("_unchanged"))
         .withColumn("_run", F.row_number().over(in_block))

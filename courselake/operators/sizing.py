@@ -70,10 +70,14 @@ def split_in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     of ranges is fixed, as Spark would merge theirs again on seeing how well they compress. The
     cuts come from a sample, so whatever depends on them must be stored before it is read twice.
     """
-    wanted = max(_cores(df), estimated_bytes(df) // _SMALLEST_RANGE_BYTES)
     origins = df.withColumn("_origin", F.spark_partition_id())
-    ranged = origins.repartitionByRange(min(wanted, shuffle_partitions(df)), *order, "_origin")
-    return ranged.drop("_origin")
+    return origins.repartitionByRange(range_count(df), *order, "_origin").drop("_origin")
+
+
+def range_count(df: DataFrame) -> int:
+    """The number of ranges that :func:`split_in_ranges` makes."""
+    wanted = max(_cores(df), estimated_bytes(df) // _SMALLEST_RANGE_BYTES)
+    return min(wanted, shuffle_partitions(df))
 
 
 def shuffle_partitions(df: DataFrame) -> int:
