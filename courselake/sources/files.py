@@ -10,6 +10,15 @@ BATCH_BYTES = 256 * 2**30
 # Standard CSV doubles a quote inside a field and has no other escape; Spark's default differs.
 CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# The schemes of Hadoop that Arrow knows under another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_uri(uri: str) -> str:
+    """Respell a Hadoop URI so that a task can open it with ``pyarrow.fs``."""
+    scheme, _, rest = uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
 
 def file_stream_reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those dated a week too early."""
