@@ -61,7 +61,10 @@ class RunLengthIndex:
             )
             position -= 1
             statistics[step] = length = np.minimum(length + 1, cap)
-        return statistics[:lane].T.ravel()[: len(pattern)]
+        found = statistics[:lane].T.ravel()[: len(pattern)]
+        # The last matches may have run on into the padding.
+        found[-cap:] = np.minimum(found[-cap:], np.arange(len(found[-cap:]), 0, -1))
+        return found
 
     def _jump(self, above, symbol, position, length, ahead):
         """Go on from the nearest run end of ``symbol``, above or below, that keeps more matched.
