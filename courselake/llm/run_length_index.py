@@ -26,6 +26,8 @@ class RunLengthIndex:
         text = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:-1], _SEPARATOR)
         self._text = np.append(text, np.uint16(_END))
         suffixes = suffix_array(self._text)
+        # The text is a cycle: a step back from its start leads to its end.
+        suffixes[suffixes == 0] = len(suffixes)
         transform = self._text[suffixes - 1]
         rows, lengths = runs(transform)
         by_symbol = np.argsort(transform[rows], kind="stable")

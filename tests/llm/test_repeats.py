@@ -8,7 +8,7 @@ from itertools import groupby
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from courselake.llm import queries, repeats
@@ -58,6 +58,8 @@ def test_suffixes_are_sorted(text):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(BYTES, max_size=4), BYTES, st.integers(1, 9))
+@example([b"a"], b"aa", 2)
+@example([b"\0\0"], b"\0", 2)
 def test_matching_statistics_are_the_longest_matches(texts, pattern, cap):
     expected = [
         max(
