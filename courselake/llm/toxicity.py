@@ -89,7 +89,7 @@ def train_severity(
     top_grade_levels: int = 1,
     max_rows: int = 20_000,
     max_features: int = 1024,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
 ) -> SeverityModel:
     """Fit a model to the column ``grade`` of ``labels``: 0 for harmless, higher for worse.
 
@@ -210,7 +210,11 @@ def _collect_rates(examples: DataFrame, features: np.ndarray) -> tuple[_Rates, n
 def _fit(
     rates: _Rates, grades: np.ndarray, width: int, penalty: float
 ) -> tuple[np.ndarray, list[float]]:
-    """The weights and thresholds of greatest likelihood under an L1 penalty on the weights."""
+    """The weights and thresholds of greatest likelihood under an elastic-net penalty.
+
+    Its square part shares the weight among features that occur together, so that each is also
+    recognised alone.
+    """
     levels, level = np.unique(grades, return_inverse=True)
     gaps = _SMALLEST_GAP * np.arange(len(levels) - 1)
 
@@ -223,7 +227,8 @@ def _fit(
         by_low = np.bincount(level, too_low + narrow)[1:]
         by_high = np.bincount(level, too_high + narrow)[:-1]
         errors = (too_high - too_low)[rates.rows] * rates.values
-        return np.append(np.bincount(rates.columns, errors, width) + penalty, by_low - by_high)
+        shrinkage = penalty * (1 + point[:width])
+        return np.append(np.bincount(rates.columns, errors, width) + shrinkage, by_low - by_high)
 
     def project(point: np.ndarray) -> np.ndarray:
         rising = np.maximum.accumulate(point[width:] - gaps) + gaps
