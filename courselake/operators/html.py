@@ -6,6 +6,7 @@ expression functions can do this. Each page is scanned once, in Arrow batches, f
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -41,7 +42,8 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"(/?)([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(#\w+;?|\w++(?!=);?)", re.ASCII)
-_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+# Eight significant digits are beyond Unicode, so further ones cannot change what a number means.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 
 
@@ -127,7 +129,7 @@ def _read_tag(source: str | None, selectors: Sequence[Selector]) -> tuple[int, s
 
 def _decode(text: str) -> str:
     """Decode entities. ``unescape`` alone raises on a number with thousands of digits."""
-    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text))
 
 
 def _decode_whole_entity(found: re.Match) -> str:
@@ -141,20 +143,22 @@ def _scan_page(page: str, read_tag: Callable, selector_count: int) -> list[list[
     texts = [_decode(text) if "&" in text else text for text in pieces[::2]]
     # A nameless element encloses the page, so that its end also ends whatever is still open.
     tags = [*map(read_tag, pieces[1::2]), (_CLOSES, "", [], [])]
-    open_tags, being_read = [""], []
+    open_tags, open_counts, being_read = [""], defaultdict(int, {"": 1}), []
     matches = [[] for _ in range(selector_count)]
     for position, (role, name, readers, values) in enumerate(tags, 1):
         if role == _CLOSES:
-            if open_tags[-1] != name and name not in open_tags:
+            if not open_counts[name]:
                 continue
-            while open_tags.pop() != name:
-                pass
+            while (inner := open_tags.pop()) != name:
+                open_counts[inner] -= 1
+            open_counts[name] -= 1
             while being_read and being_read[-1][0] > len(open_tags):
                 _, start, found, place = being_read.pop()
                 found[place] = "".join(texts[start:position])
             continue
         if role == _OPENS:
             open_tags.append(name)
+            open_counts[name] += 1
         if readers:
             for number in readers:
                 found = matches[number]

@@ -21,7 +21,8 @@ _CSV_QUOTES = r'\A"((?:[^"]++|"")*+)"?'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _JSON_STRING = f'"{_JSON_CHARACTERS}"'
-_DEEPEST_VERBATIM_JSON = 16
+_FLAT_JSON_MEMBER = rf"\G\s*+[{{,]\s*+{_JSON_STRING}\s*+:\s*+({_JSON_STRING}|[\w.+-]++)"
+_JSON_TOKEN = rf'{_JSON_STRING}|[\[\]{{}},:]|[^"\[\]{{}},:]++'
 
 _EMPTY_XML_TAG_END = r"""(?:[^/>"']|"[^"]*+"|'[^']*+')*+/>"""
 
@@ -42,7 +43,8 @@ def csv_fields(line: Column) -> Column:
         content = F.replace(F.regexp_replace(field, _CSV_QUOTES, "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), content).otherwise(field)
 
-    return F.transform(_written_csv_fields(line), unquoted)
+    with_quotes = F.transform(_written_csv_fields(line), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def _written_csv_fields(line: Column) -> Column:
@@ -61,7 +63,7 @@ def parse_json(lines: DataFrame, column: str, fields: Mapping[str, str]) -> Data
 
     ``fields`` maps column names to top-level keys; of a repeated key the last counts. Strings are
     unescaped. Other values are cut from the line, as Spark's parser would turn ``4.50`` into
-    ``4.5``. Only from a value nested more than 16 deep onwards is the parser's spelling used.
+    ``4.5``.
     """
     line = F.col(column)
 
@@ -73,7 +75,7 @@ def parse_json(lines: DataFrame, column: str, fields: Mapping[str, str]) -> Data
     members = {
         "_keys_from_end": F.reverse(F.map_keys("_members")),
         "_parsed": F.map_values("_members"),
-        "_written": F.regexp_extract_all(line, F.lit(_json_member_pattern())),
+        "_written": _written_json_values(line, F.size("_members")),
     }
     return (
         lines.where(is_json_object(line))
@@ -89,12 +91,31 @@ def _json_members(text: Column) -> Column:
     return F.from_json(text, T.MapType(TEXT, TEXT), _STRICT_JSON)
 
 
-def _json_member_pattern() -> str:
-    """Matches the top-level members of a valid object one after the other, capturing the value."""
-    nested = "(?!)"
-    for _ in range(_DEEPEST_VERBATIM_JSON):
-        nested = rf'[\[{{](?:{_JSON_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    return rf"\G\s*+[{{,]\s*+{_JSON_STRING}\s*+:\s*+({_JSON_STRING}|[\w.+-]++|{nested})"
+def _written_json_values(line: Column, members: Column) -> Column:
+    """The top-level values of a valid object, as they are written.
+
+    A pattern finds those of a flat object. In any other, a value runs from a colon to a comma or
+    brace, both outside all inner brackets, which are counted token by token.
+    """
+
+    def scan(depth: Column, at: Column, start: Column, values: Column) -> Column:
+        parts = {"depth": depth, "at": at, "start": start, "values": values}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+    def advance(state: Column, token: Column) -> Column:
+        depth, at, start, values = (state[name] for name in ("depth", "at", "start", "values"))
+        with_value = F.array_append(values, trim_white_space(F.substring(line, start, at - start)))
+        return scan(
+            depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int"),
+            at + F.length(token),
+            F.when((depth == 1) & (token == ":"), at + 1).otherwise(start),
+            F.when((depth == 1) & token.isin(",", "}"), with_value).otherwise(values),
+        )
+
+    flat = F.regexp_extract_all(line, F.lit(_FLAT_JSON_MEMBER))
+    outset = scan(F.lit(0), F.lit(1), F.lit(1), F.array().cast("array<string>"))
+    counted = F.aggregate(F.regexp_extract_all(line, F.lit(_JSON_TOKEN), 0), outset, advance)
+    return F.when(F.size(flat) == members, flat).otherwise(counted["values"])
 
 
 def json_value_kinds(lines: DataFrame, column: str) -> DataFrame:

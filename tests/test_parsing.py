@@ -73,7 +73,7 @@ def test_query_parameters_are_not_taken_for_entities(spark):
 
 def test_hostile_pages_neither_fail_nor_stall(spark):
     endings = ["<img alt='a > b", "<!-- <span>", "<script><span>", "<![x[", "<a " * 50_000]
-    endings += ["<!--" * 50_000, "<script>" * 50_000, "<b>" * 20_000 + "</i>" * 200]
+    endings += ["<!--" * 50_000, "<script>" * 50_000, "<b>" * 200_000 + "</i>" * 200_000]
     endings += ["</span>&#" + "9" * 5000]
     pages = [b"<span>ok" + ending.encode() for ending in endings] + [b"<span>ok</span>\xff\xfe"]
     html = spark.createDataFrame([(page,) for page in pages], "html binary")
@@ -81,6 +81,12 @@ def test_hostile_pages_neither_fail_nor_stall(spark):
     assert values(found, "spans") == [["ok"]] * len(pages)
 
 
+def test_a_numeric_entity_counts_by_its_value_however_it_is_padded(spark):
+    padded = [f"<b>&#{'0' * zeros}65;&#1{'0' * zeros};" for zeros in (7, 200, 9000)]
+    pages = lines(spark, padded, "html")
+    assert values(find_elements(pages, {"bold": Selector("b")}), "bold") == [["A\ufffd"]] * 3
+
+
 def test_another_layout_needs_only_another_profile(spark):
     profile = PageProfile({"cells": Selector("td")}, {"price": PageField("cells", -2, commas=".")})
     pages = lines(spark, ["<td>x</td><td> 9,50 </td><td>EUR</td>", "<td>only</td>"], "html")
@@ -114,9 +120,13 @@ def test_xml_records_equal_those_of_the_standard_parser(spark, texts):
 
 
 def test_json_values_stay_as_they_are_written(spark):
+    deep = '[{"k": ' * 50 + "1.50" + "}]" * 50
     written = ["4.50", "1e3", "-0", "1E+400", "12345678901234567890123", "true"]
     written += ['[1.50, {"b": "]"}]', "{ }", "[" * 40 + "]" * 40]
     expected = {f'{{"x":"\\"1", "a": {value}}}': value for value in written} | {
+        f'{{"x": {deep}, "a": 4.50, "y": 1}}': "4.50",
+        f'{{"𝒳,:": {{"}}": {deep}}} , "a" :\t1e3 }}': "1e3",
+        f'{{"a": {deep}, "x": []}}': deep,
         '{"a":1,"a":"last"}': "last",
         '{"a":1,"a":null}': None,
         '{"A":1}': None,
