@@ -1,5 +1,6 @@
 """Parquet tables in Spark's catalog, with the ways of writing that the layers need."""
 
+import hashlib
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,7 @@ from courselake.sources.files import Folder
 from courselake.sources.versions import VersionedFolder
 
 _PLAIN_NAME = re.compile(r"\w+", re.ASCII)
+_VIEW_COMMENT = "The published version of a lake table"
 
 
 def _identifier(name: str) -> str:
@@ -95,6 +97,9 @@ class Table:
     table that it replaces, and a job that stops early leaves the previous rows readable. The
     pointer is also kept beside the files, which lets a session with an empty catalog find the
     table again. Partition columns must not hold nulls.
+
+    ``name`` is a view over a catalog table that describes the files. A version with other columns
+    or partitions is described anew beside the old one, so readers switch in a single statement.
     """
 
     def __init__(self, database: Database, name: str):
@@ -120,7 +125,7 @@ class Table:
         files = self._published_files()
         if files.path != self._registered_path:
             self._register(files)
-        return files.as_written(self.spark.table(self.name))
+        return files.as_written(self.spark.table(self._description(files)))
 
     def refresh(self) -> None:
         """Make this session's catalog see what another session has written to the table."""
@@ -162,7 +167,7 @@ class Table:
         """Replace the table whole, schema included, and return its rows as stored."""
         files = self.stage(_clustered(df, partition_by), partition_by, **notes)
         self.publish(files)
-        return files.as_written(self.spark.table(self.name))
+        return files.as_written(self.spark.table(self._description(files)))
 
     def adopt(self, path: str, schema: T.StructType) -> None:
         """Publish Parquet files that lie elsewhere. They are neither copied nor ever changed."""
@@ -226,32 +231,44 @@ class Table:
 
     def _register(self, files: TableFiles, new_partition: dict | None = None) -> None:
         """Point the catalog at ``files`` and drop what Spark has cached about the table."""
-        if files.path != self._registered_path:
-            self._point_catalog_at(files)
-            self._registered_path, new_partition = files.path, None
-        if new_partition:
+        described, is_new = self._description(files), files.path != self._registered_path
+        if is_new:
+            self._describe(files)
+        if new_partition and not is_new:
             values = ", ".join(f"{name} = '{value}'" for name, value in new_partition.items())
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION ({values})")
+            self.spark.sql(f"ALTER TABLE {described} ADD IF NOT EXISTS PARTITION ({values})")
         elif files.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-        self.spark.catalog.refreshTable(self.name)
-
-    def _point_catalog_at(self, files: TableFiles) -> None:
+            self.spark.catalog.recoverPartitions(described)
+        self.spark.catalog.refreshTable(described)
+        if is_new:
+            self._point_view_at(described)
+            self._registered_path = files.path
+
+    def _description(self, files: TableFiles) -> str:
+        """The catalog table for ``files``. Unpartitioned versions of one schema share theirs."""
+        shape = repr([_columns(files.schema), files.path if files.partition_by else None])
+        return f"{self.name}__{hashlib.sha256(shape.encode()).hexdigest()[:12]}"
+
+    def _describe(self, files: TableFiles) -> None:
         self._database.create()
-        catalog, location = self.spark.catalog, _quoted(files.path)
-        if catalog.tableExists(self.name):
-            if catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} exists and is not one of the lake's tables")
-            described = [row[:2] for row in self.spark.sql(f"DESCRIBE {self.name}").collect()]
-            if not files.partition_by and described == _columns(files.schema):
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        layout = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({files.schema.toNullable().toDDL()}) "
-            f"USING parquet {layout} LOCATION {location}"
-        )
+        described, location = self._description(files), _quoted(files.path)
+        if not self.spark.catalog.tableExists(described):
+            layout = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
+            self.spark.sql(
+                f"CREATE TABLE {described} ({files.schema.toNullable().toDDL()}) "
+                f"USING parquet {layout} LOCATION {location}"
+            )
+        elif not files.partition_by:
+            self.spark.sql(f"ALTER TABLE {described} SET LOCATION {location}")
+
+    def _point_view_at(self, described: str) -> None:
+        catalog, query = self.spark.catalog, f"SELECT * FROM {described}"
+        if not catalog.tableExists(self.name):
+            self.spark.sql(f"CREATE VIEW {self.name} COMMENT {_quoted(_VIEW_COMMENT)} AS {query}")
+        elif catalog.getTable(self.name).description == _VIEW_COMMENT:
+            self.spark.sql(f"ALTER VIEW {self.name} AS {query}")
+        else:
+            raise ValueError(f"{self.name} exists and is not one of the lake's tables")
 
 
 def _columns(schema: T.StructType) -> list[tuple[str, str]]:

@@ -54,6 +54,21 @@ def test_a_failed_write_leaves_the_previous_rows(spark, lake):
     assert values(table.read(), "id") == values(spark.table(table.name), "id") == [0, 1]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_table_is_readable_after_every_catalog_statement(spark, lake, monkeypatch, partition_by):
+    table, run, seen = lake.silver.table("days"), type(spark).sql, []
+
+    def run_and_read(session, statement):
+        result = run(session, statement)
+        seen.append(values(spark.table(table.name), "n"))
+        return result
+
+    table.replace(days(spark, (FIRST, 1)), partition_by)
+    monkeypatch.setattr(type(spark), "sql", run_and_read)
+    table.replace(days(spark, (SECOND, 2)).withColumn("more", F.lit(0)), partition_by)
+    assert seen == [[1], [2]]
+
+
 def test_an_empty_catalog_finds_the_tables_again(spark, lake):
     lake.gold.table("days").append(days(spark, (FIRST, 1)), ["day"])
     elsewhere = Lake(spark, lake.root, "reopened_").gold.table("days")
