@@ -19,12 +19,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``lookup`` to ``rows`` without sending any key's rows to a single task.
 
     A lookup of checked size is broadcast. Beyond that size both sides are shuffled, after a pass
     over the keys of ``rows`` has found the frequent ones. Their rows are dealt over many salts,
-    and only their lookup rows are copied.
+    and only their lookup rows are copied. Where ``rows`` are costly, ``key_counts`` spares that
+    pass: the keys with their rough ``count``, from something narrow or already stored.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``condition`` further restricts which
     rows of equal key match. Null keys match nothing. The columns of ``rows`` come first.
@@ -37,7 +39,7 @@ def lookup_join(
     else:
         # Hashing the lookup spares sorting the rows, but unlike a sort it cannot spill.
         strategy = "shuffle_hash" if fits_hash_join(lookup) else "merge"
-        if not rows.isStreaming and (hot_hashes := _hot_key_hashes(rows, keys)):
+        if not rows.isStreaming and (hot_hashes := _hot_key_hashes(rows, keys, key_counts)):
             rows, lookup = _salted(rows, lookup, F.xxhash64(*keys).isin(hot_hashes))
             keys.append(_SALT)
         lookup = lookup.hint(strategy)
@@ -56,13 +58,14 @@ def denormalize(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
     return fact
 
 
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+def _hot_key_hashes(rows: DataFrame, keys: list[str], known: DataFrame | None) -> list[int]:
     """The hashes of the most frequent keys.
 
     Any other key has few rows, or fills at most half of an average shuffle partition, or holds
     under a thousandth of the rows, which is left to Spark's own handling of skewed joins.
     """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count()
+    key = F.xxhash64(*keys).alias("key")
+    counts = rows.groupBy(key).count() if known is None else known.select(key, "count")
     frequent = counts.where(F.col("count") >= _FEWEST_HOT_ROWS).orderBy(F.desc("count"))
     return [row.key for row in frequent.take(min(2 * shuffle_partitions(rows), _MAX_HOT_KEYS))]
 

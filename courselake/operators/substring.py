@@ -1,5 +1,7 @@
 """Finding which of many terms occur in which of many texts, without trying every pair."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,26 @@ class SubstringIndex:
     A text that contains a term contains each of the term's runs of four bytes, its grams. So a
     term is joined to texts by its rarest gram, and then compared whole. A shorter term is joined
     by all grams that start with it. The result is exact.
+
+    ``keep`` stores the counts of the grams, or returns those that it has stored before.
     """
 
-    def __init__(self, texts: DataFrame, column: str):
+    def __init__(
+        self, texts: DataFrame, column: str, keep: Callable[[DataFrame], DataFrame] = materialize
+    ):
         self._column = column
         # The grams at a text's end run short, so that one starts at every byte.
         self._postings = _with_grams(spread(texts), column, shortest=1)
-        self._vocabulary = materialize(self._postings.groupBy("gram").count())
+        self._vocabulary = keep(self._postings.groupBy("gram").count())
 
     def matches(self, terms: DataFrame) -> DataFrame:
         """The rows of the texts, each with every non-empty ``term`` that it contains.
 
         A row can come with the same term more than once.
         """
-        candidates = lookup_join(self._postings, self._anchors(terms), ["gram"], "inner")
+        candidates = lookup_join(
+            self._postings, self._anchors(terms), ["gram"], "inner", key_counts=self._vocabulary
+        )
         return candidates.where(F.col(self._column).contains(F.col("term"))).drop("gram")
 
     def _anchors(self, terms: DataFrame) -> DataFrame:

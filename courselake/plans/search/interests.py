@@ -26,8 +26,6 @@ from courselake.sources.scratch import materialize
 _FILLER_WORDS = "a an and do for how i in is of on the to with".split()
 # How much a course is about a phrase, by where it mentions it.
 _EMPHASIS = {"title": 2, "summary": 1}
-# Shorter words have too many neighbours to be corrected, and longer ones are no typing slips.
-_CORRECTED_LENGTHS = (3, 30)
 # A corrected word weighs the share of its letters that were right, to this power. A guess at a
 # short word thus counts less in a title than a rightly spelt word does in a summary.
 _DOUBT = 3
@@ -50,10 +48,11 @@ def suggest(searches: DataFrame, courses: DataFrame, n: int = 5) -> DataFrame:
     mentions = _mentions(listings)
     counts = mentions.groupBy("phrase").count()
     rarity = F.log1p(listings.count() / F.col("count"))
-    vocabulary = materialize(counts.select("phrase", rarity.alias("rarity")))
+    vocabulary = materialize(counts.withColumn("rarity", rarity))
     interests = materialize(_interests(terms, vocabulary))
 
-    wanted = lookup_join(mentions, interests.select("phrase").distinct(), ["phrase"], "semi")
+    sought = interests.select("phrase").distinct()
+    wanted = lookup_join(mentions, sought, ["phrase"], "semi", key_counts=vocabulary)
     leaders = materialize(top_n_per_group(wanted, ["phrase"], _best_first("emphasis"), n))
     score = F.col("weight") * F.col("emphasis")
     fit = F.struct(score.alias("score"), F.col("phrase").alias("understood_as"))
@@ -138,7 +137,7 @@ def _corrections(typed: DataFrame, vocabulary: DataFrame) -> DataFrame:
     pair of words is also found if it was typed without its space.
     """
     word = F.col("word")
-    run_together = F.array(F.replace(word, F.lit(" ")))
+    run_together = F.array(F.xxhash64(F.replace(word, F.lit(" "))))
     known = vocabulary.withColumnRenamed("phrase", "word").withColumn(
         "variant", F.explode(F.when(word.contains(" "), run_together).otherwise(_variants("word")))
     )
@@ -149,13 +148,13 @@ def _corrections(typed: DataFrame, vocabulary: DataFrame) -> DataFrame:
         lookup_join(known, sought, ["variant"], "inner")
         .groupBy("typed")
         .agg(nearest.alias("nearest"))
+        .where(right > 0)
         .select("typed", "nearest.word", F.pow(right, _DOUBT).alias("trust"))
     )
 
 
 def _variants(word: str) -> Column:
-    """The word itself, and each way to drop one of its letters."""
+    """The hashes of the word itself and of each way to drop one of its letters."""
     places = F.sequence(F.lit(1), F.length(word) + 1)
-    shortened = F.transform(places, lambda place: F.overlay(word, F.lit(""), place, 1))
-    is_corrected = F.length(word).between(*_CORRECTED_LENGTHS)
-    return F.when(is_corrected, F.array_distinct(shortened)).otherwise(F.array(word))
+    hashes = F.transform(places, lambda place: F.xxhash64(F.overlay(word, F.lit(""), place, 1)))
+    return F.array_distinct(hashes)

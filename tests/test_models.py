@@ -83,6 +83,8 @@ def test_suggestions_see_through_typos_accents_and_wording(spark):
         "bread": ("Bread Baking", "Sourdough at home.", 50),
         "cake": ("Cake Baking", "No bread here.", 900),
         "coffee": ("Café Brewing", "", 10),
+        "ships": ("Donaudampfschifffahrtsgesellschaftsrecht", "", 1),
+        "go": ("Go", "", 1),
         "photos": ("Night Photography", "Long exposures.", None),
     }
     columns = ("title", "summary", "latest_enroll")
@@ -95,6 +97,8 @@ def test_suggestions_see_through_typos_accents_and_wording(spark):
         "how do i make sourdough": "bread",
         "cafe": "coffee",
         "photogarphy": "photos",
+        "donaudampfschifffahrtsgeselschaftsrecht": "ships",
+        "og": "go",
         "quantum": None,
         "%": None,
     }
