@@ -1,16 +1,16 @@
 """Appending new landing files of every format to bronze, each file exactly once.
 
-Files are taken in numbered loads. A load notes its files in a journal, replaces a partition of
-its own in each table, and is then noted as finished. One that was stopped is done again from its
-note, so no file is lost or taken twice.
+Files are taken in numbered loads. A load stores the list of its files, is noted in a journal,
+replaces a partition of its own in each table, and is then noted as finished. One that was stopped
+is done again from its list, so no file is lost or taken twice.
 """
 
 from datetime import date, datetime, timezone
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courselake.functions.dates import utc_literal
 from courselake.operators.relational import add_audit_columns, union_all
 from courselake.operators.sizing import gather
 from courselake.plans.bronze.ingest import FORMATS, read_records, tag_source
@@ -18,67 +18,64 @@ from courselake.schemas import BRONZE_COLUMNS
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 
+_FILE_KEY = ["source_file", "source_name"]
+
 
 def load_new_files(
-    lake: Lake,
-    landing: Landing,
-    sources: DataFrame,
-    load_date: date,
-    process_id: str,
-    files_per_load: int = 10_000,
+    lake: Lake, landing: Landing, sources: DataFrame, load_date: date, process_id: str
 ) -> DataFrame:
     """Append the known sources' new files to ``bronze.landed_courses`` and return that table.
 
-    Rows carry audit columns, and ``bronze.landed_files`` lists every file that was loaded. Loads
-    of up to ``files_per_load`` files follow each other until none is left.
+    Rows carry audit columns, and ``bronze.landed_files`` lists every file that was loaded.
     """
     journal, started = lake.journal("landed_courses"), datetime.now(timezone.utc)
-    landing = landing.snapshot()
+    landing, pending = landing.snapshot(), lake.bronze.table("pending_files")
 
     def finish(load: dict) -> None:
-        _store_load(lake, landing, sources, started, **load)
+        _store_load(lake, landing, pending.read(), started, **load)
         journal.add({"load_no": load["load_no"], "finished": True})
 
     last = journal.last() or {"load_no": 0, "finished": True}
     if not last.get("finished"):
         finish(last)
-    for load_no in count(last["load_no"] + 1):
-        files = _new_files(lake, landing, sources, files_per_load)
-        # The first load runs even without files, so that the tables exist.
-        if files or load_no == 1:
-            load = dict(load_no=load_no, files=files, day=str(load_date), process_id=process_id)
-            journal.add(load)
-            finish(load)
-        if len(files) < files_per_load:
-            return lake.bronze.table("landed_courses").read()
+    files = pending.replace(_new_files(lake, landing, sources))
+    # The first load runs even without files, so that the tables exist.
+    if last["load_no"] == 0 or not files.isEmpty():
+        load = dict(load_no=last["load_no"] + 1, day=str(load_date), process_id=process_id)
+        journal.add(load)
+        finish(load)
+    return lake.bronze.table("landed_courses").read()
 
 
-def _new_files(lake: Lake, landing: Landing, sources: DataFrame, limit: int) -> list[str]:
-    """The names of the next files to load."""
-    offered = tag_source(landing.raw_files().where(F.col("file_format").isin(*FORMATS)), sources)
-    names = offered.select(F.col("file_name").alias("source_file")).distinct()
+def _new_files(lake: Lake, landing: Landing, sources: DataFrame) -> DataFrame:
+    """The files to load, each with its category."""
+    listed = gather(landing.raw_files().where(F.col("file_format").isin(*FORMATS)).drop("content"))
+    offered = tag_source(listed, sources).withColumnRenamed("file_name", "source_file")
     ledger = lake.bronze.table("landed_files")
-    if ledger.exists():
-        names = names.join(ledger.read(), "source_file", "anti")
-    return [row.source_file for row in names.orderBy("source_file").take(limit)]
+    return offered.join(ledger.read(), "source_file", "anti") if ledger.exists() else offered
 
 
 def _store_load(
     lake: Lake,
     landing: Landing,
-    sources: DataFrame,
+    files: DataFrame,
     at: datetime,
     *,
     load_no: int,
-    files: list[str],
     day: str,
     process_id: str,
 ) -> None:
-    load_date, in_load = date.fromisoformat(day), F.col("file_name").isin(files)
-    records = union_all(read_records(landing, file_format, in_load) for file_format in FORMATS)
-    origin = [F.col("file_name").alias("source_file"), "file_format"]
-    rows = tag_source(records, sources).select(*origin, *BRONZE_COLUMNS, "arrived_at")
-    loaded = landing.raw_files().where(in_load).select(*origin, "size_bytes", "arrived_at")
-    for name, content in {"landed_courses": rows, "landed_files": gather(loaded)}.items():
+    """Only files of the hours in which new ones arrived are opened. The calendar bounds those."""
+    hour = F.timestamp_diff("HOUR", utc_literal(datetime(1970, 1, 1)), F.col("arrived_at"))
+    is_recent = hour.isin(files.agg(F.collect_set(hour)).first()[0])
+    rows = (
+        union_all(read_records(landing, file_format, is_recent) for file_format in FORMATS)
+        .withColumnRenamed("file_name", "source_file")
+        .join(files.select(*_FILE_KEY, "category").distinct(), _FILE_KEY)
+        .select("source_file", "file_format", *BRONZE_COLUMNS, "arrived_at")
+    )
+    loaded = files.select("source_file", "file_format", "size_bytes", "arrived_at")
+    load_date = date.fromisoformat(day)
+    for name, content in {"landed_courses": rows, "landed_files": loaded}.items():
         audited = add_audit_columns(content, load_date, process_id, at)
         lake.bronze.table(name).replace_partition(audited, load_date=load_date, load_no=load_no)

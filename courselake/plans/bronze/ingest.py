@@ -23,9 +23,24 @@ def header_names(header: Column) -> Column:
     return F.transform(fields, lambda name: F.lower(F.trim(name)))
 
 
+def is_csv() -> Column:
+    """Whether a landing file is CSV."""
+    return F.col("file_format") == "csv"
+
+
+def records_by_position(lines: DataFrame) -> DataFrame:
+    """The records in CSV lines, none of which is a header: their first fields, in order.
+
+    Empty and missing fields are null. Lines that are empty or only spaces hold no record.
+    """
+    values = [empty_as_null(F.get("fields", n)).alias(name) for n, name in enumerate(EXPORT_COLUMNS)]
+    split = lines.where(~is_blank("raw_line")).withColumn("fields", csv_fields(F.col("raw_line")))
+    return split.select(*FILE_COLUMNS, *values)
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
-    """The records in numbered CSV lines, each field taken from where its file's header puts it."""
-    line, is_header = F.col("raw_line"), F.col("line_no") == 1
+    """The records in headed CSV lines, each field taken from where its file's header puts it."""
+    line, is_header = F.col("raw_line"), F.col("is_header")
     wanted = F.lit([name.lower() for name in EXPORT_FIELDS.values()])
     places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = (
@@ -62,7 +77,7 @@ def read_records(landing: Landing, file_format: str, files: Column | None = None
     if files is not None:
         wanted &= files
     if file_format == "csv":
-        return csv_records(landing.numbered_lines(wanted))
+        return csv_records(landing.headed_lines(wanted))
     parse = {"json": json_records, "xml": xml_records}[file_format]
     return parse(spread(landing.lines().where(wanted)))
 
@@ -87,7 +102,8 @@ def load_courses(
 
     Returns the table's row count. ``rows_per_source`` is for trial runs; by default all rows load.
     """
-    courses = tag_source(landing.csv_records(EXPORT_COLUMNS), sources).select(BRONZE_COLUMNS)
+    records = records_by_position(landing.headed_lines(is_csv()).where("NOT is_header"))
+    courses = tag_source(records, sources).select(BRONZE_COLUMNS)
     if rows_per_source is not None:
         courses = cap_rows(courses, rows_per_source)
     return lake.bronze.table("courses").replace(courses).count()

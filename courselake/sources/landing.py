@@ -1,16 +1,17 @@
 """The landing zone: files in their native formats, as the source systems delivered them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from copy import copy
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import utc_from_micros
 from courselake.functions.text import file_extension
 from courselake.operators.sizing import measured
-from courselake.schemas import TEXT, schema_of
-from courselake.sources.files import CSV_QUOTING, Folder, file_stream_reader
+from courselake.sources.files import Folder, file_stream_reader
 from courselake.sources.scratch import materialize
 
 FILE_COLUMNS = ["file_name", "source_name", "file_format", "arrived_at"]
@@ -88,31 +89,23 @@ class Landing:
             *FILE_COLUMNS, (F.col("position") + F.col("shift")).alias("line_no"), "raw_line"
         )
 
-    def csv_records(self, columns: Sequence[str]) -> DataFrame:
-        """The records below each CSV file's header, as the text ``columns`` by position.
+    def headed_lines(self, files: Column) -> DataFrame:
+        """The lines of the files that meet ``files``; ``is_header`` marks the first of each.
 
-        Empty and missing fields are null, further fields are dropped, blank lines are skipped.
+        This takes one pass, and neither stores nor shuffles the lines.
         """
-        return self._read_csv(self.spark.read, columns)
+        return _mark_headers(self._read("text").where(files))
 
-    def stream_csv_records(self, columns: Sequence[str], batch_bytes: int) -> DataFrame:
-        """:meth:`csv_records` as a stream of the files that land."""
-        return self._read_csv(file_stream_reader(self.spark, batch_bytes), columns)
+    def stream_headed_lines(self, files: Column, batch_bytes: int) -> DataFrame:
+        """:meth:`headed_lines` as a stream of the files that land."""
+        reader = file_stream_reader(self.spark, batch_bytes).format("text").schema("value string")
+        return _mark_headers(self._load(reader).where(files))
 
     def _read(self, reader: str) -> DataFrame:
         if reader in self._listed:
             return self._listed[reader]
         return self._load(self.spark.read.format(reader))
 
-    def _read_csv(self, reader, columns: Sequence[str]) -> DataFrame:
-        schema = schema_of(**dict.fromkeys([*columns, "_corrupt_record"], TEXT))
-        return (
-            self._load(reader.format("csv").schema(schema).options(header=True, **CSV_QUOTING))
-            .where(F.col("file_format") == "csv")
-            .withColumns(_without_dangling_quote(columns))
-            .select(*FILE_COLUMNS, *columns)
-        )
-
     def _load(self, reader) -> DataFrame:
         # This runs for every row, so the root is cut off by bytes instead of by characters.
         root_bytes = len(f"{self._folder.uri.rstrip('/')}/".encode())
@@ -128,17 +121,24 @@ class Landing:
         )
 
 
-def _without_dangling_quote(columns: Sequence[str]) -> dict[str, Column]:
-    """Where a line is cut off right after an opening quote, Spark's CSV reader returns that
-    quote as the value. The field is in fact empty. Spark shows the raw line only if it has too
-    few or too many fields; otherwise a lone quote in the last column is taken to be this case."""
-    line = F.col("_corrupt_record")
-    cut_off = line.isNull() | line.rlike(r'(?:\A|,)"\z')
-    values = {}
-    for name in reversed(columns):
-        values[name] = F.when((F.col(name) == '"') & cut_off, None).otherwise(F.col(name))
-        cut_off &= F.isnull(name) & line.isNotNull()
-    return values
+def _mark_headers(text: DataFrame) -> DataFrame:
+    """A header is the first row of the split that starts its file. No built-in function can look
+    at the row before without a shuffle, so the rows pass through Arrow, where none is parsed."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = ""
+        for batch in filter(len, batches):
+            started = batch["started"]
+            before = pa.concat_arrays([pa.array([last], started.type), started[:-1]])
+            is_header = pc.and_(pc.not_equal(started, before), pc.not_equal(started, ""))
+            last = started[-1].as_py()
+            yield batch.drop_columns("started").append_column("is_header", is_header)
+
+    starts_file = F.col("_metadata.file_block_start") == 0
+    started = F.when(starts_file, F.col("_path")).otherwise("").alias("started")
+    lines = text.select(*FILE_COLUMNS, F.col("value").alias("raw_line"), started)
+    schema = lines.drop("started").schema.toNullable().add("is_header", "boolean")
+    return lines.mapInArrow(mark, schema)
 
 
 def read_parquet_drops(spark: SparkSession, folder: str) -> DataFrame:

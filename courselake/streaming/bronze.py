@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.plans.bronze.history import with_export_date
-from courselake.plans.bronze.ingest import tag_source
+from courselake.plans.bronze.ingest import is_csv, records_by_position, tag_source
 from courselake.plans.silver.transform import is_complete
-from courselake.schemas import BRONZE_COLUMNS, EXPORT_COLUMNS
+from courselake.schemas import BRONZE_COLUMNS
 from courselake.sources.files import BATCH_BYTES
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
@@ -28,7 +28,8 @@ def ingest_files(
     The table is partitioned by the day on which a file arrived. Returns the whole table.
     """
     table = lake.bronze.table("streamed_courses")
-    records = tag_source(landing.stream_csv_records(EXPORT_COLUMNS, batch_bytes), sources)
+    lines = landing.stream_headed_lines(is_csv(), batch_bytes).where("NOT is_header")
+    records = tag_source(records_by_position(lines), sources)
     rows = records.select(*BRONZE_COLUMNS, F.to_date("arrived_at").alias("load_date"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
