@@ -17,9 +17,10 @@ from courselake.sources.lake import Lake
 
 def save_raw(lake: Lake, pages: DataFrame) -> DataFrame:
     """Replace ``silver.courses_raw`` by the complete bronze rows with their pages' texts."""
-    complete = transform.drop_incomplete(spread(lake.bronze.table("courses").read()))
+    bronze = lake.bronze.table("courses").read()
     texts = measured(latest_course_fields(pages).drop("page_usable"))
-    return lake.silver.table("courses_raw").replace(transform.enrich_by_url(complete, texts))
+    raw = transform.enrich_by_url(transform.drop_incomplete(spread(bronze)), texts, bronze)
+    return lake.silver.table("courses_raw").replace(raw)
 
 
 def publish(lake: Lake, raw: DataFrame, at: datetime | None = None) -> DataFrame:

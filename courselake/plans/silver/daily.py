@@ -41,21 +41,22 @@ def append_days(
     if not steps and not table.exists():
         steps = [[]]
     for step in steps:
-        passed, dropped = screen(_enrich_days(dated, pages, step))
-        quarantine.replace_partitions(dropped.distinct(), ["load_date"], step)
-        table.replace_partitions(type_courses(passed.distinct()), ["load_date"], step)
+        passed, dropped = screen(materialize(_enrich_days(dated, pages, step)))
+        quarantine.replace_partitions(dropped, ["load_date"], step)
+        table.replace_partitions(type_courses(passed), ["load_date"], step)
         progress.finish(map(str, step))
     return table.read()
 
 
 def _enrich_days(loads: DataFrame, pages: DataFrame, days: list[date]) -> DataFrame:
-    """The rows loaded on ``days``, each with the fields of the page current on its day."""
+    """The records loaded on ``days``, each once, with the fields of the page current on its day."""
     loaded = loads.where(F.col("load_date").isin(days))
     records = loaded.select("record_id", "load_date", *BRONZE_COLUMNS)
     spans = materialize(_page_spans(records, pages))
     fields = materialize(chosen_course_fields(pages, spans).join(spans, "fetch_id"))
     is_current = F.col("load_date").between(F.col("first_day"), F.col("last_day"))
-    enriched = lookup_join(records, fields, ["link"], condition=is_current)
+    counts = records.groupBy("link").count()
+    enriched = lookup_join(records.distinct(), fields, ["link"], "left", is_current, counts)
     return enriched.drop("fetch_id", "first_day", "last_day")
 
 

@@ -1,12 +1,14 @@
 """The rules that turn a bronze row into a silver row, shared by batch, daily and streaming jobs."""
 
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.numbers import first_digits, read_int
-from courselake.functions.text import array_item, split_fields, strip_commas, trim_white_space
+from courselake.functions.text import split_fields, trim_white_space
 from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import as_of_join
 from courselake.operators.relational import apply_schema, stamp_created
@@ -22,7 +24,7 @@ FEW_RATINGS = 4
 def is_complete() -> Column:
     """Whether a bronze row has all its fields, and an enrolment that is an integer."""
     present = [F.isnotnull(name) for name in EXPORT_COLUMNS]
-    return F.least(*present, read_int("enrollment").isNotNull())
+    return reduce(and_, present) & read_int("enrollment").isNotNull()
 
 
 def drop_incomplete(bronze: DataFrame) -> DataFrame:
@@ -30,9 +32,15 @@ def drop_incomplete(bronze: DataFrame) -> DataFrame:
     return apply_schema(bronze.where(is_complete()), {"enrollment": INT})
 
 
-def enrich_by_url(rows: DataFrame, page_fields: DataFrame) -> DataFrame:
-    """Attach the fields of each row's page, or nulls. No row is added or lost."""
-    return lookup_join(rows, page_fields.drop("fetch_id"), ["link"])
+def enrich_by_url(
+    rows: DataFrame, page_fields: DataFrame, taken_from: DataFrame | None = None
+) -> DataFrame:
+    """Attach the fields of each row's page, or nulls. No row is added or lost.
+
+    Given the table that the rows were ``taken_from``, only its links are read to find hot ones.
+    """
+    counts = None if taken_from is None else taken_from.groupBy("link").count()
+    return lookup_join(rows, page_fields.drop("fetch_id"), ["link"], key_counts=counts)
 
 
 def type_courses(raw: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -64,39 +72,33 @@ def screen(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def pack_page_texts(texts: DataFrame, column: str = "packed_data") -> DataFrame:
-    """Replace the eleven page texts by the single record that older raw tables hold.
-
-    The update notice loses its commas, as a reader would count them to the image URL.
-    """
+    """Replace the eleven page texts by the single record that older raw tables hold."""
     pieces = F.array_join(F.array(*PAGE_COLUMNS), ", ", null_replacement="null")
-    return (
-        texts.withColumn("last_modified", strip_commas("last_modified"))
-        .withColumn(column, F.concat(F.lit("["), pieces, F.lit("]")))
-        .drop(*PAGE_COLUMNS)
-    )
+    return texts.withColumn(column, F.concat(F.lit("["), pieces, F.lit("]"))).drop(*PAGE_COLUMNS)
 
 
 def unpack_page_texts(raw: DataFrame, column: str = "packed_data") -> DataFrame:
     """Replace a page record packed as ``[a, b, ...]`` by its eleven texts.
 
-    Only the image URL can hold commas, so the texts before it are counted from the start, those
-    after it from the end, and it takes what lies between. A damaged record gives nulls.
+    Two texts can hold commas. The image URL takes surplus pieces up to the next that starts with
+    a space, and the update notice, which is last, takes the rest. A damaged record gives nulls.
     """
     packed, count, image = F.col(column), len(PAGE_COLUMNS), PAGE_COLUMNS.index("img_url")
-    surplus = F.size("pieces") - count
-    is_intact = packed.startswith("[") & packed.endswith("]") & (surplus >= 0)
+    surplus, in_url = F.greatest(F.size("pieces") - count, F.lit(0)), F.col("in_url")
+    is_intact = packed.startswith("[") & packed.endswith("]") & (F.size("pieces") >= count)
+    ends_url = F.transform(F.slice("pieces", image + 2, surplus), lambda p: p.startswith(" "))
 
     def text_at(place: int) -> Column:
-        if place == image:
-            piece = F.array_join(F.slice("pieces", image + 1, surplus + 1), ",")
-        else:
-            piece = array_item("pieces", place if place < image else place - count)
+        extra = {image: in_url, count - 1: surplus - in_url}.get(place, F.lit(0))
+        start = in_url + place + 1 if place > image else F.lit(place + 1)
+        piece = F.array_join(F.slice("pieces", start, extra + 1), ",")
         return F.when(is_intact, F.nullif(trim_white_space(piece), F.lit("null")))
 
     return (
         raw.withColumn("pieces", split_fields(packed.substr(F.lit(2), F.length(packed) - 2)))
+        .withColumn("in_url", F.array_position(F.array_append(ends_url, True), True).cast("int") - 1)
         .withColumns({name: text_at(place) for place, name in enumerate(PAGE_COLUMNS)})
-        .drop(column, "pieces")
+        .drop(column, "pieces", "in_url")
     )
 
 
