@@ -58,11 +58,6 @@ def gather(df: DataFrame) -> DataFrame:
     return df.coalesce(max(_cores(df), full_tasks))
 
 
-def in_long_tasks(df: DataFrame) -> DataFrame:
-    """Read in a few tasks per core, so that an aggregate has few partial results to merge."""
-    return df.coalesce(4 * _cores(df))
-
-
 def split_in_ranges(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows into ranges of ``order`` with equally many rows, one partition each.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import ALL_DAYS, DayRange
-from courselake.operators.sizing import in_long_tasks
 from courselake.plans.bronze.history import with_export_date
 from courselake.plans.gold.reports import enrollment_growth
 from courselake.plans.search.matching import typed_terms
@@ -14,9 +13,9 @@ from courselake.sources.lake import Lake
 
 # 2^14 registers: at most 16 KB per summary, and a standard error below 1%.
 _REGISTER_BITS = 14
-# A quantile's position is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
-# Term summaries are merged in this many groups before one task merges those.
+# With KLL sketches of this size, a quantile's position is off by well under a thousandth.
+_QUANTILE_SKETCH_SIZE = 4_096
+# Sketches are merged in this many groups before one task merges those.
 _MERGE_GROUPS = 256
 
 
@@ -60,17 +59,20 @@ def enrollment_quantiles(
     courses: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of exported enrolment, current enrolment and growth per category."""
-    measures = in_long_tasks(courses).select(
+    measures = courses.select(
         "category", "enrollment", "latest_enroll", enrollment_growth().alias("growth")
-    )
-    shares = [percent / 100 for percent in percents]
-    estimates = F.percentile_approx("value", shares, _QUANTILE_ACCURACY)
+    ).withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    sketch = F.kll_sketch_agg_bigint("value", _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_bigint(merged, F.lit([p / 100 for p in percents]))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        measures.unpivot("category", None, "measure", "value")
+        measures.unpivot(["category", "merge_group"], None, "measure", "value")
         .dropna(subset="value")
+        .groupBy("category", "measure", "merge_group")
+        .agg(F.count("*").alias("values"), sketch.alias("sketch"))
         .groupBy("category", "measure")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
+        .agg(F.sum("values").alias("value_count"), estimates.alias("estimates"))
         .select("*", F.explode(by_percent).alias("percent", "estimate"))
         .select("category", "measure", "percent", "value_count", "estimate")
     )

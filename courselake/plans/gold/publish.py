@@ -16,6 +16,7 @@ from courselake.operators.quality import (
 )
 from courselake.operators.relational import union_all
 from courselake.plans.gold import reports
+from courselake.schemas import SILVER_COLUMNS, SILVER_TYPES
 from courselake.session import run_together
 from courselake.sources.lake import Lake
 from courselake.sources.tables import Table, TableFiles
@@ -25,14 +26,16 @@ from courselake.sources.tables import Table, TableFiles
 class Report:
     """A report and what its readers rely on.
 
-    ``columns`` are its column names in order, where ``*`` stands for all of silver's. They have
-    the types that they have in silver unless ``types`` says otherwise. ``key`` is unique.
+    ``columns`` are its column names in order, where ``*`` stands for silver's twenty. They have
+    silver's types unless ``types`` says otherwise. ``key`` is unique. A report that is ``part_of``
+    another, given by its name and a condition, is cut from that one's stored rows.
     """
 
     compute: Callable[[DataFrame], DataFrame]
     columns: str
     types: dict[str, str] = field(default_factory=dict)
     key: tuple[str, ...] = ()
+    part_of: tuple[str, str] | None = None
 
     @property
     def name(self) -> str:
@@ -41,7 +44,7 @@ class Report:
 
     def require_columns(self, result: DataFrame, silver: DataFrame) -> None:
         """Raise unless ``result`` has the declared columns and types."""
-        names = self.columns.replace("*", " ".join(silver.columns)).split()
+        names = self.columns.replace("*", " ".join(SILVER_COLUMNS)).split()
         types = dict(silver.dtypes) | self.types
         declared = [(name, types.get(name)) for name in names]
         if result.dtypes != declared:
@@ -99,6 +102,7 @@ STANDARD_REPORTS = (
         "* enrollment_rank_desc enrollment_rank_asc",
         _RANKS,
         key=("category",),
+        part_of=("category_top_and_bottom", "enrollment_rank_desc = 1"),
     ),
     Report(
         reports.rating_change,
@@ -115,28 +119,42 @@ def publish_reports(
     """Compute the reports from ``silver.courses`` and replace one gold table for each.
 
     All are written and validated out of readers' sight first, so a single failure leaves every
-    published table as it was. So does a silver row that fails one of the rules in ``gate``.
-    Returns the tables by report name.
+    published table as it was. So does a silver table that has drifted from its declared columns,
+    and a row that fails one of the rules in ``gate``. Returns the tables by report name.
     """
-    silver = lake.silver.table("courses").read()
+    silver = _as_declared(lake.silver.table("courses").read())
     if gate:
         require_none(count_failures(silver, gate).where("NOT passed"), "silver fails the gate")
     tables = {report.name: lake.gold.table(report.name) for report in wanted}
-
-    def prepare(report: Report) -> TableFiles:
-        result = report.compute(silver)
+    prepared: dict[str, TableFiles] = {}
+
+    def prepare(report: Report) -> None:
+        whole, condition = report.part_of or (None, None)
+        if whole in prepared:
+            result = prepared[whole].read(lake.spark).where(condition)
+        else:
+            result = report.compute(silver)
         report.require_columns(result, silver)
-        files = tables[report.name].stage(result)
+        prepared[report.name] = files = tables[report.name].stage(result)
         if report.key:
             require_unique(files.read(lake.spark), report.key, report.name)
-        return files
 
-    prepared = run_together(lake.spark, [partial(prepare, report) for report in wanted])
-    for table, files in zip(tables.values(), prepared, strict=True):
-        table.publish(files)
+    for is_part in (False, True):
+        due = [report for report in wanted if bool(report.part_of) == is_part]
+        run_together(lake.spark, [partial(prepare, report) for report in due])
+    lake.gold.create()
+    run_together(lake.spark, [partial(tables[n].publish, files) for n, files in prepared.items()])
     return tables
 
 
+def _as_declared(silver: DataFrame) -> DataFrame:
+    found = {column.name: column.dataType for column in silver.schema}
+    names = sorted(found.keys() | SILVER_TYPES.keys())
+    if drifted := [name for name in names if found.get(name) not in SILVER_TYPES.get(name, [])]:
+        raise ValidationError(f"silver has missing, further or retyped columns: {drifted}")
+    return silver.select(SILVER_COLUMNS)
+
+
 def describe_reports(tables: dict[str, Table]) -> DataFrame:
     """The number of columns, rows and rows with a null in each published report."""
 

@@ -5,7 +5,7 @@ course's index, then the columns that it shows. The same input thus always gives
 There are only a few categories, so no report sends a whole category to one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import parse_month
@@ -56,9 +56,17 @@ def category_leader(courses: DataFrame) -> DataFrame:
     """The author of each category's most attended course.
 
     ``total_st`` counts the students of all courses tied for first place, not the category's.
+    Only the leaders of each input partition are shuffled, and ties stay split by partition.
     """
+    in_partition = Window.partitionBy("category", "_origin").orderBy(highest_first("latest_enroll"))
+    leading = (
+        courses.select("category", "course_index", "author_name", "latest_enroll")
+        .withColumn("_origin", F.spark_partition_id())
+        .withColumn("_place", F.rank().over(in_partition))
+        .where(F.col("_place") == 1)
+    )
     first = F.min(F.struct(F.isnull("course_index"), "course_index", "author_name"))
-    places = courses.groupBy("category", "latest_enroll").agg(
+    places = leading.groupBy("category", "latest_enroll").agg(
         first["author_name"].alias("author_name"), F.sum("latest_enroll").alias("total_st")
     )
     return (

@@ -22,8 +22,10 @@ from courselake.sources.scratch import materialize
 
 SUMMARY_COLUMNS = ["as_of_date", "category", "row_count", "total_enrollments", "avg_stars"]
 
-# Scores are summed as decimals, in which taking a value out again leaves no rounding error.
+# Scores are summed as decimals, in which taking a value out again leaves no rounding error. So that
+# any finite score fits, those of each magnitude are summed apart, in units of that magnitude.
 _EXACT = "decimal(38, 15)"
+_MAGNITUDE_STEP = 1e6
 _SUMS = ["row_count", "enrollment_sum", "enrollment_count", "stars_sum", "stars_count"]
 
 
@@ -50,7 +52,8 @@ def refresh(
     new_days = DayRange(first=settled + timedelta(days=1))
     is_new = new_days.covers("as_of_date")
     kept = table.read().where(~is_new)
-    opening = kept.where(F.col("as_of_date") == settled).select("as_of_date", "category", *_SUMS)
+    last_kept = kept.where(F.col("as_of_date") == settled)
+    opening = last_kept.select("as_of_date", "category", F.inline("sums"))
     changed_links = measured(feed.where(is_new).select("link").distinct())
     their_past = lookup_join(feed.where(~is_new), changed_links, ["link"], "semi")
     added = _summaries(opening, courses, feed.where(is_new).unionByName(their_past), new_days)
@@ -63,25 +66,29 @@ def _summaries(
     """The summary after each of the feed's ``days``: the opening totals plus the differences."""
     is_wanted = days.covers("as_of_date")
     calendar = F.lit(distinct_days(feed.where(is_wanted), "as_of_date")).cast("array<date>")
-    by_day = Window.partitionBy("category").orderBy("since")
-    enrollments = F.when(F.col("enrollment_count") > 0, F.col("enrollment_sum"))
+    by_day = Window.partitionBy("category", "magnitude").orderBy("since")
+    enrollments = F.when(F.sum("enrollment_count") > 0, F.sum("enrollment_sum"))
+    scored = F.sum("stars_count").over(Window.partitionBy("as_of_date", "category"))
+    unit = F.pow(F.lit(_MAGNITUDE_STEP), "magnitude")
 
     def holds_on(day: Column) -> Column:
         return ~((day < F.col("since")) | (day >= F.col("until"))).eqNullSafe(True)
 
     return (
         opening.unionByName(_differences(courses, feed).where(is_wanted))
-        .groupBy("category", F.col("as_of_date").alias("since"))
+        .groupBy("category", "magnitude", F.col("as_of_date").alias("since"))
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
         .withColumns({name: F.sum(name).over(by_day) for name in _SUMS})
         .withColumn("until", F.lead("since").over(by_day))
         .where(F.col("row_count") > 0)
-        .select(
-            F.explode(F.filter(calendar, holds_on)).alias("as_of_date"),
-            "category",
+        .withColumn("as_of_date", F.explode(F.filter(calendar, holds_on)))
+        .withColumn("share_of_mean", F.try_divide(F.col("stars_sum").cast("double"), scored) * unit)
+        .groupBy("as_of_date", "category")
+        .agg(
+            F.sum("row_count").alias("row_count"),
             enrollments.alias("total_enrollments"),
-            F.try_divide(F.col("stars_sum").cast("double"), "stars_count").alias("avg_stars"),
-            *_SUMS,
+            F.sum("share_of_mean").alias("avg_stars"),
+            F.sort_array(F.collect_list(F.struct("magnitude", *_SUMS))).alias("sums"),
         )
     )
 
@@ -115,15 +122,17 @@ def _effective_changes(feed: DataFrame) -> DataFrame:
 
 
 def _contribution(sign: int) -> list[Column]:
-    """A course row's category and what the row adds to, or takes from, each of ``_SUMS``."""
+    """A row's category and magnitude, and what it adds to, or takes from, each of ``_SUMS``."""
+    magnitude = F.floor(F.log(_MAGNITUDE_STEP, F.greatest(F.abs("stars"), F.lit(1.0))))
     amounts = [
         F.lit(1).cast("long"),
         F.zeroifnull("enrollment").cast("long"),
         F.isnotnull("enrollment").cast("long"),
-        F.zeroifnull("stars").cast(_EXACT),
+        (F.zeroifnull("stars") / F.pow(F.lit(_MAGNITUDE_STEP), magnitude)).cast(_EXACT),
         F.isnotnull("stars").cast("long"),
     ]
     return [
         F.coalesce("category", F.lit("unknown")).alias("category"),
+        magnitude.alias("magnitude"),
         *((amount if sign > 0 else -amount).alias(name) for name, amount in zip(_SUMS, amounts)),
     ]

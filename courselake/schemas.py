@@ -55,6 +55,13 @@ PAGE_TYPES = {
 PAGE_COLUMNS = list(PAGE_TYPES)
 SILVER_COLUMNS = [*BRONZE_COLUMNS, *PAGE_COLUMNS, "created_timestamp"]
 
+# The types that each silver column may have. Tables from older runs have the second of two.
+SILVER_TYPES = {name: [dtype] for name, dtype in (EXPORT_TYPES | PAGE_TYPES).items()} | {
+    "course_index": [INT, LONG],
+    "category": [TEXT],
+    "created_timestamp": [T.TimestampType(), UTC_TIME],
+}
+
 # The columns that order each log from its oldest row to its newest.
 LOAD_ORDER = ["exported_at", "record_id"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -124,4 +131,7 @@ INPUT_TABLES = {
         total_courses=INT,
     ),
     "course_searches": schema_of(search_id=LONG, term=TEXT, searched_at=UTC_TIME),
+    "site_replies": schema_of(
+        reply_id=LONG, url=TEXT, http_status=INT, redirect_url=TEXT, html=TEXT, fetch_error=TEXT
+    ),
 }

@@ -112,6 +112,8 @@ PACKED = [
     "[null, 1, 2, 3, 4, 10, null, , (5), Null, Last updated 123/2023 Last updated 13/2023]",
     "[" + ", ".join(["null"] * 11) + "]",
     "[Tag, 1, 2, 3, 4, 4.5, i.jpg, 4.5, (43 ratings), Ann, Last upd",
+    "[Tag, 1, 2, 3, 4, 4.5, a,b,,c.jpg, 4.5, (43 ratings), Ann, Last updated 3/2023, twice,more]",
+    "[Tag,1,2,3,4,4.5,a,b.jpg,4.5,(43 ratings),Ann,Last updated 3/2023]",
     "[too, few]",
     "[",
     "",
@@ -274,11 +276,14 @@ def write_awkward_tables(folder, seed=1):
         + [{"change_id": 1000, "link": None, "received_at": march(20)}],
         author_profiles=[profile() for _ in range(16)] + [{"author_name": None}],
         course_searches=with_repeats([{"search_id": n, "term": t} for n, t in enumerate(TERMS)]),
+        site_replies=[reply(pick(LINKS[1:])) for _ in range(40)],
     )
 
 
 def _landing_lines(chance, moment):
-    files = [("csv", [header, *CSV_LINES, CSV_LINES[0]]) for header in CSV_HEADERS]
+    rare = ["\t", '2,a,b,1,2,3,""""', '"a"x,b']
+    listed = [f"{n},Title,Summary,{n * 9},4.5,20,{link}" for n, link in enumerate(LINKS)]
+    files = [("csv", [header, *CSV_LINES, CSV_LINES[0], *rare, *listed]) for header in CSV_HEADERS]
     files += [("csv", [HEADER]), ("json", JSON_LINES), ("xml", XML_LINES), ("CSV", [HEADER, "1"])]
     rows = []
     for source in ("tech", "müsic & more", "Tech"):

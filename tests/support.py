@@ -70,6 +70,7 @@ DEFAULTS = {
     },
     "author_profiles": {"author_name": "Ann", "observed_at": march(1)},
     "course_searches": {"searched_at": march(1)},
+    "site_replies": {"url": "a", "http_status": 200},
 }
 
 

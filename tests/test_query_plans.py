@@ -10,7 +10,9 @@ from courselake.plans.bronze import queries as bronze
 from courselake.plans.gold import queries as gold
 from courselake.plans.pages import queries as pages
 from courselake.plans.quality import queries as quality
+from courselake.plans.silver import queries as silver
 from courselake.sources.catalogue import read_input
+from courselake.sources.tables import Table
 from tests.support import plan_of
 
 
@@ -73,6 +75,30 @@ def test_many_pages_are_scanned_once_where_they_lie(spark, sample_dir, configure
     assert (plan.count("MapInArrow"), shuffles(plan)) == (1, 0)
 
 
+def test_silver_pushes_its_filter_and_finds_hot_links_from_links_alone(
+    spark, sample_dir, as_if_large, monkeypatch
+):
+    frame, plans = type(spark.range(0)), []
+    take, stage = frame.take, Table.stage
+    monkeypatch.setattr(frame, "take", lambda df, n: plans.append(plan_of(df)) or take(df, n))
+    monkeypatch.setattr(Table, "stage", lambda *a: plans.append(plan_of(a[1])) or stage(*a))
+    silver.build_silver_raw(spark, sample_dir)
+    hot_links, written = plans
+    assert "ReadSchema: struct<link:string>" in hot_links
+    assert "PushedFilters: [IsNotNull(" in written and "IsNotNull(title)" in written
+
+
+def test_daily_silver_is_cut_from_rows_that_were_joined_once(spark, sample_dir, monkeypatch):
+    plans, write = [], Table.replace_partitions
+    monkeypatch.setattr(Table, write.__name__, lambda *a: plans.append(plan_of(a[1])) or write(*a))
+    silver.append_daily_silver(spark, sample_dir)
+    assert len(plans) == 2 and not any("Join" in plan or shuffles(plan) for plan in plans)
+
+
+def test_quantiles_are_sketched_by_every_task_of_the_scan(spark, sample_dir):
+    assert "Coalesce" not in plan_of(gold.approx_enrollment_quantiles(spark, sample_dir))
+
+
 def test_a_reload_skips_later_load_days(spark, sample_dir, lake):
     stored = history.append_days(lake, read_input(spark, sample_dir, "course_loads"))
     plan = plan_of(history.catalogue_as_of(stored, datetime(2024, 3, 2, 6)))
