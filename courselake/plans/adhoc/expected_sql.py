@@ -1,7 +1,7 @@
 """What the single steps that read no HTML must return, in DuckDB SQL."""
 
 from courselake.plans.expected_sql import IS_COMPLETE, as_double, as_int, lower
-from courselake.plans.silver.expected_sql import NEWEST_FIGURES
+from courselake.plans.silver.expected_sql import newest_figures
 from courselake.schemas import BRONZE_COLUMNS, INPUT_TABLES
 
 ROW_COUNT = " UNION ALL ".join(
@@ -63,11 +63,15 @@ WITH standing AS (
     SELECT * FROM courses
     QUALIFY row_number() OVER (PARTITION BY link
         ORDER BY created_timestamp DESC, title DESC, enrollment DESC, stars DESC, rating DESC) = 1
+), listed AS (
+    SELECT * FROM course_loads
+    QUALIFY exported_at::DATE = max(exported_at::DATE) OVER (PARTITION BY category)
 )
 SELECT coalesce(o.link, n.link) AS link,
     CASE WHEN o.link IS NULL THEN 'insert' WHEN n.link IS NULL THEN 'delete' ELSE 'update' END
         AS change_type,
     CASE WHEN change_type = 'update' THEN concat_ws(',', {_DIFFERING}) END AS changed_columns
-FROM standing o FULL JOIN ({NEWEST_FIGURES}) n ON o.link = n.link
+FROM standing o FULL JOIN ({newest_figures("listed")}) n ON o.link = n.link
 WHERE changed_columns IS DISTINCT FROM ''
+    AND (n.link IS NOT NULL OR NOT EXISTS (FROM listed WHERE listed.link = o.link))
 """

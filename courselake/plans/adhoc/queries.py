@@ -9,7 +9,7 @@ from courselake.operators import relational
 from courselake.operators.changes import compare_states
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.sizing import measured
-from courselake.plans.bronze import ingest
+from courselake.plans.bronze import history, ingest
 from courselake.plans.gold.reports import ROW_KEY, enrollment_growth
 from courselake.plans.pages.fields import latest_course_fields, type_fields
 from courselake.plans.silver import merge, transform
@@ -121,10 +121,15 @@ def filter_like(spark: SparkSession, data_dir: str, pattern: str = "data%for") -
 
 
 def compare_silver_with_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a merge: the courses that the newest exports add, change or no longer list."""
+    """Preview a merge: the courses that the newest exports add, change or no longer list.
+
+    Those are the exports of each category's last export day. A course that they list only with
+    unusable figures is neither gone nor changed.
+    """
     figures = merge.EXPORTED_FIGURES
     courses = read_input(spark, data_dir, "courses").select("link", "created_timestamp", *figures)
     standing = latest_per_key(courses, ["link"], ["created_timestamp", *figures])
-    exported = merge.newest_figures(read_input(spark, data_dir, "course_loads"))
-    changes = compare_states(standing, exported, ["link"], figures)
-    return changes.select("link", "change_type", "changed_columns")
+    newest = history.newest_exports(read_input(spark, data_dir, "course_loads"))
+    listed = newest.select("link", F.lit("delete").alias("change_type")).distinct()
+    changes = compare_states(standing, merge.newest_figures(newest), ["link"], figures)
+    return changes.join(listed, listed.columns, "anti").select(*listed.columns, "changed_columns")

@@ -13,6 +13,7 @@ from courselake.operators.ordered import versions
 from courselake.operators.quality import require_contained
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.relational import distinct_days
+from courselake.operators.sizing import measured
 from courselake.schemas import LOAD_ORDER
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
@@ -56,6 +57,13 @@ def latest_per_link(loads: DataFrame) -> DataFrame:
     return latest_per_key(loads.where(F.isnotnull("link")), ["link"], LOAD_ORDER)
 
 
+def newest_exports(loads: DataFrame) -> DataFrame:
+    """The rows of each category's last export day: the catalogue as its sources list it now."""
+    dated = with_export_date(loads)
+    last_days = dated.groupBy("category").agg(F.max("export_date").alias("export_date"))
+    return lookup_join(dated, measured(last_days), last_days.columns, "semi").drop("export_date")
+
+
 def catalogue_as_of(loads: DataFrame, at: datetime) -> DataFrame:
     """Each course's latest row among those that had been loaded by the time ``at``."""
     moment = utc_literal(at)
@@ -99,7 +107,12 @@ def course_versions(loads: DataFrame, tracked: tuple[str, ...] = ("title", "star
     """Each course's successive values of ``tracked``, with the period in which they held."""
     listed = loads.where(F.isnotnull("link")).select("link", *LOAD_ORDER, *tracked)
     observations = latest_per_key(listed, ["link", "exported_at"], ["record_id"])
-    return versions(observations, "link", "exported_at", tracked).withColumns(
+    return numbered_versions(observations, "link", tracked)
+
+
+def numbered_versions(observations: DataFrame, key: str, tracked: tuple[str, ...]) -> DataFrame:
+    """The versions in rows that are unique on ``key`` and ``exported_at``; the last is current."""
+    return versions(observations, key, "exported_at", tracked).withColumns(
         {"version": F.col("version").cast("int"), "is_current": F.isnull("valid_to")}
     )
 

@@ -71,3 +71,21 @@ SELECT course_key, course_loads.*,
 FROM course_loads JOIN ({MERGE_MOVED_COURSES}) USING (link)
 QUALIFY row_number() OVER (PARTITION BY course_key {NEWEST_LOAD_FIRST}) = 1
 """
+
+HISTORY_BY_IDENTITY = f"""
+WITH moments AS (
+    SELECT course_key, course_loads.* FROM course_loads JOIN ({MERGE_MOVED_COURSES}) USING (link)
+    QUALIFY row_number() OVER (PARTITION BY course_key, exported_at ORDER BY record_id DESC) = 1
+), starts AS (
+    SELECT * FROM moments
+    WINDOW in_time AS (PARTITION BY course_key ORDER BY exported_at)
+    QUALIFY row_number() OVER in_time = 1
+        OR title IS DISTINCT FROM lag(title) OVER in_time
+        OR stars IS DISTINCT FROM lag(stars) OVER in_time
+)
+SELECT course_key, (row_number() OVER in_time)::INTEGER AS version, link, title, stars,
+    exported_at AS valid_from, lead(exported_at) OVER in_time AS valid_to,
+    lead(exported_at) OVER in_time IS NULL AS is_current
+FROM starts
+WINDOW in_time AS (PARTITION BY course_key ORDER BY exported_at)
+"""

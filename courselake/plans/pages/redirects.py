@@ -7,7 +7,7 @@ from courselake.operators.graph import connected_components, follow_chains
 from courselake.operators.joins import lookup_join
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.sizing import measured
-from courselake.plans.bronze.history import latest_per_link
+from courselake.plans.bronze.history import latest_per_link, numbered_versions
 from courselake.plans.pages.fetch import last_fetches, listed_urls, records_per_link
 from courselake.plans.pages.fields import latest_course_fields, type_fields
 from courselake.schemas import LOAD_ORDER
@@ -76,6 +76,28 @@ def latest_per_course(loads: DataFrame, pages: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["course_key"], LOAD_ORDER, listed_links=F.count("*"))
 
 
+def versions_per_course(
+    loads: DataFrame, pages: DataFrame, tracked: tuple[str, ...] = ("title", "stars")
+) -> DataFrame:
+    """Each course's successive values of ``tracked`` under all of its addresses.
+
+    A version has the ``link`` under which it began; a change of address alone begins none. Rows
+    are reduced to one per address and instant before they meet the course keys.
+    """
+    listed = loads.where(F.isnotnull("link")).select("link", *LOAD_ORDER, *tracked)
+    instants = latest_per_key(listed, ["link", "exported_at"], ["record_id"])
+    keys, counts = measured(_course_keys(pages)), listed.groupBy("link").count()
+    keyed = lookup_join(instants, keys, ["link"], key_counts=counts)
+    keyed = keyed.withColumn("course_key", F.coalesce("course_key", "link"))
+    observations = materialize(latest_per_key(keyed, ["course_key", "exported_at"], ["record_id"]))
+    starts = observations.select("course_key", F.col("exported_at").alias("valid_from"), "link")
+    return (
+        numbered_versions(observations, "course_key", tracked)
+        .join(starts, ["course_key", "valid_from"])
+        .select("course_key", "version", "link", *tracked, "valid_from", "valid_to", "is_current")
+    )
+
+
 def _course_keys(pages: DataFrame) -> DataFrame:
     """The ``course_key`` of each ``link`` that a permanent redirect ever led from or to."""
     return connected_components(_redirects(pages, PERMANENT_REDIRECTS)).toDF("link", "course_key")

@@ -2,16 +2,20 @@
 
 from courselake.plans.expected_sql import DECIDING_CHANGES, NEWEST_LOAD_FIRST, as_double, as_int
 
-NEWEST_FIGURES = f"""
+
+def newest_figures(loads: str) -> str:
+    """Each course's typed figures from its latest usable row in the table ``loads``."""
+    return f"""
 SELECT link, category, title, {as_int("l.enrollment")} AS enrollment,
     {as_double("l.stars")} AS stars, {as_int("l.rating")} AS rating
-FROM course_loads l
+FROM {loads} l
 WHERE link IS NOT NULL AND title IS NOT NULL AND {as_int("l.enrollment")} IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY link {NEWEST_LOAD_FIRST}) = 1
 """
 
+
 UPSERT_SILVER = f"""
-WITH source AS ({NEWEST_FIGURES})
+WITH source AS ({newest_figures("course_loads")})
 SELECT link, c.category, s.title, s.enrollment, s.stars, s.rating, author_name, latest_enroll,
     CASE WHEN (c.title, c.enrollment, c.stars, c.rating)
         IS DISTINCT FROM (s.title, s.enrollment, s.stars, s.rating)
