@@ -3,11 +3,12 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.text import names_where
 from courselake.operators.joins import lookup_join
+from courselake.operators.ranking import top_n_per_group
 from courselake.operators.sizing import fits_broadcast
 
 
@@ -90,14 +91,20 @@ def upsert(target: DataFrame, source: DataFrame, key: str, updated: Sequence[str
     )
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Apply one change per key: a delete removes the key's rows, any other replaces them all.
+def apply_changes(
+    target: DataFrame, changes: DataFrame, key: str, order: Sequence[Column]
+) -> DataFrame:
+    """Apply one change per key: a delete removes the key's rows, any other replaces them by one.
 
-    ``changes`` has ``change_type`` and some of the target's columns, and is read twice.
+    ``changes`` has ``change_type`` and some of the target's columns, and is read several times.
+    The other columns are carried over from the key's first row in ``order``, if it had any.
     """
     untouched = lookup_join(target, changes.select(key), [key], "anti")
     written = changes.where(F.col("change_type") != "delete").drop("change_type")
-    return untouched.unionByName(written, allowMissingColumns=True)
+    replaced = lookup_join(target, written.select(key), [key], "semi")
+    carried = target.drop(*written.columns).columns
+    known = top_n_per_group(replaced, [key], order, 1).select(key, *carried)
+    return untouched.unionByName(written.join(known, key, "left"), allowMissingColumns=True)
 
 
 def merge_by_key(

@@ -1,17 +1,33 @@
 """Bringing the standing silver table up to date from new exports or from a change feed.
 
-A merge reads the published table and replaces it, so one that stops leaves it as it was.
+A merge reads the published table and replaces it, so one that stops leaves it as it was. The table
+keeps its columns, and a known course keeps whatever a merge says nothing about.
 """
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courselake.functions.dates import utc_literal
 from courselake.operators.changes import apply_changes, merge_by_key, upsert
+from courselake.operators.joins import lookup_join
 from courselake.operators.quality import quarantine
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.relational import apply_schema
+from courselake.operators.sizing import measured
 from courselake.plans.bronze.history import latest_per_link
-from courselake.schemas import CHANGE_ORDER, DOUBLE, INT, LOAD_ORDER
+from courselake.plans.pages.fields import latest_course_fields, type_fields
+from courselake.plans.silver.transform import enrich_by_url, is_published
+from courselake.schemas import (
+    CHANGE_ORDER,
+    DOUBLE,
+    INT,
+    LOAD_ORDER,
+    PAGE_COLUMNS,
+    SILVER_COLUMNS,
+)
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
 
@@ -29,11 +45,14 @@ def newest_figures(loads: DataFrame) -> DataFrame:
 def upsert_exports(lake: Lake, loads: DataFrame) -> DataFrame:
     """Update known courses in ``silver.courses`` and insert new ones; return the table.
 
-    Its column ``action`` tells what this merge did to each row.
+    The rows come with ``action``, which tells what this merge did to each. That column is stored
+    in the files but is no part of the table.
     """
     table = lake.silver.table("courses")
-    source = materialize(newest_figures(loads))
-    return table.replace(upsert(table.read(), source, "link", EXPORTED_FIGURES))
+    merged = upsert(table.read(), materialize(newest_figures(loads)), "link", EXPORTED_FIGURES)
+    files = table.stage(merged)
+    table.publish(replace(files, schema=merged.drop("action").schema))
+    return files.read(lake.spark)
 
 
 def screen_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -53,17 +72,86 @@ def deciding_changes(valid_changes: DataFrame) -> DataFrame:
 def apply_decisions(courses: DataFrame, decisions: DataFrame) -> DataFrame:
     """The courses after their deciding changes; ``change_id`` is null for those without one.
 
-    A change carries no page fields, so a changed course has none until it is enriched again.
+    What a change does not carry comes from the course's first row, by category and index.
     """
-    return apply_changes(courses, decisions.select("change_type", *LISTING_COLUMNS), "link")
+    order = [F.asc_nulls_last(name) for name in ("category", "course_index", *SILVER_COLUMNS)]
+    return apply_changes(courses, decisions.select("change_type", *LISTING_COLUMNS), "link", order)
+
+
+def with_change_ids(courses: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Add the ``change_id`` that gave each course its figures; null if it never changed."""
+    return lookup_join(courses, decisions.select("link", "change_id"), ["link"])
 
 
 def apply_feed(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Apply a feed, or any part of one, to ``silver.courses`` and return the table.
+    """Apply a feed, or any part of one, to ``silver.courses``. Every step can be repeated.
+
+    Returns the table's rows, each with its ``change_id``.
+    """
+    courses, decisions = lake.silver.table("courses"), _record_decisions(lake, changes)
+    changed = courses.replace(apply_decisions(courses.read(), decisions).drop("change_id"))
+    return with_change_ids(changed, decisions)
+
+
+def apply_feed_and_enrich(
+    lake: Lake, changes: DataFrame, pages: DataFrame, at: datetime
+) -> DataFrame:
+    """Apply a feed, read the changed courses' pages, and publish the courses with enough ratings.
+
+    All rows are stored in ``silver.courses_merged``, which is returned, so that a later run can
+    enrich those that are not ``published`` in ``silver.courses``. Their ``page_state`` is
+    ``kept`` without a change, ``enriched`` (at the time ``at``) with a usable page, ``carried``
+    with only the former page fields, and ``pending`` for a course that never had any.
+    """
+    courses, merged = lake.silver.table("courses"), lake.silver.table("courses_merged")
+
+    def publish() -> None:
+        courses.replace(merged.read().where("published").select(SILVER_COLUMNS))
+
+    if merged.exists() and merged.files().notes["merged_from"] == courses.files().path:
+        publish()
+    standing = courses.read().withColumn("page_state", F.lit("kept"))
+    if merged.exists():
+        standing = standing.union(merged.read().where("NOT published").select(standing.columns))
+    decisions = _record_decisions(lake, changes)
+    rows = _enrich_changed(standing, decisions, pages, at)
+    merged.replace(rows, merged_from=courses.files().path)
+    publish()
+    return merged.read()
+
+
+def _enrich_changed(
+    standing: DataFrame, decisions: DataFrame, pages: DataFrame, at: datetime
+) -> DataFrame:
+    listed = decisions.where(F.col("change_type") != "delete").select(F.col("link").alias("url"))
+    texts = latest_course_fields(lookup_join(pages, listed, ["url"], "semi")).where("page_usable")
+    in_utc = F.concat(utc_literal(at).cast("string"), F.lit("Z"))
+    stamp = in_utc.cast(standing.schema["created_timestamp"].dataType).alias("created_timestamp")
+    fresh = type_fields(texts).select("link", F.struct(*PAGE_COLUMNS, stamp).alias("page"))
+    has_page = F.isnotnull("page")
+    state = (
+        F.when(F.isnull("change_id"), "kept")
+        .when(has_page, "enriched")
+        .when(F.col("page_state") != "pending", "carried")
+        .otherwise("pending")
+    )
+    taken = {
+        name: F.when(has_page, F.col("page")[name]).otherwise(F.col(name))
+        for name in (*PAGE_COLUMNS, "created_timestamp")
+    }
+    return (
+        enrich_by_url(apply_decisions(standing, decisions), measured(fresh), standing)
+        .withColumns(taken | {"page_state": state})
+        .withColumn("published", is_published().eqNullSafe(True))
+        .select(*SILVER_COLUMNS, "change_id", "page_state", "published")
+    )
+
+
+def _record_decisions(lake: Lake, changes: DataFrame) -> DataFrame:
+    """Take a part of the feed into ``silver.deciding_changes`` and return that table.
 
-    ``silver.deciding_changes`` remembers each course's last change, deletes included, so an
-    older change in a later part cannot undo it. Invalid changes are added to
-    ``silver.rejected_changes``. Every step can be repeated.
+    It remembers each course's last change, deletes included, so an older change in a later part
+    cannot undo it. Invalid changes are added to ``silver.rejected_changes``.
     """
     valid, invalid = screen_changes(changes)
     rejected, unseen = lake.silver.table("rejected_changes"), invalid.distinct()
@@ -76,5 +164,4 @@ def apply_feed(lake: Lake, changes: DataFrame) -> DataFrame:
         decisions = merge_by_key(decided.read(), valid, "link", deciding_changes)
     else:
         decisions = deciding_changes(valid)
-    courses = lake.silver.table("courses")
-    return courses.replace(apply_decisions(courses.read(), decided.replace(decisions)))
+    return decided.replace(decisions)

@@ -1,6 +1,7 @@
 """The silver jobs, run over a folder of input tables."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,6 +76,19 @@ def apply_change_feed(spark: SparkSession, data_dir: str, lake: Lake | None = No
     return courses.select(merge.LISTING_COLUMNS)
 
 
+def enrich_merged_courses(
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    at: datetime = datetime(2024, 3, 19),
+) -> DataFrame:
+    """Apply the change feed, enrich the changed courses from their pages, and publish the rated."""
+    lake = lake or Lake.temporary(spark)
+    adopt_input(lake.silver.table("courses"), data_dir, "courses")
+    changes, pages = (read_input(spark, data_dir, n) for n in ("course_changes", "course_pages"))
+    return merge.apply_feed_and_enrich(lake, changes, pages, at)
+
+
 def export_silver_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Export silver as CSV files, one folder per category, and return what they read back as."""
     lake = lake or Lake.temporary(spark)

@@ -10,7 +10,7 @@ from courselake.plans.silver import merge, transform
 from courselake.schemas import SILVER_COLUMNS
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
-from courselake.streaming.batches import BATCH, MergedTable, for_each_batch
+from courselake.streaming.batches import MergedTable, for_each_batch
 
 
 def keep_current_courses(
@@ -42,23 +42,26 @@ def keep_current_courses(
 def apply_changes(lake: Lake, changes: DataFrame, every: str | None = None) -> DataFrame:
     """Apply a stream of changes to ``silver.courses``, which must exist.
 
-    A course that a batch touches is decided among the changes of all batches, deletes included,
-    so a late change neither undoes a newer one nor revives a deleted course. Invalid changes go
-    to ``silver.courses_rejected_changes``.
+    ``silver.streamed_decisions`` keeps each course's deciding change, deletes included, so a late
+    change neither undoes a newer one nor revives a deleted course. Invalid changes go to
+    ``silver.courses_rejected_changes``. Returns the courses, each with its ``change_id``.
     """
     quarantine = lake.silver.table("courses_rejected_changes")
+    decided = MergedTable.keyed(lake.silver, "streamed_decisions", "link", merge.deciding_changes)
 
     def apply_pending(stored: DataFrame, pending: DataFrame) -> DataFrame:
         touched = measured(pending.select("link").distinct())
-        history = lookup_join(courses.increments.read().drop(BATCH), touched, ["link"], "semi")
-        return merge.apply_decisions(stored, measured(merge.deciding_changes(history)))
+        decisions = measured(lookup_join(decided.read(), touched, ["link"], "semi"))
+        return merge.apply_decisions(stored, decisions).drop("change_id")
 
     courses = MergedTable(lake.silver, "courses", apply_pending)
 
     def store(batch: DataFrame, batch_no: int) -> None:
         valid, invalid = merge.screen_changes(batch)
         quarantine.replace_partition(invalid, batch_no=batch_no)
-        courses.add(merge.deciding_changes(valid), batch_no)
+        newest = materialize(merge.deciding_changes(valid))
+        decided.add(newest, batch_no)
+        courses.add(newest, batch_no)
 
     for_each_batch(changes, store, lake.checkpoint("course_changes"), courses.increments, every)
-    return courses.merge_pending()
+    return merge.with_change_ids(courses.merge_pending(), decided.read())

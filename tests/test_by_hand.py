@@ -1,6 +1,7 @@
 """The queries that SQL cannot state, against plain Python on usual, awkward and empty tables."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from courselake.plans.pages import queries as pages
 from courselake.plans.pages.expected_sql import RESOLVE_REDIRECTS
 from courselake.plans.quality import queries as quality
 from courselake.plans.silver import queries as silver
+from courselake.plans.silver.expected_sql import APPLY_CHANGE_FEED
 from courselake.plans.silver.transform import unpack_page_texts
-from courselake.schemas import BRONZE_COLUMNS, PAGE_COLUMNS
+from courselake.schemas import BRONZE_COLUMNS, PAGE_COLUMNS, SILVER_COLUMNS
 from courselake.streaming import queries as streaming
 from tests import by_hand
 from tests.by_hand import page_texts, pick, typed_page
@@ -96,11 +98,9 @@ def test_enrich_by_url(spark, data_dir):
     assert_same_rows(adhoc.enrich_by_url(spark, data_dir), expected)
 
 
-def test_packing_loses_only_the_commas_of_the_update_notice(spark, data_dir):
+def test_packing_loses_nothing(spark, data_dir):
     by_url = by_hand.served_pages(served(data_dir))
     expected = [{"link": url} | page_texts(fetches[-1]["html"]) for url, fetches in by_url.items()]
-    for row in expected:
-        row["last_modified"] = row["last_modified"] and row["last_modified"].replace(",", "")
     assert_same_rows(unpack_page_texts(adhoc.join_fields(spark, data_dir)), expected)
 
 
@@ -126,7 +126,9 @@ def test_resume_silver_from_raw(spark, data_dir):
         pieces = packed[1:-1].split(",") if packed and packed[0] + packed[-1] == "[]" else []
         if len(pieces) < 11:
             return dict.fromkeys(PAGE_COLUMNS)
-        texts = map(by_hand.trim, [*pieces[:6], ",".join(pieces[6:-4]), *pieces[-4:]])
+        while len(pieces) > 11 and not pieces[7].startswith(" "):
+            pieces[6:8] = [",".join(pieces[6:8])]
+        texts = map(by_hand.trim, [*pieces[:10], ",".join(pieces[10:])])
         return {name: None if text == "null" else text for name, text in zip(PAGE_COLUMNS, texts)}
 
     scrapes = read_rows(data_dir, "course_scrapes")
@@ -135,6 +137,28 @@ def test_resume_silver_from_raw(spark, data_dir):
     assert_same_rows(unstamped(silver.resume_silver_from_raw(spark, data_dir)), expected)
 
 
+def test_enrich_merged_courses(spark, data_dir):
+    def in_order(row):
+        return [(row[n] is None, row[n]) for n in ("category", "course_index", *SILVER_COLUMNS)]
+
+    courses, pages = read_rows(data_dir, "courses"), by_hand.served_pages(served(data_dir))
+    firsts = {row["link"]: row for row in sorted(courses, key=in_order, reverse=True)}
+    listings = run_sql(data_dir, APPLY_CHANGE_FEED).to_pylist()
+    unchanged = {row["link"] for row in listings if row["change_id"] is None}
+    kept = {"change_id": None, "page_state": "kept"}
+    expected = [row | kept for row in courses if row["link"] in unchanged]
+    for listing in (row for row in listings if row["link"] not in unchanged):
+        link = listing["link"]
+        row = firsts.get(link, dict.fromkeys(SILVER_COLUMNS)) | listing
+        row["page_state"] = "carried" if link in firsts else "pending"
+        if pages[link] and not by_hand.missing_elements(html := pages[link][-1]["html"]):
+            row |= typed_page(page_texts(html))
+            row |= {"created_timestamp": datetime(2024, 3, 19), "page_state": "enriched"}
+        expected.append(row)
+    expected = [row | {"published": (row["written_course_rating"] or 0) > 4} for row in expected]
+    assert_same_rows(silver.enrich_merged_courses(spark, data_dir), expected)
+
+
 def test_append_daily_silver(spark, data_dir):
     def is_known(row, page):
         return page["fetched_at"].date() <= row["load_date"]

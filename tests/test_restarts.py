@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.dates import DayRange
 from courselake.operators.quality import ValidationError
+from courselake.plans.adhoc.queries import compare_silver_with_exports
 from courselake.plans.bronze import expected_sql as bronze_sql
 from courselake.plans.bronze import history
 from courselake.plans.gold import daily as gold_daily
@@ -19,8 +20,10 @@ from courselake.plans.silver import build, compaction, merge
 from courselake.plans.silver import daily as silver_daily
 from courselake.plans.silver import expected_sql as silver_sql
 from courselake.plans.silver import queries as silver_queries
+from courselake.schemas import PAGE_COLUMNS
 from courselake.sources.catalogue import adopt_input, read_input
 from courselake.sources.tables import Table
+from courselake.streaming.queries import stream_apply_changes
 from tests.awkward import course_page
 from tests.support import (
     Stopped,
@@ -30,6 +33,7 @@ from tests.support import (
     stop_at,
     table,
     values,
+    write_tables,
 )
 
 EARLY = DayRange(last=date(2024, 3, 5))
@@ -148,6 +152,67 @@ def test_a_feed_can_be_applied_in_any_parts(lake, silver, given, awkward_dir, mo
     assert_same_rows(rejected, merge.screen_changes(changes)[1].distinct())
 
 
+@pytest.mark.parametrize(
+    "query", [silver_queries.upsert_silver, silver_queries.apply_change_feed, stream_apply_changes]
+)
+def test_merges_keep_silver_whole(spark, lake, silver, given, awkward_dir, query):
+    query(spark, awkward_dir, lake)
+    assert spark.table(silver.name).dtypes == given("courses").dtypes
+    page_fields = ["link", "summary", *PAGE_COLUMNS]
+    known = silver.read().join(given("courses"), "link", "semi").select(page_fields)
+    assert not known.isEmpty() and known.subtract(given("courses").select(page_fields)).isEmpty()
+    reports = [report for report in publish.STANDARD_REPORTS if "*" in report.columns]
+    tables = publish.publish_reports(lake, reports).values()
+    assert [len(stored.read().columns) for stored in tables] == [22, 22, 20]
+
+
+@pytest.mark.parametrize(
+    "drift",
+    [
+        lambda df: df.withColumn("action", F.lit("kept")),
+        lambda df: df.withColumn("rating", F.col("rating").cast("string")),
+        lambda df: df.drop("summary"),
+    ],
+)
+def test_nothing_is_published_from_drifted_silver(lake, silver, drift):
+    silver.replace(drift(silver.read()))
+    with pytest.raises(ValidationError, match="retyped"):
+        publish.publish_reports(lake)
+    assert lake.gold.stored_tables() == []
+
+
+def test_a_pending_course_is_enriched_by_a_later_run(spark, lake, monkeypatch):
+    def run(links, *pages):
+        changes = table(spark, "course_changes", *({"link": link} for link in links))
+        pages = table(spark, "course_pages", *pages)
+        merged = merge.apply_feed_and_enrich(lake, changes, pages, march(19))
+        return values(merged, "link", "page_state", "published")
+
+    courses = lake.silver.table("courses")
+    courses.replace(table(spark, "courses", {}, {"link": "c", "written_course_rating": 1}))
+    stop_at(monkeypatch, Table, "publish", when=lambda self, files: self is courses)
+    with pytest.raises(Stopped):
+        run("ab")
+    for _ in range(2):
+        assert run("ab") == [("a", "carried", True), ("b", "pending", False), ("c", "kept", False)]
+    assert values(courses.read(), "link") == ["a"]
+    assert ("b", "enriched", True) in run("", {"url": "b", "html": course_page()})
+    assert (values(courses.read(), "link"), len(courses.read().columns)) == (["a", "b"], 20)
+
+
+def test_a_course_that_the_last_export_lacks_counts_as_gone(spark, tmp_path):
+    last = {"exported_at": march(9), "enrollment": "20"}
+    loads = [{"link": "gone"}, last | {"link": "unreadable", "enrollment": "free"}, last]
+    loads += [{"link": "left again"}, {"link": "new", "category": "silent since"}]
+    courses = [{"link": link, "stars": 4.5, "rating": 3} for link in ("a", "gone", "unreadable")]
+    data_dir = write_tables(tmp_path, course_loads=loads, courses=courses)
+    assert values(compare_silver_with_exports(spark, data_dir)) == [
+        ("a", "update", "enrollment"),
+        ("gone", "delete", None),
+        ("new", "insert", None),
+    ]
+
+
 def test_compaction_gives_uneven_categories_even_files(spark, lake):
     category = F.when(F.col("id") % 10 > 1, "tech").when(F.col("id") % 10 == 1, "music")
     rows = spark.range(40_000, numPartitions=30).select(
@@ -245,3 +310,15 @@ def test_the_summary_grows_day_by_day(lake, given, awkward_dir, any_size):
         stored = summary.refresh(lake, courses, changes, through)
     summaries = stored.select(summary.SUMMARY_COLUMNS)
     assert_matches_sql(summaries, awkward_dir, gold_sql.REFRESH_CATEGORY_SUMMARY)
+
+
+def test_huge_scores_enter_and_leave_the_summary_without_a_trace(spark, lake):
+    scores = {"a": 1.7e308, "b": 1e25, "c": 4.5}
+    courses = table(spark, "courses", *({"link": k, "stars": v} for k, v in scores.items()))
+    deletes = [
+        {"link": link, "change_type": "delete", "received_at": march(day)}
+        for day, link in enumerate(["unknown", "a", "b"], 1)
+    ]
+    stored = summary.refresh(lake, courses, table(spark, "course_changes", *deletes))
+    means = [mean for _, mean in values(stored, "as_of_date", "avg_stars")]
+    assert means == pytest.approx([1.7e308 / 3, 1e25 / 2, 4.5], rel=1e-12)
