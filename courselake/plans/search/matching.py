@@ -1,5 +1,7 @@
 """Answering many title searches at once, and suggesting a course's neighbours."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +22,21 @@ def typed_terms(searches: DataFrame) -> DataFrame:
     return searches.withColumn("term", normalized_term()).where(F.col("term") != "")
 
 
-class TitleSearch:
-    """Finds the ``n`` most attended courses whose title contains a term as plain text."""
+def title_matches(
+    terms: DataFrame, courses: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """For distinct normalized terms, each course whose title contains one as plain text, once.
+
+    ``keep`` is as in :class:`SubstringIndex`.
+    """
+    listings = courses.select("link", F.lower("title").alias("title"), "latest_enroll")
+    found = SubstringIndex(listings, "title", keep).matches(terms)
+    return found.groupBy("term", "link").agg(F.max("latest_enroll").alias("latest_enroll"))
 
-    def __init__(self, courses: DataFrame, n: int = 5):
-        listings = courses.select("link", F.lower("title").alias("title"), "latest_enroll")
-        self._index = SubstringIndex(listings, "title")
-        self._n = n
 
-    def answer(self, terms: DataFrame) -> DataFrame:
-        """For distinct normalized terms, the best courses by ``rank`` and the number of all
-        ``matches``. A course counts once, and a term that finds nothing gives no row."""
-        found = materialize(
-            self._index.matches(terms)
-            .groupBy("term", "link")
-            .agg(F.max("latest_enroll").alias("latest_enroll"))
-        )
-        best = top_n_per_group(found, ["term"], highest_first("latest_enroll", "link"), self._n)
-        return best.join(found.groupBy("term").agg(F.count("*").alias("matches")), "term")
+def best_matches(matches: DataFrame, n: int) -> DataFrame:
+    """Each term's ``n`` most attended courses, by ``rank``."""
+    return top_n_per_group(matches, ["term"], highest_first("latest_enroll", "link"), n)
 
 
 def answer_logged_terms(searches: DataFrame, courses: DataFrame, n: int = 5) -> DataFrame:
@@ -45,8 +44,10 @@ def answer_logged_terms(searches: DataFrame, courses: DataFrame, n: int = 5) ->
     terms = materialize(
         typed_terms(searches).groupBy("term").agg(F.count_distinct("search_id").alias("searches"))
     )
+    found = materialize(title_matches(terms, courses))
+    counts = found.groupBy("term").agg(F.count("*").alias("matches"))
     return (
-        terms.join(TitleSearch(courses, n).answer(terms), "term", "left")
+        terms.join(best_matches(found, n).join(counts, "term"), "term", "left")
         .fillna(0, ["rank", "matches"])
         .select("term", "rank", "searches", "matches", "link", "latest_enroll")
     )

@@ -1,13 +1,15 @@
 """Streams that keep gold tables current."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.functions.numbers import difference
 from courselake.operators.joins import lookup_join
 from courselake.operators.ranking import highest_first, top_n_per_group
 from courselake.plans.pages.fields import course_fields, served, type_fields
-from courselake.plans.search.matching import TitleSearch, normalized_term
+from courselake.plans.search.matching import best_matches, normalized_term, title_matches
 from courselake.plans.silver.merge import deciding_changes, screen_changes
 from courselake.schemas import FETCH_ORDER
 from courselake.sources.lake import Lake
@@ -64,46 +66,107 @@ def _combine_spans(spans: DataFrame) -> DataFrame:
 
 
 def keep_top_courses(
-    lake: Lake, changes: DataFrame, n: int = 5, every: str | None = None
+    lake: Lake, changes: DataFrame, n: int = 5, every: str | None = None, reserve: int = 100
 ) -> DataFrame:
     """Keep each category's ``n`` most enrolled courses of the feed in ``gold.top_courses``.
 
     When a leader is deleted or shrinks, any other course may take its place. So every course's
-    deciding change is kept, in ``silver.feed_courses``, and the board is drawn from those.
+    deciding change is kept, in ``silver.feed_courses``. The board is drawn from the leaders and a
+    ``reserve`` of runners-up in ``silver.feed_leaders``. A batch looks up only those of its
+    courses that are or may get there. All are ranked again only if a category runs short.
     """
     decisions = MergedTable.keyed(lake.silver, "feed_courses", "link", deciding_changes)
-    board = lake.gold.table("top_courses")
+    leaders, board = lake.silver.table("feed_leaders"), lake.gold.table("top_courses")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        valid, _ = screen_changes(batch)
-        decisions.add(deciding_changes(valid), batch_no)
-        listed = decisions.read().where(F.col("change_type") != "delete")
-        competing = listed.dropna(subset=["category", "enrollment"])
-        best = top_n_per_group(competing, ["category"], highest_first("enrollment", "link"), n)
+        news = materialize(deciding_changes(screen_changes(batch)[0]))
+        decisions.add(news, batch_no)
+        if leaders.exists() and not (links := _contested_links(leaders.read(), news)).isEmpty():
+            outdated = links.withColumn("is_cut_off", F.lit(False))
+            staying = leaders.read().join(outdated, outdated.columns, "anti").drop("rank")
+            current = _competing(lookup_join(decisions.read(), links, ["link"], "semi"))
+            leaders.replace(_leading(staying.unionByName(current), n + reserve))
+        on_board = F.col("rank") <= n
+        if not (leaders.exists() and leaders.read().where(on_board & F.col("is_cut_off")).isEmpty()):
+            leaders.replace(_leading(_competing(decisions.read()), n + reserve))
+        best = leaders.read().where(on_board)
         board.replace(best.select("category", "rank", "link", "title", "enrollment"))
 
     for_each_batch(changes, store, lake.checkpoint("top_courses"), board, every)
     return board.read()
 
 
+def _competing(decisions: DataFrame) -> DataFrame:
+    listed = decisions.where(F.col("change_type") != "delete")
+    rows = listed.select("category", "link", "title", "enrollment", F.lit(False).alias("is_cut_off"))
+    return rows.dropna(subset=["category", "enrollment"])
+
+
+def _leading(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` ranked courses of each category, and a cut-off row if it may have more.
+
+    Every course that ranks before its category's cut-off is there; what follows is unknown.
+    """
+    order = [*highest_first("enrollment", "link"), F.desc("is_cut_off")]
+    cut_off = F.min(F.when(F.col("is_cut_off"), F.col("rank"))).over(Window.partitionBy("category"))
+    return (
+        top_n_per_group(rows, ["category"], order, size + 1)
+        .withColumn("is_cut_off", F.col("is_cut_off") | (F.col("rank") > size))
+        .withColumn("last_rank", F.coalesce(cut_off, F.lit(size)))
+        .where(F.col("rank") <= F.col("last_rank"))
+        .drop("last_rank")
+    )
+
+
+def _contested_links(leaders: DataFrame, news: DataFrame) -> DataFrame:
+    """The changed courses that are among the leaders, or whose change could put them there."""
+    floors = leaders.where("is_cut_off").select("category", F.col("enrollment").alias("floor"))
+    rising = lookup_join(_competing(news), floors, ["category"]).where(
+        F.isnull("floor") | (F.col("enrollment") >= F.col("floor"))
+    )
+    leading = news.join(leaders, "link", "semi")
+    return materialize(rising.select("link").union(leading.select("link")).distinct())
+
+
 def answer_searches(
     lake: Lake, searches: DataFrame, courses: DataFrame, n: int = 5, every: str | None = None
 ) -> DataFrame:
     """Append each search's ``n`` best courses to ``gold.search_suggestions``, once per search.
 
-    A batch looks up each of its terms once, however many users typed it. A search that finds
-    nothing has one row with rank 0.
+    A search that finds nothing has one row with rank 0. A term is looked for in the titles only
+    the first time that anyone types it. Its answer is kept in ``silver.term_answers``, and holds
+    as long as ``n`` and the files of ``courses`` stay the same.
     """
     table = lake.gold.table("search_suggestions")
-    titles = TitleSearch(courses, n)
+    answers, grams = lake.silver.table("term_answers"), lake.silver.table("title_grams")
+    origin = sorted(courses.inputFiles()) or courses.semanticHash()
+    edition = hashlib.sha256(repr([n, origin]).encode()).hexdigest()
+
+    def keep_grams(counts: DataFrame) -> DataFrame:
+        if grams.exists() and grams.files().notes["edition"] == edition:
+            return grams.read()
+        return grams.replace(counts, edition=edition)
+
+    def answered(through: int) -> DataFrame:
+        return answers.read().where((F.col(BATCH) <= through) & (F.col("edition") == edition))
+
+    def answer(terms: DataFrame, batch_no: int) -> DataFrame:
+        new = terms
+        if answers.exists():
+            new = materialize(terms.join(answered(batch_no - 1), "term", "anti"))
+        if not answers.exists() or not new.isEmpty():
+            best = best_matches(title_matches(new, courses, keep_grams), n)
+            found = new.join(best, "term", "left").withColumn("edition", F.lit(edition))
+            answers.replace_partition(found, batch_no=batch_no)
+        return materialize(answered(batch_no).join(terms, "term", "semi"))
 
     def store(batch: DataFrame, batch_no: int) -> None:
         typed = batch.select("search_id", normalized_term().alias("term"))
         terms = materialize(typed.select("term").where(F.col("term") != "").distinct())
         new = first_deliveries(typed, batch_no, table, "search_id")
-        answers = lookup_join(new, materialize(titles.answer(terms)), ["term"]).fillna({"rank": 0})
-        rows = answers.select("search_id", "rank", "link", "latest_enroll")
-        table.replace_partition(rows, batch_no=batch_no)
+        rows = lookup_join(new, answer(terms, batch_no), ["term"]).fillna({"rank": 0})
+        shown = rows.select("search_id", "rank", "link", "latest_enroll")
+        table.replace_partition(shown, batch_no=batch_no)
 
     for_each_batch(searches, store, lake.checkpoint("search_suggestions"), table, every)
     return table.read().drop(BATCH)

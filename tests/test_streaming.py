@@ -3,6 +3,9 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -111,6 +114,54 @@ def test_a_running_board_makes_room_when_its_leader_shrinks(spark, lake, tmp_pat
     assert values(job.result(), "link") == ["b"]
 
 
+def test_the_board_looks_at_other_courses_only_when_it_must(spark, lake, tmp_path, monkeypatch):
+    write_tables(tmp_path)
+    deliver, ids = inbox(tmp_path, "course_changes"), count()
+
+    def leader_after(**enrollments):
+        rows = [{"change_id": next(ids), "link": k, "enrollment": v} for k, v in enrollments.items()]
+        deliver(arrow_table("course_changes", rows))
+        changes = stream_input(spark, tmp_path, "course_changes")
+        return values(gold.keep_top_courses(lake, changes, n=1, reserve=1), "link")
+
+    assert leader_after(a=9, b=8, c=7, d=6, e=5) == ["a"]
+    with monkeypatch.context() as patch:
+        stop_at(patch, gold, "_leading")
+        assert leader_after(e=4, f=1) == ["a"]
+    assert leader_after(a=1) == ["b"]
+    assert leader_after(b=2, c=None) == ["d"]
+    assert leader_after(f=20) == ["f"]
+
+
+def test_titles_are_searched_only_for_new_terms(spark, lake, tmp_path, monkeypatch):
+    write_tables(tmp_path, courses=[{"title": "Big Data"}])
+    deliver, ids = inbox(tmp_path, "course_searches"), count()
+
+    def links_after(*terms):
+        deliver(arrow_table("course_searches", [{"search_id": next(ids), "term": t} for t in terms]))
+        answers = queries.stream_search_suggestions(spark, tmp_path, lake)
+        return [link for _, link in values(answers, "search_id", "link")][-len(terms) :]
+
+    assert links_after("data", "cake") == ["a", None]
+    with monkeypatch.context() as patch:
+        stop_at(patch, gold, "title_matches")
+        assert links_after("CAKE", " data") == [None, "a"]
+    assert links_after("big", "data") == ["a", "a"]
+
+
+def test_a_merge_needs_none_of_the_earlier_batches(spark, lake, tmp_path):
+    write_tables(tmp_path, courses=[{}])
+    deliver = inbox(tmp_path, "course_changes")
+    deliver(arrow_table("course_changes", [{"changed_at": march(5), "title": "newer"}]))
+    queries.stream_apply_changes(spark, tmp_path, lake)
+    merged_batches = list(Path(urlsplit(lake.root).path).glob("silver/*_increments/*/*/*.parquet"))
+    for file in merged_batches:
+        file.write_text("deliberately unreadable")
+    deliver(arrow_table("course_changes", [{"change_id": 2, "title": "older"}]))
+    assert values(queries.stream_apply_changes(spark, tmp_path, lake), "title") == ["newer"]
+    assert merged_batches
+
+
 def test_rows_that_do_not_qualify_are_quarantined_with_a_reason(spark, lake, tmp_path):
     pages = {"a": course_page(), "gate": "<p>Wait", "new": course_page(ratings="(4 ratings)")}
     links = ["a", "gate", "new", "unknown"]
