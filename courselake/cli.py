@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,14 @@ from courselake.functions.dates import DayRange
 from courselake.plans.bronze import history, incremental
 from courselake.plans.gold import daily as gold_daily
 from courselake.plans.gold.reports import search_courses
-from courselake.plans.layers import run_layers
+from courselake.plans.layers import run_gated_layers, run_layers, run_with_fresh_pages
+from courselake.plans.pages.fetch import refetch_due
 from courselake.plans.quality.landing import quarantine_lines
+from courselake.plans.quality.rules import course_rules
 from courselake.plans.silver import daily as silver_daily
 from courselake.plans.silver.compaction import compact
 from courselake.session import build_session
-from courselake.sources.catalogue import read_input
+from courselake.sources.catalogue import copy_input, read_input
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 from courselake.sources.web import following_redirects, http_get
@@ -44,6 +46,8 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the landing folder, with one subfolder per source"},
     "--run-id": {"required": True, "help": "names the run; give it again to go on after a stop"},
     "--fetch": {"action": "store_true", "help": "request pages from the web, not from the log"},
+    "--gate": {"type": float, "help": "publish only if at most this share of rows fails a rule"},
+    "--at": {"required": True, "type": datetime.fromisoformat, "help": "the run's time, in UTC"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "the load date"},
     "--through": {"type": date.fromisoformat, "help": "the last load date of a range"},
     "--table": {"default": "courses", "help": "the silver table"},
@@ -69,7 +73,21 @@ def _run(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFram
         pages = following_redirects(http_get)
     else:
         pages = read_input(spark, given.data, "course_pages")
-    return run_layers(lake, Landing(spark, given.landing), sources, pages, given.run_id)
+    run = (lake, Landing(spark, given.landing), sources, pages, given.run_id)
+    if given.gate is None:
+        return run_layers(*run)
+    return run_gated_layers(*run, course_rules(), given.gate)
+
+
+def _refresh(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFrame:
+    """Request the pages of the lake's bronze table anew, and rebuild silver and gold."""
+    return run_with_fresh_pages(lake, given.run_id, following_redirects(http_get))
+
+
+def _refetch(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFrame:
+    """Request the pages that are missing, failed or stale, and add them to the lake's page log."""
+    copy_input(lake.bronze.table("page_log"), given.data, "course_pages")
+    return refetch_due(lake, read_input(spark, given.data, "course_loads"), given.at).drop("html")
 
 
 def _check_landing(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFrame:
@@ -126,7 +144,9 @@ def _query(spark: SparkSession, lake: Lake, given: argparse.Namespace) -> DataFr
 
 
 _COMMANDS = {
-    "run": (_run, ["--data", "--landing", "--run-id", "--fetch"]),
+    "run": (_run, ["--data", "--landing", "--run-id", "--fetch", "--gate"]),
+    "refresh": (_refresh, ["--run-id"]),
+    "refetch": (_refetch, ["--data", "--at"]),
     "check-landing": (_check_landing, ["--data", "--landing"]),
     "ingest": (_ingest, ["--data", "--landing", "--day", "--run-id"]),
     "stream-landing": (_stream_landing, ["--data", "--landing"]),

@@ -1,52 +1,116 @@
-"""The whole run, from landing files to gold reports."""
+"""Whole runs, from landing files or from bronze to the gold reports.
 
-import logging
+Each step reads the saved tables of the one before. Starting again with the same ``run_id`` skips
+the steps that it has finished; a new ``run_id`` does them all anew, page requests included.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courselake.operators.quality import Rules
+from courselake.operators.relational import union_all
 from courselake.plans.bronze.ingest import load_courses
 from courselake.plans.gold.publish import publish_reports
 from courselake.plans.pages.fetch import fetch_missing_pages, listed_urls
+from courselake.plans.quality import gate
 from courselake.plans.silver.build import build
+from courselake.plans.silver.transform import is_complete
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 from courselake.sources.web import Client
 
-logger = logging.getLogger(__name__)
-
 
 def run_layers(
     lake: Lake, landing: Landing, sources: DataFrame, pages: DataFrame | Client, run_id: str
 ) -> DataFrame:
     """Set up the lake, build bronze, silver and gold, and return the figures per category.
 
-    ``pages`` is a log of fetched pages, or a web client with which to fetch those that the lake
-    lacks. Each layer reads the saved table of the one before. Starting again with the same
-    ``run_id`` skips the layers that it has finished; a new ``run_id`` builds all three anew.
+    ``pages`` is a log of fetched pages, or a web client with which to request them.
     """
+    lake.create_layers()
+    lake.progress("layers", run_id).run(
+        {
+            "bronze": lambda: load_courses(lake, landing, sources),
+            "silver": lambda: build(lake, _page_log(lake, pages, run_id)),
+            "gold": lambda: publish_reports(lake),
+        }
+    )
+    return category_overview(lake)
 
-    def page_log() -> DataFrame:
-        if isinstance(pages, DataFrame):
-            return pages
-        return fetch_missing_pages(lake, listed_urls(lake.bronze.table("courses").read()), pages)
+
+def run_gated_layers(
+    lake: Lake,
+    landing: Landing,
+    sources: DataFrame,
+    pages: DataFrame | Client,
+    run_id: str,
+    rules: Rules,
+    max_failed_share: float,
+) -> DataFrame:
+    """:func:`run_layers` with a quarantine for every rejected row, and a gate before publishing.
+
+    Final silver and gold are replaced only if some row meets all ``rules`` and no more than
+    ``max_failed_share`` of the rows that got as far fail one. Returns each category's count of
+    every outcome, the verdict, and the growth that is published afterwards.
+    """
+
+    def judge() -> None:
+        gate.judge_courses(lake, sources, _page_log(lake, pages, run_id), rules)
+        gate.save_verdict(lake, sources, max_failed_share)
+
+    def publish_silver() -> None:
+        lake.silver.table("courses").replace(lake.silver.table("gate_accepted").read())
 
     lake.create_layers()
-    layers = {
-        "bronze": lambda: load_courses(lake, landing, sources),
-        "silver": lambda: build(lake, page_log()),
-        "gold": lambda: publish_reports(lake),
-    }
-    progress = lake.progress("layers", run_id)
-    finished = progress.finished()
-    for name, build_layer in layers.items():
-        if name in finished:
-            logger.info("run %s has already finished %s", run_id, name)
-            continue
-        build_layer()
-        progress.finish([name])
-        logger.info("run %s finished %s", run_id, name)
-    return category_overview(lake)
+    progress = lake.progress("gated_layers", run_id)
+    progress.run({"bronze": lambda: gate.screen_landing(lake, landing, sources), "gate": judge})
+    verdict = lake.silver.table("gate_verdict").read()
+    if not verdict.where("gate_passed").isEmpty():
+        progress.run({"silver": publish_silver, "gold": lambda: publish_reports(lake)})
+    growth = lake.gold.table("category_enrollment_growth")
+    if growth.exists():
+        return verdict.join(growth.read(), "category", "left")
+    return verdict.withColumn("increase_in_enrollment", F.lit(None).cast("long"))
+
+
+def run_with_fresh_pages(lake: Lake, run_id: str, client: Client, **fetch_options) -> DataFrame:
+    """Request the pages of ``bronze.courses`` anew, and build silver and gold from these alone.
+
+    Returns the run's rows in ``gold.run_summaries``: per category its silver rows, the rows of
+    links that came and went since the run before, and its growth. ``fetch_options`` go to
+    :func:`fetch_missing_pages`.
+    """
+    bronze, silver = lake.bronze.table("courses"), lake.silver.table("courses")
+    before, summaries = lake.silver.table("links_before_run"), lake.gold.table("run_summaries")
+    is_own = F.col("run_id") == run_id
+
+    def listings() -> DataFrame:
+        rows = silver.read() if silver.exists() else bronze.read().limit(0)
+        return rows.groupBy("category", "link").count()
+
+    def summarize() -> None:
+        summary = (
+            bronze.read()
+            .select("category")
+            .distinct()
+            .join(_turnover(before.read(), listings()), "category", "left")
+            .fillna(0)
+            .join(lake.gold.table("category_enrollment_growth").read(), "category", "left")
+            .select(F.lit(run_id).alias("run_id"), "*")
+        )
+        if summaries.exists():
+            summary = summary.unionByName(summaries.read().where(~is_own))
+        summaries.replace(summary)
+
+    lake.progress("fresh_pages", run_id).run(
+        {
+            "before": lambda: before.replace(listings()),
+            "silver": lambda: build(lake, _page_log(lake, client, run_id, **fetch_options)),
+            "gold": lambda: publish_reports(lake),
+            "summary": summarize,
+        }
+    )
+    return summaries.read().where(is_own)
 
 
 def category_overview(lake: Lake) -> DataFrame:
@@ -63,3 +127,22 @@ def category_overview(lake: Lake) -> DataFrame:
         .join(lake.gold.table("category_enrollment_growth").read(), "category", "left")
         .fillna({"silver_rows": 0})
     )
+
+
+def _page_log(lake: Lake, pages: DataFrame | Client, run_id: str, **fetch_options) -> DataFrame:
+    """The given log, or the run's own replies for the links of the complete bronze rows."""
+    if isinstance(pages, DataFrame):
+        return pages
+    wanted = listed_urls(lake.bronze.table("courses").read().where(is_complete()))
+    return fetch_missing_pages(lake, wanted, pages, run_id=run_id, **fetch_options)
+
+
+def _turnover(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From the ``count`` of rows per category and link: all rows, those gained and those lost."""
+    parts = {
+        "silver_rows": after,
+        "gained_rows": after.join(before, "link", "anti"),
+        "lost_rows": before.join(after, "link", "anti"),
+    }
+    rows = union_all(part.withColumn("figure", F.lit(name)) for name, part in parts.items())
+    return rows.groupBy("category").pivot("figure", list(parts)).sum("count")

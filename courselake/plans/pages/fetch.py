@@ -1,14 +1,15 @@
 """Requesting course pages, and deciding which to request next."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import utc_literal, utc_now
 from courselake.operators.ranking import latest_per_key
-from courselake.schemas import FETCH_ORDER
+from courselake.operators.relational import union_all
+from courselake.schemas import FETCH_ORDER, INPUT_TABLES
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
 from courselake.sources.web import Client, FetchPolicy, http_get, is_transient, request_pages
@@ -25,26 +26,77 @@ def fetch_missing_pages(
     client: Client = http_get,
     policy: FetchPolicy = FetchPolicy(),
     urls_per_wave: int = 1_000_000,
-    since: datetime = datetime(1970, 1, 1),
+    run_id: str = "",
+    details: DataFrame | None = None,
 ) -> DataFrame:
-    """Request the URLs that ``bronze.page_replies`` has no reply for, and return that table.
+    """Request the URLs that a run has no saved reply for, and return all of that run's replies.
 
-    ``requests`` has one row per ``url``; further columns, such as headers, reach the client.
-    Replies are saved after every wave of about ``urls_per_wave``, which is the most that a stop
-    can cost. They have the columns of the page log that the silver jobs read. To fetch pages
-    again, name the time ``since`` which a saved reply still counts.
+    ``requests`` has one row per ``url``. So has ``details``, whose columns, such as headers, reach
+    the client. Replies are added to ``bronze.page_replies`` after every wave of about
+    ``urls_per_wave``, which is the most that a stop can cost. They have the columns of the page
+    log that the silver jobs read. A new ``run_id`` requests every page anew.
     """
-    replies = lake.bronze.table("page_replies")
+    replies, is_own = lake.bronze.table("page_replies"), F.col("run_id") == run_id
     if replies.exists():
-        saved = replies.read().where(F.col("fetched_at") >= utc_literal(since))
-        requests = requests.join(saved.select("url").distinct(), "url", "anti")
-    pending = materialize(requests)
-    waves = max(1, ceil(pending.count() / urls_per_wave))
-    for wave in range(waves):
-        due = pending.where(F.pmod(F.xxhash64("url"), waves) == wave)
-        fetched = request_pages(due, client, policy).withColumn("fetched_at", utc_now())
-        replies.append(fetched.withColumn("fetch_id", F.xxhash64("url", "fetched_at")))
-    return replies.read()
+        requests = requests.join(replies.read().where(is_own), "url", "anti")
+    pending = materialize(requests if details is None else requests.join(details, "url", "left"))
+    labels = {"fetch_id": F.xxhash64("url", "fetched_at"), "run_id": F.lit(run_id)}
+    for wave in _waves(pending, urls_per_wave):
+        fetched = request_pages(wave, client, policy).withColumn("fetched_at", utc_now())
+        replies.append(fetched.withColumns(labels))
+    return replies.read().where(is_own)
+
+
+def _waves(pending: DataFrame, urls_per_wave: int) -> list[DataFrame]:
+    """Deal the requests out once, so that each wave reads only its own files."""
+    count = ceil(pending.count() / urls_per_wave)
+    if count <= 1:
+        return [pending]
+    dealt = pending.withColumn("_wave", F.pmod(F.xxhash64("url"), count))
+    waves = materialize(dealt.hint("rebalance", "_wave"), "_wave")
+    return [waves.where(F.col("_wave") == wave).drop("_wave") for wave in range(count)]
+
+
+def refetch_due(
+    lake: Lake, loads: DataFrame, at: datetime, client: Client = http_get, **fetch_options
+) -> DataFrame:
+    """Request the pages that are due by the log ``bronze.page_log``, and append the replies to it.
+
+    Returns the appended rows with their ``reason``, ``attempts`` and the URL's ``log_rows``. The
+    time ``at`` names the run: started again, it keeps its plan and repeats no saved request.
+    ``fetch_options`` go to :func:`fetch_missing_pages`.
+    """
+    log, plans = lake.bronze.table("page_log"), lake.bronze.table("refetch_plans")
+    in_utc = at.astimezone(timezone.utc) if at.tzinfo else at
+    run_no = (in_utc.replace(tzinfo=None) - datetime.min) // timedelta(microseconds=1)
+    is_own = F.col("fetched_at") == utc_literal(at)
+
+    def make_plan() -> None:
+        due = due_for_refetch(loads, log.read()).select(F.col("link").alias("url"), "reason")
+        taken = union_all(t.read().select("fetch_id") for t in (log, plans) if t.exists())
+        plans.replace_partition(due.withColumn("fetch_id", _unused_ids(taken)), run_no=run_no)
+
+    lake.progress("refetch", str(run_no)).run({"plan": make_plan})
+    plan = plans.read().where(F.col("run_no") == run_no)
+    replies = fetch_missing_pages(
+        lake, plan.select("url"), client, run_id=f"refetch-{run_no}", **fetch_options
+    ).drop("fetch_id")
+    missing = plan.join(log.read().where(is_own), "fetch_id", "anti").join(replies, "url")
+    columns = INPUT_TABLES["course_pages"].names
+    log.append(missing.withColumn("fetched_at", utc_literal(at)).select(columns))
+    return (
+        plan.join(log.read().where(is_own), ["url", "fetch_id"])
+        .join(replies.select("url", "attempts"), "url")
+        .join(log.read().groupBy("url").agg(F.count("*").alias("log_rows")), "url")
+        .select("url", "reason", "attempts", *(n for n in columns if n != "url"), "log_rows")
+    )
+
+
+def _unused_ids(taken: DataFrame) -> Column:
+    """Distinct ids above those taken, or below them if there is little room above."""
+    lowest, highest = taken.agg(F.min("fetch_id"), F.max("fetch_id")).fillna(0).first()
+    step = F.monotonically_increasing_id() + 1
+    return F.lit(highest) + step if highest < 2**62 else F.lit(lowest) - step
 
 
 def last_fetches(pages: DataFrame) -> DataFrame:

@@ -23,6 +23,12 @@ def adopt_input(table: Table, data_dir: str, name: str) -> None:
         table.adopt(input_path(data_dir, name), INPUT_TABLES[name])
 
 
+def copy_input(table: Table, data_dir: str, name: str) -> None:
+    """Like :func:`adopt_input`, but with files of its own, so that rows can be appended."""
+    if not table.exists():
+        table.replace(read_input(table.spark, data_dir, name))
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:

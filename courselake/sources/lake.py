@@ -1,7 +1,8 @@
 """The lake: one root folder with a database for each layer."""
 
+import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ from courselake.sources.scratch import scratch_path
 from courselake.sources.tables import Database
 from courselake.sources.versions import Journal, VersionedFolder
 
+logger = logging.getLogger(__name__)
+
 
 class Progress:
     """The steps that one run of a job has finished, kept so that a restart can skip them."""
@@ -26,6 +29,15 @@ class Progress:
         """Record that the steps' results are stored."""
         self._journal.add(list(steps))
 
+    def run(self, steps: Mapping[str, Callable]) -> None:
+        """Do the named steps in order, leaving out those that are finished."""
+        finished = self.finished()
+        for name, step in steps.items():
+            if name not in finished:
+                step()
+                self.finish([name])
+            logger.info("step %s is finished", name)
+
 
 class Lake:
     """The bronze, silver and gold databases below ``root``, each created on first use.

@@ -54,8 +54,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once and return its stored rows, cutting the lineage."""
     path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,17 +4,16 @@ import io
 import time
 import urllib.request
 from collections import Counter
-from datetime import datetime, timezone
 from email.message import Message
 from urllib.error import URLError
 from urllib.response import addinfourl
 
 import pytest
 
-from courselake.plans.pages.fetch import fetch_missing_pages, listed_urls
+from courselake.plans.pages.fetch import fetch_missing_pages, listed_urls, refetch_due
 from courselake.sources.tables import Table
 from courselake.sources.web import FetchPolicy, Reply, following_redirects, http_get, request_pages
-from tests.support import Stopped, stop_at, table, values
+from tests.support import Stopped, march, stop_at, table, values
 
 QUICK = FetchPolicy(timeout_seconds=2, backoff_seconds=0)
 
@@ -59,7 +58,29 @@ def test_a_restart_requests_only_what_was_not_saved(spark, lake, tmp_path, monke
     for _ in range(2):
         assert fetch_missing_pages(*arguments).count() == len(links)
     assert Counter(log.read_text().split()) == Counter(links)
-    assert fetch_missing_pages(*arguments, since=datetime.now(timezone.utc)).count() == 60
+    assert fetch_missing_pages(*arguments, urls_per_wave=10, run_id="next").count() == len(links)
+    assert lake.bronze.table("page_replies").read().count() == 60
+
+
+@pytest.mark.parametrize("appends_done", [1, 2])
+def test_a_refetch_keeps_its_plan_and_appends_once(spark, lake, tmp_path, monkeypatch, appends_done):
+    requests, log = tmp_path / "requests", lake.bronze.table("page_log")
+    failed = {"url": "b", "http_status": 503, "fetch_id": [7, 2**63 - 1][appends_done - 1]}
+    log.replace(table(spark, "course_pages", {"url": "a"}, failed))
+    loads = table(spark, "course_loads", *({"link": link} for link in "abcc"))
+
+    def refetch(day):
+        return refetch_due(lake, loads, march(day), logging_client(requests), policy=QUICK)
+
+    stop_at(monkeypatch, Table, "append", call=appends_done, after=True)
+    with pytest.raises(Stopped):
+        refetch(20)
+    first = values(refetch(20))
+    assert [(*row[:2], row[-1]) for row in first] == [("b", "failed", 2), ("c", "never_fetched", 1)]
+    assert values(refetch(21), "url", "reason") == [("a", "stale")]
+    assert values(refetch(20)) == first
+    assert sorted(requests.read_text().split()) == ["a", "b", "c"]
+    assert log.read().count() == len(set(values(log.read(), "fetch_id"))) == 5
 
 
 def test_no_more_requests_run_at_once_than_allowed(spark):

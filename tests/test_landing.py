@@ -4,6 +4,7 @@ import os
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from courselake import cli
 from courselake.plans import layers
@@ -11,7 +12,7 @@ from courselake.plans.bronze import incremental, ingest
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
 from courselake.sources.tables import Table
-from courselake.sources.web import Reply
+from courselake.sources.web import FetchPolicy, Reply
 from courselake.streaming.bronze import ingest_files
 from tests.awkward import HEADER, course_page
 from tests.support import Stopped, stop_at, table, values, write_tables
@@ -73,17 +74,39 @@ def test_bronze_is_replaced_whole_and_can_be_capped(lake, root, landing, sources
     assert values(stored, "category", "course_index") == [("tech", "9"), ("trade", "1")]
 
 
+def test_all_csv_readers_split_alike(lake, root, landing, sources, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "40"})
+    land(root, "tech/a.csv", HEADER, "\t", '2,a,b,1,2,3,""""', " ", '"a"x,,,,,,"', HEADER)
+    expected = [("\t", None), ("2", '"'), ("ax", None), ("index", "Link")]
+    assert values(ingest.read_records(landing, "csv"), "course_index", "link") == expected
+    land(root, "tech/blank header.csv", "", record("last"))
+    ingest.load_courses(lake, landing, sources)
+    for rows in (lake.bronze.table("courses").read(), ingest_files(lake, landing, sources)):
+        assert values(rows, "course_index", "link") == [*expected, ("last", "a")]
+
+
+def test_a_load_does_not_open_the_files_of_other_hours(lake, root, landing, sources, monkeypatch):
+    land(root, "tech/old.csv", HEADER, record(1), day=15)
+    land(root, "tech/same hour.csv", HEADER, record(2), day=16)
+    incremental.load_new_files(lake, landing, sources, DAY, "first")
+    land(root, "tech/new.csv", HEADER, record(3), day=16)
+    store, old = incremental._store_load, root / "tech/old.csv"
+    monkeypatch.setattr(incremental, "_store_load", lambda *a, **k: old.unlink() or store(*a, **k))
+    loaded = incremental.load_new_files(lake, landing, sources, DAY, "second")
+    assert values(loaded, "course_index", "load_no") == [("1", 1), ("2", 1), ("3", 2)]
+
+
 def test_a_file_is_loaded_once(lake, root, landing, sources):
     land(root, "tech/a.csv", HEADER, record(1))
     land(root, "tech/header only.csv", HEADER)
     land(root, "biz/b.json", '{"index": 2}')
-    incremental.load_new_files(lake, landing, sources, DAY, "first", files_per_load=2)
+    incremental.load_new_files(lake, landing, sources, DAY, "first")
     land(root, "tech/c.xml", "<course><index>3</index></course>", day=1)
     for process_id in ("second", "third"):
         loaded = incremental.load_new_files(lake, landing, sources, DAY, process_id)
     expected = [("1", "first"), ("2", "first"), ("3", "second")]
     assert values(loaded, "course_index", "process_id") == expected
-    assert values(lake.bronze.table("landed_files").read(), "load_no") == [1, 1, 2, 3]
+    assert values(lake.bronze.table("landed_files").read(), "load_no") == [1, 1, 1, 2]
 
 
 @pytest.mark.parametrize("writes_done", [1, 2])
@@ -145,11 +168,56 @@ def test_a_stopped_run_skips_finished_layers(spark, lake, root, landing, sources
     assert values(next_run) == [tech, ("trade", 1, 0, None, None, None)]
 
 
-def test_a_run_can_fetch_its_own_pages(lake, root, landing, sources):
+def site(students, down=""):
+    html = course_page(f"{students} students")
+    return lambda request, *_: Reply(503) if request["url"] == down else Reply(200, html=html)
+
+
+def test_each_run_fetches_its_own_pages(lake, root, landing, sources):
     land(root, "tech/a.csv", HEADER, record(1))
-    reply = Reply(200, html=course_page("130 students"))
-    overview = layers.run_layers(lake, landing, sources, lambda *request: reply, "monday")
-    assert values(overview) == [("tech", 1, 1, 100, 4.5, 30)]
+    for run_id, students in {"monday": 130, "tuesday": 170}.items():
+        overview = layers.run_layers(lake, landing, sources, site(students), run_id)
+        assert values(overview) == [("tech", 1, 1, 100, 4.5, students - 100)]
+
+
+def test_a_failed_request_heals_in_the_next_run(spark, lake, monkeypatch):
+    def run(run_id, client):
+        policy = FetchPolicy(backoff_seconds=0)
+        return values(layers.run_with_fresh_pages(lake, run_id, client, policy=policy))
+
+    lake.bronze.table("courses").replace(table(spark, "course_loads", {}, {}, {"link": "b"}))
+    assert run("1", site(11, down="a")) == [("1", "tech", 1, 1, 0, 1)]
+    stop_at(monkeypatch, layers, "build", after=True)
+    with pytest.raises(Stopped):
+        run("2", site(15, down="b"))
+    assert run("2", site(999)) == [("2", "tech", 2, 2, 1, 10)]
+    assert run("1", site(999)) == [("1", "tech", 1, 1, 0, 1)]
+    assert lake.bronze.table("page_replies").read().count() == 4
+
+
+def test_a_failed_gate_quarantines_but_does_not_publish(spark, lake, root, landing, sources):
+    def run(run_id):
+        pages = table(spark, "course_pages", {"html": course_page("150 students")})
+        rules = {"small_index": F.col("course_index") < 5}
+        return values(layers.run_gated_layers(lake, landing, sources, pages, run_id, rules, 0.2))
+
+    land(root, "tech/a.csv", HEADER, *map(record, range(1, 6)), "too,few", record(0, "no page"))
+    assert run("monday") == [("tech", 7, 1, 0, 1, 0, 0, 1, 4, True, 200)]
+    published = [lake.silver.table("courses"), *lake.gold.stored_tables()]
+    before = [stored.files() for stored in published]
+    land(root, "tech/b.csv", HEADER, record(6), record(1), record(""))
+    for run_id in ("tuesday", "tuesday"):
+        assert run(run_id) == [("tech", 10, 1, 1, 1, 0, 0, 2, 5, False, 200)]
+    assert [stored.files() for stored in published] == before
+    rejected = lake.silver.table("gate_rejected").read()
+    assert values(rejected, "course_index", "reason", "failed_rules") == [
+        (None, "incomplete", None),
+        ("0", "no_page", None),
+        ("5", "failed_rules", "small_index"),
+        ("6", "failed_rules", "small_index"),
+    ]
+    corrupt = lake.bronze.table("corrupt_lines").read()
+    assert values(corrupt, "file_name", "raw_line") == [("tech/a.csv", "too,few")]
 
 
 def test_command_line(spark, root, tmp_path, capsys):
@@ -164,13 +232,14 @@ def test_command_line(spark, root, tmp_path, capsys):
 
     inputs = ["--data", data, "--landing", str(root)]
     assert "1134" in shown("run", *inputs, "--run-id", "1")
+    assert "gate_passed" in shown("run", *inputs, "--run-id", "2", "--gate", "0.2")
     assert "Data 1" in shown("compact")
     assert "Data 1" in shown("search", "DATA")
     assert "field_count" in shown("check-landing", *inputs)
     assert "tech/a.csv" in shown("ingest", *inputs, "--day", "2024-03-19", "--run-id", "1")
     assert "2024-03-15" in shown("stream-landing", *inputs)
     assert "2024-03-01" in shown("daily", "--data", data, "--day", "2024-03-01", "--run-id", "1")
-    spark.sql("DROP TABLE cli_gold.most_rated_courses")
+    spark.sql("DROP VIEW cli_gold.most_rated_courses")
     assert "Data 1" in shown("sql", "SELECT title FROM cli_gold.most_rated_courses")
     shown("query", "reload_as_of", "--data", data, "--output", str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
