@@ -39,11 +39,12 @@ def test_cells_leave_the_heap_in_order_of_summed_distance():
 
 def test_recall_is_reached_on_a_part_of_the_rows(spark):
     draw = np.random.default_rng(1)
-    points = draw.normal(size=(30, 9))[draw.integers(30, size=3000)] + draw.normal(size=(3000, 9)) / 3
+    centres = draw.normal(size=(30, 9))
+    points = centres[draw.integers(30, size=3000)] + draw.normal(size=(3000, 9)) / 3
     points[::3] = points[0]
     rows = list(enumerate(points.tolist()))
-    index, wanted = MultiIndex(vectors(spark, rows), 1000, shard_rows=200), vectors(spark, rows[::10])
-    truth = by_brute_force(rows, rows[::10], 10)
+    index = MultiIndex(vectors(spark, rows), sample_rows=1000, shard_rows=200)
+    wanted, truth = vectors(spark, rows[::10]), by_brute_force(rows, rows[::10], 10)
     assert index.cells.shards()[1].max() > 1
     assert values(index.search(wanted, 10, len(rows), block_queries=100)) == truth
     candidates = index.candidates_for(wanted, 10, recall=0.95, sample_queries=100)

@@ -81,7 +81,8 @@ def test_removal_equals_brute_force(spark):
     passage = f"{prose('a', 30)}. {prose('b', 25)}! {prose('c', 4)}."
     rows = [(n, f"{prose(n, 40)} {passage} {prose(-n, 30)}.\nShort line.\n") for n in range(1, 20)]
     rows += [(100 + n, f"{edited(prose('d', 300), n % 3, n)}\n{prose(n, 5)}") for n in range(25)]
-    rows += [(200, f"{prose('e', 20)}\n\n{prose('e', 20).upper()}\n{prose('f', 15)}. {prose('e', 20)}\n")]
+    line = prose("e", 20)
+    rows += [(200, f"{line}\n\n{line.upper()}\n{prose('f', 15)}. {line}\n")]
     rows += [(201, edited(prose("d", 300), 60)), *odd_rows()]
     found = remove_repeated_paragraphs(documents(spark, rows), tile_units=8).collect()
     assert Counter((row.doc_id, row.text) for row in found) == by_brute_force(rows)

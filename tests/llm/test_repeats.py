@@ -87,8 +87,8 @@ def test_removal_equals_brute_force(spark, options):
     rows = [(n, f"{prose(n % 7, n % 5)} {passage}{prose(n % 11, 9)}") for n in range(60)]
     rows += [(100 + n, edited(original, n % 6, n % 9)) for n in range(30)]
     rows += [(200 + n, "".join(draw.choices("ab", [9, 1], k=400))) for n in range(12)]
-    rows += [(300, "é" * 25), (301, "é" * 24), (302, "xé" + "é" * 30), (9002, prose("another", 40))]
-    rows += odd_rows()
+    rows += [(300, "é" * 25), (301, "é" * 24), (302, "xé" + "é" * 30)]
+    rows += [(9002, prose("another", 40)), *odd_rows()]
     found = repeats.remove_repeats(documents(spark, rows), **options)
     assert results(found) == Counter(by_brute_force(rows, options["min_bytes"]))
 

@@ -73,7 +73,8 @@ def confirmed(text):
     return [(kind, text[start:end]) for kind, start, end in scan(text) if kind not in PATTERN_KINDS]
 
 
-PIECES = ["Token", "api_key", "ſecret", "=", ": ", '"', "abc", "0123456789ab", "AKIA", "Z9" * 4, "𝒳"]
+PIECES = ["Token", "api_key", "ſecret", "=", ": ", '"', "𝒳"]
+PIECES += ["abc", "0123456789ab", "AKIA", "Z9" * 4]
 
 
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))

@@ -61,7 +61,8 @@ def test_groups_equal_brute_force(spark, as_if_large):
     rows += [(100, "One"), (101, "oNE\n"), (102, "É two"), (103, "é\ttwo"), *odd_rows()]
     found = simhash.near_duplicate_groups(documents(spark, rows)).collect()
     printed = [(key, fingerprint_of(text)) for key, text in rows if key is not None]
-    assert Counter((key, bits % 2**64, root) for key, bits, root in found) == by_brute_force(printed)
+    unsigned = Counter((key, bits % 2**64, root) for key, bits, root in found)
+    assert unsigned == by_brute_force(printed)
     assert len({row.component_id for row in found}) < len({row.fingerprint for row in found})
 
 
