@@ -33,7 +33,10 @@ def records_by_position(lines: DataFrame) -> DataFrame:
 
     Empty and missing fields are null. Lines that are empty or only spaces hold no record.
     """
-    values = [empty_as_null(F.get("fields", n)).alias(name) for n, name in enumerate(EXPORT_COLUMNS)]
+    values = [
+        empty_as_null(F.get("fields", place)).alias(name)
+        for place, name in enumerate(EXPORT_COLUMNS)
+    ]
     split = lines.where(~is_blank("raw_line")).withColumn("fields", csv_fields(F.col("raw_line")))
     return split.select(*FILE_COLUMNS, *values)
 

@@ -68,7 +68,7 @@ def deduplicate_moved_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_by_identity(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Version each course's title and score across its addresses, as ``silver.identity_history``."""
+    """Version title and score across each course's addresses, as ``silver.identity_history``."""
     lake = lake or Lake.temporary(spark)
     versions = redirects.versions_per_course(
         read_input(spark, data_dir, "course_loads"), read_input(spark, data_dir, "course_pages")

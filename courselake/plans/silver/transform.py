@@ -87,6 +87,7 @@ def unpack_page_texts(raw: DataFrame, column: str = "packed_data") -> DataFrame:
     surplus, in_url = F.greatest(F.size("pieces") - count, F.lit(0)), F.col("in_url")
     is_intact = packed.startswith("[") & packed.endswith("]") & (F.size("pieces") >= count)
     ends_url = F.transform(F.slice("pieces", image + 2, surplus), lambda p: p.startswith(" "))
+    url_end = F.array_position(F.array_append(ends_url, True), True)
 
     def text_at(place: int) -> Column:
         extra = {image: in_url, count - 1: surplus - in_url}.get(place, F.lit(0))
@@ -96,7 +97,7 @@ def unpack_page_texts(raw: DataFrame, column: str = "packed_data") -> DataFrame:
 
     return (
         raw.withColumn("pieces", split_fields(packed.substr(F.lit(2), F.length(packed) - 2)))
-        .withColumn("in_url", F.array_position(F.array_append(ends_url, True), True).cast("int") - 1)
+        .withColumn("in_url", url_end.cast("int") - 1)
         .withColumns({name: text_at(place) for place, name in enumerate(PAGE_COLUMNS)})
         .drop(column, "pieces", "in_url")
     )

@@ -87,7 +87,8 @@ def keep_top_courses(
             current = _competing(lookup_join(decisions.read(), links, ["link"], "semi"))
             leaders.replace(_leading(staying.unionByName(current), n + reserve))
         on_board = F.col("rank") <= n
-        if not (leaders.exists() and leaders.read().where(on_board & F.col("is_cut_off")).isEmpty()):
+        runs_short = on_board & F.col("is_cut_off")
+        if not leaders.exists() or not leaders.read().where(runs_short).isEmpty():
             leaders.replace(_leading(_competing(decisions.read()), n + reserve))
         best = leaders.read().where(on_board)
         board.replace(best.select("category", "rank", "link", "title", "enrollment"))
@@ -98,8 +99,8 @@ def keep_top_courses(
 
 def _competing(decisions: DataFrame) -> DataFrame:
     listed = decisions.where(F.col("change_type") != "delete")
-    rows = listed.select("category", "link", "title", "enrollment", F.lit(False).alias("is_cut_off"))
-    return rows.dropna(subset=["category", "enrollment"])
+    rows = listed.dropna(subset=["category", "enrollment"])
+    return rows.select("category", "link", "title", "enrollment", F.lit(False).alias("is_cut_off"))
 
 
 def _leading(rows: DataFrame, size: int) -> DataFrame:

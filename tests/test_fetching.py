@@ -62,17 +62,17 @@ def test_a_restart_requests_only_what_was_not_saved(spark, lake, tmp_path, monke
     assert lake.bronze.table("page_replies").read().count() == 60
 
 
-@pytest.mark.parametrize("appends_done", [1, 2])
-def test_a_refetch_keeps_its_plan_and_appends_once(spark, lake, tmp_path, monkeypatch, appends_done):
+@pytest.mark.parametrize("appends", [1, 2])
+def test_a_refetch_keeps_its_plan_and_appends_once(spark, lake, tmp_path, monkeypatch, appends):
     requests, log = tmp_path / "requests", lake.bronze.table("page_log")
-    failed = {"url": "b", "http_status": 503, "fetch_id": [7, 2**63 - 1][appends_done - 1]}
+    failed = {"url": "b", "http_status": 503, "fetch_id": [7, 2**63 - 1][appends - 1]}
     log.replace(table(spark, "course_pages", {"url": "a"}, failed))
     loads = table(spark, "course_loads", *({"link": link} for link in "abcc"))
 
     def refetch(day):
         return refetch_due(lake, loads, march(day), logging_client(requests), policy=QUICK)
 
-    stop_at(monkeypatch, Table, "append", call=appends_done, after=True)
+    stop_at(monkeypatch, Table, "append", call=appends, after=True)
     with pytest.raises(Stopped):
         refetch(20)
     first = values(refetch(20))

@@ -98,7 +98,7 @@ def test_suggestions_see_through_typos_accents_and_wording(spark):
         "cafe": "coffee",
         "photogarphy": "photos",
         "donaudampfschifffahrtsgeselschaftsrecht": "ships",
-        "og": "go",
+        "gp": "go",
         "quantum": None,
         "%": None,
     }

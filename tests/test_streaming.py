@@ -118,8 +118,8 @@ def test_the_board_looks_at_other_courses_only_when_it_must(spark, lake, tmp_pat
     write_tables(tmp_path)
     deliver, ids = inbox(tmp_path, "course_changes"), count()
 
-    def leader_after(**enrollments):
-        rows = [{"change_id": next(ids), "link": k, "enrollment": v} for k, v in enrollments.items()]
+    def leader_after(**students):
+        rows = [{"change_id": next(ids), "link": k, "enrollment": v} for k, v in students.items()]
         deliver(arrow_table("course_changes", rows))
         changes = stream_input(spark, tmp_path, "course_changes")
         return values(gold.keep_top_courses(lake, changes, n=1, reserve=1), "link")
@@ -138,7 +138,8 @@ def test_titles_are_searched_only_for_new_terms(spark, lake, tmp_path, monkeypat
     deliver, ids = inbox(tmp_path, "course_searches"), count()
 
     def links_after(*terms):
-        deliver(arrow_table("course_searches", [{"search_id": next(ids), "term": t} for t in terms]))
+        rows = [{"search_id": next(ids), "term": term} for term in terms]
+        deliver(arrow_table("course_searches", rows))
         answers = queries.stream_search_suggestions(spark, tmp_path, lake)
         return [link for _, link in values(answers, "search_id", "link")][-len(terms) :]
 
