@@ -4,12 +4,14 @@ Edges are rows of non-null ``source`` and ``target``. Each step is stored before
 nodes with very many edges go through :func:`lookup_join`, so no task holds a neighbourhood.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
 from courselake.operators.relational import union_all
-from courselake.sources.scratch import materialize
+from courselake.sources.scratch import materialize, materialize_result
 
 
 def follow_chains(edges: DataFrame, max_hops: int) -> DataFrame:
@@ -46,13 +48,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), until only stars are left.
     """
     ties = materialize(_downward(edges, "source", "target"))
-    while not _only_stars(ties):
-        ties = materialize(_small_star(materialize(_large_star(ties))))
+    if not _only_stars(ties):
+        ties = materialize_result(edges.sparkSession, partial(_contract, ties))
     nodes = edges.select(F.explode(F.array("source", "target")).alias("node"))
     themselves = nodes.withColumn("root", F.col("node"))
     return ties.unionByName(themselves).groupBy("node").agg(F.min("root").alias("root"))
 
 
+def _contract(ties: DataFrame) -> DataFrame:
+    while True:
+        ties = materialize(_small_star(materialize(_large_star(ties))))
+        if _only_stars(ties):
+            return ties
+
+
 def _downward(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Distinct ties, each from its higher ``node`` to its lower ``root``."""
     ties = pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))

@@ -6,7 +6,7 @@ recomputation, later scans prune columns, and Spark knows their true size when i
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -59,3 +59,12 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     path = scratch_path(df.sparkSession, "rows")
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute``, and remove whatever that has stored along the way."""
+    path = scratch_path(spark, "rows")
+    with short_lived_scratch(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)

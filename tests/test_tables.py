@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from courselake.sources.exports import read_csv_export, write_csv_export
 from courselake.sources.lake import Lake
-from courselake.sources.scratch import materialize, shared_folder, short_lived_scratch
+from courselake.sources.scratch import (
+    materialize,
+    materialize_result,
+    shared_folder,
+    short_lived_scratch,
+)
 from tests.support import assert_same_rows, values
 
 FIRST, SECOND, THIRD = (date(2024, 3, day) for day in (1, 2, 3))
@@ -149,6 +154,17 @@ def test_short_lived_scratch_removes_only_its_own_files(spark):
     assert earlier.count() == materialize(spark.range(1)).count() == 1
 
 
+def test_only_the_result_of_several_steps_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert values(materialize_result(spark, compute), "id") == [1, 2]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file:")).exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
