@@ -8,16 +8,19 @@ called, and an empty table passes through as an empty table.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselake.llm.corpus import read_table, stored
+from courselake.llm.corpus import read_table
 from courselake.llm.decontamination import drop_contaminated
 from courselake.llm.packing import assemble_sequences, place_pieces
 from courselake.llm.queries import SEQUENCE_TOKENS, toxicity_model, training_pieces
 from courselake.llm.secret_scan import redact_secrets
 from courselake.llm.simhash import drop_near_duplicates
 from courselake.session import build_session
+from courselake.sources.scratch import materialize_result
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,10 +65,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing and rereading Parquet after each."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = partial(read_table, spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+        docs = partial(_apply, spark, stage, docs, sf_dir)
+    return docs()
+
+
+def _apply(spark: SparkSession, stage: Callable, docs: Callable, sf_dir: str) -> DataFrame:
+    """Make the input within the stage, so that it is removed as soon as the output is written."""
+    return materialize_result(spark, lambda: stage(spark, docs(), sf_dir))
 
 
 def main() -> None:
