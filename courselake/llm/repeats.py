@@ -8,6 +8,10 @@ matches there lies in an earlier document. The few windows left at the edges of
 equal each other, and are compared directly.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -19,6 +23,7 @@ from courselake.llm.batches import (
     PACKETS,
     binary_column,
     byte_lists,
+    in_chunks,
     list_column,
     numbers,
     pack_records,
@@ -72,8 +77,10 @@ def remove_repeats(
         lambda rows, packets: _cut_stretches(rows, packets, min_bytes, count, holders_per_slice),
         _STRETCHES,
     )
-    findings = stretches.groupBy("shard").applyInArrow(
-        lambda rows: _match_shard(rows, min_bytes), _FINDINGS
+    findings = (
+        stretches.repartition("shard")
+        .sortWithinPartitions("shard", F.desc("is_source"), "doc_id")
+        .mapInArrow(partial(_match_shards, min_bytes, block_bytes), _FINDINGS)
     )
     return blocks.cogroup(_decide(findings).groupBy("block")).applyInArrow(_cut_out, _RESULT)
 
@@ -199,34 +206,63 @@ def _scatter(ids: np.ndarray) -> np.ndarray:
     return (arrays.mix(ids) >> 2).view(np.int64)
 
 
-def _match_shard(stretches: pa.Table, width: int) -> pa.Table:
-    """The repeated spans in a shard's targets, and the windows that other slices must decide."""
-    is_source = numbers(stretches["is_source"])
-    index = RunLengthIndex(*byte_lists(stretches["text"].filter(is_source)))
-    targets = stretches.filter(~is_source)
-    data, offsets = byte_lists(targets["text"])
-    is_window = np.ones(len(data), bool)
-    is_window[offsets[1:, None] - np.arange(1, width)] = False
-    repeated = is_window & (index.matching_statistics(data, width) == width)
+def _match_shards(
+    width: int, chunk_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    parts = (
+        chunk.slice(start, count)
+        for chunk in in_chunks(batches, chunk_bytes)
+        for start, count in zip(*arrays.runs(numbers(chunk["shard"]), numbers(chunk["is_source"])))
+    )
+    for _, shard in groupby(parts, lambda part: part["shard"][0]):
+        yield from _match_shard(shard, width)
+
 
-    edges = np.flatnonzero(is_window & ~repeated)
-    target = arrays.owner_of(offsets, edges)
-    windows = _window_column(data, edges, width)
-    repeated[edges] = is_later = _has_earlier_holder(windows, numbers(targets["doc_id"])[target])
-    undecided = numbers(targets["is_sliced"])[target] & ~is_later
+def _match_shard(parts: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Index a shard's sources, and stream its targets past them in the order of their ids.
 
+    Of the targets, only the unmatched windows that no earlier target has are remembered.
+    """
+    sources, index = [], None
+    windows, holders = pa.array([], pa.binary()), np.zeros(0, np.int64)
+    for part in parts:
+        if part["is_source"][0].as_py():
+            sources.append(part["text"])
+            continue
+        index = index or RunLengthIndex(*byte_lists(pa.chunked_array(sources)))
+        data, offsets = byte_lists(part["text"])
+        is_window = np.ones(len(data), bool)
+        is_window[offsets[1:, None] - np.arange(1, width)] = False
+        repeated = is_window & (index.matching_statistics(data, width) == width)
+
+        edges, known = np.flatnonzero(is_window & ~repeated), len(holders)
+        target = arrays.owner_of(offsets, edges)
+        windows = pa.concat_arrays([windows, _window_column(data, edges, width)])
+        holders = np.append(holders, numbers(part["doc_id"])[target])
+        is_later = _has_earlier_holder(windows, holders)
+        windows, holders = windows.filter(~is_later), holders[~is_later]
+        repeated[edges] = is_later[known:]
+        undecided = edges[numbers(part["is_sliced"])[target] & ~is_later[known:]]
+        yield _findings(part, repeated, undecided, width)
+
+
+def _findings(
+    targets: pa.RecordBatch, repeated: np.ndarray, undecided: np.ndarray, width: int
+) -> pa.RecordBatch:
+    """The spans of the repeated windows, and the windows that other slices must help to decide."""
+    data, offsets = byte_lists(targets["text"])
     starts, ends = arrays.true_spans(repeated)
     decided = pa.nulls(len(starts), pa.binary())
-    starts, ends = np.append(starts, edges[undecided]), np.append(ends, edges[undecided] + 1)
+    starts, ends = np.append(starts, undecided), np.append(ends, undecided + 1)
     target = arrays.owner_of(offsets, starts)
     shift = numbers(targets["start"])[target] - offsets[target]
-    return pa.table(
+    return pa.record_batch(
         {
             "block": numbers(targets["block"])[target],
             "start": starts + shift,
             "end": ends + shift + width - 1,
             "doc_id": numbers(targets["doc_id"])[target],
-            "undecided": pa.concat_arrays([decided, windows.filter(undecided)]),
+            "undecided": pa.concat_arrays([decided, _window_column(data, undecided, width)]),
         }
     )
 
