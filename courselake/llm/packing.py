@@ -55,8 +55,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     Sequences are numbered from 0 and filled from 0 without gaps. Pieces of equal length are placed
     in the order of their ids. Only those three columns are sorted; the others follow by a join.
     """
-    carried = F.struct(*(name for name in pieces.columns if name not in ("sequence_id", "offset")))
-    rows = stored(pieces.select(F.monotonically_increasing_id().alias("row"), carried.alias("own")))
+    carried = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("own"))
+    rows = stored(carried.withColumn("row", F.monotonically_increasing_id()))
     keys = rows.select("row", "own.length", "own.doc_id", "own.piece")
     plan = best_fit_decreasing(dict(keys.groupBy("length").count().take(capacity + 1)), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
