@@ -33,6 +33,7 @@ _LONGEST_WINDOW = 63
 _SAMPLED_COORDINATES = 3
 _TRIALS = 400
 _WALKS_PER_STEP = 2**16
+_WINDOWS_PER_STEP = 2**12
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -152,7 +153,7 @@ def _index_items(items: pa.Table, share: float, recall: float, min_words: int) -
 
     A long item is hashed in equal parts, of which one has no more than its share of the edits.
     ``pair_sizes`` has, for the hash of two neighbouring words, a bit for each size of part that
-    holds them.
+    holds them, and ``fewest_pairs`` the least number of different pairs in a part of each size.
     """
     words = split_words(items["text"].combine_chunks())
     lengths = np.diff(words.offsets)
@@ -164,17 +165,19 @@ def _index_items(items: pa.Table, share: float, recall: float, min_words: int) -
     repetitions = repetitions_for(recall, longest, _allowed_edits(longest, share))
     pairs = arrays.hash_grams(words.hashes, 2)
     pair_sizes = np.zeros(4 << len(pairs).bit_length(), np.uint64)
-    keys = np.zeros((len(sizes), repetitions), np.uint64)
+    keys, fewest_pairs = np.zeros((len(sizes), repetitions), np.uint64), {}
     for size in np.unique(sizes).tolist():
         places = (words.offsets[item] + skipped)[sizes == size, None] + np.arange(size)
         keys[sizes == size] = sampled_embeddings(words.hashes[places], repetitions).T
-        pair_sizes[pairs[places[:, :-1]] & len(pair_sizes) - 1] |= 1 << size
+        own_pairs = pairs[places[:, :-1]] & len(pair_sizes) - 1
+        pair_sizes[own_pairs] |= 1 << size
+        fewest_pairs[size] = int(_count_different(own_pairs + 1).min())
     order = np.argsort(keys, axis=None)
     return {
         "item_ids": items["item_id"].combine_chunks(),
         "words": words.hashes,
         "offsets": words.offsets,
-        "sizes": np.unique(sizes).tolist(),
+        "fewest_pairs": fewest_pairs,
         "pair_sizes": pair_sizes,
         "keys": keys.ravel()[order],
         "key_items": item[order // repetitions].astype(np.int32),
@@ -206,24 +209,36 @@ def _possible_windows(index: dict, words: Words) -> Iterator[tuple[int, np.ndarr
     """For each size, the starts of the windows that could match at all.
 
     An edit breaks at most two pairs of neighbouring words, so a window with too few of the
-    benchmark's pairs need not be embedded. This loses no match.
+    benchmark's pairs, or too few different ones, need not be embedded. This loses no match.
     """
-    pairs = arrays.hash_grams(words.hashes, 2) & len(index["pair_sizes"]) - 1
-    pair_sizes = index["pair_sizes"][pairs.view(np.int64)]
+    pairs = (arrays.hash_grams(words.hashes, 2) & len(index["pair_sizes"]) - 1).view(np.int64)
+    pair_sizes = index["pair_sizes"][pairs]
     known = np.flatnonzero(pair_sizes)
-    pair_sizes = pair_sizes[known]
-    for size in index["sizes"]:
-        needed = size - 1 - 2 * _allowed_edits(size, index["share"])
-        if needed < 1:
+    known_sizes = pair_sizes[known]
+    for size, fewest_pairs in index["fewest_pairs"].items():
+        broken = 2 * _allowed_edits(size, index["share"])
+        if size - 1 <= broken:
             yield size, np.arange(len(pairs))
             continue
-        hits = known[pair_sizes & 1 << size != 0]
-        earliest = np.maximum(hits[needed - 1 :] + 2 - size, 0)
-        latest = hits[: len(earliest)]
-        dense = earliest <= latest
-        if dense.any():
-            starts, ends = arrays.merge_spans(earliest[dense], latest[dense] + 1)
-            yield size, arrays.ranges(starts, ends - starts)
+        hits = known.compress(known_sizes & 1 << size != 0)
+        earliest = np.maximum(hits[size - 2 - broken :] + 2 - size, 0)
+        dense = np.flatnonzero(earliest <= hits[: len(earliest)])
+        if not len(dense):
+            continue
+        lows, highs = arrays.merge_spans(earliest[dense], hits[dense] + 1)
+        for starts in _in_steps(arrays.ranges(lows, highs - lows), _WINDOWS_PER_STEP):
+            own = pairs.take(starts[:, None] + np.arange(size - 1), mode="clip")
+            different = _count_different((own + 1) * (index["pair_sizes"][own] & 1 << size != 0))
+            yield size, starts[different >= fewest_pairs - broken]
+
+
+def _count_different(rows: np.ndarray) -> np.ndarray:
+    """How many different positive numbers each row has."""
+    return np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1, prepend=0), axis=1)
+
+
+def _in_steps(values: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    return (values[first : first + step] for first in range(0, len(values), step))
 
 
 def _candidates(index: dict, words: Words) -> np.ndarray:
@@ -231,8 +246,7 @@ def _candidates(index: dict, words: Words) -> np.ndarray:
     found, total = [np.zeros(0, np.int64)], len(words.hashes)
     step = _WALKS_PER_STEP // index["repetitions"] + 1
     for size, possible in _possible_windows(index, words):
-        for first in range(0, len(possible), step):
-            starts = possible[first : first + step]
+        for starts in _in_steps(possible, step):
             places = starts[:, None] + np.arange(size)
             text_ends = words.offsets[arrays.owner_of(words.offsets, starts) + 1]
             windows = words.hashes.take(places, mode="clip") * (places < text_ends[:, None])
