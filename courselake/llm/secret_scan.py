@@ -1,7 +1,7 @@
 """Finding and redacting secrets.
 
-Three kinds are known by their pattern alone: ``assign`` (the value given to a password, secret,
-token or API key), ``access`` (a cloud access key id) and ``hex`` (a long lower-case hex string).
+Three kinds are known by their pattern alone: ``assign`` (a password, secret, token or API key
+with its value), ``access`` (a cloud access key id) and ``hex`` (a long lower-case hex string).
 Three more are reported only once a candidate has been decoded and parsed: ``private_key``,
 ``signed_token`` and ``encoded``, which is base64 or hex of a text that itself holds a secret.
 
@@ -67,14 +67,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
     """All rows and columns, with ``placeholder`` in place of each secret or overlapping secrets.
 
-    Null text stays null. A column ``n_chars`` follows the change in length.
+    An assignment keeps its name. Null text stays null. A column ``n_chars`` follows the change in
+    length.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for row in np.flatnonzero(_is_worth_scanning(texts)):
             text = texts[row].as_py()
-            if spans := scan(text):
+            if spans := scan(text, with_names=False):
                 changed[row] = placeholder.join(_between(text, spans))
         return pa.array(changed, pa.string())
 
@@ -85,10 +86,10 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFram
     return docs.withColumns(changes)
 
 
-def scan(text: str) -> list[Span]:
-    """The secrets in one text."""
+def scan(text: str, with_names: bool = True) -> list[Span]:
+    """The secrets in one text. An assignment starts at its name, or else at its value."""
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(0 if with_names else 1))
         for kind, (pattern, shortest) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest

@@ -61,11 +61,11 @@ ACCESS_ID = "AKIA" + "MADEUP0123456789"
 def by_pattern(text):
     assigned = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = [
-        *((match.span(2), 0, 6) for match in re.finditer(assigned, text, re.A | re.I)),
-        *((match.span(), 1, 20) for match in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((match.span(), 2, 24) for match in re.finditer("[0-9a-f]+", text)),
+        [match for match in re.finditer(assigned, text, re.A | re.I) if len(match[2]) >= 6],
+        [match for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
+        [match for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     ]
-    kept = sorted((start, kind, end) for (start, end), kind, low in matches if end - start >= low)
+    kept = sorted((m.start(), kind, m.end()) for kind, own in enumerate(matches) for m in own)
     return [(PATTERN_KINDS[kind], start, end) for start, kind, end in kept]
 
 
