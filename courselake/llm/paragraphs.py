@@ -1,7 +1,7 @@
 """Removing paragraphs that the corpus repeats, word for word or nearly.
 
 A paragraph is a line. A passage that was pasted into the middle of other text leaves its paragraph
-unlike any other, so the sentences of a paragraph are also compared, as paragraphs of their own.
+unlike any other, so sentences are also compared with each other, as paragraphs of their own.
 Words are compared without their case and punctuation, by 64-bit hashes.
 """
 
@@ -20,11 +20,12 @@ from courselake.llm.minhash import band_keys, cluster_units, colliding_units, tu
 from courselake.llm.words import split_words
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import spread
+from courselake.sources.scratch import materialize_result
 
 _ROW = ["doc_id", "row_key"]
 _PASSAGES = (
     "doc_id long, row_key long, start int, end int, paragraph int, is_paragraph boolean, "
-    "is_sentence boolean, unit long, keys binary"
+    "unit long, keys binary"
 )
 
 
@@ -52,14 +53,18 @@ def remove_repeated_paragraphs(
     bands, rows = tune_bands(threshold, recall)
     texts = spread(identified_texts(docs))
     texts = texts.select("doc_id", row_key(texts).alias("row_key"), F.col("text").cast("binary"))
-    sign = partial(_sign_passages, shingle_words, min_words, bands, rows)
-    signed = stored(texts.mapInArrow(sign, _PASSAGES))
-    members = colliding_units(signed, bands, tile_units)
-    passages = _possible_repeats(signed.drop("keys"), members)
-    sets = _shingle_sets(texts, passages, members, shingle_words)
-    clusters = cluster_units(members, sets, threshold, tile_units)
-    clustered = lookup_join(passages, clusters, ["unit"])
-    removed = _removals(stored(clustered.withColumn("cluster", F.coalesce("cluster", "unit"))))
+
+    def find_removals() -> DataFrame:
+        sign = partial(_sign_passages, shingle_words, min_words, bands, rows)
+        signed = stored(texts.mapInArrow(sign, _PASSAGES))
+        members = colliding_units(signed, bands, tile_units)
+        passages = _possible_repeats(signed.drop("keys"), members)
+        sets = _shingle_sets(texts, passages, members, shingle_words)
+        clusters = cluster_units(members, sets, threshold, tile_units)
+        placed = lookup_join(passages, clusters, ["unit"])
+        return _removals(stored(placed.withColumn("cluster", F.coalesce("cluster", "unit"))))
+
+    removed = materialize_result(docs.sparkSession, find_removals)
     spans = F.coalesce("removed", F.array())
     return texts.join(removed, _ROW, "left").select(
         "doc_id", _without(spans).alias("text"), spans.alias("removed")
@@ -69,21 +74,23 @@ def remove_repeated_paragraphs(
 def _sign_passages(
     shingle_words: int, min_words: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The paragraphs and sentences that are long enough, with their content hash and band keys."""
+    """The paragraphs and sentences that are long enough, with their content hash and band keys.
+
+    Those of a paragraph are shifted by one, or it would collide with its own longest sentence.
+    """
     for chunk in in_chunks(batches):
         data, offsets = byte_lists(chunk["text"])
         cuts, line_offsets = _sentence_cuts(data, offsets)
         words = split_words(binary_column(data, cuts).view(pa.string()))
-        line = arrays.owners(line_offsets)
-        inner = np.flatnonzero(np.diff(line_offsets)[line] > 1)
-        first, after = np.append(line_offsets[:-1], inner), np.append(line_offsets[1:], inner + 1)
+        line, each = arrays.owners(line_offsets), np.arange(len(cuts) - 1)
+        first, after = np.append(line_offsets[:-1], each), np.append(line_offsets[1:], each + 1)
         chosen = np.flatnonzero(words.offsets[after] - words.offsets[first] >= min_words)
         first, after, is_paragraph = first[chosen], after[chosen], chosen < len(line_offsets) - 1
 
         shingles = arrays.hash_grams(words.hashes, shingle_words)
         low, high = words.offsets[first], words.offsets[after] - shingle_words + 1
         sums = np.append(np.uint64(0), np.cumsum(shingles))
-        keys = band_keys(shingles, low, high, bands, rows).ravel().view(np.uint8)
+        keys = band_keys(shingles, low, high, bands, rows) + is_paragraph[:, None]
         row = arrays.owner_of(offsets, cuts[first])
         keeps_line_break = ~is_paragraph & (data[cuts[after] - 1] == ord("\n"))
         yield pa.record_batch(
@@ -94,9 +101,8 @@ def _sign_passages(
                 "end": (cuts[after] - keeps_line_break - offsets[row]).astype(np.int32),
                 "paragraph": (cuts[line_offsets[line[first]]] - offsets[row]).astype(np.int32),
                 "is_paragraph": is_paragraph,
-                "is_sentence": after == first + 1,
-                "unit": arrays.mix(sums[high] - sums[low]).view(np.int64),
-                "keys": binary_column(keys, np.arange(len(row) + 1) * 8 * bands),
+                "unit": arrays.mix(sums[high] - sums[low] + is_paragraph).view(np.int64),
+                "keys": binary_column(keys.ravel(), np.arange(len(row) + 1) * 8 * bands),
             }
         )
 
@@ -154,10 +160,10 @@ def _removals(passages: DataFrame) -> DataFrame:
     """Each row's ``removed``. Sentences are judged within the paragraphs that stay, so that every
     cluster keeps its first."""
     paragraphs = stored(_all_but_firsts(passages.where("is_paragraph")))
-    sentences = passages.where("is_sentence").join(paragraphs, [*_ROW, "paragraph"], "anti")
+    sentences = passages.where("NOT is_paragraph").join(paragraphs, [*_ROW, "paragraph"], "anti")
     gone = paragraphs.unionByName(_all_but_firsts(stored(sentences)))
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
-    return stored(gone.groupBy(*_ROW).agg(spans.alias("removed")))
+    return gone.groupBy(*_ROW).agg(spans.alias("removed"))
 
 
 def _all_but_firsts(passages: DataFrame) -> DataFrame:

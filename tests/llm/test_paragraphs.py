@@ -18,13 +18,10 @@ def are_similar(one, other):
     return len(one & other) / len(one | other) >= 0.8
 
 
-def by_brute_force(rows):
-    """Each row's id and remaining text."""
-    texts = sorted({(key, text or "") for key, text in rows if key is not None})
-    lines = {row: re.findall(r"[^\n]*\n|[^\n]+", row[1]) for row in texts}
-    sentences = {line: re.split(r"(?<=[.!?] )", line) for row in texts for line in lines[row]}
-    shingles = {}
-    for passage in {*sentences, *(part for parts in sentences.values() for part in parts)}:
+def first_of_its_cluster(passages):
+    """A function that says, as the passages come by, whether each is short or new."""
+    shingles, seen = {}, set()
+    for passage in passages:
         words = re.findall(r"[^\W_]+", passage.lower())
         if len(words) >= 12:
             shingles[passage] = {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
@@ -33,19 +30,28 @@ def by_brute_force(rows):
         sizes = sorted([len(shingles[one]), len(shingles[other])])
         return sizes[0] > sizes[1] / 2 and are_similar(shingles[one], shingles[other])
 
-    cluster, seen_lines, seen_sentences = components(shingles, are_linked), set(), set()
-
-    def is_new(passage, seen):
+    def is_new(passage):
         is_first = passage not in cluster or cluster[passage] not in seen
         seen.add(cluster.get(passage))
         return is_first
 
+    cluster = components(shingles, are_linked)
+    return is_new
+
+
+def by_brute_force(rows):
+    """Each row's id and remaining text."""
+    texts = sorted({(key, text or "") for key, text in rows if key is not None})
+    lines = {row: re.findall(r"[^\n]*\n|[^\n]+", row[1]) for row in texts}
+    sentences = {line: re.split(r"(?<=[.!?] )", line) for row in texts for line in lines[row]}
+    is_new_line = first_of_its_cluster(sentences)
+    is_new_sentence = first_of_its_cluster(part for parts in sentences.values() for part in parts)
+
     def trimmed(line):
-        parts = sentences[line]
-        kept = "".join(part for part in parts if is_new(part, seen_sentences))
-        return kept.removesuffix("\n") + "\n" if len(parts) > 1 and line.endswith("\n") else kept
+        kept = "".join(filter(is_new_sentence, sentences[line]))
+        return kept.removesuffix("\n") + "\n" if line.endswith("\n") else kept
 
-    left = {row: "".join(trimmed(x) for x in lines[row] if is_new(x, seen_lines)) for row in texts}
+    left = {row: "".join(map(trimmed, filter(is_new_line, lines[row]))) for row in texts}
     return Counter((key, left[key, text or ""]) for key, text in rows if key is not None)
 
 
