@@ -24,8 +24,8 @@ from courselake.llm.batches import (
     unpack_records,
     whole_groups,
 )
+from courselake.llm.components import LINKS, components_of, star_links
 from courselake.llm.corpus import stored
-from courselake.operators.graph import connected_components
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import shuffle_partitions
 
@@ -199,12 +199,12 @@ def _links(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         tiles.join(sets, "unit")
         .repartition(shuffle_partitions(tiles), "tile")
         .sortWithinPartitions("tile")
-        .mapInArrow(partial(_spanning_links, threshold), "source long, target long")
+        .mapInArrow(partial(_spanning_links, threshold), LINKS)
     )
 
 
 def _clusters(links: DataFrame) -> DataFrame:
-    return stored(connected_components(links).toDF("unit", "cluster"))
+    return stored(components_of(links).toDF("unit", "cluster"))
 
 
 def _spanning_links(
@@ -215,8 +215,7 @@ def _spanning_links(
         roots = np.arange(len(units))
         for ones, others in _similar_rows(batch, threshold):
             arrays.join_sets(roots, member[ones], member[others])
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield pa.record_batch({"source": units[linked], "target": units[roots[linked]]})
+        yield star_links(units, roots)
 
 
 def _similar_rows(batch: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:

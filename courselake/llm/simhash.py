@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from courselake.llm import arrays
 from courselake.llm.batches import numbers, per_text, whole_groups
+from courselake.llm.components import LINKS, components_of, star_links
 from courselake.llm.corpus import identified_texts, stored
 from courselake.llm.words import spaced_bytes
-from courselake.operators.graph import connected_components
 from courselake.operators.joins import lookup_join
 from courselake.operators.ranking import top_n_per_group
 from courselake.operators.relational import union_all
@@ -74,9 +74,9 @@ def link_fingerprints(rows: DataFrame, max_distance: int, bucket_rows: int) -> D
         _buckets(distinct.select("fingerprint"), max_distance, max(bucket_rows, 2**max_distance))
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_spanning_links, max_distance), "source long, target long")
+        .mapInArrow(partial(_spanning_links, max_distance), LINKS)
     )
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = components_of(links).withColumnRenamed("node", "fingerprint")
     linked = stored(distinct.join(roots, "fingerprint"))
     firsts = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     lowered = lookup_join(linked, firsts, ["root"]).select("fingerprint", "component_id")
@@ -194,5 +194,4 @@ def _spanning_links(
         offsets = arrays.offsets_of(arrays.runs(buckets[distinct])[1])
         for ones, others in trie_self_join(signed.view(np.uint64), offsets, max_distance):
             arrays.join_sets(roots, ones, others)
-        linked = np.flatnonzero(roots != np.arange(len(roots)))
-        yield pa.record_batch({"source": signed[linked], "target": signed[roots[linked]]})
+        yield star_links(signed, roots)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courselake.llm import queries, simhash
+from courselake.llm.components import LINKS, components_of
 from tests.llm.samples import components, documents, edited, odd_rows, prose
 from tests.support import assert_same_rows, read_rows, values
 
@@ -44,6 +45,14 @@ def test_the_trie_join_finds_each_close_pair_once(first, second, distance):
     ]
 
 
+def test_components_reach_across_the_shares_of_tasks(spark):
+    draw = random.Random(4)
+    links = {tuple(draw.sample(range(-40, 40), 2)) for _ in range(60)}
+    found = components_of(spark.createDataFrame(sorted(links), LINKS), links_per_task=10)
+    nodes = {node for link in links for node in link}
+    assert dict(values(found)) == components(nodes, lambda a, b: {(a, b), (b, a)} & links)
+
+
 def test_crowded_buckets_are_cut_without_losing_a_link(spark):
     draw = random.Random(1)
     crowd = {sum(1 << bit for bit in draw.sample(range(63), 2)) for _ in range(60)}
