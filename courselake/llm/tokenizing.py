@@ -1,9 +1,12 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
 import zlib
 from array import array
-from itertools import chain, pairwise
+from collections.abc import Callable
+from functools import partial
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,9 @@ CHUNK_BYTES = 2**22
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
+_TEXTS_PER_CALL = 256
 _SPACING_PROBE = "It's  a\ttest,\n of 12\r\nspaces \x0b é \x0c ! ! New York "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,20 +45,18 @@ class Encoder:
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         self._by_words = whole == b"".join(words) and all(len(t.split()) == 1 for t in added)
         self._end_id = end_id
-        self._per_worker = spark.sparkContext.broadcast({"definition": definition, "words": {}})
+        self._per_worker = spark.sparkContext.broadcast({"definition": definition})
         self.largest_id = max(chain(tokenizer.get_vocab().values(), [end_id]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         state = self._per_worker.value
-        if "tokenizer" not in state:
+        if "encode" not in state:
             # Spark already runs one task on each core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            state["tokenizer"] = _load(state["definition"])
-        if self._by_words:
-            data, offsets = _encode_by_words(state["tokenizer"], state["words"], texts)
-        else:
-            data, offsets = byte_lists(pa.array(_encode(state["tokenizer"], texts.to_pylist())))
+            tokenizer = _load(state["definition"])
+            state["encode"] = _ByWords(tokenizer) if self._by_words else partial(_whole, tokenizer)
+        data, offsets = state["encode"](texts)
         ids, offsets = data.view(np.uint32), offsets // 4
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
@@ -76,25 +79,75 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     """Each text's ids as 32-bit integers. The library's own results are large, so few are held."""
     return [
         array("I", encoding.ids).tobytes()
-        for first in range(0, len(texts), 256)
+        for first in range(0, len(texts), _TEXTS_PER_CALL)
         for encoding in tokenizer.encode_batch_fast(
-            texts[first : first + 256], add_special_tokens=False
+            texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False
         )
     ]
 
 
-def _encode_by_words(
-    tokenizer: Tokenizer, known: dict[bytes, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    distinct = numbers(words.dictionary.cast(pa.binary()))
-    encoded = pa.array(list(map(known.get, distinct)), pa.binary())
-    is_new = encoded.is_null()
-    new_ids = _encode(tokenizer, numbers(words.dictionary.filter(is_new)).tolist())
-    if len(known) < _REMEMBERED_WORDS:
-        new = zip(distinct[numbers(is_new)], new_ids)
-        known.update(entry for entry in new if len(entry[0]) <= _LONGEST_REMEMBERED)
-    encoded = pc.replace_with_mask(encoded, is_new, pa.array(new_ids, pa.binary()))
-    data, word_offsets = byte_lists(encoded.take(words.indices))
-    return data, word_offsets[numbers(split.offsets)]
+def _whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return byte_lists(pa.array(_encode(tokenizer, texts.to_pylist()), pa.binary()))
+
+
+class _ByWords:
+    """Encodes texts word by word, for a tokenizer that ignores white space.
+
+    Most words are Latin letters with at most some closing punctuation. The tokenizer is asked once
+    how it spells each such letter for its model, and which marks it parts from a word. The letters
+    of such a word then go straight to the model, and ``Word,`` and ``word.`` share one entry. Any
+    other word, and the punctuation, go through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def pieces(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            splitter = tokenizer.pre_tokenizer
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else []
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._spellings = {
+            ord(letter): spelt[0]
+            for letter in _LATIN_LETTERS
+            if not any(token[0].isalpha() for token in added)
+            and len(spelt := pieces(letter)) == 1
+            and pieces(f"{letter}a{letter}a{letter}") == ["a".join(spelt * 3)]
+        }
+        self._letters = "".join(map(chr, self._spellings))
+        self._ignores_case = all(
+            self._spellings.get(ord(letter)) == letter.lower() for letter in string.ascii_letters
+        )
+        self._closers = "".join(m for m in string.punctuation if pieces(f"a{m}") == ["a", m])
+        self._model, self._tokenizer = Tokenizer(tokenizer.model), tokenizer
+        self._known_stems, self._known_others = {}, {}
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.values.dictionary_encode()
+        stems = pc.ascii_rtrim(words.dictionary, self._closers)
+        after_letters = pc.utf8_ltrim(words.dictionary, self._letters)
+        is_plain = pc.equal(pc.ascii_rtrim(after_letters, self._closers), "")
+        stems = pc.if_else(is_plain, pc.ascii_lower(stems) if self._ignores_case else stems, "")
+        others = pc.if_else(is_plain, after_letters, words.dictionary)
+        encoded = pc.binary_join_element_wise(
+            self._recall(stems, self._known_stems, self._encode_stems),
+            self._recall(others, self._known_others, partial(_encode, self._tokenizer)),
+            b"",
+        )
+        data, word_offsets = byte_lists(encoded.take(words.indices))
+        return data, word_offsets[numbers(split.offsets)]
+
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        return _encode(self._model, [stem.translate(self._spellings) for stem in stems])
+
+    def _recall(self, words: pa.Array, known: dict[bytes, bytes], encode: Callable) -> pa.Array:
+        words = words.dictionary_encode()
+        keys = numbers(words.dictionary.cast(pa.binary()))
+        encoded = pa.array(list(map(known.get, keys)), pa.binary())
+        is_new = encoded.is_null()
+        new_ids = encode(numbers(words.dictionary.filter(is_new)).tolist())
+        if len(self._known_stems) + len(self._known_others) < _REMEMBERED_WORDS:
+            new = zip(keys[numbers(is_new)], new_ids)
+            known.update(pair for pair in new if len(pair[0]) <= _LONGEST_REMEMBERED)
+        encoded = pc.replace_with_mask(encoded, is_new, pa.array(new_ids, pa.binary()))
+        return encoded.take(words.indices)

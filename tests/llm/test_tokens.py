@@ -3,8 +3,10 @@
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +14,7 @@ from tokenizers import Tokenizer
 
 from courselake.llm import packing, perfect_hash, queries
 from courselake.llm.token_store import TokenStore, write_token_store
-from courselake.llm.tokenizing import tokenizer_file
+from courselake.llm.tokenizing import Encoder, tokenizer_file
 from tests.llm.samples import documents, odd_rows, prose
 from tests.support import read_rows, values
 
@@ -72,6 +74,24 @@ def expected_pieces(rows, capacity):
     )
 
 
+@pytest.fixture(scope="module")
+def encoder(spark):
+    return Encoder(spark, tokenizer_file(WORDS), 2)
+
+
+PARTS = [*"aSsJéÉİıſßǅªµ.,!'<|> \n\x1c\xa0\u0301\u030cΣ漢7"]
+PARTS += ["'s", "'RE", "<|endoftext|>", "endoftext"]
+TEXTS = st.lists(st.sampled_from(PARTS) | st.characters(max_codepoint=0x24F)).map("".join)
+
+
+@settings(deadline=None, max_examples=500)
+@given(texts=st.lists(TEXTS, max_size=8))
+def test_words_are_encoded_as_in_the_whole_text(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    found = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert found == [[*ids_of(text), 2] for text in texts]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 5, 8, 100, 50_000])
 def test_the_hash_is_minimal_and_perfect(size):
     keys = np.arange(size, dtype=np.uint64) << 20
