@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from courselake.llm import arrays
 from courselake.llm.batches import in_chunks
 from courselake.llm.corpus import stored, texts_of
-from courselake.llm.tokenizing import CHUNK_BYTES, Encoder, id_columns
+from courselake.llm.tokenizing import Encoder, id_columns
 from courselake.operators.ordered import number_rows
 from courselake.operators.sizing import spread
 
@@ -155,7 +155,7 @@ class OpenSequences:
 def _cut(
     encoder: Encoder, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in in_chunks(batches, CHUNK_BYTES):
+    for chunk in in_chunks(batches):
         ids, offsets = encoder.encode(chunk["text"])
         counts = -(-np.diff(offsets) // capacity)
         row, piece = np.repeat(np.arange(len(counts)), counts), arrays.ranges(0, counts)

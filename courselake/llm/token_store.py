@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from courselake.llm import arrays, perfect_hash
 from courselake.llm.batches import in_chunks, numbers
 from courselake.llm.corpus import identified_texts, stored, text_bytes
-from courselake.llm.tokenizing import CHUNK_BYTES, Encoder, id_columns
+from courselake.llm.tokenizing import Encoder, id_columns
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import range_count, shuffle_partitions
 from courselake.sources.files import Folder, arrow_uri
@@ -148,7 +148,7 @@ def _write_shard(
     system, path = _file(root, "ids", shard, attempt)
     written, last_id = 0, None
     with system.open_output_stream(path) as file:
-        for chunk in in_chunks(batches, CHUNK_BYTES):
+        for chunk in in_chunks(batches):
             doc_ids = numbers(chunk["doc_id"])
             firsts = arrays.runs(doc_ids)[0][int(doc_ids[0] == last_id) :]
             ids, offsets = encoder.encode(chunk["text"].take(firsts))

@@ -6,7 +6,7 @@ import zlib
 from array import array
 from collections.abc import Callable
 from functools import partial
-from itertools import chain, compress, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +17,7 @@ from tokenizers import Tokenizer
 
 from courselake.llm.batches import byte_lists, list_column, numbers
 
-CHUNK_BYTES = 2**22
-
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 48
 _TEXTS_PER_CALL = 256
 _SPACING_PROBE = "It's  a\ttest,\n of 12\r\nspaces \x0b é \x0c ! ! New York "
