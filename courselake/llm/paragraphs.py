@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from courselake.llm import arrays
 from courselake.llm.batches import binary_column, byte_lists, in_chunks, list_column, per_text
 from courselake.llm.corpus import identified_texts, row_key, stored
+from courselake.llm.margins import widen_repeats
 from courselake.llm.minhash import band_keys, cluster_units, colliding_units, tune_bands
+from courselake.llm.phrases import Spans, stand_in_phrases
 from courselake.llm.words import split_words
 from courselake.operators.joins import lookup_join
 from courselake.operators.sizing import spread
@@ -36,6 +38,8 @@ def remove_repeated_paragraphs(
     min_words: int = 12,
     recall: float = 0.99,
     tile_units: int = 512,
+    margin_bytes: int = 0,
+    passage_words: int = 48,
 ) -> DataFrame:
     """Keep only the first of each cluster of similar paragraphs, by id and then by position.
 
@@ -43,6 +47,12 @@ def remove_repeated_paragraphs(
     bands find such a pair with the chance ``recall`` at the threshold, and an exact repeat always.
     Paragraphs and sentences of under ``min_words`` words recur by chance and are left alone.
 
+    With ``margin_bytes``, a removal also takes the words within that many bytes on either side
+    that stand beside the cluster's first too, if they fill a shingle and that is in another row.
+    A pasted passage then goes whole, with its short sentences, line breaks and cut-off ends. So
+    that none of ``passage_words`` words is overlooked, a stretch of that length without a whole
+    sentence offers a phrase of ``min_words`` words instead, which must recur exactly.
+
     Returns ``doc_id``, the remaining ``text`` and ``removed``: an array of byte spans (``start``,
     exclusive ``end``) with ``kept_in``, the document that keeps the cluster's first. Null text
     comes back empty. Rows without an id are left out. Rows that share an id are each returned,
@@ -50,19 +60,29 @@ def remove_repeated_paragraphs(
     """
     if not 0 < shingle_words <= min_words:
         raise ValueError("shingle_words must be from 1 to min_words")
+    if margin_bytes > 0 and passage_words < min_words:
+        raise ValueError("passage_words must be at least min_words")
+    stretch_words = passage_words if margin_bytes > 0 else None
     bands, rows = tune_bands(threshold, recall)
     texts = spread(identified_texts(docs))
     texts = texts.select("doc_id", row_key(texts).alias("row_key"), F.col("text").cast("binary"))
 
-    def find_removals() -> DataFrame:
-        sign = partial(_sign_passages, shingle_words, min_words, bands, rows)
+    def find_repeats() -> DataFrame:
+        sign = partial(_sign_passages, shingle_words, min_words, stretch_words, bands, rows)
         signed = stored(texts.mapInArrow(sign, _PASSAGES))
-        members = colliding_units(signed, bands, tile_units)
+        members = colliding_units(signed.dropna(subset="keys"), bands, tile_units)
         passages = _possible_repeats(signed.drop("keys"), members)
         sets = _shingle_sets(texts, passages, members, shingle_words)
         clusters = cluster_units(members, sets, threshold, tile_units)
         placed = lookup_join(passages, clusters, ["unit"])
-        return _removals(stored(placed.withColumn("cluster", F.coalesce("cluster", "unit"))))
+        return _repeats(stored(placed.withColumn("cluster", F.coalesce("cluster", "unit"))))
+
+    def find_removals() -> DataFrame:
+        repeats = materialize_result(docs.sparkSession, find_repeats)
+        if margin_bytes > 0:
+            repeats = widen_repeats(repeats, texts, margin_bytes, shingle_words)
+        span = F.struct("start", "end", F.col("first.doc_id").alias("kept_in"))
+        return repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set(span)).alias("removed"))
 
     removed = materialize_result(docs.sparkSession, find_removals)
     spans = F.coalesce("removed", F.array())
@@ -72,11 +92,17 @@ def remove_repeated_paragraphs(
 
 
 def _sign_passages(
-    shingle_words: int, min_words: int, bands: int, rows: int, batches: Iterator[pa.RecordBatch]
+    shingle_words: int,
+    min_words: int,
+    stretch_words: int | None,
+    bands: int,
+    rows: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The paragraphs and sentences that are long enough, with their content hash and band keys.
 
     Those of a paragraph are shifted by one, or it would collide with its own longest sentence.
+    With ``stretch_words``, the phrases that stand in for sentences follow, without band keys.
     """
     for chunk in in_chunks(batches):
         data, offsets = byte_lists(chunk["text"])
@@ -93,18 +119,42 @@ def _sign_passages(
         keys = band_keys(shingles, low, high, bands, rows) + is_paragraph[:, None]
         row = arrays.owner_of(offsets, cuts[first])
         keeps_line_break = ~is_paragraph & (data[cuts[after] - 1] == ord("\n"))
+        spans = Spans(row, cuts[first] - offsets[row], cuts[after] - offsets[row])
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(row),
                 "row_key": chunk["row_key"].take(row),
-                "start": (cuts[first] - offsets[row]).astype(np.int32),
-                "end": (cuts[after] - keeps_line_break - offsets[row]).astype(np.int32),
+                "start": spans.starts.astype(np.int32),
+                "end": (spans.ends - keeps_line_break).astype(np.int32),
                 "paragraph": (cuts[line_offsets[line[first]]] - offsets[row]).astype(np.int32),
                 "is_paragraph": is_paragraph,
                 "unit": arrays.mix(sums[high] - sums[low] + is_paragraph).view(np.int64),
                 "keys": binary_column(keys.ravel(), np.arange(len(row) + 1) * 8 * bands),
             }
         )
+        if stretch_words:
+            sentences = Spans(*(field[~is_paragraph] for field in spans))
+            phrases, hashes = stand_in_phrases(chunk["text"], sentences, stretch_words, min_words)
+            origins, lines = offsets[phrases.rows], cuts[line_offsets]
+            paragraphs = lines[arrays.owner_of(lines, origins + phrases.starts)] - origins
+            yield _phrase_rows(chunk, phrases, paragraphs, hashes)
+
+
+def _phrase_rows(
+    chunk: pa.RecordBatch, phrases: Spans, paragraphs: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"].take(phrases.rows),
+            "row_key": chunk["row_key"].take(phrases.rows),
+            "start": phrases.starts.astype(np.int32),
+            "end": phrases.ends.astype(np.int32),
+            "paragraph": paragraphs.astype(np.int32),
+            "is_paragraph": np.zeros(len(hashes), bool),
+            "unit": hashes.view(np.int64),
+            "keys": pa.nulls(len(hashes), pa.binary()),
+        }
+    )
 
 
 def _sentence_cuts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,21 +206,19 @@ def _shingle_sets(
     return stored(cut.select("unit", shingles.alias("shingles")))
 
 
-def _removals(passages: DataFrame) -> DataFrame:
-    """Each row's ``removed``. Sentences are judged within the paragraphs that stay, so that every
-    cluster keeps its first."""
+def _repeats(passages: DataFrame) -> DataFrame:
+    """The passages to remove, each with the place of its cluster's ``first``. Sentences are judged
+    within the paragraphs that stay, so that every cluster keeps its first."""
     paragraphs = stored(_all_but_firsts(passages.where("is_paragraph")))
     sentences = passages.where("NOT is_paragraph").join(paragraphs, [*_ROW, "paragraph"], "anti")
-    gone = paragraphs.unionByName(_all_but_firsts(stored(sentences)))
-    spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
-    return gone.groupBy(*_ROW).agg(spans.alias("removed"))
+    return paragraphs.unionByName(_all_but_firsts(stored(sentences))).drop("paragraph")
 
 
 def _all_but_firsts(passages: DataFrame) -> DataFrame:
-    place = F.struct(*_ROW, "start")
+    place = F.struct(*_ROW, "start", "end")
     firsts = passages.groupBy("cluster").agg(F.min(place).alias("first"))
     later = lookup_join(passages, firsts, ["cluster"], "inner").where(place != F.col("first"))
-    return later.select(*_ROW, "paragraph", "start", "end", F.col("first.doc_id").alias("kept_in"))
+    return later.select(*_ROW, "paragraph", "start", "end", "first")
 
 
 def _piece(start: Column, end: Column) -> Column:

@@ -63,8 +63,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and sentences that came before in like words."""
-    cleaned = remove_repeated_paragraphs(read_table(spark, data_dir, "documents"))
+    """Each document without the paragraphs and pasted passages that came before in like words."""
+    documents = read_table(spark, data_dir, "documents")
+    cleaned = remove_repeated_paragraphs(documents, margin_bytes=512)
     return cleaned.select("doc_id", *_removal_counts(), "removed", "text")
 
 

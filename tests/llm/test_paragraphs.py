@@ -3,13 +3,16 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from courselake.llm.arrays import mix
 from courselake.llm.minhash import band_keys, cluster_units, tune_bands
 from courselake.llm.paragraphs import remove_repeated_paragraphs
+from courselake.llm.phrases import Spans, stand_in_phrases
 from tests.llm.samples import components, documents, edited, odd_rows, prose
 from tests.support import values
 
@@ -96,7 +99,45 @@ def test_removal_equals_brute_force(spark):
     assert [keepers[key] for key in (1, 2, 101, 200, 201)] == [[], [1], [100], [200, 200], []]
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None)]])
-def test_nothing_to_remove(spark, rows):
-    cleaned = remove_repeated_paragraphs(documents(spark, rows))
+def test_copies_of_a_stretch_yield_the_same_phrase():
+    texts = [f"{prose(-n, n % 7)} {prose(f's{n // 2}', 48)} {prose(n, n % 5)}" for n in range(200)]
+    texts += ["", prose("short", 47), "again " * 5000]
+    no_sentences = Spans(*np.zeros((3, 0), np.int64))
+    phrases, _ = stand_in_phrases(pa.array(texts), no_sentences, 48, 12)
+    found = [[] for _ in texts]
+    for row, start, end in zip(*phrases):
+        found[row].append(texts[row].encode()[start:end])
+    assert all(set(found[n]) & set(found[n + 1]) for n in range(0, 200, 2))
+    assert found[200:] == [[], [], [b" ".join([b"again"] * 12)]]
+    assert not len(stand_in_phrases(pa.array([""]), no_sentences, 48, 12)[1])
+
+
+def test_a_pasted_passage_goes_whole(spark, as_if_large):
+    sentence, line = f"{prose('b', 25)}. ", f"{prose('d', 14)}\n"
+    passage = f"{prose('a', 7)}. {sentence}{prose('c', 6)}!\n{line}{prose('e', 4)}. {prose('f', 6)}"
+    choppy = " ".join(f"{prose(f'g{n}', 3)} éléphant." for n in range(100))
+    texts = {
+        1: (f"{prose(1, 40)} one {passage} first {prose(-1, 40)}", None),
+        2: (f"{prose(2, 40)} two {passage} second", f"{prose(2, 40)} two second"),
+        3: (passage, ""),
+        4: (f"{prose(4, 40)} four {passage}\nNext line", f"{prose(4, 40)} four \nNext line"),
+        5: (f"{prose(5, 10)}. {sentence}{prose('c', 4)} x", f"{prose(5, 10)}. {prose('c', 4)} x"),
+        6: (f"{prose(6, 40)} six {choppy}", None),
+        7: (f"{prose(7, 200)} seven {choppy}", f"{prose(7, 200)} seven "),
+        8: (f"{prose(8, 70)} eight {prose('h', 48)} early {prose(-8, 70)}", None),
+        9: (f"{prose(9, 33)} nine {prose('h', 48)} late", f"{prose(9, 33)} nine late"),
+    }
+    rows = [(key, text) for key, (text, _) in texts.items()] * 2
+    left = {key: text if kept is None else kept for key, (text, kept) in texts.items()}
+    expected = Counter((key, left[key]) for key, _ in rows) + by_brute_force(odd_rows())
+    docs = documents(spark, rows + odd_rows())
+    found = remove_repeated_paragraphs(docs, margin_bytes=512).collect()
+    assert Counter((row.doc_id, row.text) for row in found) == expected
+    for row in found:
+        assert all(one.end <= other.start for one, other in pairwise(row.removed))
+
+
+@pytest.mark.parametrize("rows, margin_bytes", [([], 0), ([], 512), ([(1, None)], 0)])
+def test_nothing_to_remove(spark, rows, margin_bytes):
+    cleaned = remove_repeated_paragraphs(documents(spark, rows), margin_bytes=margin_bytes)
     assert list(map(tuple, cleaned.collect())) == [(1, "", [])] * len(rows)
