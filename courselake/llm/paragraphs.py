@@ -51,7 +51,8 @@ def remove_repeated_paragraphs(
     that stand beside the cluster's first too, if they fill a shingle and that is in another row.
     A pasted passage then goes whole, with its short sentences, line breaks and cut-off ends. So
     that none of ``passage_words`` words is overlooked, a stretch of that length without a whole
-    sentence offers a phrase of ``min_words`` words instead, which must recur exactly.
+    sentence offers a phrase of ``min_words`` words instead, which must recur exactly. It goes
+    from every place in later rows, and stays in the row that has it first.
 
     Returns ``doc_id``, the remaining ``text`` and ``removed``: an array of byte spans (``start``,
     exclusive ``end``) with ``kept_in``, the document that keeps the cluster's first. Null text
@@ -71,7 +72,8 @@ def remove_repeated_paragraphs(
         sign = partial(_sign_passages, shingle_words, min_words, stretch_words, bands, rows)
         signed = stored(texts.mapInArrow(sign, _PASSAGES))
         members = colliding_units(signed.dropna(subset="keys"), bands, tile_units)
-        passages = _possible_repeats(signed.drop("keys"), members)
+        passages = signed.withColumn("is_phrase", F.isnull("keys")).drop("keys")
+        passages = _possible_repeats(passages, members)
         sets = _shingle_sets(texts, passages, members, shingle_words)
         clusters = cluster_units(members, sets, threshold, tile_units)
         placed = lookup_join(passages, clusters, ["unit"])
@@ -217,7 +219,9 @@ def _repeats(passages: DataFrame) -> DataFrame:
 def _all_but_firsts(passages: DataFrame) -> DataFrame:
     place = F.struct(*_ROW, "start", "end")
     firsts = passages.groupBy("cluster").agg(F.min(place).alias("first"))
-    later = lookup_join(passages, firsts, ["cluster"], "inner").where(place != F.col("first"))
+    is_own_phrase = F.col("is_phrase") & (F.col("row_key") == F.col("first.row_key"))
+    stays = (place == F.col("first")) | is_own_phrase
+    later = lookup_join(passages, firsts, ["cluster"], "inner").where(~stays)
     return later.select(*_ROW, "paragraph", "start", "end", "first")
 
 

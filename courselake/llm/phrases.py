@@ -29,7 +29,7 @@ def stand_in_phrases(
     """The place and hash of one phrase from each stretch that encloses none of ``sentences``.
 
     It is the stretch's phrase of the lowest hash. Words end at white space and are compared byte
-    by byte. A phrase that a text yields several times is returned at its first place.
+    by byte. Where a phrase overlaps itself, as in a chant, the whole run is one place.
     """
     data, offsets = spaced_bytes(texts)
     starts, ends = arrays.true_spans(data > ord(" "))
@@ -48,7 +48,9 @@ def stand_in_phrases(
     for step in np.array_split(bare, len(bare) // _STRETCHES_PER_STEP + 1):
         is_chosen[step + phrases[step[:, None] + within].argmin(axis=1)] = True
     chosen = np.flatnonzero(is_chosen)
-    chosen = chosen[np.lexsort((phrases[chosen], rows[chosen]))]
-    chosen = np.sort(chosen[arrays.runs(rows[chosen], phrases[chosen])[0]])
-    origins, last = offsets[rows[chosen]], chosen + phrase_words - 1
+    chosen = chosen[np.argsort(phrases[chosen], kind="stable")]
+    gaps = np.cumsum(np.diff(chosen, prepend=0) >= phrase_words)
+    heads, counts = arrays.runs(phrases[chosen], gaps)
+    chosen, last = chosen[heads], chosen[heads + counts - 1] + phrase_words - 1
+    origins = offsets[rows[chosen]]
     return Spans(rows[chosen], starts[chosen] - origins, ends[last] - origins), phrases[chosen]

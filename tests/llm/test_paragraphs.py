@@ -108,7 +108,7 @@ def test_copies_of_a_stretch_yield_the_same_phrase():
     for row, start, end in zip(*phrases):
         found[row].append(texts[row].encode()[start:end])
     assert all(set(found[n]) & set(found[n + 1]) for n in range(0, 200, 2))
-    assert found[200:] == [[], [], [b" ".join([b"again"] * 12)]]
+    assert found[200:] == [[], [], [b" ".join([b"again"] * (5000 - 48 + 12))]]
     assert not len(stand_in_phrases(pa.array([""]), no_sentences, 48, 12)[1])
 
 
@@ -137,6 +137,22 @@ def test_a_pasted_passage_goes_whole(spark, as_if_large):
         assert all(one.end <= other.start for one, other in pairwise(row.removed))
 
 
+def test_every_paste_of_a_passage_goes(spark):
+    passage, chant = prose("pasted", 55), "again and " * 200
+
+    def around(key, middle):
+        return middle.join(f"a{key}x{n} {prose(f'{key} {n}', 60)} b{key}x{n} " for n in range(4))
+
+    firsts = [(1, around(1, f"{passage} ")), (3, around(3, chant))]
+    rows = [*firsts, (2, around(2, f"{passage} ")), (4, around(4, chant))]
+    cleaned = remove_repeated_paragraphs(documents(spark, rows), margin_bytes=512)
+    left = dict(values(cleaned, "doc_id", "text"))
+    assert [(key, left[key]) for key, _ in firsts] == firsts
+    assert left[2] == around(2, "")
+    assert "again and " * 24 not in left[4]
+    assert re.sub(r"\b(again|and) ", "", left[4]).split() == around(4, "").split()
+
+
 @pytest.mark.parametrize("rows, margin_bytes", [([], 0), ([], 512), ([(1, None)], 0)])
 def test_nothing_to_remove(spark, rows, margin_bytes):
     cleaned = remove_repeated_paragraphs(documents(spark, rows), margin_bytes=margin_bytes)
