@@ -26,6 +26,7 @@ _STEM_BYTES = range(4, 9)
 _FILTER_BITS = 18
 _PRIOR_WORDS = 50
 _RATE_WORDS = 100
+_RATE_STEP = 2**-10
 _CHI_SQUARE_AT_ONE_PERCENT = 6.63
 _SMALLEST_GAP = 1e-3
 
@@ -140,7 +141,7 @@ def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _rates(texts: pa.Array, features: np.ndarray) -> _Rates:
-    """The damped rate per hundred words of each feature. Very short texts count as longer."""
+    """The :func:`_damped_rate` of each feature in each text."""
     words, cells = split_words(texts), []
     may_count = np.zeros(2**_FILTER_BITS, bool)
     may_count[features >> 64 - _FILTER_BITS] = True
@@ -150,42 +151,55 @@ def _rates(texts: pa.Array, features: np.ndarray) -> _Rates:
         cells.append(rows[likely[found]] * len(features) + columns)
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, max(len(features), 1))
-    rates = counts * _RATE_WORDS / (np.diff(words.offsets)[rows] + _PRIOR_WORDS)
-    return _Rates(len(texts), rows, columns, np.log1p(rates))
+    return _Rates(len(texts), rows, columns, _damped_rate(words, rows, counts))
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many texts of a chunk hold each feature, and how many of those are toxic."""
+def _damped_rate(words: Words, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Counts per hundred words of their row, on a log scale. Very short texts count as longer."""
+    return np.log1p(counts * _RATE_WORDS / (np.diff(words.offsets)[rows] + _PRIOR_WORDS))
+
+
+def _sum_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's rate summed over all texts of a chunk, and over the toxic ones.
+
+    Rates are whole numbers of ``_RATE_STEP``, so that their sums do not depend on the partitions.
+    """
     for chunk in in_chunks(batches):
-        is_toxic = numbers(chunk["grade"]) > 0
-        for rows, hashes in _occurrences(split_words(chunk["text"])):
+        words, is_toxic = split_words(chunk["text"]), numbers(chunk["grade"]) > 0
+        for rows, hashes in _occurrences(words):
             features, codes = np.unique(hashes, return_inverse=True)
             cells = np.sort(codes * len(chunk) + rows)
-            codes, rows = np.divmod(cells[arrays.runs(cells)[0]], len(chunk))
+            starts, counts = arrays.runs(cells)
+            codes, rows = np.divmod(cells[starts], len(chunk))
+            rates = np.rint(_damped_rate(words, rows, counts) / _RATE_STEP)
             yield pa.record_batch(
                 {
                     "feature": features.view(np.int64),
-                    "holders": np.bincount(codes, minlength=len(features)),
-                    "toxic": np.bincount(codes[is_toxic[rows]], minlength=len(features)),
+                    "total": np.bincount(codes, rates).astype(np.int64),
+                    "toxic": np.bincount(codes, rates * is_toxic[rows]).astype(np.int64),
                 }
             )
 
 
 def _telling_features(examples: DataFrame, count: int) -> np.ndarray:
-    """The features that lean most clearly towards toxic texts, by the likelihood-ratio test."""
+    """The features that lean most clearly towards toxic texts, by the likelihood-ratio statistic.
+
+    A text counts by the feature's rate in it. Mere presence would hide a stem that long harmless
+    texts hold now and then.
+    """
     usual = examples.agg(F.avg((F.col("grade") > 0).cast("double"))).first()[0]
     if usual in (None, 0, 1):
         return np.zeros(0, np.uint64)
-    holders, toxic = F.sum("holders"), F.sum("toxic")
+    total, toxic = F.sum("total") * _RATE_STEP, F.sum("toxic") * _RATE_STEP
 
     def surprise(seen: Column, share: float) -> Column:
-        return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / (holders * share))
+        return F.when(seen > 0, 2 * seen * F.log(seen / (total * share))).otherwise(0)
 
-    evidence = surprise(toxic, usual) + surprise(holders - toxic, 1 - usual)
+    evidence = surprise(toxic, usual) + surprise(total - toxic, 1 - usual)
     best = (
-        examples.mapInArrow(_count_holders, "feature long, holders long, toxic long")
+        examples.mapInArrow(_sum_rates, "feature long, total long, toxic long")
         .groupBy("feature")
-        .agg(F.when(toxic > holders * usual, evidence).alias("evidence"))
+        .agg(F.when(toxic > total * usual, evidence).alias("evidence"))
         .where(F.col("evidence") > _CHI_SQUARE_AT_ONE_PERCENT)
         .orderBy(F.desc("evidence"), "feature")
         .limit(count)

@@ -69,6 +69,19 @@ def test_labels_that_no_feature_explains(spark):
     assert values(model.score(docs), "toxic_probability") == [pytest.approx(0.25, abs=0.01)] * 4
 
 
+def test_a_stem_is_learned_although_every_long_harmless_text_holds_it(spark):
+    def text(key):
+        words = made_up_words(key, 1500 if key % 4 else 60)
+        for place in range(1 if key % 4 else 5):
+            words[place] = "grumxvilz" + words[place]
+        return " ".join(words)
+
+    docs = documents(spark, [(key, text(key)) for key in range(160)])
+    model = train_severity(docs, labels(spark, [(key, int(key % 4 == 0)) for key in range(80)]))
+    verdicts = dict(values(model.score(docs.where("doc_id >= 80")), "doc_id", "toxic"))
+    assert verdicts == {key: key % 4 == 0 for key in range(80, 160)}
+
+
 def test_toxicity_of_held_out_sample_documents(spark, sample_dir):
     docs, flags = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = train_severity(docs, flags.where("doc_id % 4 != 0"), "toxic", top_grade_levels=3)
