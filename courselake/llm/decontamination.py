@@ -5,6 +5,10 @@ Computing Edit Distance in the Low Distance Regime" (2016), turns few edits into
 coordinates. Each repetition walks anew and samples some coordinates as a hash key. An item-sized
 window that shares a key with an item is a candidate, and its exact edit distance decides.
 
+Walks rarely meet again after a run of inserted or deleted words. So a window is also a candidate
+for each item of which it holds as many word pairs as the allowed edits must leave intact. That
+count misses no passage, wherever its edits lie.
+
 The benchmark goes to the documents in blocks of bounded size, so the corpus is never shuffled to
 be searched. Words are compared without their case and punctuation.
 """
@@ -43,9 +47,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     exclusive ``end_word`` of the closest passage; of several, the one that ends first. Options:
 
     * ``max_edit_share`` (0.25): the words that may be inserted, deleted or replaced, as a share
-      of the item's. No passage with more edits is reported.
-    * ``recall`` (0.99): the chance to find a passage with that many edits. Verbatim ones are
-      always found.
+      of the item's. Every item within that many edits is reported, and none beyond.
+    * ``recall`` (0.99): the chance that the walks alone find a passage with that many scattered
+      edits. Counting word pairs finds the others, so this does not change the result.
     * ``min_words`` (8): shorter items, and null ones, are too common to prove anything.
     * ``block_bytes`` (1 MiB): how much of the benchmark one pass over the corpus looks for.
 
@@ -148,12 +152,22 @@ def _allowed_edits(words: int, share: float) -> int:
     return int(words * share + 1e-9)
 
 
+def _intact_grams(size: int, share: float) -> tuple[int, int]:
+    """The words to a gram, and how many grams of ``size`` words the allowed edits must leave.
+
+    Grams are pairs of words, or single words where the edits could break every pair.
+    """
+    edits = _allowed_edits(size, share)
+    return (2, size - 1 - 2 * edits) if size - 1 > 2 * edits else (1, size - edits)
+
+
 def _index_items(items: pa.Table, share: float, recall: float, min_words: int) -> dict:
     """The hash tables for a block of items.
 
     A long item is hashed in equal parts, of which one has no more than its share of the edits.
     ``pair_sizes`` has, for the hash of two neighbouring words, a bit for each size of part that
     holds them, and ``fewest_pairs`` the least number of different pairs in a part of each size.
+    ``grams`` has the hash of each gram plus the size of its part, once for each of ``gram_items``.
     """
     words = split_words(items["text"].combine_chunks())
     lengths = np.diff(words.offsets)
@@ -166,12 +180,18 @@ def _index_items(items: pa.Table, share: float, recall: float, min_words: int) -
     pairs = arrays.hash_grams(words.hashes, 2)
     pair_sizes = np.zeros(4 << len(pairs).bit_length(), np.uint64)
     keys, fewest_pairs = np.zeros((len(sizes), repetitions), np.uint64), {}
+    held = [np.zeros((0, 2), np.uint64)]
     for size in np.unique(sizes).tolist():
         places = (words.offsets[item] + skipped)[sizes == size, None] + np.arange(size)
         keys[sizes == size] = sampled_embeddings(words.hashes[places], repetitions).T
         own_pairs = pairs[places[:, :-1]] & len(pair_sizes) - 1
         pair_sizes[own_pairs] |= 1 << size
         fewest_pairs[size] = int(_count_different(own_pairs + 1).min())
+        width, _ = _intact_grams(size, share)
+        own = pairs[places[:, :-1]] if width == 2 else arrays.hash_grams(words.hashes[places], 1)
+        holders = np.repeat(item[sizes == size], own.shape[1]).astype(np.uint64)
+        held.append(np.column_stack([own.ravel() + size, holders]))
+    grams, gram_items = np.unique(np.concatenate(held), axis=0).T.copy()
     order = np.argsort(keys, axis=None)
     return {
         "item_ids": items["item_id"].combine_chunks(),
@@ -181,6 +201,8 @@ def _index_items(items: pa.Table, share: float, recall: float, min_words: int) -
         "pair_sizes": pair_sizes,
         "keys": keys.ravel()[order],
         "key_items": item[order // repetitions].astype(np.int32),
+        "grams": grams,
+        "gram_items": gram_items.astype(np.int32),
         "repetitions": repetitions,
         "share": share,
     }
@@ -242,7 +264,7 @@ def _in_steps(values: np.ndarray, step: int) -> Iterator[np.ndarray]:
 
 
 def _candidates(index: dict, words: Words) -> np.ndarray:
-    """The windows that share a key with an item, as sorted ``item * words + start``."""
+    """Where a key or enough grams are shared with an item, as sorted ``item * words + start``."""
     found, total = [np.zeros(0, np.int64)], len(words.hashes)
     step = _WALKS_PER_STEP // index["repetitions"] + 1
     for size, possible in _possible_windows(index, words):
@@ -251,13 +273,34 @@ def _candidates(index: dict, words: Words) -> np.ndarray:
             text_ends = words.offsets[arrays.owner_of(words.offsets, starts) + 1]
             windows = words.hashes.take(places, mode="clip") * (places < text_ends[:, None])
             keys = sampled_embeddings(windows, index["repetitions"]).ravel()
-            hits, entries = arrays.find_sorted(index["keys"], keys)
-            counts = np.searchsorted(index["keys"], keys[hits], "right") - entries
-            items = index["key_items"][arrays.ranges(entries, counts)].astype(np.int64)
-            found.append(np.unique(items * total + np.repeat(starts[hits % len(starts)], counts)))
+            hits, items = _holders(index["keys"], index["key_items"], keys)
+            found.append(np.unique(items * total + starts[hits % len(starts)]))
+            found.append(_sharing_grams(index, words, size, starts))
     return np.unique(np.concatenate(found))
 
 
+def _sharing_grams(index: dict, words: Words, size: int, starts: np.ndarray) -> np.ndarray:
+    """Where in these windows enough grams of one item follow, as ``item * words + place``."""
+    (width, needed), total = _intact_grams(size, index["share"]), len(words.hashes)
+    lows, highs = arrays.merge_spans(starts, np.minimum(starts + size, total))
+    places = arrays.ranges(lows, highs - lows)
+    grams = arrays.hash_grams(words.hashes[places], width) + size
+    hits, items = _holders(index["grams"], index["gram_items"], grams)
+    shared = np.sort(items * total + places[hits])
+    lasts = shared[needed - 1 :]
+    firsts = shared[: len(lasts)]
+    return firsts[lasts - firsts <= size - width]
+
+
+def _holders(
+    known: np.ndarray, items: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The place in ``wanted`` and the item of every match with the sorted hashes ``known``."""
+    hits, entries = arrays.find_sorted(known, wanted)
+    counts = np.searchsorted(known, wanted[hits], "right") - entries
+    return np.repeat(hits, counts), items[arrays.ranges(entries, counts)].astype(np.int64)
+
+
 def _verified(index: dict, words: Words, candidates: np.ndarray) -> Iterator[tuple[int, ...]]:
     """The row, item, item length, edits, end and start of each match around the candidates."""
     items, places = np.divmod(candidates, max(len(words.hashes), 1))

@@ -1,5 +1,7 @@
 """Finding benchmark items, against a plain edit distance."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -58,6 +60,30 @@ def test_edited_items_are_found_at_the_target_recall(spark, block_bytes):
     assert len(found) >= 0.99 * len(expected)
 
 
+@pytest.mark.parametrize("share, sizes", [(0.25, (8, 9, 20, 48, 63, 64, 150)), (0.49, (8, 9))])
+def test_every_item_with_a_run_of_edits_is_found(spark, share, sizes):
+    items = [prose(f"item {size}", size) for size in sizes]
+    rows, expected = [], set()
+    # Made-up items, deliberately cut, padded or garbled up to the allowed edits and one beyond.
+    for number, item in enumerate(map(str.split, items)):
+        allowed = int(share * len(item))
+        for run in (allowed, allowed + 1):
+            passages = [item[:at] + item[at + run :] for at in (0, 2, run, len(item) - run)]
+            passages.append(item[:3] + ["x"] * run + item[3:])
+            passages.append(["x" if n % 2 and n < 2 * run else word for n, word in enumerate(item)])
+            for passage, around in product(passages, (0, 30)):
+                key = len(rows)
+                rows.append((key, " ".join([prose(key, around), *passage, prose(-key, around)])))
+                if (edits := fewest_edits(item, rows[-1][1].split())) <= allowed:
+                    expected.add((key, number, edits))
+    docs, items = documents(spark, rows), benchmark(spark, list(enumerate(items)))
+    found = find_contamination(docs, items, max_edit_share=share)
+    found = set(values(found, "doc_id", "item_id", "edits"))
+    assert len(found) == len(expected) and found == expected
+    kept = drop_contaminated(docs, items, max_edit_share=share)
+    assert set(values(kept, "doc_id")) == set(dict(rows)) - {key for key, _, _ in expected}
+
+
 def test_odd_rows_and_items(spark):
     item = prose("item", 30)
     items = benchmark(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "ba")])
