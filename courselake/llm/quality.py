@@ -6,7 +6,9 @@ this unbiased risk, kept non-negative as in Kiryo et al., "Positive-Unlabeled Le
 Non-Negative Risk Estimator" (2017). The features describe the shape of a text, not its language.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ _PRIOR_BYTES, _PRIOR_WORDS = 60, 10
 _SMALLEST_SPREAD = 0.02
 _WEIGHT_DECAY = 0.002
 _DOUBTFUL_SHARE = 0.1
+_RATE = 0.05
+_SETTLED_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -63,9 +67,10 @@ def describe_texts(docs: DataFrame) -> DataFrame:
 def train_quality(described: DataFrame, trusted: DataFrame, max_rows: int = 50_000) -> QualityModel:
     """Learn from all ``described`` rows, of which those with a ``doc_id`` in ``trusted`` are good.
 
-    The weights are fitted on at most ``max_rows`` trusted and as many unlabelled rows. The scales
-    of the features and the share of good documents come from all rows. Null and repeated ids in
-    ``trusted`` change nothing. Without any trusted document every score is one half.
+    The risk on the corpus, the scales of the features and the share of good documents come from
+    all rows; beyond ``max_rows``, a sample only says where the search starts. The risk on trusted
+    text comes from at most ``max_rows`` trusted rows. Null and repeated ids in ``trusted`` change
+    nothing. Without any trusted document every score is one half.
     """
     positives = stored(described.join(trusted.select("doc_id"), "doc_id", "semi"))
     if positives.isEmpty():
@@ -74,17 +79,22 @@ def train_quality(described: DataFrame, trusted: DataFrame, max_rows: int = 50_0
     centre, scale = np.array(moments.first()).round(9)
     scale = np.maximum(scale, _SMALLEST_SPREAD)
 
-    def sample(rows: DataFrame) -> np.ndarray:
-        table = bounded_sample(rows, "doc_id", max_rows).toArrow()
+    def scaled(table: pa.Table | pa.RecordBatch) -> np.ndarray:
         values = np.column_stack([numbers(table[name]) for name in FEATURES])
         return np.column_stack([(values - centre) / scale, np.ones(len(values))])
 
+    def sample(rows: DataFrame) -> np.ndarray:
+        return scaled(bounded_sample(rows, "doc_id", max_rows).toArrow())
+
     def fit(prior: float) -> list[float]:
         point = minimise_risk(good, mixed, prior)
+        if is_sampled:
+            point = _settle(good, partial(_expand_loss, described, scaled), prior, point)
         weights = point[:-1] / scale
         return [*weights.tolist(), float(point[-1] - weights @ centre)]
 
     good, mixed = sample(positives), sample(described)
+    is_sampled = len(mixed) < described.count()
     # The order of the documents hardly depends on the prior, so any will do for estimating it.
     prior = _estimate_prior(_margin(fit(0.5)), positives, described)
     *weights, bias = fit(prior)
@@ -96,18 +106,70 @@ def minimise_risk(good: np.ndarray, mixed: np.ndarray, prior: float) -> np.ndarr
 
     Where the risk on bad text turns negative the model has overfitted, and a step goes back up.
     """
+
+    def mixed_loss(point: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = mixed @ point
+        return np.logaddexp(0, margins).mean(), sigmoid(margins) @ mixed / len(mixed)
+
+    return _descend_risk(good, mixed_loss, prior, np.zeros(good.shape[1]), _RATE)
+
+
+def _descend_risk(
+    good: np.ndarray, mixed_loss: Callable, prior: float, start: np.ndarray, rate: float
+) -> np.ndarray:
+    """``mixed_loss`` gives the mean loss of calling all unlabelled rows bad, and its gradient."""
     typical = good.mean(axis=0)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        on_good, on_mixed = good @ point, mixed @ point
+        on_good, (loss, slope) = good @ point, mixed_loss(point)
         accepted = prior * sigmoid(on_good) @ good / len(good)
-        by_negatives = sigmoid(on_mixed) @ mixed / len(mixed) - accepted
-        if np.logaddexp(0, on_mixed).mean() < prior * np.logaddexp(0, on_good).mean():
+        by_negatives = slope - accepted
+        if loss < prior * np.logaddexp(0, on_good).mean():
             return -by_negatives
         decay = _WEIGHT_DECAY * np.append(point[:-1], 0)
         return accepted - prior * typical + by_negatives + decay
 
-    return descend(gradient, np.zeros(good.shape[1]), steps=250, rate=0.05)
+    return descend(gradient, start, steps=250, rate=rate)
+
+
+def _settle(good: np.ndarray, expand: Callable, prior: float, point: np.ndarray) -> np.ndarray:
+    """Descend on the corpus loss as expanded around ``point``, anew until the point stays.
+
+    As in Newton's method, this takes a few passes over the corpus instead of one for every step.
+    """
+    rate = _RATE
+    while True:
+        rate /= 2
+        start, point = point, _descend_risk(good, expand(point), prior, point, rate)
+        if np.abs(point - start).max() < _SETTLED_STEP:
+            return point
+
+
+def _expand_loss(described: DataFrame, scaled: Callable, origin: np.ndarray) -> Callable:
+    """The mean loss of all rows and its gradient: exact at ``origin``, to second order near it."""
+    size = len(origin)
+    cells = 2 + size + size**2
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(cells)
+        for rows in map(scaled, batches):
+            margins = rows @ origin
+            scores, loss = sigmoid(margins), np.logaddexp(0, margins).sum()
+            curvature = rows.T * (scores * (1 - scores)) @ rows
+            sums += np.concatenate([[len(rows), loss], scores @ rows, curvature.ravel()])
+        yield pa.record_batch({"sums": [sums]})
+
+    totals = ", ".join(f"sum(sums[{cell}])" for cell in range(cells))
+    per_task = described.select(*FEATURES).mapInArrow(add_up, "sums array<double>")
+    count, *sums = per_task.selectExpr(f"array({totals})").first()[0]
+    means = (np.array(sums) / count).round(9)
+    loss, slope, curvature = means[0], means[1 : size + 1], means[size + 1 :].reshape(size, size)
+
+    def nearby(point: np.ndarray) -> tuple[float, np.ndarray]:
+        bend = curvature @ (point - origin)
+        return loss + (slope + bend / 2) @ (point - origin), slope + bend
+
+    return nearby
 
 
 def _estimate_prior(margin: Column, positives: DataFrame, described: DataFrame) -> float:

@@ -126,6 +126,14 @@ def test_quality_and_its_prior_are_learned_without_negatives(spark):
     assert fmean((dict(scores)[key] >= 0.5) == (key % 10 >= 3) for key in range(600, 900)) > 0.98
 
 
+def test_every_unlabelled_row_counts_in_the_fit(spark):
+    described = describe_texts(documents(spark, [(key, web_text(key)) for key in range(1500)]))
+    trusted = described.where("doc_id < 140 AND doc_id % 10 >= 3")
+    in_memory, summed = (train_quality(described, trusted, max_rows) for max_rows in (1500, 100))
+    expected = dict(values(in_memory.score(described)))
+    assert max(abs(score - expected[key]) for key, score in values(summed.score(described))) < 0.02
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "One text."), (2, None)]])
 def test_quality_without_trusted_documents(spark, rows):
     described = describe_texts(documents(spark, rows))
