@@ -19,20 +19,21 @@ _ROW = ["doc_id", "row_key"]
 
 
 def widen_repeats(
-    repeats: DataFrame, texts: DataFrame, margin_bytes: int, min_words: int
+    repeats: DataFrame, texts: DataFrame, margin_bytes: int, min_words: int, is_fixed: Column
 ) -> DataFrame:
     """Move each repeat's ``start`` and ``end`` over the words that it shares with its ``first``.
 
     ``repeats`` has the fields of a place, and the place ``first``. ``texts`` has each row's
     ``text`` as bytes. A side moves by ``margin_bytes`` at most, and only over ``min_words`` or
     more, as fewer agree by chance. A repeat of its own row stays as it is, so that it never grows
-    into its first. The repeats that are returned do not overlap.
+    into its first. One for which ``is_fixed`` holds stays too, and others grow across it. The
+    repeats that are returned do not overlap.
     """
-    in_row = Window.partitionBy(*_ROW).orderBy("start", "end")
+    in_row = Window.partitionBy(*_ROW, is_fixed).orderBy("start", "end")
     follows_one = F.lag("end", 1, 0).over(in_row) == F.col("start")
     precedes_one = F.lead("start", 1, -1).over(in_row) == F.col("end")
     may_grow = ~(follows_one & precedes_one) & (F.col("first.row_key") != F.col("row_key"))
-    judged = stored(repeats.distinct().withColumn("may_grow", may_grow))
+    judged = stored(repeats.distinct().withColumn("may_grow", may_grow & ~is_fixed))
 
     growing = judged.where("may_grow").withColumn("place", F.struct(*_ROW, "start", "end"))
     places = growing.select(F.inline(F.array("place", "first")))

@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from courselake.sources.scratch import materialize_result
 _ROW = ["doc_id", "row_key"]
 _PASSAGES = (
     "doc_id long, row_key long, start int, end int, paragraph int, is_paragraph boolean, "
-    "unit long, keys binary"
+    "is_short boolean, has_break boolean, unit long, keys binary"
 )
 
 
@@ -40,19 +41,23 @@ def remove_repeated_paragraphs(
     tile_units: int = 512,
     margin_bytes: int = 0,
     passage_words: int = 48,
+    every_line: bool = False,
 ) -> DataFrame:
     """Keep only the first of each cluster of similar paragraphs, by id and then by position.
 
     Two are linked if the exact Jaccard similarity of their shingles reaches ``threshold``. The
     bands find such a pair with the chance ``recall`` at the threshold, and an exact repeat always.
-    Paragraphs and sentences of under ``min_words`` words recur by chance and are left alone.
+    Paragraphs are compared if they fill a shingle. With ``every_line`` shorter ones are too, by
+    equality, and only those without a word stay. Sentences of under ``min_words`` words recur by
+    chance and are not cut out of their paragraphs.
 
     With ``margin_bytes``, a removal also takes the words within that many bytes on either side
     that stand beside the cluster's first too, if they fill a shingle and that is in another row.
     A pasted passage then goes whole, with its short sentences, line breaks and cut-off ends. So
     that none of ``passage_words`` words is overlooked, a stretch of that length without a whole
     sentence offers a phrase of ``min_words`` words instead, which must recur exactly. It goes
-    from every place in later rows, and stays in the row that has it first.
+    from every place in later rows, and stays in the row that has it first. A paragraph of under
+    ``min_words`` words is no sign of a pasted passage, and goes without its margins.
 
     Returns ``doc_id``, the remaining ``text`` and ``removed``: an array of byte spans (``start``,
     exclusive ``end``) with ``kept_in``, the document that keeps the cluster's first. Null text
@@ -69,10 +74,12 @@ def remove_repeated_paragraphs(
     texts = texts.select("doc_id", row_key(texts).alias("row_key"), F.col("text").cast("binary"))
 
     def find_repeats() -> DataFrame:
-        sign = partial(_sign_passages, shingle_words, min_words, stretch_words, bands, rows)
+        sizes = shingle_words, 1 if every_line else shingle_words, min_words, stretch_words
+        sign = partial(_sign_passages, *sizes, bands, rows)
         signed = stored(texts.mapInArrow(sign, _PASSAGES))
         members = colliding_units(signed.dropna(subset="keys"), bands, tile_units)
-        passages = signed.withColumn("is_phrase", F.isnull("keys")).drop("keys")
+        is_phrase = F.isnull("keys") & ~F.col("is_paragraph")
+        passages = signed.withColumn("is_phrase", is_phrase).drop("keys")
         passages = _possible_repeats(passages, members)
         sets = _shingle_sets(texts, passages, members, shingle_words)
         clusters = cluster_units(members, sets, threshold, tile_units)
@@ -82,7 +89,9 @@ def remove_repeated_paragraphs(
     def find_removals() -> DataFrame:
         repeats = materialize_result(docs.sparkSession, find_repeats)
         if margin_bytes > 0:
-            repeats = widen_repeats(repeats, texts, margin_bytes, shingle_words)
+            repeats = widen_repeats(repeats, texts, margin_bytes, shingle_words, F.col("is_short"))
+            # A pasted passage that ends with a short paragraph leaves the line break after it.
+            repeats = repeats.where("NOT (is_short AND has_break AND end - start = 1)")
         span = F.struct("start", "end", F.col("first.doc_id").alias("kept_in"))
         return repeats.groupBy(*_ROW).agg(F.sort_array(F.collect_set(span)).alias("removed"))
 
@@ -95,6 +104,7 @@ def remove_repeated_paragraphs(
 
 def _sign_passages(
     shingle_words: int,
+    line_words: int,
     min_words: int,
     stretch_words: int | None,
     bands: int,
@@ -104,6 +114,7 @@ def _sign_passages(
     """The paragraphs and sentences that are long enough, with their content hash and band keys.
 
     Those of a paragraph are shifted by one, or it would collide with its own longest sentence.
+    A paragraph too short for a shingle is hashed whole and has no band keys.
     With ``stretch_words``, the phrases that stand in for sentences follow, without band keys.
     """
     for chunk in in_chunks(batches):
@@ -112,15 +123,23 @@ def _sign_passages(
         words = split_words(binary_column(data, cuts).view(pa.string()))
         line, each = arrays.owners(line_offsets), np.arange(len(cuts) - 1)
         first, after = np.append(line_offsets[:-1], each), np.append(line_offsets[1:], each + 1)
-        chosen = np.flatnonzero(words.offsets[after] - words.offsets[first] >= min_words)
-        first, after, is_paragraph = first[chosen], after[chosen], chosen < len(line_offsets) - 1
+        is_paragraph = np.arange(len(first)) < len(line_offsets) - 1
+        counts = words.offsets[after] - words.offsets[first]
+        chosen = counts >= np.where(is_paragraph, line_words, min_words)
+        first, after = first[chosen], after[chosen]
+        is_paragraph, counts = is_paragraph[chosen], counts[chosen]
 
         shingles = arrays.hash_grams(words.hashes, shingle_words)
-        low, high = words.offsets[first], words.offsets[after] - shingle_words + 1
+        low, is_whole = words.offsets[first], counts < shingle_words
+        high = low + np.maximum(counts - shingle_words + 1, 1)
+        loads = arrays.eight_bytes(words.hashes.view(np.uint8))
+        shingles[low[is_whole]] = arrays.hash_spans(loads, 8 * low[is_whole], 8 * counts[is_whole])
         sums = np.append(np.uint64(0), np.cumsum(shingles))
         keys = band_keys(shingles, low, high, bands, rows) + is_paragraph[:, None]
+        keys = binary_column(keys.ravel(), np.arange(len(keys) + 1) * 8 * bands)
         row = arrays.owner_of(offsets, cuts[first])
-        keeps_line_break = ~is_paragraph & (data[cuts[after] - 1] == ord("\n"))
+        has_break = data[cuts[after] - 1] == ord("\n")
+        keeps_line_break = ~is_paragraph & has_break
         spans = Spans(row, cuts[first] - offsets[row], cuts[after] - offsets[row])
         yield pa.record_batch(
             {
@@ -130,8 +149,10 @@ def _sign_passages(
                 "end": (spans.ends - keeps_line_break).astype(np.int32),
                 "paragraph": (cuts[line_offsets[line[first]]] - offsets[row]).astype(np.int32),
                 "is_paragraph": is_paragraph,
+                "is_short": counts < min_words,
+                "has_break": has_break,
                 "unit": arrays.mix(sums[high] - sums[low] + is_paragraph).view(np.int64),
-                "keys": binary_column(keys.ravel(), np.arange(len(row) + 1) * 8 * bands),
+                "keys": pc.if_else(is_whole, pa.scalar(None, pa.binary()), keys),
             }
         )
         if stretch_words:
@@ -153,6 +174,8 @@ def _phrase_rows(
             "end": phrases.ends.astype(np.int32),
             "paragraph": paragraphs.astype(np.int32),
             "is_paragraph": np.zeros(len(hashes), bool),
+            "is_short": np.zeros(len(hashes), bool),
+            "has_break": np.zeros(len(hashes), bool),
             "unit": hashes.view(np.int64),
             "keys": pa.nulls(len(hashes), pa.binary()),
         }
@@ -212,7 +235,9 @@ def _repeats(passages: DataFrame) -> DataFrame:
     """The passages to remove, each with the place of its cluster's ``first``. Sentences are judged
     within the paragraphs that stay, so that every cluster keeps its first."""
     paragraphs = stored(_all_but_firsts(passages.where("is_paragraph")))
-    sentences = passages.where("NOT is_paragraph").join(paragraphs, [*_ROW, "paragraph"], "anti")
+    # A phrase that starts in a short paragraph reaches beyond it, so it still has to be judged.
+    long = paragraphs.where("NOT is_short")
+    sentences = passages.where("NOT is_paragraph").join(long, [*_ROW, "paragraph"], "anti")
     return paragraphs.unionByName(_all_but_firsts(stored(sentences))).drop("paragraph")
 
 
@@ -222,7 +247,7 @@ def _all_but_firsts(passages: DataFrame) -> DataFrame:
     is_own_phrase = F.col("is_phrase") & (F.col("row_key") == F.col("first.row_key"))
     stays = (place == F.col("first")) | is_own_phrase
     later = lookup_join(passages, firsts, ["cluster"], "inner").where(~stays)
-    return later.select(*_ROW, "paragraph", "start", "end", "first")
+    return later.select(*_ROW, "paragraph", "start", "end", "first", "is_short", "has_break")
 
 
 def _piece(start: Column, end: Column) -> Column:

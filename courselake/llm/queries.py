@@ -65,7 +65,7 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the paragraphs and pasted passages that came before in like words."""
     documents = read_table(spark, data_dir, "documents")
-    cleaned = remove_repeated_paragraphs(documents, margin_bytes=512)
+    cleaned = remove_repeated_paragraphs(documents, margin_bytes=512, every_line=True)
     return cleaned.select("doc_id", *_removal_counts(), "removed", "text")
 
 

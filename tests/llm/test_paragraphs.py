@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from courselake.llm import queries
 from courselake.llm.arrays import mix
 from courselake.llm.minhash import band_keys, cluster_units, tune_bands
 from courselake.llm.paragraphs import remove_repeated_paragraphs
@@ -153,6 +154,25 @@ def test_every_paste_of_a_passage_goes(spark):
     assert re.sub(r"\b(again|and) ", "", left[4]).split() == around(4, "").split()
 
 
+def test_repeated_short_lines_go(spark, tmp_path):
+    lines = "".join(f"{prose(f'line {size}', size)}\n" for size in range(1, 12))
+    nine = prose("line 9", 9)
+    pasted = f"{prose('a', 6)}\nMenu\n{prose('b', 20)}\nTop\n{prose('c', 6)}"
+    texts = {
+        1: (f"{lines}Menu\nTop\nread more\n\n---\n", None),
+        2: (f"{prose(2, 30)}\n{lines.upper()}\n---\n", f"{prose(2, 30)}\n\n---\n"),
+        3: ("Read more!", ""),
+        4: (f"more read\nread\n{nine}. And more\n", None),
+        5: (f"{nine} too\nown line\nown line\n", "own line\n"),
+        6: (f"six {pasted} early", re.sub("Menu\n|Top\n", "", f"six {pasted} early")),
+        7: (f"seven {pasted} late", "seven late"),
+    }
+    docs = documents(spark, [(key, text) for key, (text, _) in texts.items()])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    left = dict(values(queries.repeated_paragraphs(spark, str(tmp_path)), "doc_id", "text"))
+    assert left == {key: text if kept is None else kept for key, (text, kept) in texts.items()}
+
+
 @pytest.mark.parametrize("rows, margin_bytes", [([], 0), ([], 512), ([(1, None)], 0)])
 def test_nothing_to_remove(spark, rows, margin_bytes):
     cleaned = remove_repeated_paragraphs(documents(spark, rows), margin_bytes=margin_bytes)
