@@ -5,13 +5,15 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from courselake.operators.html import Selector, find_elements
 from courselake.plans import layers
-from courselake.sources.catalogue import adopt_input
+from courselake.plans.quality import gate
+from courselake.sources.catalogue import adopt_input, read_input
 from courselake.sources.web import Reply
 from tests.awkward import course_page
-from tests.support import values, write_tables
+from tests.support import table, values, write_tables
 
 LINKS = [f"https://c/{number}" for number in range(300)]
 LONG_PAGE = course_page() + f"<!--{' ' * 100_000}-->"
@@ -67,3 +69,17 @@ def test_a_run_with_fresh_pages_holds_few_of_them(lake, long_pages_dir, peak_byt
     summary = layers.run_with_fresh_pages(lake, "1", lambda *_: Reply(200, html=LONG_PAGE))
     assert values(summary, "silver_rows") == [len(LINKS)]
     assert peak_bytes() < FEW_PAGES_BYTES
+
+
+def test_the_gate_holds_few_pages(spark, lake, long_pages_dir, peak_bytes):
+    lines = [
+        {"file_name": "a.csv", "line_no": number, "raw_line": f"1,Title,Summary,10,4.5,3,{link}"}
+        for number, link in enumerate(LINKS, 2)
+    ]
+    lake.bronze.table("accepted_lines").replace(table(spark, "landing_lines", *lines))
+    adopt_input(lake.bronze.table("courses"), long_pages_dir, "course_loads")
+    sources = table(spark, "course_sources", {"source_name": "tech", "category": "tech"})
+    pages = read_input(spark, long_pages_dir, "course_pages")
+    gate.judge_courses(lake, sources, pages, {"enrolled": F.col("enrollment") > 0})
+    assert lake.silver.table("gate_accepted").read().count() == len(LINKS)
+    assert peak_bytes() < FEW_PAGES_BYTES
