@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.html import Selector, find_elements
 from courselake.plans import layers
-from courselake.plans.quality import gate
+from courselake.plans.quality import audits, gate
 from courselake.sources.catalogue import adopt_input, read_input
 from courselake.sources.web import Reply
 from tests.awkward import course_page
@@ -83,3 +83,9 @@ def test_the_gate_holds_few_pages(spark, lake, long_pages_dir, peak_bytes):
     gate.judge_courses(lake, sources, pages, {"enrolled": F.col("enrollment") > 0})
     assert lake.silver.table("gate_accepted").read().count() == len(LINKS)
     assert peak_bytes() < FEW_PAGES_BYTES
+
+
+def test_reconciling_holds_few_pages(spark, long_pages_dir, peak_bytes):
+    loads, pages = (read_input(spark, long_pages_dir, n) for n in ("course_loads", "course_pages"))
+    assert values(audits.reconcile(loads, pages), "published") == [len(LINKS)]
+    assert peak_bytes() < FEW_PAGES_BYTES
