@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from courselake.operators.html import Selector, find_elements
 from courselake.plans import layers
 from courselake.plans.quality import audits, gate
+from courselake.plans.silver import build
 from courselake.sources.catalogue import adopt_input, read_input
 from courselake.sources.web import Reply
 from tests.awkward import course_page
@@ -89,3 +90,10 @@ def test_reconciling_holds_few_pages(spark, long_pages_dir, peak_bytes):
     loads, pages = (read_input(spark, long_pages_dir, n) for n in ("course_loads", "course_pages"))
     assert values(audits.reconcile(loads, pages), "published") == [len(LINKS)]
     assert peak_bytes() < FEW_PAGES_BYTES
+
+
+def test_building_silver_from_a_page_log_holds_few_pages(spark, lake, long_pages_dir, peak_bytes):
+    adopt_input(lake.bronze.table("courses"), long_pages_dir, "course_loads")
+    silver = build.build(lake, read_input(spark, long_pages_dir, "course_pages"))
+    assert values(silver, "link") == sorted(LINKS)
+    assert peak_bytes() < FEW_PAGES_BYTES
