@@ -157,3 +157,9 @@ def test_a_gated_run_is_sent_small_batches(lake, run_inputs, largest_batch_bytes
     verdict = layers.run_gated_layers(lake, *run_inputs, "1", rules, max_failed_share=0)
     assert values(verdict, "accepted", "gate_passed") == [(len(LINKS), True)]
     assert largest_batch_bytes() < SMALL_BATCH_BYTES
+
+
+def test_reconciling_is_sent_small_batches(spark, long_pages_dir, largest_batch_bytes):
+    loads, pages = (read_input(spark, long_pages_dir, n) for n in ("course_loads", "course_pages"))
+    assert values(audits.reconcile(loads, pages), "published") == [len(LINKS)]
+    assert largest_batch_bytes() < SMALL_BATCH_BYTES
