@@ -163,3 +163,9 @@ def test_reconciling_is_sent_small_batches(spark, long_pages_dir, largest_batch_
     loads, pages = (read_input(spark, long_pages_dir, n) for n in ("course_loads", "course_pages"))
     assert values(audits.reconcile(loads, pages), "published") == [len(LINKS)]
     assert largest_batch_bytes() < SMALL_BATCH_BYTES
+
+
+def test_a_run_of_all_layers_is_sent_small_batches(lake, run_inputs, largest_batch_bytes):
+    overview = layers.run_layers(lake, *run_inputs, "1")
+    assert values(overview, "bronze_rows", "silver_rows") == [(len(LINKS), len(LINKS))]
+    assert largest_batch_bytes() < SMALL_BATCH_BYTES
