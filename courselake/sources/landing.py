@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.dates import utc_from_micros
 from courselake.functions.text import file_extension
+from courselake.operators.arrow import map_small_batches
 from courselake.operators.sizing import measured
 from courselake.sources.files import Folder, file_stream_reader
 from courselake.sources.scratch import materialize
@@ -127,7 +128,7 @@ def _mark_headers(text: DataFrame) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = ""
-        for batch in filter(len, batches):
+        for batch in batches:
             started = batch["started"]
             before = pa.concat_arrays([pa.array([last], started.type), started[:-1]])
             is_header = pc.and_(pc.not_equal(started, before), pc.not_equal(started, ""))
@@ -138,7 +139,7 @@ def _mark_headers(text: DataFrame) -> DataFrame:
     started = F.when(starts_file, F.col("_path")).otherwise("").alias("started")
     lines = text.select(*FILE_COLUMNS, F.col("value").alias("raw_line"), started)
     schema = lines.drop("started").schema.toNullable().add("is_header", "boolean")
-    return lines.mapInArrow(mark, schema)
+    return map_small_batches(lines, "raw_line", mark, schema)
 
 
 def read_parquet_drops(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,23 @@ def any_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def largest_batch_bytes(spark, monkeypatch, tmp_path_factory):
+    """A function that gives the size of the largest Arrow batch that any task was sent."""
+    frame, folder = type(spark.range(0)), tmp_path_factory.mktemp("batches")
+    map_in_arrow = frame.mapInArrow
+
+    def noted(batch):
+        (folder / str(batch.nbytes)).touch()
+        return batch
+
+    def map_noted(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_noted)
+    return lambda: max(int(size.name) for size in folder.iterdir())
+
+
 @pytest.fixture
 def lake(spark):
     return Lake.temporary(spark)

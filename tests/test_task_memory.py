@@ -1,4 +1,4 @@
-"""Tasks hold few pages at a time, however many they are given. All pages are made up."""
+"""Tasks hold few pages or lines at a time, however many they are given. All are made up."""
 
 import tracemalloc
 from uuid import uuid4
@@ -57,23 +57,6 @@ def peak_bytes(spark, monkeypatch, tmp_path_factory):
     return lambda: max(int(peak.read_text()) for peak in folder.iterdir())
 
 
-@pytest.fixture
-def largest_batch_bytes(spark, monkeypatch, tmp_path_factory):
-    """A function that gives the size of the largest Arrow batch that any task was sent."""
-    frame, folder = type(spark.range(0)), tmp_path_factory.mktemp("batches")
-    map_in_arrow = frame.mapInArrow
-
-    def noted(batch):
-        (folder / str(batch.nbytes)).touch()
-        return batch
-
-    def map_noted(df, function, schema):
-        return map_in_arrow(df, lambda batches: function(map(noted, batches)), schema)
-
-    monkeypatch.setattr(frame, "mapInArrow", map_noted)
-    return lambda: max(int(size.name) for size in folder.iterdir())
-
-
 @pytest.fixture
 def run_inputs(spark, long_pages_dir, tmp_path_factory):
     """A landing folder that lists every link, its sources, and the log of the long pages."""
@@ -183,3 +166,23 @@ def test_reconciling_lets_go_of_the_long_tags_of_earlier_pages(spark, tmp_path,
     loads, pages = (read_input(spark, folder, n) for n in ("course_loads", "course_pages"))
     assert values(audits.reconcile(loads, pages), "published") == [len(LINKS)]
     assert peak_bytes() < FEW_PAGES_BYTES
+
+
+def test_long_landing_lines_are_sent_whole_in_small_batches(spark, tmp_path, largest_batch_bytes):
+    lines = ["header", *(f"{number},{'é' * 5_000}" for number in range(800))]
+    (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
+    headed = Landing(spark, str(tmp_path)).headed_lines(F.lit(True))
+    assert headed.select("raw_line", "is_header").collect() == [
+        (line, line == "header") for line in lines
+    ]
+    assert largest_batch_bytes() < SMALL_BATCH_BYTES
+
+
+def test_a_line_longer_than_several_batches_leaves_each_file_one_header(spark, tmp_path):
+    lengths = [6_000_000, 0, 6_000_001, 1]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join("x" * length for length in lengths))
+    headed = Landing(spark, str(tmp_path)).headed_lines(F.lit(True))
+    assert values(headed.select("file_name", F.length("raw_line"), "is_header")) == sorted(
+        (name, length, length == lengths[0]) for name in ("a.csv", "b.csv") for length in lengths
+    )
