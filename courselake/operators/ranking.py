@@ -1,6 +1,8 @@
 """Picking the best, first or newest rows. Each task reduces its rows before any shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,8 @@ from courselake.operators.joins import lookup_join
 from courselake.operators.ordered import number_rows
 from courselake.operators.sizing import measured, split_in_ranges
 
+_LOTS_PER_PLACE = 4
+
 
 def highest_first(measure: str, *tiebreak: str) -> list[Column]:
     """The order of a ranking: ``measure`` descending, then ascending tie-breaks, nulls last."""
@@ -35,6 +39,30 @@ def top_n_per_group(
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
 
 
+def contenders(df: DataFrame, by: Sequence[str], scores: Sequence[Column], n: int) -> DataFrame:
+    """Each group's ``n`` highest rows by each of ``scores``, with all their ties and a few more.
+
+    A null score does not compete. It takes two passes and no sort, however many scores there are.
+    The first deals a group's rows into lots and finds each lot's maximum. At least ``n`` rows reach
+    the ``n``-th highest of these, so the second leaves out the rows below that floor.
+    """
+    named = {f"_floor_{place}": score for place, score in enumerate(scores)}
+    maxima = (
+        df.withColumn("_lot", F.monotonically_increasing_id() % (_LOTS_PER_PLACE * n))
+        .groupBy(*by, "_lot")
+        .agg(*(F.max(score).alias(name) for name, score in named.items()))
+    )
+    floors = maxima.groupBy(F.struct(*by).alias("_group")).agg(
+        *(F.get(F.sort_array(F.collect_list(name), asc=False), n - 1).alias(name) for name in named)
+    )
+    reaches_floor = (score >= F.coalesce(name, score) for name, score in named.items())
+    return (
+        lookup_join(df.withColumn("_group", F.struct(*by)), measured(floors), ["_group"], "inner")
+        .where(reduce(or_, reaches_floor))
+        .select(df.columns)
+    )
+
+
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:

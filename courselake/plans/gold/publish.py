@@ -19,6 +19,7 @@ from courselake.plans.gold import reports
 from courselake.schemas import SILVER_COLUMNS, SILVER_TYPES
 from courselake.session import run_together
 from courselake.sources.lake import Lake
+from courselake.sources.scratch import materialize
 from courselake.sources.tables import Table, TableFiles
 
 
@@ -28,7 +29,8 @@ class Report:
 
     ``columns`` are its column names in order, where ``*`` stands for silver's twenty. They have
     silver's types unless ``types`` says otherwise. ``key`` is unique. A report that is ``part_of``
-    another, given by its name and a condition, is cut from that one's stored rows.
+    another, given by its name and a condition, is cut from that one's stored rows. One that is
+    ``shortlisted`` needs no rows beyond :func:`reports.shortlist`.
     """
 
     compute: Callable[[DataFrame], DataFrame]
@@ -36,6 +38,7 @@ class Report:
     types: dict[str, str] = field(default_factory=dict)
     key: tuple[str, ...] = ()
     part_of: tuple[str, str] | None = None
+    shortlisted: bool = False
 
     @property
     def name(self) -> str:
@@ -58,6 +61,7 @@ STANDARD_REPORTS = (
         reports.top_enrollment_growth,
         "link title enrollment category latest_enroll increased_count",
         {"increased_count": "bigint"},
+        shortlisted=True,
     ),
     Report(
         reports.category_enrollment_growth,
@@ -65,14 +69,17 @@ STANDARD_REPORTS = (
         {"increase_in_enrollment": "bigint"},
         key=("category",),
     ),
-    Report(reports.top_authors_per_category, "author_name latest_enroll category"),
+    Report(
+        reports.top_authors_per_category, "author_name latest_enroll category", shortlisted=True
+    ),
     Report(
         reports.category_leader,
         "author_name category total_st rn",
         {"total_st": "bigint", "rn": "int"},
         key=("category",),
+        shortlisted=True,
     ),
-    Report(reports.most_rated_courses, "title category rating"),
+    Report(reports.most_rated_courses, "title category rating", shortlisted=True),
     Report(
         reports.category_summary,
         "category total_enrollments avg_stars",
@@ -84,6 +91,7 @@ STANDARD_REPORTS = (
         "title stars percent_rating category img_url rank",
         {"percent_rating": "double", "rank": "int"},
         key=("category",),
+        shortlisted=True,
     ),
     Report(
         reports.most_prolific_authors,
@@ -109,7 +117,7 @@ STANDARD_REPORTS = (
         "title stars latest_rating improvement",
         {"latest_rating": "double", "improvement": "double"},
     ),
-    Report(reports.search_courses, "*"),
+    Report(reports.search_courses, "*", shortlisted=True),
 )
 
 
@@ -127,13 +135,16 @@ def publish_reports(
         require_none(count_failures(silver, gate).where("NOT passed"), "silver fails the gate")
     tables = {report.name: lake.gold.table(report.name) for report in wanted}
     prepared: dict[str, TableFiles] = {}
+    # Drawing up the shortlist takes two passes over silver, so it pays from the third ranking on.
+    is_shared = sum(report.shortlisted for report in wanted) > 2
+    shortlist = materialize(reports.shortlist(silver).hint("rebalance")) if is_shared else silver
 
     def prepare(report: Report) -> None:
         whole, condition = report.part_of or (None, None)
         if whole in prepared:
             result = prepared[whole].read(lake.spark).where(condition)
         else:
-            result = report.compute(silver)
+            result = report.compute(shortlist if report.shortlisted else silver)
         report.require_columns(result, silver)
         prepared[report.name] = files = tables[report.name].stage(result)
         if report.key:

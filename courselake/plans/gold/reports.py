@@ -13,6 +13,7 @@ from courselake.functions.numbers import difference, percent
 from courselake.functions.text import contains_pattern
 from courselake.operators.ordered import number_rows, running_sum
 from courselake.operators.ranking import (
+    contenders,
     group_extremes,
     highest_first,
     sort_rows,
@@ -22,13 +23,24 @@ from courselake.operators.ranking import (
 
 ROW_KEY = ("category", "course_index")
 
+_LONGEST_RANKING = 10
+_STANDARD_TERM = "data"
+
 
 def enrollment_growth() -> Column:
     """The students that a course gained between its export and its page."""
     return difference("latest_enroll", "enrollment")
 
 
-def top_enrollment_growth(courses: DataFrame, k: int = 10) -> DataFrame:
+def shortlist(courses: DataFrame) -> DataFrame:
+    """The rows that the standard rankings can show. They give the same from these as from all."""
+    measures = [F.col("latest_enroll"), F.col("rating"), enrollment_growth(), _rating_share()]
+    students, *others = (F.coalesce(measure, F.lit(float("-inf"))) for measure in measures)
+    searched = F.when(contains_pattern("title", _STANDARD_TERM), students)
+    return contenders(courses, ["category"], [students, *others, searched], _LONGEST_RANKING)
+
+
+def top_enrollment_growth(courses: DataFrame, k: int = _LONGEST_RANKING) -> DataFrame:
     """The ``k`` courses that gained the most students."""
     shown = ["link", "title", "enrollment", "category", "latest_enroll"]
     grown = courses.withColumn("increased_count", enrollment_growth())
@@ -76,7 +88,7 @@ def category_leader(courses: DataFrame) -> DataFrame:
     )
 
 
-def most_rated_courses(courses: DataFrame, k: int = 10) -> DataFrame:
+def most_rated_courses(courses: DataFrame, k: int = _LONGEST_RANKING) -> DataFrame:
     """The ``k`` courses with the most ratings in the export."""
     best = top_k(courses, highest_first("rating", *ROW_KEY, "title"), k)
     return best.select("title", "category", "rating")
@@ -144,7 +156,7 @@ def rating_change(courses: DataFrame) -> DataFrame:
 
 
 def search_courses(
-    courses: DataFrame, term: str = "data", k: int = 5, literal: bool = False
+    courses: DataFrame, term: str = _STANDARD_TERM, k: int = 5, literal: bool = False
 ) -> DataFrame:
     """The ``k`` most attended courses whose title contains ``term``; see ``contains_pattern``."""
     found = courses.where(contains_pattern("title", term, literal))
@@ -186,5 +198,9 @@ def top_distinct_authors(courses: DataFrame, n: int = 5) -> DataFrame:
     return best.select("category", "rank", "author_name", "course_count", "students")
 
 
+def _rating_share() -> Column:
+    return percent("rating", "enrollment")
+
+
 def _with_rating_share(courses: DataFrame) -> DataFrame:
-    return courses.withColumn("percent_rating", percent("rating", "enrollment"))
+    return courses.withColumn("percent_rating", _rating_share())

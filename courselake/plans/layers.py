@@ -4,11 +4,14 @@ Each step reads the saved tables of the one before. Starting again with the same
 the steps that it has finished; a new ``run_id`` does them all anew, page requests included.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courselake.operators.quality import Rules
 from courselake.operators.relational import union_all
+from courselake.operators.sizing import shuffle_partitions
 from courselake.plans.bronze.ingest import load_courses
 from courselake.plans.gold.publish import publish_reports
 from courselake.plans.pages.fetch import fetch_missing_pages, listed_urls
@@ -17,6 +20,7 @@ from courselake.plans.silver.build import build
 from courselake.plans.silver.transform import is_complete
 from courselake.sources.lake import Lake
 from courselake.sources.landing import Landing
+from courselake.sources.scratch import materialize
 from courselake.sources.web import Client
 
 
@@ -84,13 +88,27 @@ def run_with_fresh_pages(lake: Lake, run_id: str, client: Client, **fetch_option
     before, summaries = lake.silver.table("links_before_run"), lake.gold.table("run_summaries")
     is_own = F.col("run_id") == run_id
 
+    @cache
+    def bronze_counts() -> DataFrame:
+        """Rows per category and link. Incomplete rows keep their category, but have no link."""
+        link = F.when(is_complete(), F.col("link")).alias("link")
+        return materialize(bronze.read().groupBy("category", link).count())
+
     def listings() -> DataFrame:
         rows = silver.read() if silver.exists() else bronze.read().limit(0)
         return rows.groupBy("category", "link").count()
 
+    def build_silver() -> None:
+        links = bronze_counts().dropna(subset="link")
+        urls = materialize(listed_urls(links))
+        # The count is fixed, as Spark would merge these small partitions before details fill them.
+        wanted = urls.repartition(shuffle_partitions(urls), "url")
+        pages = _page_log(lake, client, run_id, wanted, **fetch_options)
+        build(lake, pages, link_counts=links.groupBy("link").agg(F.sum("count").alias("count")))
+
     def summarize() -> None:
         summary = (
-            bronze.read()
+            bronze_counts()
             .select("category")
             .distinct()
             .join(_turnover(before.read(), listings()), "category", "left")
@@ -105,7 +123,7 @@ def run_with_fresh_pages(lake: Lake, run_id: str, client: Client, **fetch_option
     lake.progress("fresh_pages", run_id).run(
         {
             "before": lambda: before.replace(listings()),
-            "silver": lambda: build(lake, _page_log(lake, client, run_id, **fetch_options)),
+            "silver": build_silver,
             "gold": lambda: publish_reports(lake),
             "summary": summarize,
         }
@@ -129,20 +147,39 @@ def category_overview(lake: Lake) -> DataFrame:
     )
 
 
-def _page_log(lake: Lake, pages: DataFrame | Client, run_id: str, **fetch_options) -> DataFrame:
-    """The given log, or the run's own replies for the links of the complete bronze rows."""
+def _page_log(
+    lake: Lake,
+    pages: DataFrame | Client,
+    run_id: str,
+    wanted: DataFrame | None = None,
+    **fetch_options,
+) -> DataFrame:
+    """The given log, or the run's own replies for the links of the complete bronze rows.
+
+    Bronze is not read if their URLs are given as ``wanted``.
+    """
     if isinstance(pages, DataFrame):
         return pages
-    wanted = listed_urls(lake.bronze.table("courses").read().where(is_complete()))
+    if wanted is None:
+        wanted = listed_urls(lake.bronze.table("courses").read().where(is_complete()))
     return fetch_missing_pages(lake, wanted, pages, run_id=run_id, **fetch_options)
 
 
 def _turnover(before: DataFrame, after: DataFrame) -> DataFrame:
     """From the ``count`` of rows per category and link: all rows, those gained and those lost."""
+    rows = union_all(
+        [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
+    )
+    # A link's window has two rows per category at most.
+    is_after, by_link = F.col("is_after"), Window.partitionBy("link")
+    on_both_sides = F.min(is_after).over(by_link) != F.max(is_after).over(by_link)
     parts = {
-        "silver_rows": after,
-        "gained_rows": after.join(before, "link", "anti"),
-        "lost_rows": before.join(after, "link", "anti"),
+        "silver_rows": is_after,
+        "gained_rows": is_after & ~F.col("stays"),
+        "lost_rows": ~is_after & ~F.col("stays"),
     }
-    rows = union_all(part.withColumn("figure", F.lit(name)) for name, part in parts.items())
-    return rows.groupBy("category").pivot("figure", list(parts)).sum("count")
+    return (
+        rows.withColumn("stays", F.isnotnull("link") & on_both_sides)
+        .groupBy("category")
+        .agg(*(F.sum(F.when(part, F.col("count"))).alias(name) for name, part in parts.items()))
+    )

@@ -15,11 +15,15 @@ from courselake.schemas import SILVER_COLUMNS
 from courselake.sources.lake import Lake
 
 
-def save_raw(lake: Lake, pages: DataFrame) -> DataFrame:
-    """Replace ``silver.courses_raw`` by the complete bronze rows with their pages' texts."""
+def save_raw(lake: Lake, pages: DataFrame, link_counts: DataFrame | None = None) -> DataFrame:
+    """Replace ``silver.courses_raw`` by the complete bronze rows with their pages' texts.
+
+    ``link_counts`` is as in :func:`transform.enrich_by_url`.
+    """
     bronze = lake.bronze.table("courses").read()
     texts = measured(latest_course_fields(pages).drop("page_usable"))
-    raw = transform.enrich_by_url(transform.drop_incomplete(spread(bronze)), texts, bronze)
+    complete = transform.drop_incomplete(spread(bronze))
+    raw = transform.enrich_by_url(complete, texts, bronze, link_counts)
     return lake.silver.table("courses_raw").replace(raw)
 
 
@@ -35,6 +39,8 @@ def resume(lake: Lake, packed_raw: DataFrame, at: datetime | None = None) -> Dat
     return publish(lake, transform.unpack_page_texts(spread(packed_raw)), at)
 
 
-def build(lake: Lake, pages: DataFrame, at: datetime | None = None) -> DataFrame:
+def build(
+    lake: Lake, pages: DataFrame, at: datetime | None = None, link_counts: DataFrame | None = None
+) -> DataFrame:
     """Build all three silver tables from ``bronze.courses`` and return ``silver.courses``."""
-    return publish(lake, save_raw(lake, pages), at)
+    return publish(lake, save_raw(lake, pages, link_counts), at)

@@ -33,14 +33,19 @@ def drop_incomplete(bronze: DataFrame) -> DataFrame:
 
 
 def enrich_by_url(
-    rows: DataFrame, page_fields: DataFrame, taken_from: DataFrame | None = None
+    rows: DataFrame,
+    page_fields: DataFrame,
+    taken_from: DataFrame | None = None,
+    link_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the fields of each row's page, or nulls. No row is added or lost.
 
     Given the table that the rows were ``taken_from``, only its links are read to find hot ones.
+    ``link_counts``, each ``link`` with its ``count`` of rows, spares that pass too.
     """
-    counts = None if taken_from is None else taken_from.groupBy("link").count()
-    return lookup_join(rows, page_fields.drop("fetch_id"), ["link"], key_counts=counts)
+    if link_counts is None and taken_from is not None:
+        link_counts = taken_from.groupBy("link").count()
+    return lookup_join(rows, page_fields.drop("fetch_id"), ["link"], key_counts=link_counts)
 
 
 def type_courses(raw: DataFrame, at: datetime | None = None) -> DataFrame:

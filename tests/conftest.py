@@ -8,7 +8,7 @@ import pytest
 from courselake.session import build_session, changed_settings
 from courselake.sources.lake import Lake
 from tests.awkward import write_awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +68,18 @@ def largest_batch_bytes(spark, monkeypatch, tmp_path_factory):
     return lambda: max(int(size.name) for size in folder.iterdir())
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """The physical plans of all that the test has written or collected so far."""
+    frame, writer, plans = type(spark.range(0)), type(spark.range(0).write), []
+    collect, parquet = frame.collect, writer.parquet
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(plan_of(df)) or collect(df))
+    monkeypatch.setattr(
+        writer, "parquet", lambda out, path: plans.append(plan_of(out._df)) or parquet(out, path)
+    )
+    return plans
+
+
 @pytest.fixture
 def lake(spark):
     return Lake.temporary(spark)
