capture_changes: shuffle the exports once, by link

Symptom: Deriving the daily changes shuffled 215 MB for 0.03 GB of exports.
Evidence: Titles and summaries were shuffled by day and link to pick each day's row (84 MB), then again by link to compare the days (89 MB).
Fix: One shuffle by link serves both steps; only links crowded with repeats are reduced beforehand, so that a hot link cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 374 s, shuffle 2.33 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.66 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1159 -> 1032 s, shuffle 14.04 -> 8.17 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 4.00 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 365 -> 320 s, shuffle 2.07 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.65 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -13,7 +13,7 @@ from courselake.operators.ordered import versions
 from courselake.operators.quality import require_contained
 from courselake.operators.ranking import latest_per_key
 from courselake.operators.relational import distinct_days
-from courselake.operators.sizing import measured
+from courselake.operators.sizing import measured, shuffle_partitions
 from courselake.schemas import LOAD_ORDER
 from courselake.sources.lake import Lake
 from courselake.sources.scratch import materialize
@@ -22,6 +22,7 @@ HISTORY_TABLE = "course_loads"
 ARCHIVE_TABLE = "course_loads_archive"
 
 _COMPARED_COLUMNS = ["category", "title", "summary", "enrollment", "stars", "rating"]
+_BUCKETS_PER_PARTITION = 16
 
 
 def with_load_date(loads: DataFrame) -> DataFrame:
@@ -87,14 +88,28 @@ def daily_changes(loads: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from each day's full export to the next one's.
 
     Each row also has the course's new values, which are null for a delete.
+
+    One shuffle by link serves both to pick each day's row and to compare the days. It would send
+    all rows of a much repeated link to one task, so the pass that finds the days also finds the
+    buckets of links that are crowded with repeats. Only their rows are reduced beforehand.
     """
     dated = with_export_date(loads)
-    keys = ["export_date", "link"]
+    bucket = F.pmod(F.xxhash64("link"), _BUCKETS_PER_PARTITION * shuffle_partitions(loads))
+    sizes = materialize(
+        dated.groupBy("export_date", bucket.alias("bucket")).agg(
+            F.count("link").alias("rows"), F.approx_count_distinct("link", rsd=0.1).alias("links")
+        )
+    )
+    keys = ["link", "export_date"]
     listed = dated.where(F.isnotnull("link")).select(*keys, *LOAD_ORDER, *_COMPARED_COLUMNS)
-    snapshots = latest_per_key(listed, keys, LOAD_ORDER)
-    days = distinct_days(dated, "export_date")
+    if crowded := _crowded_buckets(sizes):
+        reduced = latest_per_key(listed.where(bucket.isin(crowded)), keys, LOAD_ORDER)
+        listed = listed.where(~bucket.isin(crowded)).unionByName(reduced)
+    snapshots = latest_per_key(listed.repartition("link"), keys, LOAD_ORDER)
+    days = distinct_days(sizes, "export_date")
     return compare_snapshots(snapshots, "link", "export_date", days, _COMPARED_COLUMNS).select(
-        *keys,
+        "export_date",
+        "link",
         "change_type",
         "changed_columns",
         F.col("old.record_id").alias("old_record_id"),
@@ -103,6 +118,12 @@ def daily_changes(loads: DataFrame) -> DataFrame:
     )
 
 
+def _crowded_buckets(sizes: DataFrame) -> list[int]:
+    """The buckets in which most rows repeat a link on its day, so that reducing them first pays."""
+    totals = sizes.groupBy("bucket").agg((F.sum("rows") > 2 * F.sum("links")).alias("is_crowded"))
+    return [row.bucket for row in totals.where("is_crowded").collect()]
+
+
 def course_versions(loads: DataFrame, tracked: tuple[str, ...] = ("title", "stars")) -> DataFrame:
     """Each course's successive values of ``tracked``, with the period in which they held."""
     listed = loads.where(F.isnotnull("link")).select("link", *LOAD_ORDER, *tracked)
