stream_search_suggestions: search the most attended courses first

Symptom: Answering searches shuffled 46 MB for 0.01 GB of input.
Evidence: 32 MB of that were all 949,682 pairs of term and matching link, though only five per term are kept.
Fix: Search the most attended courses first, and the others only for terms that still lack five links, moving only grams that can match; the answers stay exactly the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 350 -> 306 s, shuffle 0.54 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 72 MB; at 6 GB of input CPU 870 -> 559 s, shuffle 2.46 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.84 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 638 -> 134 MB; with hot keys, at 1 GB of input CPU 328 -> 313 s, shuffle 0.54 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.15 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 302 -> 72 MB.

@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import lookup_join
-from courselake.operators.sizing import spread
+from courselake.operators.sizing import fits_broadcast, spread
 from courselake.sources.scratch import materialize
 
 _GRAM_BYTES = 4
@@ -25,29 +25,39 @@ class SubstringIndex:
     def __init__(
         self, texts: DataFrame, column: str, keep: Callable[[DataFrame], DataFrame] = materialize
     ):
-        self._column = column
-        # The grams at a text's end run short, so that one starts at every byte.
-        self._postings = _with_grams(spread(texts), column, shortest=1)
-        self._vocabulary = keep(self._postings.groupBy("gram").count())
+        self._texts, self._column = texts, column
+        self._vocabulary = keep(self._postings(spread(texts)).groupBy("gram").count())
 
-    def matches(self, terms: DataFrame) -> DataFrame:
+    def matches(self, terms: DataFrame, among: Column | None = None) -> DataFrame:
         """The rows of the texts, each with every non-empty ``term`` that it contains.
 
-        A row can come with the same term more than once.
+        A row can come with the same term more than once. Given a condition ``among``, only the rows
+        that meet it are searched, by the tasks that read them.
         """
-        candidates = lookup_join(
-            self._postings, self._anchors(terms), ["gram"], "inner", key_counts=self._vocabulary
-        )
+        texts = spread(self._texts) if among is None else self._texts.where(among)
+        postings, anchors = self._postings(texts), self._anchors(terms)
+        if not fits_broadcast(anchors):
+            # Many terms share a gram, so their grams may still be few enough to filter by.
+            grams = materialize(anchors.select("gram").distinct())
+            if fits_broadcast(grams):
+                postings = lookup_join(postings, grams, ["gram"], "semi")
+        candidates = lookup_join(postings, anchors, ["gram"], "inner", key_counts=self._vocabulary)
         return candidates.where(F.col(self._column).contains(F.col("term"))).drop("gram")
 
+    def _postings(self, texts: DataFrame) -> DataFrame:
+        # The grams at a text's end run short, so that one starts at every byte.
+        return _with_grams(texts, self._column, shortest=1)
+
     def _anchors(self, terms: DataFrame) -> DataFrame:
-        """The ``gram`` or grams by which each ``term`` is looked for."""
+        """The ``gram`` or grams by which each ``term`` is looked for; none if no text has them."""
         terms, is_short = terms.select("term"), F.octet_length("term") < _GRAM_BYTES
         rarest = (
             _with_grams(terms.where(~is_short), "term", shortest=_GRAM_BYTES)
             .transform(lookup_join, self._vocabulary, ["gram"])
             .groupBy("term")
-            .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
+            .agg(F.min(F.struct("count", "gram")).alias("rarest"))
+            .where(F.isnotnull("rarest.count"))
+            .select("term", "rarest.gram")
         )
         starts = F.array(*(F.substring("gram", 1, size) for size in range(1, _GRAM_BYTES)))
         extended = lookup_join(

@@ -11,6 +11,8 @@ from courselake.operators.sizing import measured
 from courselake.operators.substring import SubstringIndex
 from courselake.sources.scratch import materialize
 
+_POPULAR_SHARE = 0.05
+
 
 def normalized_term() -> Column:
     """What a user typed, without padding and in lower case."""
@@ -23,14 +25,35 @@ def typed_terms(searches: DataFrame) -> DataFrame:
 
 
 def title_matches(
-    terms: DataFrame, courses: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize
+    terms: DataFrame,
+    courses: DataFrame,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+    enough: int | None = None,
 ) -> DataFrame:
     """For distinct normalized terms, each course whose title contains one as plain text, once.
 
-    ``keep`` is as in :class:`SubstringIndex`.
+    ``keep`` is as in :class:`SubstringIndex`. Given ``enough``, courses that cannot be among that
+    many of a term's :func:`best_matches` may be left out. The most attended courses are then
+    searched first. They outrank all others, so only terms that find too few there go on to these.
     """
     listings = courses.select("link", F.lower("title").alias("title"), "latest_enroll")
-    found = SubstringIndex(listings, "title", keep).matches(terms)
+    index = SubstringIndex(listings, "title", keep)
+    if enough is None:
+        return _once_per_link(index.matches(terms))
+    is_popular = _is_popular(listings)
+    leading = materialize(best_matches(_once_per_link(index.matches(terms, is_popular)), enough))
+    unsettled = materialize(terms.join(leading.where(F.col("rank") == enough), "term", "anti"))
+    others = index.matches(unsettled, ~is_popular)
+    return _once_per_link(leading.drop("rank").unionByName(others.drop("title")))
+
+
+def _is_popular(listings: DataFrame) -> Column:
+    """Whether a row is among the most attended. The cut decides a search's cost, not its result."""
+    cut = listings.agg(F.percentile_approx("latest_enroll", 1 - _POPULAR_SHARE, 1000)).first()[0]
+    return F.coalesce(F.col("latest_enroll") >= F.lit(cut), F.lit(False))
+
+
+def _once_per_link(found: DataFrame) -> DataFrame:
     return found.groupBy("term", "link").agg(F.max("latest_enroll").alias("latest_enroll"))
 
 

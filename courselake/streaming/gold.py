@@ -156,7 +156,7 @@ def answer_searches(
         if answers.exists():
             new = materialize(terms.join(answered(batch_no - 1), "term", "anti"))
         if not answers.exists() or not new.isEmpty():
-            best = best_matches(title_matches(new, courses, keep_grams), n)
+            best = best_matches(title_matches(new, courses, keep_grams, enough=n), n)
             found = new.join(best, "term", "left").withColumn("edition", F.lit(edition))
             answers.replace_partition(found, batch_no=batch_no)
         return materialize(answered(batch_no).join(terms, "term", "semi"))
